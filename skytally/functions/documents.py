@@ -12,6 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.evaluation import evaluated_once
+
 DOCUMENT = "document_fields"
 
 _STRICT = {
@@ -41,9 +43,8 @@ def parse_object(rows: DataFrame, column: str, paths: Iterable[str], verbatim: I
     framed = F.concat(F.lit('{"items":['), F.col(column), F.lit(f',{{"{_END}":0}}]}}'))
     parsed = F.from_json(framed, f"items array<struct<{element}>>, unreadable string", _STRICT)
     whole = f"parsed.unreadable IS NULL AND size(parsed.items) = 2 AND get(parsed.items, 1).{_END} IS NOT NULL"
-    # Filters are not pushed through a generator; through a projection, each would parse the text again.
     return (
-        rows.withColumn("parsed", F.explode(F.array(parsed)))
+        rows.withColumn("parsed", evaluated_once(parsed))
         .withColumn(DOCUMENT, F.expr(f"CASE WHEN {whole} THEN get(parsed.items, 0) END"))
         .drop("parsed")
     )
@@ -54,32 +55,41 @@ def is_object() -> Column:
     return F.col(DOCUMENT).isNotNull()
 
 
+def _lookup(path: str) -> str:
+    key, rest = _split(path)
+    value = f"{DOCUMENT}.`{key}`"
+    return f"try_variant_get({value}, {'$' + rest!r})" if rest else value
+
+
 def value_at(path: str) -> Column:
     """The value as a variant. It is SQL null only if absent; a JSON null is a variant of its own."""
-    key, rest = _split(path)
-    value = F.col(f"{DOCUMENT}.`{key}`")
-    return F.try_variant_get(value, f"${rest}", "variant") if rest else value
+    return F.expr(_lookup(path))
 
 
 def has(path: str) -> Column:
     """Whether the path exists, even if it holds null."""
-    return value_at(path).isNotNull()
+    return F.expr(f"{_lookup(path)} IS NOT NULL")
 
 
-def as_text(value: Column) -> Column:
-    """A variant's text; null if it is no JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def _as_text(value: str) -> str:
+    return f"IF(schema_of_variant({value}) = 'STRING', try_cast({value} AS string), NULL)"
 
 
 def text_at(path: str) -> Column:
     """The text at `path`; null if absent or of another type."""
-    return as_text(value_at(path))
+    return F.expr(_as_text(_lookup(path)))
+
+
+def texts_at(path: str, key: str) -> Column:
+    """The text under `key` in each element of the array at `path`; null if there is no array."""
+    text = _as_text(f"try_variant_get(element, {'$.' + key!r})")
+    return F.expr(f"transform(try_cast({_lookup(path)} AS array<variant>), element -> {text})")
 
 
 def number_at(path: str) -> Column:
     """The number at `path`; null if absent or of another type, as are `"12"` and `true`."""
-    value = value_at(path)
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    value = _lookup(path)
+    return F.expr(f"IF(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({value} AS double))")
 
 
 def integer_at(path: str) -> Column:

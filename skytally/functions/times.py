@@ -21,7 +21,10 @@ _FIRST_SECOND = -62_135_596_800
 _END_SECOND = 253_402_300_800
 
 _LOCAL_TIME = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}\z"
-_ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,%d})?)?(Z|[+-]\d{2}:\d{2})?\z"
+
+# Both capture the date, the hours and minutes, the seconds and the offset.
+_ISO_TIME = r"^(\d{4}-\d\d-\d\d)[T ](\d\d:\d\d)(?::(\d\d(?:\.\d+)?))?(?:Z|([+-]\d\d:\d\d))?\z"
+_EXPORTED_TIME = r"^(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(?::(\d\d(?:\.\d{1,6})?))?(?:Z|([+-]\d\d:\d\d))?)?\z"
 
 
 def micros(length: timedelta) -> int:
@@ -119,22 +122,21 @@ def local_to_utc(text: Column, zone: Column | str = DEFAULT_ZONE) -> Column:
     return F.when(text.rlike(_LOCAL_TIME), _read_instant(F.concat(text, F.lit(":00 "), F.lit(zone))))
 
 
-def iso_to_utc(text: Column, fraction_digits: int = 9) -> Column:
+def _read_iso(text: Column, pattern: str) -> Column:
+    # Parts that the text leaves out come out empty, as in `2025-04-05 : UTC`, and are filled with zeros.
+    parts = F.regexp_replace(text, pattern, "$1 $2:$3 UTC$4")
+    with_clock = F.replace(parts, F.lit(" :"), F.lit(" 00:00:"))
+    return F.when(text.rlike(pattern), _read_instant(F.replace(with_clock, F.lit(": "), F.lit(":00 "))))
+
+
+def iso_to_utc(text: Column) -> Column:
     """Read an ISO date and time, whose seconds, fraction and offset are optional. No offset means UTC."""
-    tail = F.substr(text, F.lit(17))
-    spelled_out = F.concat(
-        F.substring(text, 1, 16),
-        F.when(tail.startswith(":"), "").otherwise(":00"),
-        tail,
-        F.when(tail.endswith("Z") | tail.contains("+") | tail.contains("-"), "").otherwise("Z"),
-    )
-    return F.when(text.rlike(_ISO_TIME % fraction_digits), _read_instant(spelled_out))
+    return _read_iso(text, _ISO_TIME)
 
 
 def exported_to_utc(text: Column) -> Column:
     """Read a time from an export: ISO text down to microseconds, or a bare date, meaning midnight UTC."""
-    with_clock = F.when(F.length(text) == 10, F.concat(text, F.lit("T00:00"))).otherwise(text)
-    return iso_to_utc(with_clock, fraction_digits=6)
+    return _read_iso(text, _EXPORTED_TIME)
 
 
 @cache

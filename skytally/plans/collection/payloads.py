@@ -89,17 +89,13 @@ def decode_conditions(responses: DataFrame) -> DataFrame:
         .when(~doc.is_object(), "malformed")
         .otherwise("incomplete")
     )
-    descriptions = F.transform(
-        doc.value_at("weather").try_cast("array<variant>"),
-        lambda entry: doc.as_text(F.try_variant_get(entry, "$.description", "variant")),
-    )
     return doc.parse_object(answers, "answer", paths).select(
         *responses.columns,
         state.alias("state"),
         doc.number_at(TEMPERATURE_PATH).alias("temperature"),
         doc.number_at(HUMIDITY_PATH).alias("humidity"),
         doc.text_at(DESCRIPTION_PATH).alias("weather"),
-        descriptions.alias("descriptions"),
+        doc.texts_at("weather", "description").alias("descriptions"),
     )
 
 

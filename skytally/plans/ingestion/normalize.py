@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions import documents as doc
+from skytally.functions.evaluation import evaluated_once
 from skytally.functions.measures import kph_to_ms
 from skytally.functions.times import DEFAULT_ZONE, epoch_to_utc, exported_to_utc, local_to_utc
 from skytally.plans.collection.payloads import succeeded
@@ -62,15 +63,16 @@ def screen_polls(polls: DataFrame, zone: Column | str = DEFAULT_ZONE) -> DataFra
     """
     formats = _record_formats(zone)
     keys = [*_TEXT_KEYS, *_NUMBER_KEYS, *(key for form in formats.values() for key in form.own_keys)]
+    observed_at = _by_source({source: form.obs_time_utc for source, form in formats.items()})
     normalised = (
         doc.parse_object(polls.withColumnRenamed("city", "requested_city"), "body", keys, verbatim=["raw"])
+        .withColumn("obs_time_utc", evaluated_once(observed_at))
         .withColumn("raw", doc.verbatim_at("raw", "body"))
         .withColumns(
             {
                 **{key: doc.text_at(key) for key in _TEXT_KEYS},
                 **{key: doc.number_at(key) for key in _NUMBER_KEYS},
                 "obs_type": F.lit("current"),
-                "obs_time_utc": _by_source({source: form.obs_time_utc for source, form in formats.items()}),
                 "wind_speed_ms": _by_source({source: form.wind_speed_ms for source, form in formats.items()}),
                 "missing_keys": _absent_keys(formats),
             }
@@ -117,5 +119,5 @@ def answered_records(polls: DataFrame, keys: list[str]) -> DataFrame:
 
 def readable_exports(exports: DataFrame) -> DataFrame:
     """Exported observations with their time as an instant. A row with an unreadable time is dropped."""
-    timed = exports.withColumn("obs_time_utc", exported_to_utc(F.col("obs_time_utc")))
+    timed = exports.withColumn("obs_time_utc", evaluated_once(exported_to_utc(F.col("obs_time_utc"))))
     return timed.where(F.col("obs_time_utc").isNotNull())

@@ -21,12 +21,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def stream_table(
     spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The files that land in a folder as a stream, oldest first. A single file is a stream too."""
-    if Folder(spark, path).is_file():
-        # The file source takes only folders and patterns.
-        parent, name = posixpath.split(path)
-        path = posixpath.join(parent, f"{{{name}}}")
-    return configure(spark).readStream.schema(schema).options(**(options or {})).parquet(path)
+    """The files that land in a folder as a stream, oldest first. A single file is a stream of one batch."""
+    reader = configure(spark).readStream.schema(schema).options(**(options or {}))
+    if not Folder(spark, path).is_file():
+        return reader.parquet(path)
+    # The file source takes only folders and patterns.
+    parent, name = posixpath.split(path)
+    return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

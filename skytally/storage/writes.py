@@ -11,27 +11,36 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from skytally.session import overridden
 from skytally.storage.files import Folder, ScratchFolder
 
 _BATCHES = "_batches"
 _REWRITES = "_rewrites"
 _PARALLEL_MOVES = 16
 
+# Creating a file takes time however few rows it gets, so even a small write should use every core.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
 
 def balanced(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together, so it gets few files. Spark splits a large folder over many tasks."""
     return rows.hint("rebalance", *folders)
 
 
+def _write(rows: DataFrame, path: str, folders: Sequence[str], mode: str) -> None:
+    with overridden(rows.sparkSession, _SMALL_TASKS if folders else {}):
+        rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)
+
+
 def create(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
     """Write a new table and return it as read back. A location that exists is refused, not cleared."""
-    (balanced(rows, folders) if folders else rows).write.mode("errorifexists").partitionBy(*folders).parquet(path)
+    _write(balanced(rows, folders) if folders else rows, path, folders, "errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def append(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     """Add rows as new files, leaving the earlier ones in place."""
-    balanced(rows, folders).write.mode("append").partitionBy(*folders).parquet(path)
+    _write(balanced(rows, folders), path, folders, "append")
 
 
 def append_once(rows: DataFrame, path: str, batch: str, folders: Sequence[str] = ()) -> int:
@@ -75,7 +84,7 @@ def replace_folders(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
     """Replace the folders that `rows` fall in, and no others. `rows` is written as it is partitioned."""
     if not folders:
         raise ValueError("Only tables that are split into folders can be replaced in part.")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)
+    _write(rows, path, folders, "overwrite")
 
 
 def rewrite_folders(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions import documents as doc
+from skytally.functions.evaluation import evaluated_once
 from skytally.functions.times import HOUR, MINUTE, epoch_to_utc, iso_to_utc, micros, micros_between
 from skytally.plans.collection.messages import MESSAGE_FIELDS, read_messages
 from skytally.plans.collection.payloads import DESCRIPTION_PATH, HUMIDITY_PATH, TEMPERATURE_PATH
@@ -63,8 +64,8 @@ def subscribe_to_messages(spark: SparkSession, location: str, run: StreamRun) ->
 def usable_messages(records: DataFrame) -> DataFrame:
     """The five-field messages that name a city and have a valid `event_time`. Redelivered ones still repeat."""
     messages = read_messages(records.where(F.col("topic") == MESSAGE_TOPIC))
-    timed = messages.withColumn("event_time", iso_to_utc(F.col("timestamp"))).drop("topic", "payload", "timestamp")
-    return timed.dropna(subset=["city", "event_time"])
+    timed = messages.withColumn("event_time", evaluated_once(iso_to_utc(F.col("timestamp"))))
+    return timed.dropna(subset=["city", "event_time"]).drop("topic", "payload", "timestamp")
 
 
 def timely_messages(records: DataFrame) -> DataFrame:
