@@ -1,108 +1,165 @@
 """Strict reading of JSON bodies, whose senders declare no schema.
 
-Paths look like `main.temp` or `weather[0].description`. Three cases stay apart: a key is absent,
-a key holds null, or a key holds a value of the wrong type. A bad value never spoils another.
+Three cases stay apart: a key is absent, it holds null, or it holds a value of the wrong type. A
+typed `from_json` confuses them, but is several times faster than reading variants. So every body
+gets the typed reading, and only a body on which that may have gone wrong is read again as variants.
+
+Paths look like `main.temp`, `weather[0].description` or, for all elements, `weather[].description`.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skytally.functions.evaluation import evaluated_once
-
-DOCUMENT = "document_fields"
-
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
-_END = "end_of_document"
 _SPACE = r"[ \t\r\n]*"
-
-
-def _split(path: str) -> tuple[str, str]:
-    """A path's top-level key, and the rest."""
-    key = re.split(r"[.\[]", path, maxsplit=1)[0]
-    return key, path[len(key) :]
-
-
-def parse_object(rows: DataFrame, column: str, paths: Iterable[str], verbatim: Iterable[str] = ()) -> DataFrame:
-    """Parse `column` once, so that this module's functions can look up `paths` in it.
-
-    Only the top-level keys that the paths start with are decoded. Keys in `verbatim` stay JSON text.
+_PATH = re.compile(r"[\w -]+(\.[\w -]+|\[\d*\])*")
+_STEP = re.compile(r"[\w -]+|\[\d*\]")
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
+
+
+class Kind(NamedTuple):
+    """A type that a field can be read as. The functions turn SQL for a value into SQL about it."""
+
+    sql_type: str
+    from_variant: Callable[[str], str]
+    may_be_coerced: Callable[[str], str] = lambda typed: "false"
+
+
+TEXT = Kind(
+    "string",
+    lambda variant: f"IF(schema_of_variant({variant}) = 'STRING', CAST({variant} AS string), NULL)",
+    lambda typed: rf"""{typed} RLIKE r'^([\[{{"]|(-?\d[\d.eE+-]*|true|false)$)'""",
+)
+NUMBER = Kind(
+    "double",
+    lambda variant: f"IF(schema_of_variant({variant}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({variant} AS double))",
+)
+INTEGER = Kind(
+    "bigint",
+    lambda variant: f"IF({NUMBER.from_variant(variant)} % 1 = 0, try_cast({variant} AS bigint), NULL)",
+)
+# Any value but null, as JSON text.
+JSON = Kind(
+    "string",
+    lambda variant: f"IF(is_variant_null({variant}), NULL, to_json({variant}))",
+    lambda typed: f"NOT startswith({typed}, '{{')",
+)
+
+
+def read_object(column: str, kinds: Mapping[str, Kind], paths: Mapping[str, str] | None = None) -> Column:
+    """A struct of the fields in `kinds`; null unless `column` holds exactly one well-formed JSON object.
+
+    A value that is absent, null or of another type becomes null and spoils no other. The extra field
+    `absent` lists the paths that do not exist, alphabetically and between commas. A field's path is
+    its name, unless `paths` is given; a field that `paths` leaves out is null without being absent.
     """
-    fields = {_split(path)[0]: "variant" for path in paths} | dict.fromkeys(verbatim, "string") | {_END: "variant"}
-    element = ", ".join(f"`{key}`: {kind}" for key, kind in fields.items())
+    fields = {name: _Field(name if paths is None else paths.get(name), kind) for name, kind in kinds.items()}
+    wanted = [field for field in fields.values() if field.path is not None]
+
+    doubts = ["typed IS NULL", *(field.may_be_coerced() for field in wanted)]
+    if wanted:
+        any_null = " OR ".join(f"{field.typed()} IS NULL" for field in wanted)
+        doubts.append(f"({any_null}) AND contains({column}, 'null')")
+    if JSON in kinds.values():
+        # Text that opens with a brace would pass for an object.
+        doubts.append(f"""contains({column}, '"{{')""")
+
+    variants = _parse(column, [(field.steps()[:1], "variant") for field in wanted])
+    strict_record = _record(fields, _Field.strict, _Field.variant)
+    strictly = _let("variants", variants, f"IF(variants IS NULL, NULL, {strict_record})")
+    typed = _parse(column, [(field.steps(), field.kind.sql_type) for field in wanted])
+    typed_record = _record(fields, _Field.typed, _Field.typed)
+    return F.expr(_let("typed", typed, f"IF({' OR '.join(doubts)}, {strictly}, {typed_record})"))
+
+
+def read_by_sender(
+    column: str, sender: str, kinds: Mapping[str, Kind], paths: Mapping[str, Mapping[str, str]]
+) -> Column:
+    """`read_object` with the paths listed for the row's value of `sender`; null for any other sender."""
+    return F.coalesce(*[F.when(F.col(sender) == name, read_object(column, kinds, own)) for name, own in paths.items()])
+
+
+class _Field(NamedTuple):
+    """SQL for one field, over an object that was parsed as `typed` or as `variants`."""
+
+    path: str | None
+    kind: Kind
+
+    def steps(self) -> list[str]:
+        if not _PATH.fullmatch(self.path):
+            raise ValueError(f"Not a path into a JSON object: {self.path!r}")
+        return _STEP.findall(self.path)
+
+    def typed(self) -> str:
+        value = "typed"
+        for step in self.steps():
+            if step != "[]":
+                value = f"get({value}, {step[1:-1]})" if step.startswith("[") else f"{value}.`{step}`"
+        return value
+
+    def may_be_coerced(self) -> str:
+        if "[]" in self.path:
+            return f"exists({self.typed()}, element -> {self.kind.may_be_coerced('element')})"
+        return self.kind.may_be_coerced(self.typed())
+
+    def variant(self) -> str:
+        """SQL null only if the path, up to any `[]`, is absent. A JSON null is a variant of its own."""
+        key = self.steps()[0]
+        return f"try_variant_get(variants.`{key}`, '${self.path.removeprefix(key).partition('[]')[0]}')"
+
+    def strict(self) -> str:
+        if "[]" in self.path:
+            each = self.kind.from_variant(f"try_variant_get(element, '${self.path.partition('[]')[2]}')")
+            return f"transform(try_cast({self.variant()} AS array<variant>), element -> {each})"
+        return self.kind.from_variant(self.variant())
+
+
+def _record(fields: Mapping[str, _Field], value: Callable[[_Field], str], presence: Callable[[_Field], str]) -> str:
+    values = [
+        f"'{name}', " + (f"CAST(NULL AS {field.kind.sql_type})" if field.path is None else value(field))
+        for name, field in fields.items()
+    ]
+    found = {field.path: presence(field) for field in fields.values() if field.path is not None}
+    absent = "".join(f", IF({found[path]} IS NULL, '{path}', NULL)" for path in sorted(found))
+    return "named_struct(" + ", ".join([*values, f"'absent', concat_ws(','{absent})"]) + ")"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """`body` with `value` computed once and known as `name`."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _parse(column: str, leaves: Sequence[tuple[list[str], str]]) -> str:
+    """The object as a struct with the given leaves; null if it is malformed or a value does not fit."""
     # from_json ignores whatever follows the first value. Text is one whole value only if a
     # marker placed after it comes out as the second of two array elements.
-    framed = F.concat(F.lit('{"items":['), F.col(column), F.lit(f',{{"{_END}":0}}]}}'))
-    parsed = F.from_json(framed, f"items array<struct<{element}>>, unreadable string", _STRICT)
-    whole = f"parsed.unreadable IS NULL AND size(parsed.items) = 2 AND get(parsed.items, 1).{_END} IS NOT NULL"
-    return (
-        rows.withColumn("parsed", evaluated_once(parsed))
-        .withColumn(DOCUMENT, F.expr(f"CASE WHEN {whole} THEN get(parsed.items, 0) END"))
-        .drop("parsed")
-    )
-
-
-def is_object() -> Column:
-    """Whether the parsed text is exactly one well-formed JSON object."""
-    return F.col(DOCUMENT).isNotNull()
-
-
-def _lookup(path: str) -> str:
-    key, rest = _split(path)
-    value = f"{DOCUMENT}.`{key}`"
-    return f"try_variant_get({value}, {'$' + rest!r})" if rest else value
-
-
-def value_at(path: str) -> Column:
-    """The value as a variant. It is SQL null only if absent; a JSON null is a variant of its own."""
-    return F.expr(_lookup(path))
-
-
-def has(path: str) -> Column:
-    """Whether the path exists, even if it holds null."""
-    return F.expr(f"{_lookup(path)} IS NOT NULL")
-
-
-def _as_text(value: str) -> str:
-    return f"IF(schema_of_variant({value}) = 'STRING', try_cast({value} AS string), NULL)"
-
-
-def text_at(path: str) -> Column:
-    """The text at `path`; null if absent or of another type."""
-    return F.expr(_as_text(_lookup(path)))
-
-
-def texts_at(path: str, key: str) -> Column:
-    """The text under `key` in each element of the array at `path`; null if there is no array."""
-    text = _as_text(f"try_variant_get(element, {'$.' + key!r})")
-    return F.expr(f"transform(try_cast({_lookup(path)} AS array<variant>), element -> {text})")
-
-
-def number_at(path: str) -> Column:
-    """The number at `path`; null if absent or of another type, as are `"12"` and `true`."""
-    value = _lookup(path)
-    return F.expr(f"IF(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({value} AS double))")
-
-
-def integer_at(path: str) -> Column:
-    """The whole number at `path`; null if absent, fractional, too large or of another type."""
-    return F.when(number_at(path) % 1 == 0, value_at(path).try_cast("long"))
-
-
-def verbatim_at(key: str, column: str) -> Column:
-    """The JSON text of a key parsed as `verbatim` from `column`; SQL null only if the key is absent."""
-    copied = value_at(key)
-    # Strings and nulls lose their JSON form when copied, so the rare value that is no object is read again.
-    reread = F.to_json(F.from_json(column, f"`{key}` variant")[key])
-    return F.when(copied.startswith("{"), copied).when(is_object(), reread)
+    framed = f"""concat('{{"items":[', {column}, ',{{"end_of_document":0}}]}}')"""
+    element = _nested_type([*leaves, (["end_of_document"], "int")])
+    whole = "parsed.flaw IS NULL AND size(parsed.items) = 2 AND parsed.items[1].end_of_document = 0"
+    parsed = f"from_json({framed}, 'items array<{element}>, flaw string', {_STRICT})"
+    return _let("parsed", parsed, f"IF({whole}, parsed.items[0], NULL)")
+
+
+def _nested_type(leaves: Sequence[tuple[list[str], str]]) -> str:
+    """The type in which each list of steps leads to a value of the type given beside it."""
+    below = defaultdict(list)
+    for steps, sql_type in leaves:
+        if steps:
+            below["[]" if steps[0].startswith("[") else steps[0]].append((steps[1:], sql_type))
+    types = {sql_type for steps, sql_type in leaves if not steps}
+    if "[]" in below:
+        types.add(f"array<{_nested_type(below.pop('[]'))}>")
+    if below:
+        types.add("struct<" + ", ".join(f"`{key}`: {_nested_type(inner)}" for key, inner in below.items()) + ">")
+    if len(types) > 1:
+        raise ValueError(f"The paths ask for one value as {' and as '.join(sorted(types))}.")
+    return types.pop()
 
 
 def opens_with_key(text: Column) -> Column:
