@@ -1,108 +1,101 @@
 """Strict reading of JSON bodies, whose senders declare no schema.
 
-Paths look like `main.temp` or `weather[0].description`. Three cases stay apart: a key is absent,
-a key holds null, or a key holds a value of the wrong type. A bad value never spoils another.
+Three cases must stay apart: a key is absent, it holds null, or it holds a value of the wrong type.
+A variant tells them apart. A typed `from_json` does not, but is about three times as fast. So every
+body gets the typed reading, and only a body on which that leaves any doubt is read again as a variant.
+
+Paths look like `main.temp`, `weather[0].description` or, for all elements, `weather[].description`.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skytally.functions.evaluation import evaluated_once
-
-DOCUMENT = "document_fields"
-
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
-_END = "end_of_document"
 _SPACE = r"[ \t\r\n]*"
+_PATH = re.compile(r"[\w -]+(\.[\w -]+|\[\d*\])*")
+_STEP = re.compile(r"[\w -]+|\[\d*\]")
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_END = "end_of_document"
 
 
-def _split(path: str) -> tuple[str, str]:
-    """A path's top-level key, and the rest."""
-    key = re.split(r"[.\[]", path, maxsplit=1)[0]
-    return key, path[len(key) :]
-
-
-def parse_object(rows: DataFrame, column: str, paths: Iterable[str], verbatim: Iterable[str] = ()) -> DataFrame:
-    """Parse `column` once, so that this module's functions can look up `paths` in it.
-
-    Only the top-level keys that the paths start with are decoded. Keys in `verbatim` stay JSON text.
-    """
-    fields = {_split(path)[0]: "variant" for path in paths} | dict.fromkeys(verbatim, "string") | {_END: "variant"}
-    element = ", ".join(f"`{key}`: {kind}" for key, kind in fields.items())
-    # from_json ignores whatever follows the first value. Text is one whole value only if a
-    # marker placed after it comes out as the second of two array elements.
-    framed = F.concat(F.lit('{"items":['), F.col(column), F.lit(f',{{"{_END}":0}}]}}'))
-    parsed = F.from_json(framed, f"items array<struct<{element}>>, unreadable string", _STRICT)
-    whole = f"parsed.unreadable IS NULL AND size(parsed.items) = 2 AND get(parsed.items, 1).{_END} IS NOT NULL"
-    return (
-        rows.withColumn("parsed", evaluated_once(parsed))
-        .withColumn(DOCUMENT, F.expr(f"CASE WHEN {whole} THEN get(parsed.items, 0) END"))
-        .drop("parsed")
-    )
-
-
-def is_object() -> Column:
-    """Whether the parsed text is exactly one well-formed JSON object."""
-    return F.col(DOCUMENT).isNotNull()
-
-
-def _lookup(path: str) -> str:
-    key, rest = _split(path)
-    value = f"{DOCUMENT}.`{key}`"
-    return f"try_variant_get({value}, {'$' + rest!r})" if rest else value
-
-
-def value_at(path: str) -> Column:
-    """The value as a variant. It is SQL null only if absent; a JSON null is a variant of its own."""
-    return F.expr(_lookup(path))
-
-
-def has(path: str) -> Column:
-    """Whether the path exists, even if it holds null."""
-    return F.expr(f"{_lookup(path)} IS NOT NULL")
+class Kind(NamedTuple):
+    """A type that a field can be read as. In its SQL, `:value` stands for the value and `:body` for the whole text."""
 
+    sql_type: str
+    from_variant: str
+    is_certain: str = ":value IS NOT NULL"
 
-def _as_text(value: str) -> str:
-    return f"IF(schema_of_variant({value}) = 'STRING', try_cast({value} AS string), NULL)"
 
+NUMBER = Kind("double", "IF(schema_of_variant(:value) IN ('STRING', 'BOOLEAN'), NULL, try_cast(:value AS double))")
+INTEGER = Kind("bigint", f"IF({NUMBER.from_variant} % 1 = 0, try_cast(:value AS bigint), NULL)")
+# The typed reading turns any value into text, so text that looks like another type is in doubt.
+TEXT = Kind(
+    "string",
+    "IF(schema_of_variant(:value) = 'STRING', CAST(:value AS string), NULL)",
+    r""":value NOT RLIKE r'^([\[{"]|(-?\d[\d.eE+-]*+|true|false)$)'""",
+)
+# Any value but null, as JSON text. In the typed reading, a string that opens with a brace would pass for an object.
+JSON = Kind(
+    "string",
+    "IF(is_variant_null(:value), NULL, to_json(:value))",
+    """startswith(:value, '{') AND NOT contains(:body, '"{')""",
+)
+# A value that has to be there but is not needed. Passing over an object is much cheaper than copying it.
+UNREAD = Kind("struct<>", "NULL")
 
-def text_at(path: str) -> Column:
-    """The text at `path`; null if absent or of another type."""
-    return F.expr(_as_text(_lookup(path)))
 
+def read_object(column: str, kinds: Mapping[str, Kind], paths: Mapping[str, str] | None = None) -> Column:
+    """A struct of the fields in `kinds`; null unless `column` holds exactly one well-formed JSON object.
 
-def texts_at(path: str, key: str) -> Column:
-    """The text under `key` in each element of the array at `path`; null if there is no array."""
-    text = _as_text(f"try_variant_get(element, {'$.' + key!r})")
-    return F.expr(f"transform(try_cast({_lookup(path)} AS array<variant>), element -> {text})")
+    A value that is absent, null or of another type becomes null and spoils no other. The extra field
+    `absent` lists the paths that do not exist, alphabetically and between commas. A field's path is
+    its name, unless `paths` is given; a field that `paths` leaves out is null without being absent.
+    """
+    paths = {name: name for name in kinds} if paths is None else paths
+    fields = {name: _Field(paths[name], kind, column) for name, kind in kinds.items() if name in paths}
 
+    def record(values: Mapping[str, str], absent: str) -> str:
+        nulls = {name: f"CAST(NULL AS {kind.sql_type})" for name, kind in kinds.items()}
+        entries = {**nulls, **values, "absent": absent}
+        return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in entries.items()) + ")"
 
-def number_at(path: str) -> Column:
-    """The number at `path`; null if absent or of another type, as are `"12"` and `true`."""
-    value = _lookup(path)
-    return F.expr(f"IF(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({value} AS double))")
+    # Both parsers ignore whatever follows the first value. Text is one whole value only if a
+    # marker placed after it comes out as the second of two array elements.
+    framed = f"""concat('[', `{column}`, ',{{"{_END}":0}}]')"""
+
+    whole = f"try_variant_get(loose, '$[1].{_END}') IS NOT NULL AND try_variant_get(loose, '$[2]') IS NULL"
+    absent = "".join(f", {field.name_if_absent()}" for field in sorted(set(fields.values())))
+    strict_record = record({name: field.strict_value() for name, field in fields.items()}, f"concat_ws(','{absent})")
+    strict_reading = _let("loose", f"try_parse_json({framed})", f"IF({whole}, {strict_record}, NULL)")
+
+    certain = [f"get(typed, 1).{_END} = 0 AND size(typed) = 2", *(field.is_certain() for field in fields.values())]
+    element = _nested_type([*((field.steps(), field.kind.sql_type) for field in fields.values()), ([_END], "int")])
+    typed_record = record({name: field.typed_value() for name, field in fields.items()}, "''")
+    reading = _let(
+        "typed",
+        f"from_json({framed}, 'array<{element}>', {_STRICT})",
+        f"IF({' AND '.join(certain)}, {typed_record}, {strict_reading})",
+    )
+    opens_object = rf"startswith(`{column}`, '{{') OR `{column}` RLIKE r'^{_SPACE}\{{'"
+    return F.expr(f"IF({opens_object}, {reading}, NULL)")
 
 
-def integer_at(path: str) -> Column:
-    """The whole number at `path`; null if absent, fractional, too large or of another type."""
-    return F.when(number_at(path) % 1 == 0, value_at(path).try_cast("long"))
+def read_by_sender(
+    column: str, sender: str, kinds: Mapping[str, Kind], paths: Mapping[str, Mapping[str, str]]
+) -> Column:
+    """`read_object` with the paths listed for the row's value of `sender`; null for any other sender."""
+    return F.coalesce(*[F.when(F.col(sender) == name, read_object(column, kinds, own)) for name, own in paths.items()])
 
 
-def verbatim_at(key: str, column: str) -> Column:
-    """The JSON text of a key parsed as `verbatim` from `column`; SQL null only if the key is absent."""
-    copied = value_at(key)
-    # Strings and nulls lose their JSON form when copied, so the rare value that is no object is read again.
-    reread = F.to_json(F.from_json(column, f"`{key}` variant")[key])
-    return F.when(copied.startswith("{"), copied).when(is_object(), reread)
+def is_object(column: str) -> Column:
+    """Whether the column holds exactly one well-formed JSON object."""
+    return read_object(column, {}).isNotNull()
 
 
 def opens_with_key(text: Column) -> Column:
@@ -117,9 +110,74 @@ def says_nothing(text: Column) -> Column:
 
 def on_one_line(text: Column) -> Column:
     """Well-formed JSON without its line breaks, which can only stand between tokens."""
-    return F.regexp_replace(text, r"[\r\n][ \t\r\n]*", "")
+    has_breaks = text.contains("\n") | text.contains("\r")
+    return F.when(has_breaks, F.regexp_replace(text, r"[\r\n][ \t\r\n]*", "")).otherwise(text)
 
 
 def to_document(*columns: Column | str) -> Column:
     """The columns as a JSON object, with nulls written out."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
+class _Field(NamedTuple):
+    """SQL for one field of a framed body, whose typed reading is `typed` and whose variant is `loose`."""
+
+    path: str
+    kind: Kind
+    column: str
+
+    def steps(self) -> list[str]:
+        if not _PATH.fullmatch(self.path):
+            raise ValueError(f"Not a path into a JSON object: {self.path!r}")
+        return _STEP.findall(self.path)
+
+    def typed_value(self) -> str:
+        value = "get(typed, 0)"
+        for step in self.steps():
+            if step != "[]":
+                value = f"get({value}, {step[1:-1]})" if step.startswith("[") else f"{value}.`{step}`"
+        return value
+
+    def is_certain(self) -> str:
+        if "[]" in self.path:
+            return f"forall({self.typed_value()}, element -> {self._about(self.kind.is_certain, 'element')})"
+        return self._about(self.kind.is_certain, self.typed_value())
+
+    def strict_value(self) -> str:
+        if "[]" in self.path:
+            each = self._about(self.kind.from_variant, f"try_variant_get(element, '${self.path.partition('[]')[2]}')")
+            reread = f"transform(try_cast({self._variant()} AS array<variant>), element -> {each})"
+        else:
+            reread = self._about(self.kind.from_variant, self._variant())
+        return f"IF({self.is_certain()}, {self.typed_value()}, {reread})"
+
+    def name_if_absent(self) -> str:
+        return f"IF({self.typed_value()} IS NULL AND {self._variant()} IS NULL, '{self.path}', NULL)"
+
+    def _about(self, template: str, value: str) -> str:
+        return template.replace(":body", f"`{self.column}`").replace(":value", value)
+
+    def _variant(self) -> str:
+        """SQL null only if the path, up to any `[]`, is absent. A JSON null is a variant of its own."""
+        return f"try_variant_get(loose, '$[0].{self.path.partition('[]')[0]}')"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """`body` with `value` computed once and known as `name`."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _nested_type(leaves: Sequence[tuple[list[str], str]]) -> str:
+    """The type in which each list of steps leads to a value of the type given beside it."""
+    below = defaultdict(list)
+    for steps, sql_type in leaves:
+        if steps:
+            below["[]" if steps[0].startswith("[") else steps[0]].append((steps[1:], sql_type))
+    types = {sql_type for steps, sql_type in leaves if not steps}
+    if "[]" in below:
+        types.add(f"array<{_nested_type(below.pop('[]'))}>")
+    if below:
+        types.add("struct<" + ", ".join(f"`{key}`: {_nested_type(inner)}" for key, inner in below.items()) + ">")
+    if len(types) > 1:
+        raise ValueError(f"The paths ask for one value as {' and as '.join(sorted(types))}.")
+    return types.pop()

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions import documents as doc
+from skytally.functions.evaluation import evaluated_once
 from skytally.functions.times import iso_text
-from skytally.plans.collection.payloads import decode_conditions, with_payload
+from skytally.plans.collection.payloads import CONDITION_KINDS, decode_conditions, with_payload
 from skytally.schemas import MESSAGE_TOPIC, OPENWEATHERMAP, RAW_TOPIC
 
-MESSAGE_FIELDS = ("city", "temperature", "humidity", "weather", "timestamp")
+MESSAGE_FIELDS = {"city": doc.TEXT, **CONDITION_KINDS, "timestamp": doc.TEXT}
 
 REJECT_TOPIC = "weather_data_rejects"
 _REJECT_FIELDS = ("response_id", "city", "timestamp", "state", "status", "error")
@@ -50,11 +51,5 @@ def raw_messages(responses: DataFrame) -> DataFrame:
 
 def read_messages(deliveries: DataFrame) -> DataFrame:
     """Add the five fields of the message in `payload`. One that is absent or of another type is null."""
-    return doc.parse_object(deliveries, "payload", MESSAGE_FIELDS).select(
-        *deliveries.columns,
-        doc.text_at("city").alias("city"),
-        doc.number_at("temperature").alias("temperature"),
-        doc.number_at("humidity").alias("humidity"),
-        doc.text_at("weather").alias("weather"),
-        doc.text_at("timestamp").alias("timestamp"),
-    )
+    parsed = deliveries.withColumn("message", evaluated_once(doc.read_object("payload", MESSAGE_FIELDS)))
+    return parsed.select(*deliveries.columns, *[f"message.{name}" for name in MESSAGE_FIELDS])

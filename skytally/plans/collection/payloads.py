@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from skytally.functions import documents as doc
+from skytally.functions.evaluation import evaluated_once
 from skytally.schemas import DOUBLE, LONG, OPENWEATHERMAP, TEXT, WEATHERAPI, schema_of
 
 FieldPaths = Mapping[str, Mapping[str, str]]
@@ -56,11 +57,11 @@ FIELD_PATHS: FieldPaths = {
     },
 }
 
-TEMPERATURE_PATH = FIELD_PATHS[OPENWEATHERMAP]["temp_c"]
-HUMIDITY_PATH = FIELD_PATHS[OPENWEATHERMAP]["humidity"]
-DESCRIPTION_PATH = FIELD_PATHS[OPENWEATHERMAP]["condition"]
+# The three values that messages and reports take from an openweathermap payload.
+CONDITION_KINDS = {"temperature": doc.NUMBER, "humidity": doc.NUMBER, "weather": doc.TEXT}
+CONDITION_PATHS = {"temperature": "main.temp", "humidity": "main.humidity", "weather": "weather[0].description"}
 
-_READERS = {TEXT: doc.text_at, DOUBLE: doc.number_at, LONG: doc.integer_at}
+_KINDS = {TEXT: doc.TEXT, DOUBLE: doc.NUMBER, LONG: doc.INTEGER}
 
 
 def succeeded() -> Column:
@@ -68,10 +69,9 @@ def succeeded() -> Column:
     return F.col("status").eqNullSafe(200)
 
 
-def with_payload(responses: DataFrame, paths: Iterable[str] = ()) -> DataFrame:
-    """The successful responses whose body is a JSON object with at least one key, parsed for `paths`."""
-    answered = responses.where(succeeded() & doc.opens_with_key(F.col("body")))
-    return doc.parse_object(answered, "body", paths).where(doc.is_object())
+def with_payload(responses: DataFrame) -> DataFrame:
+    """The successful responses whose body is a JSON object with at least one key."""
+    return responses.where(succeeded() & doc.opens_with_key(F.col("body")) & doc.is_object("body"))
 
 
 def decode_conditions(responses: DataFrame) -> DataFrame:
@@ -80,22 +80,19 @@ def decode_conditions(responses: DataFrame) -> DataFrame:
     The state is the first that fits of 'failed', 'empty', 'malformed', 'incomplete' and 'complete'.
     A payload is complete if it has all three values; a null counts as a value.
     """
-    paths = [TEMPERATURE_PATH, HUMIDITY_PATH, DESCRIPTION_PATH]
-    answers = responses.where(F.col("source") == OPENWEATHERMAP).withColumn("answer", F.when(succeeded(), F.col("body")))
+    kinds = {**CONDITION_KINDS, "descriptions": doc.TEXT}
+    payload = doc.read_object("body", kinds, {**CONDITION_PATHS, "descriptions": "weather[].description"})
     state = (
         F.when(~succeeded(), "failed")
-        .when(doc.has(TEMPERATURE_PATH) & doc.has(HUMIDITY_PATH) & doc.has(DESCRIPTION_PATH), "complete")
-        .when(doc.says_nothing(F.col("answer")), "empty")
-        .when(~doc.is_object(), "malformed")
+        .when(F.col("payload.absent") == "", "complete")
+        .when(doc.says_nothing(F.col("body")), "empty")
+        .when(F.col("payload").isNull(), "malformed")
         .otherwise("incomplete")
     )
-    return doc.parse_object(answers, "answer", paths).select(
-        *responses.columns,
-        state.alias("state"),
-        doc.number_at(TEMPERATURE_PATH).alias("temperature"),
-        doc.number_at(HUMIDITY_PATH).alias("humidity"),
-        doc.text_at(DESCRIPTION_PATH).alias("weather"),
-        doc.texts_at("weather", "description").alias("descriptions"),
+    return (
+        responses.where(F.col("source") == OPENWEATHERMAP)
+        .withColumn("payload", evaluated_once(F.when(succeeded(), payload)))
+        .select(*responses.columns, state.alias("state"), *[f"payload.{name}" for name in kinds])
     )
 
 
@@ -106,18 +103,14 @@ def flatten_payloads(
 
     A field is null where its source has no path for it, or the value is absent or of another type.
     """
-
-    def read(field: StructField) -> Column:
-        by_source = [
-            F.when(F.col("source") == source, _READERS[field.dataType](paths[field.name]))
-            for source, paths in field_paths.items()
-            if field.name in paths
-        ]
-        return F.coalesce(*by_source, F.lit(None).cast(field.dataType)).alias(field.name)
-
-    mapped = responses.where(F.col("source").isin(*field_paths))
-    parsed = with_payload(mapped, _all_paths(field_paths))
-    return parsed.select("response_id", "source", *map(read, fields)).distinct()
+    kinds = {field.name: _KINDS[field.dataType] for field in fields}
+    return (
+        responses.where(succeeded() & doc.opens_with_key(F.col("body")))
+        .withColumn("record", evaluated_once(doc.read_by_sender("body", "source", kinds, field_paths)))
+        .where(F.col("record").isNotNull())
+        .select("response_id", "source", *[f"record.{name}" for name in kinds])
+        .distinct()
+    )
 
 
 def as_polls(responses: DataFrame, cycle_id: Column, field_paths: FieldPaths = FIELD_PATHS) -> DataFrame:
@@ -129,14 +122,15 @@ def as_polls(responses: DataFrame, cycle_id: Column, field_paths: FieldPaths = F
     def record(paths: Mapping[str, str]) -> Column:
         # Polls carry a provider's local time under the name of the column that it becomes.
         names = {field: "obs_time_utc" if field == "local_time" else field for field in paths}
-        values = [doc.value_at(path).alias(names[field]) for field, path in paths.items()]
-        return F.to_json(F.struct(*values, F.try_parse_json("body").alias("raw")), {"ignoreNullFields": "true"})
+        values = [F.try_variant_get("raw", f"$.{path}", "variant").alias(names[field]) for field, path in paths.items()]
+        return F.to_json(F.struct(*values, "raw"), {"ignoreNullFields": "true"})
 
+    payload = F.when(succeeded() & doc.is_object("body"), F.try_parse_json("body"))
     flattened = [
-        F.when(succeeded() & doc.is_object() & (F.col("source") == source), record(paths))
+        F.when(F.col("raw").isNotNull() & (F.col("source") == source), record(paths))
         for source, paths in field_paths.items()
     ]
-    return doc.parse_object(responses, "body", _all_paths(field_paths)).select(
+    return responses.withColumn("raw", evaluated_once(payload)).select(
         F.col("response_id").alias("seq"),
         cycle_id.cast("long").alias("cycle_id"),
         "ingest_ts",
@@ -146,7 +140,3 @@ def as_polls(responses: DataFrame, cycle_id: Column, field_paths: FieldPaths = F
         F.coalesce(*flattened, "body").alias("body"),
         "error",
     )
-
-
-def _all_paths(field_paths: FieldPaths) -> list[str]:
-    return [path for paths in field_paths.values() for path in paths.values()]

@@ -119,6 +119,6 @@ def quarantine_polls(spark: SparkSession, polls_path: str, quarantine_path: str)
 
 def audit_cycles(spark: SparkSession, polls_path: str, cycles_path: str, table_path: str, audit_path: str) -> DataFrame:
     """Write a new audit table that says what each poll cycle would do to the keyed table as it stands."""
-    observations = normalize.to_observations(read_table(spark, polls_path, POLL))
+    observations = normalize.observation_keys(read_table(spark, polls_path, POLL))
     stored, cycles = read_table(spark, table_path, OBSERVATION), read_table(spark, cycles_path, POLL_CYCLE)
     return writes.create(merge.summarize_cycles(observations, stored, cycles), audit_path)

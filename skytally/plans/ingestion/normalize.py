@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,47 +12,26 @@ from skytally.functions.evaluation import evaluated_once
 from skytally.functions.measures import kph_to_ms
 from skytally.functions.times import DEFAULT_ZONE, epoch_to_utc, exported_to_utc, local_to_utc
 from skytally.plans.collection.payloads import succeeded
-from skytally.schemas import OBSERVATION, OPENWEATHERMAP, WEATHERAPI
-
-# The keys that every provider's record has, besides `raw`.
-_TEXT_KEYS = ("city", "country", "condition")
-_NUMBER_KEYS = ("lat", "lon", "temp_c", "humidity", "pressure_hpa")
-
-
-class _RecordFormat(NamedTuple):
-    """What sets one provider's records apart."""
-
-    own_keys: tuple[str, ...]
-    obs_time_utc: Column
-    wind_speed_ms: Column
-
-
-def _record_formats(zone: Column | str) -> dict[str, _RecordFormat]:
-    return {
-        WEATHERAPI: _RecordFormat(
-            own_keys=("obs_time_utc", "wind_kph"),
-            # Despite its name, this key holds local time.
-            obs_time_utc=local_to_utc(doc.text_at("obs_time_utc"), zone),
-            wind_speed_ms=kph_to_ms(doc.number_at("wind_kph")),
-        ),
-        OPENWEATHERMAP: _RecordFormat(
-            own_keys=("dt", "wind_speed"),
-            obs_time_utc=epoch_to_utc(doc.number_at("dt")),
-            wind_speed_ms=doc.number_at("wind_speed"),
-        ),
-    }
-
-
-def _by_source(choices: dict[str, Column]) -> Column:
-    return F.coalesce(*[F.when(F.col("source") == source, value) for source, value in choices.items()])
-
-
-def _absent_keys(formats: dict[str, _RecordFormat]) -> Column:
-    absent = {key: ~doc.has(key) for key in (*_TEXT_KEYS, *_NUMBER_KEYS)} | {"raw": F.col("raw").isNull()}
-    for key in {key for form in formats.values() for key in form.own_keys}:
-        users = [source for source, form in formats.items() if key in form.own_keys]
-        absent[key] = F.col("source").isin(users) & ~doc.has(key)
-    return F.concat_ws(",", *[F.when(absent[key], key) for key in sorted(absent)])
+from skytally.schemas import OBSERVATION, OPENWEATHERMAP, READING_KEY, READING_VERSION, WEATHERAPI
+
+# The keys that every provider's record has, and that an observation takes as they are.
+_SHARED_KEYS = {
+    "city": doc.TEXT,
+    "country": doc.TEXT,
+    "lat": doc.NUMBER,
+    "lon": doc.NUMBER,
+    "temp_c": doc.NUMBER,
+    "humidity": doc.NUMBER,
+    "pressure_hpa": doc.NUMBER,
+    "condition": doc.TEXT,
+    "raw": doc.JSON,
+}
+
+# Each provider's own keys for the time and the wind. Despite its name, `obs_time_utc` holds local time.
+_OWN_KEYS = {
+    WEATHERAPI: {"obs_time_utc": doc.TEXT, "wind_kph": doc.NUMBER},
+    OPENWEATHERMAP: {"dt": doc.NUMBER, "wind_speed": doc.NUMBER},
+}
 
 
 def screen_polls(polls: DataFrame, zone: Column | str = DEFAULT_ZONE) -> DataFrame:
@@ -61,37 +40,39 @@ def screen_polls(polls: DataFrame, zone: Column | str = DEFAULT_ZONE) -> DataFra
     `accepted` and `rejected` split the result. A record needs all of its provider's keys and a
     valid time; its other values may be null. `zone` is the one that local times are read in.
     """
-    formats = _record_formats(zone)
-    keys = [*_TEXT_KEYS, *_NUMBER_KEYS, *(key for form in formats.values() for key in form.own_keys)]
-    observed_at = _by_source({source: form.obs_time_utc for source, form in formats.items()})
-    normalised = (
-        doc.parse_object(polls.withColumnRenamed("city", "requested_city"), "body", keys, verbatim=["raw"])
-        .withColumn("obs_time_utc", evaluated_once(observed_at))
-        .withColumn("raw", doc.verbatim_at("raw", "body"))
-        .withColumns(
-            {
-                **{key: doc.text_at(key) for key in _TEXT_KEYS},
-                **{key: doc.number_at(key) for key in _NUMBER_KEYS},
-                "obs_type": F.lit("current"),
-                "wind_speed_ms": _by_source({source: form.wind_speed_ms for source, form in formats.items()}),
-                "missing_keys": _absent_keys(formats),
-            }
-        )
-    )
+    return _screen(polls, zone, _SHARED_KEYS)
+
+
+def _screen(polls: DataFrame, zone: Column | str, shared_keys: Mapping[str, doc.Kind]) -> DataFrame:
+    kinds = {**shared_keys, **_OWN_KEYS[WEATHERAPI], **_OWN_KEYS[OPENWEATHERMAP]}
+    paths = {source: {key: key for key in (*shared_keys, *own_keys)} for source, own_keys in _OWN_KEYS.items()}
+    record = F.when(succeeded(), doc.read_by_sender("body", "source", kinds, paths))
+    observed_at = F.coalesce(epoch_to_utc(F.col("record.dt")), local_to_utc(F.col("record.obs_time_utc"), zone))
+    wind = F.when(F.col("source") == WEATHERAPI, kph_to_ms(F.col("record.wind_kph")))
     reason = (
         F.when(~succeeded(), "fetch_failed")
-        .when(~F.col("source").isin(*formats), "unknown_source")
-        .when(~doc.is_object(), "bad_json")
-        .when(F.col("missing_keys") != "", "missing_key")
+        .when(~F.col("source").isin(*_OWN_KEYS), "unknown_source")
+        .when(F.col("record").isNull(), "bad_json")
+        .when(F.col("record.absent") != "", "missing_key")
         .when(F.col("obs_time_utc").isNull(), "bad_time")
     )
-    return normalised.withColumns({"reason": reason, "raw": F.nullif("raw", F.lit("null"))}).select(
-        *OBSERVATION.names,
-        "cycle_id",
-        "requested_city",
-        "reason",
-        F.when(F.col("reason") == "missing_key", F.col("missing_keys")).alias("missing_keys"),
-        F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
+    return (
+        polls.withColumn("record", evaluated_once(record))
+        .withColumn("obs_time_utc", evaluated_once(observed_at))
+        .withColumns({"reason": reason, "wind_speed_ms": wind.otherwise(F.col("record.wind_speed"))})
+        .selectExpr(
+            "source",
+            "obs_time_utc",
+            *[f"record.{key}" for key in shared_keys],
+            "'current' AS obs_type",
+            "wind_speed_ms",
+            *READING_VERSION,
+            "cycle_id",
+            "city AS requested_city",
+            "reason",
+            "nullif(record.absent, '') AS missing_keys",
+            "IF(reason IS NULL, NULL, body) AS body",
+        )
     )
 
 
@@ -112,9 +93,16 @@ def to_observations(polls: DataFrame, zone: Column | str = DEFAULT_ZONE) -> Data
     return accepted(screen_polls(polls.where(succeeded()), zone))
 
 
-def answered_records(polls: DataFrame, keys: list[str]) -> DataFrame:
-    """The successful polls whose body is a JSON object, complete or not, parsed for `keys`."""
-    return doc.parse_object(polls.where(succeeded()), "body", keys).where(doc.is_object())
+def observation_keys(polls: DataFrame, zone: Column | str = DEFAULT_ZONE) -> DataFrame:
+    """Only the key, version and cycle of each observation, which spares copying the payloads."""
+    screened = _screen(polls.where(succeeded()), zone, {**_SHARED_KEYS, "raw": doc.UNREAD})
+    return screened.where(F.col("reason").isNull()).select(*READING_KEY, *READING_VERSION, "cycle_id")
+
+
+def answered_records(polls: DataFrame, kinds: Mapping[str, doc.Kind]) -> DataFrame:
+    """The successful polls whose body is a JSON object, complete or not, with the given keys as `record`."""
+    records = polls.where(succeeded()).withColumn("record", evaluated_once(doc.read_object("body", kinds)))
+    return records.where(F.col("record").isNotNull())
 
 
 def readable_exports(exports: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ def _polls_of(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     return load(spark, data_dir, "provider_polls").where(F.col("source") == source)
 
 
-def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize.to_observations(load(spark, data_dir, "provider_polls"))
+def _observation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.observation_keys(load(spark, data_dir, "provider_polls"))
 
 
 def ingest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def normalize_owm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both providers' observations in one table, repeats included, from a single pass over the polls."""
-    return _observations(spark, data_dir)
+    return normalize.to_observations(load(spark, data_dir, "provider_polls"))
 
 
 def local_time_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,15 +93,15 @@ def local_time_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epoch_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each openweathermap record's epoch seconds beside the instant they stand for, if any."""
-    records = normalize.answered_records(_polls_of(spark, data_dir, OPENWEATHERMAP), ["dt"])
-    seconds = records.select("seq", doc.number_at("dt").alias("epoch_seconds"))
+    records = normalize.answered_records(_polls_of(spark, data_dir, OPENWEATHERMAP), {"dt": doc.NUMBER})
+    seconds = records.selectExpr("seq", "record.dt AS epoch_seconds")
     return seconds.withColumn("obs_time_utc", times.epoch_to_utc(F.col("epoch_seconds")))
 
 
 def wind_kph_to_ms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weatherapi record's wind speed in both units."""
-    records = normalize.answered_records(_polls_of(spark, data_dir, WEATHERAPI), ["wind_kph"])
-    speeds = records.select("seq", doc.number_at("wind_kph").alias("wind_kph"))
+    records = normalize.answered_records(_polls_of(spark, data_dir, WEATHERAPI), {"wind_kph": doc.NUMBER})
+    speeds = records.select("seq", "record.wind_kph")
     return speeds.withColumn("wind_speed_ms", measures.kph_to_ms(F.col("wind_kph")))
 
 
@@ -123,29 +123,29 @@ def partition_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_object_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake object that each accepted poll goes to."""
-    placed = with_folders(_observations(spark, data_dir))
+    placed = with_folders(_observation_keys(spark, data_dir))
     return manifests.with_object_prefix(placed, load(spark, data_dir, "poll_cycles")).select("seq", "object_prefix")
 
 
 def partition_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake objects that each poll cycle produces."""
-    return manifests.list_objects(_observations(spark, data_dir), load(spark, data_dir, "poll_cycles"))
+    return manifests.list_objects(_observation_keys(spark, data_dir), load(spark, data_dir, "poll_cycles"))
 
 
 def manifest_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per poll cycle that names its first five lake folders."""
-    return manifests.preview_folders(_observations(spark, data_dir))
+    return manifests.preview_folders(_observation_keys(spark, data_dir))
 
 
 def match_upsert_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each accepted poll, whether its key is new and how it stands to the stored row."""
-    polls = _observations(spark, data_dir).select("seq", "source", "city", "obs_time_utc", "ingest_ts").distinct()
+    polls = _observation_keys(spark, data_dir).select("seq", "source", "city", "obs_time_utc", "ingest_ts").distinct()
     return merge.match_stored(polls, load(spark, data_dir, "observation_store")).drop("ingest_ts")
 
 
 def upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of all polls would insert, modify and be submitted to the keyed table."""
-    return merge.merge_counts(_observations(spark, data_dir), load(spark, data_dir, "observation_store"))
+    return merge.merge_counts(_observation_keys(spark, data_dir), load(spark, data_dir, "observation_store"))
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

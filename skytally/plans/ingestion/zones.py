@@ -20,8 +20,8 @@ def with_city_zone(rows: DataFrame, cities: DataFrame, spread_by: str) -> DataFr
 
 def convert_local_times(polls: DataFrame, cities: DataFrame) -> DataFrame:
     """Each weatherapi record's time read in its city's zone, and by how many minutes the default zone is off."""
-    records = answered_records(polls.where(F.col("source") == WEATHERAPI), ["city", "obs_time_utc"])
-    clock_times = records.select("seq", doc.text_at("city").alias("city"), doc.text_at("obs_time_utc").alias("local_time"))
+    records = answered_records(polls.where(F.col("source") == WEATHERAPI), {"city": doc.TEXT, "obs_time_utc": doc.TEXT})
+    clock_times = records.selectExpr("seq", "record.city", "record.obs_time_utc AS local_time")
     shift = micros_between(local_to_utc(F.col("local_time")), "obs_time_utc") / micros(MINUTE)
     return (
         with_city_zone(clock_times.distinct(), cities, spread_by="seq")

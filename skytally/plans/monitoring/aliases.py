@@ -13,7 +13,7 @@ from skytally.session import materialize
 
 def group_aliases(polls: DataFrame) -> DataFrame:
     """Each name with its group's smallest name and size. An answer links the requested and the returned name."""
-    answers = answered_records(polls, ["city"]).select(F.col("city").alias("a"), doc.text_at("city").alias("b"))
+    answers = answered_records(polls, {"city": doc.TEXT}).selectExpr("city AS a", "record.city AS b")
     links = materialize(answers.dropna().distinct())
     names = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     members = materialize(

@@ -30,8 +30,8 @@ DISAGREEMENT = schema_of(
 def _feed(polls: DataFrame, source: str) -> DataFrame:
     """One source's polls that have a temperature, each once, so that copies cannot multiply in the join."""
     return (
-        answered_records(polls.where(F.col("source") == source), ["temp_c"])
-        .select("seq", "cycle_id", "city", "ingest_ts", doc.number_at("temp_c").alias("temp_c"))
+        answered_records(polls.where(F.col("source") == source), {"temp_c": doc.NUMBER})
+        .select("seq", "cycle_id", "city", "ingest_ts", "record.temp_c")
         .where(F.col("temp_c").isNotNull())
         .withWatermark("ingest_ts", as_interval(READ_DISORDER))
         .dropDuplicates(["seq", "ingest_ts"])

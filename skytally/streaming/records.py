@@ -11,7 +11,7 @@ from skytally.functions import documents as doc
 from skytally.functions.evaluation import evaluated_once
 from skytally.functions.times import HOUR, MINUTE, epoch_to_utc, iso_to_utc, micros, micros_between
 from skytally.plans.collection.messages import MESSAGE_FIELDS, read_messages
-from skytally.plans.collection.payloads import DESCRIPTION_PATH, HUMIDITY_PATH, TEMPERATURE_PATH
+from skytally.plans.collection.payloads import CONDITION_KINDS, CONDITION_PATHS
 from skytally.schemas import MESSAGE_TOPIC, RAW_TOPIC
 from skytally.sources.topics import stream_records
 from skytally.streaming.runs import StreamRun
@@ -32,27 +32,23 @@ def as_interval(length: timedelta) -> str:
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Records of both topics with the same typed columns, and a `reason` on those that are unusable."""
-    paths = [*MESSAGE_FIELDS, "name", "dt", TEMPERATURE_PATH, HUMIDITY_PATH, DESCRIPTION_PATH]
-    message_or_payload = {
-        "city": (doc.text_at("city"), doc.text_at("name")),
-        "event_time": (iso_to_utc(F.col("timestamp")), epoch_to_utc(doc.number_at("dt"))),
-        "temperature": (doc.number_at("temperature"), doc.number_at(TEMPERATURE_PATH)),
-        "humidity": (doc.number_at("humidity"), doc.number_at(HUMIDITY_PATH)),
-        "weather": (doc.text_at("weather"), doc.text_at(DESCRIPTION_PATH)),
+    paths = {
+        MESSAGE_TOPIC: {name: name for name in MESSAGE_FIELDS},
+        RAW_TOPIC: {"city": "name", "dt": "dt", **CONDITION_PATHS},
     }
-    is_message = F.col("topic") == MESSAGE_TOPIC
-    fields = {name: F.when(is_message, first).otherwise(second) for name, (first, second) in message_or_payload.items()}
+    message = doc.read_by_sender("payload", "topic", {**MESSAGE_FIELDS, "dt": doc.NUMBER}, paths)
+    event_time = F.coalesce(iso_to_utc(F.col("message.timestamp")), epoch_to_utc(F.col("message.dt")))
     reason = (
-        F.when(~F.col("topic").isin(MESSAGE_TOPIC, RAW_TOPIC), "unknown_topic")
-        .when(~doc.is_object(), "bad_json")
-        .when(F.col("city").isNull(), "no_city")
+        F.when(~F.col("topic").isin(*paths), "unknown_topic")
+        .when(F.col("message").isNull(), "bad_json")
+        .when(F.col("message.city").isNull(), "no_city")
         .when(F.col("event_time").isNull(), "bad_time")
     )
+    values = [f"message.{name}" for name in CONDITION_KINDS]
     return (
-        doc.parse_object(records, "payload", paths)
-        .withColumn("timestamp", doc.text_at("timestamp"))
-        .withColumns(fields)
-        .select(*records.columns, *fields, reason.alias("reason"))
+        records.withColumn("message", evaluated_once(message))
+        .withColumn("event_time", evaluated_once(event_time))
+        .select(*records.columns, "message.city", "event_time", *values, reason.alias("reason"))
     )
 
 
