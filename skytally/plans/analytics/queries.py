@@ -5,21 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.plans.analytics import heat, providers, series, sketches, summaries
-from skytally.plans.analytics.readings import city_readings, hourly_temperatures
+from skytally.plans.analytics.readings import load_hourly, load_readings
 from skytally.session import workspace
 from skytally.sources.tables import load, table_path
 
 
-def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's readings, each in its last written version."""
-    return city_readings(load(spark, data_dir, "observation_lake"))
-
-
-def load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's hourly temperatures."""
-    return hourly_temperatures(load_readings(spark, data_dir))
-
-
 def _load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.daily_temperatures(load_readings(spark, data_dir))
 

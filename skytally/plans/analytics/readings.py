@@ -6,13 +6,14 @@ is under 9,000 rows a year, so a window over one city's hours is small even for
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from skytally.functions.measures import is_plausible
 from skytally.functions.times import hour_number, hour_start
 from skytally.plans.ingestion.merge import latest_observations
+from skytally.sources.tables import load
 
 
 def city_readings(lake: DataFrame) -> DataFrame:
@@ -31,6 +32,16 @@ def hourly_temperatures(readings: DataFrame) -> DataFrame:
     return hours.agg(F.avg("temp_c").alias("temp_c"))
 
 
+def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings of a data folder's lake."""
+    return city_readings(load(spark, data_dir, "observation_lake"))
+
+
+def load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly temperatures of a data folder's lake."""
+    return hourly_temperatures(load_readings(spark, data_dir))
+
+
 def this_hour(name: str = "hour_start") -> Column:
     """The row's `hour_no` as an instant."""
     return hour_start(F.col("hour_no")).alias(name)

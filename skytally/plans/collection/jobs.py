@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import time
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +15,9 @@ from skytally.plans.collection.requests import DEFAULT_CITY, build_requests
 from skytally.plans.collection.snapshots import SnapshotStore
 from skytally.schemas import COLLECTOR_RUN, PROVIDER, RESPONSE
 from skytally.sources.http import Fetcher
-from skytally.sources.tables import read_table
+from skytally.sources.tables import read_table, table_path
 from skytally.sources.topics import open_topics
 from skytally.storage import writes
-from skytally.storage.files import Folder
 
 log = logging.getLogger(__name__)
 
@@ -25,30 +26,30 @@ def collect_responses(
     spark: SparkSession,
     runs_path: str,
     providers_path: str,
-    responses_path: str,
-    cycle_id: int,
+    landing_dir: str,
     fetcher: Fetcher,
-    polls_path: str | None = None,
+    batch: str | None = None,
     default_city: str = DEFAULT_CITY,
 ) -> None:
     """Call every provider for every listed city, and land each call's status and body, or its error.
 
-    A cycle lands once: running it again under the same `cycle_id` calls nobody. With `polls_path`,
-    the answers are also landed there as the flat records that ingestion reads.
+    Three tables of the data folder `landing_dir` grow: `poll_cycles` by one cycle per run,
+    `api_responses` by the answers as they came, and `provider_polls` by the same answers as the flat
+    records that ingestion reads. A named `batch` lands once: running it again calls nobody.
     """
+    batch = batch or writes.new_batch_name()
     runs, providers = read_table(spark, runs_path, COLLECTOR_RUN), read_table(spark, providers_path, PROVIDER)
-    answers = fetcher.fetch(build_requests(runs, providers, default_city), _next_response_id(spark, responses_path))
-    answers = answers.withColumn("cycle_id", F.lit(cycle_id).cast("long"))
-    writes.append_once(answers, responses_path, f"cycle{cycle_id}")
-    if polls_path:
-        landed = read_table(spark, responses_path, answers.schema).where(F.col("cycle_id") == cycle_id)
-        writes.append_once(as_polls(landed, F.col("cycle_id")), polls_path, f"cycle{cycle_id}")
-
-
-def _next_response_id(spark: SparkSession, responses_path: str) -> int:
-    if not Folder(spark, responses_path).exists():
-        return 1
-    return (read_table(spark, responses_path, RESPONSE).agg(F.max("response_id")).first()[0] or 0) + 1
+    cycle_id = F.xxhash64(F.lit(batch), "run_id").alias("cycle_id")
+
+    cycles = runs.select(cycle_id, "run_id", F.lit(datetime.now(UTC)).alias("started_at"))
+    writes.append_once(cycles, table_path(landing_dir, "poll_cycles"), batch)
+
+    # Counting on from the clock keeps arrival numbers rising across batches without a look at earlier ones.
+    answers = fetcher.fetch(build_requests(runs, providers, default_city), first_id=time.time_ns())
+    files = writes.append_once(answers, table_path(landing_dir, "api_responses"), batch)
+
+    landed = spark.read.schema(answers.schema).parquet(*files)
+    writes.append_once(as_polls(landed, cycle_id), table_path(landing_dir, "provider_polls"), batch)
 
 
 def publish_messages(spark: SparkSession, responses_path: str, topics: str) -> None:

@@ -9,6 +9,7 @@ from skytally.functions.names import list_entries, query_value
 
 DEFAULT_CITY = "Tan Orvel City"
 DEFAULT_INTERVAL_SEC = 300
+MOST_PROVIDERS = 1000
 
 
 def listed_cities(runs: DataFrame, default_city: str = DEFAULT_CITY) -> DataFrame:
@@ -22,9 +23,13 @@ def listed_cities(runs: DataFrame, default_city: str = DEFAULT_CITY) -> DataFram
 def for_each_provider(rows: DataFrame, providers: DataFrame) -> DataFrame:
     """Repeat each row once per provider, with that provider's columns.
 
-    Providers are configuration: a handful of rows however much data there is, so they travel as one array.
+    Providers are configuration: a handful of rows however much data there is, so they travel as one
+    array. A table with more than `MOST_PROVIDERS` rows is the wrong table, and fails the job.
     """
-    configured = providers.agg(F.collect_list(F.struct(*providers.columns))).scalar()
+    listed = F.collect_list(F.struct(*providers.columns))
+    too_many = F.raise_error(f"Expected at most {MOST_PROVIDERS} providers.")
+    checked = F.when(F.count("*") > MOST_PROVIDERS, too_many).otherwise(listed)
+    configured = providers.limit(MOST_PROVIDERS + 1).agg(checked).scalar()
     return rows.withColumn("providers", configured).select(*rows.columns, F.inline("providers"))
 
 

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.plans.analytics.queries import load_hourly, load_readings
+from skytally.plans.analytics.readings import load_hourly, load_readings
 from skytally.plans.forecasting import baselines, climate, intervals, rain, temperature
 from skytally.session import workspace
 from skytally.sources.tables import table_path

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 from skytally.functions.times import DEFAULT_ZONE
 from skytally.plans.ingestion import merge, normalize
 from skytally.schemas import EXPORTED_OBSERVATION, IMPORTED_OBSERVATION, OBSERVATION, POLL, POLL_CYCLE
-from skytally.session import cached
+from skytally.session import cached, side_by_side
 from skytally.sources.tables import read_table
 from skytally.storage import writes
 from skytally.storage.lake import Lake
@@ -58,16 +56,17 @@ class Ingestion:
             rejects, folders = rows_by_folder.pop(None, 0), sorted(rows_by_folder)
             observations = normalize.accepted(screened)
 
-            if rejects:
-                writes.append_once(normalize.rejected(screened), self.rejects_path, batch)
-            n_files = self.lake.append_once(observations, batch) if folders else 0
-
             # The counts compare the batch with the table, so they go on record before the table changes.
-            counts = merge.merge_counts(observations, self.table.read(folders)).first()
-            report = IngestReport(**counts.asDict(), rejected=rejects, n_files=n_files)
+            counts, files, _ = side_by_side(
+                self.spark,
+                lambda: merge.merge_counts(observations, self.table.read(folders)).first(),
+                lambda: self.lake.append_once(observations, batch) if folders else [],
+                lambda: writes.append_once(normalize.rejected(screened), self.rejects_path, batch) if rejects else [],
+            )
+            report = IngestReport(**counts.asDict(), rejected=rejects, n_files=len(files))
             self._record(report, batch)
             self.table.upsert(observations, folders=folders)
-        log.info("Batch %s: %s", batch, report)
+        log.info("Batch %s: %s; first files: %s", batch, report, "; ".join(files[:5]))
         return report
 
     def _record(self, report: IngestReport, batch: str) -> None:
@@ -90,8 +89,8 @@ def ingest_polls(
 
     Name the `batch` to make a rerun safe for the lake too; without a name, every run appends.
     """
-    batch = batch or f"{datetime.now(UTC):%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:8]}"
-    return Ingestion(spark, table_path, lake_root, zone).apply(read_table(spark, polls_path, POLL), batch)
+    polls = read_table(spark, polls_path, POLL)
+    return Ingestion(spark, table_path, lake_root, zone).apply(polls, batch or writes.new_batch_name())
 
 
 def archive_polls(spark: SparkSession, polls_path: str, lake_root: str, zone: str = DEFAULT_ZONE) -> None:

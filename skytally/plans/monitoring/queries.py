@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.plans.analytics.queries import load_readings
+from skytally.plans.analytics.readings import load_readings
 from skytally.plans.monitoring import aliases, calls, coverage, payload_shapes, quality
 from skytally.session import workspace
 from skytally.sources.tables import load, table_path

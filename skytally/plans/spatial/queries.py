@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.plans.analytics.queries import load_hourly, load_readings
+from skytally.plans.analytics.readings import load_hourly, load_readings
 from skytally.plans.spatial import grid, neighbours
 from skytally.sources.tables import load
 

@@ -6,10 +6,12 @@ import re
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -19,6 +21,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the default INT96, this type has the statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Readings compress so well that a megabyte of shuffle is seconds of work, or hundreds of files to create.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
 STARTUP_SETTINGS = {
@@ -27,6 +31,7 @@ STARTUP_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -39,9 +44,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `RUNTIME_SETTINGS` to a session that was started elsewhere."""
+    """Apply those of `RUNTIME_SETTINGS` for which the session has no value of its own."""
     for name, value in RUNTIME_SETTINGS.items():
-        spark.conf.set(name, value)
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
@@ -97,6 +103,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at the same time and return their results. All have ended before an error is raised."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that call it, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

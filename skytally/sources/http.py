@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import time
 import urllib.error
 import urllib.parse
@@ -11,8 +12,8 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skytally.session import ship_with_tasks
 
@@ -21,13 +22,24 @@ ship_with_tasks(__name__)
 # Takes a URL and a timeout in seconds; returns the status and the body, or raises.
 Transport = Callable[[str, float], tuple[int, str]]
 
-_ANSWER_COLUMNS = ["ingest_ts", "status", "body", "error"]
+CREDENTIALS_PREFIX = "SKYTALLY_CREDENTIALS_"
+
+_ANSWER_COLUMNS = ["response_id", "ingest_ts", "status", "body", "error"]
 _FETCHED = (
     "response_id bigint, run_id bigint, entry_no int, ingest_ts timestamp,"
     " source string, city string, status int, body string, error string"
 )
 
 
+def credentials_from(environment: Mapping[str, str]) -> dict[str, dict[str, str]]:
+    """Each source's secret query parameters, from variables like `SKYTALLY_CREDENTIALS_WEATHERAPI=key=...`."""
+    return {
+        name.removeprefix(CREDENTIALS_PREFIX).lower(): dict(urllib.parse.parse_qsl(parameters))
+        for name, parameters in environment.items()
+        if name.startswith(CREDENTIALS_PREFIX)
+    }
+
+
 def http_get(url: str, timeout_sec: float) -> tuple[int, str]:
     """GET a web address. An error status is an answer like any other."""
     if urllib.parse.urlsplit(url).scheme not in ("http", "https"):
@@ -62,11 +74,12 @@ class Fetcher:
             requests.select(*order, "city", "url")
             .repartition(self.workers, "run_id", "entry_no")
             .sortWithinPartitions(*order)
-            .withColumn("response_id", F.monotonically_increasing_id() + first_id)
-            .mapInPandas(self._call_all, _FETCHED)
+            .mapInPandas(lambda batches: self._call_all(batches, first_id), _FETCHED)
         )
 
-    def _call_all(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def _call_all(self, batches: Iterator[pd.DataFrame], first_id: int) -> Iterator[pd.DataFrame]:
+        # The workers advance side by side, so they take turns at the arrival numbers.
+        ids = itertools.count(first_id + TaskContext.get().partitionId(), self.workers)
         next_turn: dict[str, float] = {}
         for requests in batches:
             answers = []
@@ -75,7 +88,7 @@ class Fetcher:
                 if wait > 0:
                     time.sleep(wait)
                 next_turn[source] = time.monotonic() + self.workers / self.calls_per_second
-                answers.append(self._call(url, self.credentials.get(source, {})))
+                answers.append((next(ids), *self._call(url, self.credentials.get(source, {}))))
             yield requests.drop(columns="url").join(pd.DataFrame(answers, columns=_ANSWER_COLUMNS))
 
     def _call(self, url: str, secrets: Mapping[str, str]) -> tuple[datetime, int | None, str | None, str | None]:

@@ -12,10 +12,17 @@ from skytally.schemas import TABLES
 from skytally.session import configure
 from skytally.storage.files import Folder
 
+_JSON_COLUMNS = {"body", "payload"}
+
+# Spark gives a scan task at least the first amount of a file; the second is enough JSON to be worth a task.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_JSON_PER_TASK_BYTES = 64 * 1024
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file, or a folder of them."""
-    return configure(spark).read.schema(schema).parquet(path)
+    rows = configure(spark).read.schema(schema).parquet(path)
+    return _spread_for_parsing(rows, path)
 
 
 def stream_table(
@@ -23,11 +30,20 @@ def stream_table(
 ) -> DataFrame:
     """The files that land in a folder as a stream, oldest first. A single file is a stream of one batch."""
     reader = configure(spark).readStream.schema(schema).options(**(options or {}))
-    if not Folder(spark, path).is_file():
+    if Folder(spark, path).file_size() is None:
         return reader.parquet(path)
     # The file source takes only folders and patterns.
     parent, name = posixpath.split(path)
-    return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
+    return _spread_for_parsing(reader.parquet(posixpath.join(parent, f"{{{name}}}")), path)
+
+
+def _spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
+    """Share out a lone file of JSON that is too small for Spark to split. Larger input is never shuffled."""
+    size = Folder(rows.sparkSession, path).file_size() if _JSON_COLUMNS.intersection(rows.columns) else None
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if size is None or not 2 * _JSON_PER_TASK_BYTES <= size < cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(min(cores, size // _JSON_PER_TASK_BYTES))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

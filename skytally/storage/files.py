@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -28,9 +30,10 @@ class Folder:
         """Whether anything has been written here."""
         return self._files.exists(self._hadoop_path(self.path))
 
-    def is_file(self) -> bool:
-        """Whether the location turns out to be a single file."""
-        return self._files.isFile(self._hadoop_path(self.path))
+    def file_size(self) -> int | None:
+        """The size in bytes if the location turns out to be a single file, else None."""
+        location = self._hadoop_path(self.path)
+        return self._files.getFileStatus(location).getLen() if self._files.isFile(location) else None
 
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""
@@ -43,6 +46,17 @@ class Folder:
         """Create an empty file, to record that a step is complete."""
         self._files.createNewFile(self._at(name))
 
+    def write_lines(self, name: str, lines: Sequence[str]) -> None:
+        """Create a small text file, which appears whole or not at all."""
+        with closing(self._files.create(self._at(f"{name}.draft"))) as stream:
+            stream.write("".join(f"{line}\n" for line in lines).encode())
+        self.move(f"{name}.draft", name)
+
+    def read_lines(self, name: str) -> list[str]:
+        """The lines of a small text file."""
+        with closing(self._files.open(self._at(name))) as stream:
+            return stream.readAllBytes().decode().splitlines()
+
     def move(self, name: str, new_name: str) -> None:
         """Rename a file, creating folders as needed."""
         target = self._at(new_name)

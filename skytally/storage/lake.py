@@ -36,8 +36,8 @@ class Lake:
         """Add observations as new files. An empty batch adds none."""
         writes.append(with_folders(observations.select(*self.columns)), self.path, FOLDERS)
 
-    def append_once(self, observations: DataFrame, batch: str) -> int:
-        """Add a named batch unless the lake already has it, and return the batch's number of files."""
+    def append_once(self, observations: DataFrame, batch: str) -> list[str]:
+        """Add a named batch unless the lake already has it, and return the paths of the batch's files."""
         return writes.append_once(with_folders(observations.select(*self.columns)), self.path, batch, FOLDERS)
 
     def read(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame:

@@ -47,17 +47,22 @@ class FolderTable:
         """The folders that `rows` belong in."""
         return sorted(row[0] for row in rows.select(self.layout.value).distinct().collect())
 
-    def read(self, folders: Iterable[str] | None = None) -> DataFrame:
-        """The stored rows, of the given folders or of all. Other folders are not even listed."""
+    def stored_folders(self) -> set[str]:
+        """The folders that exist."""
         prefix = f"{self.layout.name}="
-        stored = Folder(self.spark, self.path).find("[!_.]*")
-        if not all(name.startswith(prefix) for name in stored):
+        names = Folder(self.spark, self.path).find("[!_.]*")
+        if not all(name.startswith(prefix) for name in names):
             raise ValueError(f"{self.path} holds data outside {prefix}... folders; load it into a new table.")
-        if folders is not None:
-            stored = sorted({prefix + folder for folder in folders}.intersection(stored))
-        if not stored:
+        return {name.removeprefix(prefix) for name in names}
+
+    def read(self, folders: Iterable[str] | None = None) -> DataFrame:
+        """The stored rows, of the given folders or of all. Other folders are not even listed."""
+        stored = self.stored_folders()
+        wanted = sorted(stored if folders is None else stored.intersection(folders))
+        if not wanted:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{name}" for name in stored])
+        paths = [f"{self.path}/{self.layout.name}={folder}" for folder in wanted]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their folders."""
@@ -111,7 +116,7 @@ class KeyedTable(FolderTable):
             batch.withColumn("wins_ties", F.lit(not stored_wins_ties))
         )
         merged = keep_latest(contenders, self.key, [*self.version, "wins_ties"])
-        if stored.inputFiles():
+        if self.stored_folders().intersection(folders):
             writes.rewrite_folders(self._placed(merged), self.path, [self.layout.name])
         else:
             self.append(merged)

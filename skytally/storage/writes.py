@@ -4,23 +4,21 @@ from __future__ import annotations
 
 import posixpath
 import re
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skytally.session import overridden
 from skytally.storage.files import Folder, ScratchFolder
 
 _BATCHES = "_batches"
 _REWRITES = "_rewrites"
 _PARALLEL_MOVES = 16
 
-# Creating a file takes time however few rows it gets, so even a small write should use every core.
-_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
-
 
 def balanced(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together, so it gets few files. Spark splits a large folder over many tasks."""
@@ -28,8 +26,7 @@ def balanced(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
 
 
 def _write(rows: DataFrame, path: str, folders: Sequence[str], mode: str) -> None:
-    with overridden(rows.sparkSession, _SMALL_TASKS if folders else {}):
-        rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)
+    rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)
 
 
 def create(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
@@ -43,10 +40,15 @@ def append(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     _write(balanced(rows, folders), path, folders, "append")
 
 
-def append_once(rows: DataFrame, path: str, batch: str, folders: Sequence[str] = ()) -> int:
-    """Append a named batch unless the table already has it, and return the batch's number of files.
+def new_batch_name() -> str:
+    """A name for a batch that was given none: the UTC time and a random tag."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:8]}"
+
+
+def append_once(rows: DataFrame, path: str, batch: str, folders: Sequence[str] = ()) -> list[str]:
+    """Append a named batch unless the table already has it, and return the paths of the batch's files.
 
-    The files are written aside, a receipt records that they are complete, and only then are they
+    The files are written aside, a receipt lists them once they are complete, and only then are they
     moved into the table. A repeat finds the receipt and moves whichever files are still waiting.
     """
     if not re.fullmatch(r"[\w-]+", batch):
@@ -56,28 +58,28 @@ def append_once(rows: DataFrame, path: str, batch: str, folders: Sequence[str] =
 
     receipts = table.find(f"{_BATCHES}/{batch}/*.ready")
     if receipts:
-        attempt, file_count, _ = posixpath.basename(receipts[0]).split(".")
-        waiting = Folder(rows.sparkSession, f"{table.path}/{_BATCHES}/{batch}/{attempt}").find(data_files)
-        _move_in(table, batch, attempt, waiting)
-        return int(file_count)
+        attempt = receipts[0].removesuffix(".ready")
+        files = table.read_lines(receipts[0])
+        _move_in(table, batch, attempt, Folder(table.spark, f"{table.path}/{attempt}").find(data_files))
+    else:
+        aside = ScratchFolder(table.spark, f"{table.path}/{_BATCHES}/{batch}")
+        attempt = f"{_BATCHES}/{batch}/{aside.name}"
+        append(rows, aside.path, folders)
+        files = aside.find(data_files)
+        table.write_lines(f"{attempt}.ready", files)
+        _move_in(table, batch, attempt, files)
+        aside.discard()
+    return [f"{table.path}/{_name_in_table(file, batch)}" for file in files]
 
-    aside = ScratchFolder(rows.sparkSession, f"{table.path}/{_BATCHES}/{batch}")
-    append(rows, aside.path, folders)
-    files = aside.find(data_files)
-    table.mark(f"{_BATCHES}/{batch}/{aside.name}.{len(files)}.ready")
-    _move_in(table, batch, aside.name, files)
-    aside.discard()
-    return len(files)
 
+def _name_in_table(file: str, batch: str) -> str:
+    folder, name = posixpath.split(file)
+    return posixpath.join(folder, f"batch_{batch}_{name.removeprefix('part-')}")
 
-def _move_in(table: Folder, batch: str, attempt: str, files: Sequence[str]) -> None:
-    def move(file: str) -> None:
-        folder, name = posixpath.split(file)
-        new_name = posixpath.join(folder, f"batch_{batch}_{name.removeprefix('part-')}")
-        table.move(f"{_BATCHES}/{batch}/{attempt}/{file}", new_name)
 
+def _move_in(table: Folder, batch: str, attempt: str, files: Sequence[str]) -> None:
     with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(move, files))
+        list(pool.map(lambda file: table.move(f"{attempt}/{file}", _name_in_table(file, batch)), files))
 
 
 def replace_folders(rows: DataFrame, path: str, folders: Sequence[str]) -> None:

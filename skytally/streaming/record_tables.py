@@ -15,7 +15,7 @@ from skytally.operators.joins import Lookup
 from skytally.plans.analytics.readings import city_readings, with_temperature
 from skytally.plans.forecasting.profiles import ProfileModel
 from skytally.schemas import DOUBLE, INSTANT, LONG, MESSAGE_TOPIC, OBSERVATION, RAW_TOPIC, TEXT, schema_of
-from skytally.session import cached, materialize
+from skytally.session import cached, materialize, side_by_side
 from skytally.sources.tables import read_table
 from skytally.sources.topics import stream_records
 from skytally.storage.tables import FolderTable, Layout, by_date
@@ -79,8 +79,11 @@ def start_archiving(
 
     def store(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            archive.add_new(batch.where(F.col("reason").isNull()))
-            dead_letters.add_new(batch.where(F.col("reason").isNotNull()))
+            side_by_side(
+                spark,
+                lambda: archive.add_new(batch.where(F.col("reason").isNull())),
+                lambda: dead_letters.add_new(batch.where(F.col("reason").isNotNull())),
+            )
 
     decoded = decode_records(stream_records(spark, records, [MESSAGE_TOPIC, RAW_TOPIC], run.source_options))
     slim = decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -35,10 +34,10 @@ class StreamRun:
         return writer.trigger(processingTime=f"{interval_sec} seconds").start()
 
 
-def run_until(query: StreamingQuery, stop_requested: threading.Event) -> None:
+def run_until(query: StreamingQuery, stop_requested: Callable[[], bool]) -> None:
     """Wait for a stream to end, raising its error if it fails. On request, stop it after the batch in progress."""
     while not query.awaitTermination(_POLL_SEC):
-        if stop_requested.is_set():
+        if stop_requested():
             _await_batch_end(query)
             query.stop()
 
