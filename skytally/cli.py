@@ -89,7 +89,9 @@ def _add_plain_option(parser: argparse.ArgumentParser, parameter: inspect.Parame
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
     read = {date: date.fromisoformat, datetime: _instant}.get(kind, kind)
     option = "--" + parameter.name.replace("_", "-")
-    if parameter.default is parameter.empty:
+    if kind is bool:
+        parser.add_argument(option, action="store_true")
+    elif parameter.default is parameter.empty:
         parser.add_argument(option, type=read, required=True)
     else:
         parser.add_argument(option, type=read, default=parameter.default, help="default: %(default)s")

@@ -15,6 +15,19 @@ LIMITS = {
 
 KPH_PER_MS = 3.6
 
+# The heat index in Fahrenheit (Rothfusz, 1990): the coefficient of each power of temperature and of humidity.
+_HEAT_INDEX_TERMS = {
+    (0, 0): -42.379,
+    (1, 0): 2.04901523,
+    (0, 1): 10.14333127,
+    (1, 1): -0.22475541,
+    (2, 0): -0.00683783,
+    (0, 2): -0.05481717,
+    (2, 1): 0.00122874,
+    (1, 2): 0.00085282,
+    (2, 2): -0.00000199,
+}
+
 # A series whose standard deviation is below this counts as constant.
 LEAST_SPREAD = 0.001
 
@@ -34,6 +47,13 @@ def kph_to_ms(speed: Column) -> Column:
     return F.coalesce(speed, F.lit(0.0)) / KPH_PER_MS
 
 
+def heat_index_c(temp_c: Column, humidity: Column) -> Column:
+    """How hot humid air feels. Below 80 degrees Fahrenheit, where the formula does not hold, the temperature."""
+    temp_f = temp_c * 1.8 + 32
+    index_f = sum(factor * temp_f**heat * humidity**damp for (heat, damp), factor in _HEAT_INDEX_TERMS.items())
+    return F.when(temp_f >= 80, (index_f - 32) / 1.8).otherwise(temp_c)
+
+
 def difference(first: Column, second: Column) -> Column:
     """`first - second` to six decimals, so that floating-point noise cannot tip a threshold."""
     return F.round(first - second, 6)

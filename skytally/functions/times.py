@@ -22,6 +22,9 @@ _END_SECOND = 253_402_300_800
 
 _LOCAL_TIME = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}\z"
 
+# The usual spelling, which Spark can read as it stands.
+_FULL_UTC_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
+
 # Both capture the date, the hours and minutes, the seconds and the offset.
 _ISO_TIME = r"^(\d{4}-\d\d-\d\d)[T ](\d\d:\d\d)(?::(\d\d(?:\.\d+)?))?(?:Z|([+-]\d\d:\d\d))?\z"
 _EXPORTED_TIME = r"^(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(?::(\d\d(?:\.\d{1,6})?))?(?:Z|([+-]\d\d:\d\d))?)?\z"
@@ -103,9 +106,11 @@ def compact_text(instant: Column | str) -> Column:
     return F.translate(_second_text(instant), "-:", "")
 
 
-def _read_instant(text_with_zone: Column) -> Column:
+def _read_instant(text: Column, text_with_zone: Column) -> Column:
+    """The instant, unless its UTC year is outside 1 to 9999. Only years at either end need checking."""
     instant = text_with_zone.try_cast("timestamp")
-    return F.when(F.unix_seconds(instant).between(_FIRST_SECOND, _END_SECOND - 1), instant)
+    in_calendar = text.between("0002", "9999") | F.unix_seconds(instant).between(_FIRST_SECOND, _END_SECOND - 1)
+    return F.when(in_calendar, instant)
 
 
 def epoch_to_utc(seconds: Column) -> Column:
@@ -119,14 +124,16 @@ def local_to_utc(text: Column, zone: Column | str = DEFAULT_ZONE) -> Column:
 
     A time that the zone skips or repeats takes the offset in force before the change.
     """
-    return F.when(text.rlike(_LOCAL_TIME), _read_instant(F.concat(text, F.lit(":00 "), F.lit(zone))))
+    return F.when(text.rlike(_LOCAL_TIME), _read_instant(text, F.concat(text, F.lit(":00 "), F.lit(zone))))
 
 
 def _read_iso(text: Column, pattern: str) -> Column:
     # Parts that the text leaves out come out empty, as in `2025-04-05 : UTC`, and are filled with zeros.
     parts = F.regexp_replace(text, pattern, "$1 $2:$3 UTC$4")
     with_clock = F.replace(parts, F.lit(" :"), F.lit(" 00:00:"))
-    return F.when(text.rlike(pattern), _read_instant(F.replace(with_clock, F.lit(": "), F.lit(":00 "))))
+    completed = _read_instant(text, F.replace(with_clock, F.lit(": "), F.lit(":00 ")))
+    as_it_stands = F.concat(text, F.lit("Z")).try_cast("timestamp")
+    return F.when(text.rlike(_FULL_UTC_TIME), as_it_stands).when(text.rlike(pattern), completed)
 
 
 def iso_to_utc(text: Column) -> Column:

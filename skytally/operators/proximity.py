@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import AXES, chord_km, distance_km, in_space
+from skytally.functions.geo import AXES, EARTH_RADIUS_KM, chord_km, distance_km, in_space
 from skytally.operators.components import connected_components
 from skytally.session import materialize
 
@@ -51,6 +51,12 @@ def _distance_to(other: Column) -> Column:
     return distance_km(F.col("lat"), F.col("lon"), other["lat"], other["lon"])
 
 
+def _is_within(other: Column, km: float) -> Column:
+    """Compare the angle at the Earth's centre by a dot product, which needs no trigonometry per pair."""
+    x, y, z = (F.col(axis) * other[axis] for axis in AXES)
+    return x + y + z >= EARTH_RADIUS_KM**2 * math.cos(km / EARTH_RADIUS_KM)
+
+
 def nearest_places(places: DataFrame, count: int, radius_km: float) -> DataFrame:
     """Each place's `count` nearest others within the radius, by whole metres and then by name.
 
@@ -127,7 +133,7 @@ def _cells_in_reach(housed: DataFrame, radius_km: float) -> DataFrame:
         housed.withColumn("block", _cell(2 * radius_km))
         .join(_per_cell(boxes, widened, 2 * radius_km, "block"), "block")
         .where(nearest <= chord_km(radius_km + _MARGIN_KM))
-        .select("place", "lat", "lon", "home", "cell", (farthest <= chord_km(radius_km - _MARGIN_KM)).alias("certain"))
+        .select(*housed.columns, "cell", (farthest <= chord_km(radius_km - _MARGIN_KM)).alias("certain"))
     )
 
 
@@ -145,18 +151,18 @@ def neighbour_medians(values: DataFrame, places: DataFrame, radius_km: float) ->
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     middles = (
         _cells_in_reach(housed, radius_km)
-        .join(values, "place")
-        .select("cell", "period", "value", F.when(~F.col("certain"), F.struct("lat", "lon")).alias("rim"))
-        .withColumns(
-            {"rank": F.row_number().over(in_order), "all": F.count("*").over(whole), "on_rim": F.count("rim").over(whole)}
-        )
+        # Spark cannot tell that the cells are the small side, and would rather broadcast the values.
+        .join(values.hint("merge"), "place")
+        .select("cell", "period", "value", F.when(~F.col("certain"), F.struct(*AXES)).alias("rim"))
+        .withColumn("rank", F.row_number().over(in_order))
+        .withColumns({"all": F.count("*").over(whole), "on_rim": F.count("rim").over(whole)})
         .withColumn("trimmed", F.expr("greatest(`all` - 2 * on_rim - 3, 0) div 2"))
         .where("rim IS NOT NULL OR (rank > trimmed AND rank <= `all` - on_rim - trimmed)")
         .groupBy(F.col("cell").alias("home"), "period", "trimmed")
         .agg(F.collect_list(F.struct("value", "rim")).alias("middle"))
     )
 
-    near = F.filter("middle", lambda other: other["rim"].isNull() | (_distance_to(other["rim"]) <= radius_km))
+    near = F.filter("middle", lambda other: other["rim"].isNull() | _is_within(other["rim"], radius_km))
 
     def without_own(index: Column) -> Column:
         at_index = F.get("near", index)

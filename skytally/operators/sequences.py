@@ -7,11 +7,12 @@ depend on the slice length. `order` always starts with the time column and is un
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from skytally.functions.times import floor_div, micros, period_number
 from skytally.operators.joins import left_join_nulls_equal
@@ -67,45 +68,72 @@ def collapse_runs(
     values: Sequence[str],
     slice_length: timedelta,
     maxima: Sequence[str] = (),
+    fewest_rows: int = 1,
 ) -> DataFrame:
-    """One row per maximal run of a key's consecutive rows that are equal in `values`.
+    """One row per maximal run of at least `fewest_rows` consecutive rows of a key that are equal in `values`.
 
     Besides `key` and `values`, a run has its `length`, the greatest value of each column in
     `maxima`, and three structs of the `order` columns: `first` and `last` for its own rows, and
     `next` for the row that ended it, null while it lasts.
     """
-    in_slice = Window.partitionBy(*key, "slice_no").orderBy(*order)
-    changed = ~F.col("state").eqNullSafe(F.lag("state").over(in_slice))
-    pieces = (
-        rows.withColumns({"slice_no": period_number(order[0], slice_length), "state": F.struct(*values)})
-        .withColumns({"changed": changed, "next": F.lead(F.struct(*order)).over(in_slice)})
-        .withColumn("piece_no", F.count_if("changed").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*key, "slice_no", "piece_no")
+    pieces = _pieces_of_runs(rows, key, order, values, slice_length, maxima)
+    at_seam = (F.col("piece_no") == 1) | F.col("next").isNull()
+    # Pieces inside a slice are whole runs already and stay with their slice; only the others meet.
+    kept = pieces.where(at_seam | (F.col("length") >= fewest_rows))
+    runs = _mend_seams(kept.withColumn("inside", F.when(~at_seam, F.col("slice_no"))), [*key, "inside"], values, maxima)
+    return runs.where(F.col("length") >= fewest_rows).select(*key, *values, "first", "last", "next", "length", *maxima)
+
+
+def _differs_from_previous(values: Sequence[str], window: WindowSpec) -> Column:
+    return ~F.struct(*values).eqNullSafe(F.lag(F.struct(*values)).over(window))
+
+
+def _running_count(flag: str, window: WindowSpec) -> Column:
+    return F.count_if(flag).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+
+def _pieces_of_runs(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    slice_length: timedelta,
+    maxima: Sequence[str],
+) -> DataFrame:
+    """The runs within each slice. Aggregating column by column, not as structs, keeps this a hash aggregate."""
+    in_slice = Window.partitionBy("slice_no", *key).orderBy(*order)
+    following = {f"next_{column}": F.lead(column).over(in_slice) for column in order}
+
+    def of_row(pick: Callable[[str, str], Column], prefix: str = "") -> Column:
+        return F.struct(*[pick(prefix + column, "row_no").alias(column) for column in order])
+
+    ends_in_slice = F.count(f"next_{order[0]}") == F.count("*")
+    return (
+        rows.withColumn("slice_no", period_number(order[0], slice_length))
+        .withColumns(
+            {"changed": _differs_from_previous(values, in_slice), "row_no": F.row_number().over(in_slice), **following}
+        )
+        .withColumn("piece_no", _running_count("changed", in_slice))
+        .groupBy("slice_no", *key, "piece_no", *values)
         .agg(
-            F.first("state").alias("state"),
-            F.min(F.struct(*order)).alias("first"),
-            F.max(F.struct(*order)).alias("last"),
-            F.max_by("next", F.struct(*order)).alias("next"),
+            of_row(F.min_by).alias("first"),
+            of_row(F.max_by).alias("last"),
+            F.when(ends_in_slice, of_row(F.max_by, "next_")).alias("next"),
             F.count("*").alias("length"),
             *[F.max(column).alias(column) for column in maxima],
         )
     )
-    at_seam = (F.col("piece_no") == 1) | F.col("next").isNull()
-    columns = [*key, "state.*", "first", "last", "next", "length", *maxima]
-    mended = _mend_seams(pieces.where(at_seam), key, maxima)
-    return pieces.where(~at_seam).select(*columns).unionByName(mended.select(*columns))
 
 
-def _mend_seams(pieces: DataFrame, key: Sequence[str], maxima: Sequence[str]) -> DataFrame:
-    """Join each slice's first piece to the previous slice's last one where their states agree."""
+def _mend_seams(pieces: DataFrame, key: Sequence[str], values: Sequence[str], maxima: Sequence[str]) -> DataFrame:
+    """Join each slice's first piece to the previous slice's last one where their values agree."""
     in_order = Window.partitionBy(*key).orderBy("slice_no", "piece_no")
-    continues = (F.col("piece_no") == 1) & F.col("state").eqNullSafe(F.lag("state").over(in_order))
+    starts_run = (F.col("piece_no") > 1) | _differs_from_previous(values, in_order)
     return (
-        pieces.withColumns({"starts_run": ~continues, "next": F.coalesce("next", F.lead("first").over(in_order))})
-        .withColumn("run_no", F.count_if("starts_run").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*key, "run_no")
+        pieces.withColumns({"starts_run": starts_run, "next": F.coalesce("next", F.lead("first").over(in_order))})
+        .withColumn("run_no", _running_count("starts_run", in_order))
+        .groupBy(*key, "run_no", *values)
         .agg(
-            F.first("state").alias("state"),
             F.min("first").alias("first"),
             F.max("last").alias("last"),
             F.max_by("next", "last").alias("next"),

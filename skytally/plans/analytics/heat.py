@@ -1,10 +1,16 @@
-"""Hot days, from one row per city and date."""
+"""The hottest cities, runs of hot days, and heat as people feel it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytally.functions.measures import heat_index_c, is_plausible
+from skytally.functions.times import hour_number, hour_of_day, utc_date
+
+# The heat index, in degrees Celsius, from which each level of heat stress begins.
+STRESS_LEVELS = {"caution": 27.0, "extreme_caution": 32.0, "danger": 41.0}
+
 
 def rank_hottest(days: DataFrame, places: int = 10) -> DataFrame:
     """Each date's hottest cities; ties share a rank. Spark keeps only each task's leaders before it shuffles."""
@@ -31,3 +37,20 @@ def find_spells(days: DataFrame, hot_from_c: float = 35.0, fewest_days: int = 2)
         .where(F.col("hot_days") >= fewest_days)
         .drop("spell")
     )
+
+
+def measure_heat_stress(readings: DataFrame) -> DataFrame:
+    """Per city and UTC date, the peak heat index and the clock hours in which it reached each stress level."""
+    index = F.round(heat_index_c(F.col("temp_c"), F.col("humidity")), 6)
+    # A day's hours fit in one integer, so they are counted without a distinct aggregate.
+    hour_bit = F.call_function("shiftleft", F.lit(1), hour_of_day(hour_number("obs_time_utc")))
+    stressed_hours = [
+        F.bit_count(F.bit_or(F.when(F.col("index") >= lowest, hour_bit).otherwise(0))).alias(f"{level}_hours")
+        for level, lowest in STRESS_LEVELS.items()
+    ]
+    return (
+        readings.where(is_plausible("temp_c") & is_plausible("humidity"))
+        .withColumn("index", index)
+        .groupBy("city", utc_date("obs_time_utc").alias("obs_date"))
+        .agg(F.max("temp_c").alias("max_temp_c"), F.max("index").alias("max_heat_index_c"), *stressed_hours)
+    )

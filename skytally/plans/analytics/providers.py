@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from skytally.functions.measures import LEAST_SPREAD, error_scores
 from skytally.functions.times import HOUR, MINUTE, hour_number, micros, micros_between
 from skytally.operators.sequences import overlapping_slices
-from skytally.plans.analytics.readings import with_temperature
+from skytally.plans.analytics.readings import this_hour, with_temperature
 from skytally.schemas import OPENWEATHERMAP, WEATHERAPI
 
+_PROVIDERS = (WEATHERAPI, OPENWEATHERMAP)
+
 
 def pair_nearest(
     readings: DataFrame, tolerance: timedelta = 30 * MINUTE, slice_length: timedelta = 12 * HOUR
@@ -32,7 +34,7 @@ def pair_nearest(
         gap = F.abs(micros_between(f"{side}.obs_time_utc", "obs_time_utc"))
         return F.when(gap <= micros(tolerance), F.struct(gap.alias("gap"), F.col(side).alias("reading")))
 
-    both = readings.where(F.col("source").isin(WEATHERAPI, OPENWEATHERMAP))
+    both = readings.where(F.col("source").isin(*_PROVIDERS))
     match = F.least(if_near("before"), if_near("after"))["reading"]
     return (
         overlapping_slices(both, "obs_time_utc", slice_length, tolerance)
@@ -48,18 +50,34 @@ def pair_nearest(
     )
 
 
-def measure_agreement(readings: DataFrame) -> DataFrame:
-    """Per city, how weatherapi's hourly temperatures differ from openweathermap's, and how they correlate."""
+def _hourly_by_provider(readings: DataFrame) -> DataFrame:
+    """Per city and UTC hour, each provider's mean temperature in a column named after it."""
+    means = [F.avg(F.when(F.col("source") == source, F.col("temp_c"))).alias(source) for source in _PROVIDERS]
+    return with_temperature(readings).groupBy("city", hour_number("obs_time_utc").alias("hour_no")).agg(*means)
+
 
-    def mean_of(source: str) -> Column:
-        return F.avg(F.when(F.col("source") == source, F.col("temp_c"))).alias(source)
+def blend_temperatures(readings: DataFrame) -> DataFrame:
+    """One hourly temperature per city, halfway between the providers, that does not jump when one drops out.
 
-    pairs = (
-        with_temperature(readings)
-        .groupBy("city", hour_number("obs_time_utc"))
-        .agg(mean_of(WEATHERAPI), mean_of(OPENWEATHERMAP))
-        .dropna(subset=[WEATHERAPI, OPENWEATHERMAP])
+    An hour with a single provider is moved by half of the city's mean difference between the two.
+    """
+    first, second = (F.col(source) for source in _PROVIDERS)
+    half_bias = F.coalesce(F.avg(first - second).over(Window.partitionBy("city")) / 2, F.lit(0.0))
+    return (
+        _hourly_by_provider(readings)
+        .dropna(how="all", subset=_PROVIDERS)
+        .select(
+            "city",
+            this_hour(),
+            F.coalesce((first + second) / 2, first - half_bias, second + half_bias).alias("temp_c"),
+            (first.isNotNull().cast("int") + second.isNotNull().cast("int")).alias("providers"),
+        )
     )
+
+
+def measure_agreement(readings: DataFrame) -> DataFrame:
+    """Per city, how weatherapi's hourly temperatures differ from openweathermap's, and how they correlate."""
+    pairs = _hourly_by_provider(readings).dropna(subset=_PROVIDERS)
     spreads = F.stddev_samp(WEATHERAPI), F.stddev_samp(OPENWEATHERMAP)
     both_vary = (F.count("*") >= 3) & (F.least(*spreads) >= LEAST_SPREAD)
     correlation = F.try_divide(F.covar_samp(WEATHERAPI, OPENWEATHERMAP), spreads[0] * spreads[1])

@@ -59,6 +59,11 @@ def heat_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return heat.find_spells(_load_daily(spark, data_dir))
 
 
+def heat_stress_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's daily peak heat index, and its hours at each level of heat stress."""
+    return heat.measure_heat_stress(load_readings(spark, data_dir))
+
+
 def pair_provider_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weatherapi reading with the nearest openweathermap reading within half an hour."""
     return providers.pair_nearest(load_readings(spark, data_dir))
@@ -69,6 +74,11 @@ def provider_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.measure_agreement(load_readings(spark, data_dir))
 
 
+def blended_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One hourly temperature per city from both providers, corrected for their difference where one is missing."""
+    return providers.blend_temperatures(load_readings(spark, data_dir))
+
+
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated daily spread of temperatures across the network."""
     return sketches.temperature_quantiles(load_readings(spark, data_dir))

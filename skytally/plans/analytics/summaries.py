@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.measures import mentions_rain, plausible, tidy_condition
@@ -23,23 +23,31 @@ def _pooled_mean(measure: str) -> Column:
 
 
 def hourly_weather(readings: DataFrame) -> DataFrame:
-    """Per city and UTC hour, statistics of the plausible measures and the most frequent condition."""
-    by_condition = readings.groupBy(
-        hour_number("obs_time_utc").alias("hour_no"), "city", tidy_condition("condition").alias("condition")
+    """Per city and UTC hour, statistics of the plausible measures and the most frequent condition.
+
+    Readings are first tallied by source and condition, so only a few rows per city hour ever meet.
+    """
+    averaged = ("temp_c", "humidity", "pressure_hpa")
+    tallies = readings.groupBy(
+        hour_number("obs_time_utc").alias("hour_no"), "city", "source", tidy_condition("condition").alias("condition")
     ).agg(
         F.count("*").alias("readings"),
-        F.collect_set("source").alias("sources"),
         F.min(plausible("temp_c")).alias("min_temp_c"),
         F.max(plausible("temp_c")).alias("max_temp_c"),
         F.max(plausible("wind_speed_ms")).alias("max_wind_ms"),
-        *_sum_and_count("temp_c"),
-        *_sum_and_count("humidity"),
-        *_sum_and_count("pressure_hpa"),
+        *[total for measure in averaged for total in _sum_and_count(measure)],
+    )
+    city_hour = Window.partitionBy("hour_no", "city")
+    ranked = tallies.withColumns(
+        {
+            "source_no": F.dense_rank().over(city_hour.orderBy("source")),
+            "frequency": F.sum("readings").over(city_hour.orderBy("condition").rangeBetween(0, 0)),
+        }
     )
-    commonest_first = F.when(F.col("condition").isNotNull(), F.struct(-F.col("readings"), "condition"))
-    hours = by_condition.groupBy(this_hour(), "city").agg(
+    commonest_first = F.when(F.col("condition").isNotNull(), F.struct(-F.col("frequency"), "condition"))
+    hours = ranked.groupBy("hour_no", "city").agg(
         F.sum("readings").alias("readings"),
-        F.size(F.array_distinct(F.flatten(F.collect_set("sources")))).cast("long").alias("sources"),
+        F.max("source_no").cast("long").alias("sources"),
         _pooled_mean("temp_c").alias("mean_temp_c"),
         F.min("min_temp_c").alias("min_temp_c"),
         F.max("max_temp_c").alias("max_temp_c"),
@@ -48,7 +56,7 @@ def hourly_weather(readings: DataFrame) -> DataFrame:
         F.max("max_wind_ms").alias("max_wind_ms"),
         F.min(commonest_first)["condition"].alias("condition"),
     )
-    return hours.select("city", *hours.drop("city").columns)
+    return hours.select("city", this_hour(), *hours.drop("city", "hour_no").columns)
 
 
 def build_hourly_table(spark: SparkSession, observations_path: str, hourly_path: str) -> DataFrame:

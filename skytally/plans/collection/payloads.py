@@ -71,7 +71,8 @@ def succeeded() -> Column:
 
 def with_payload(responses: DataFrame) -> DataFrame:
     """The successful responses whose body is a JSON object with at least one key."""
-    return responses.where(succeeded() & doc.opens_with_key(F.col("body")) & doc.is_object("body"))
+    answered = responses.where(succeeded() & doc.opens_with_key(F.col("body")))
+    return answered.withColumn("is_object", evaluated_once(doc.is_object("body"))).where("is_object").drop("is_object")
 
 
 def decode_conditions(responses: DataFrame) -> DataFrame:

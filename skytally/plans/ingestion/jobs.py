@@ -15,7 +15,7 @@ from skytally.session import cached, side_by_side
 from skytally.sources.tables import read_table
 from skytally.storage import writes
 from skytally.storage.lake import Lake
-from skytally.storage.tables import observation_table
+from skytally.storage.tables import KeyedTable, observation_table
 
 log = logging.getLogger(__name__)
 
@@ -38,16 +38,17 @@ class Ingestion:
     report per batch.
     """
 
-    def __init__(self, spark: SparkSession, table_path: str, lake_root: str, zone: str = DEFAULT_ZONE):
-        self.spark = spark
-        self.table = observation_table(spark, table_path)
-        self.lake = Lake(spark, lake_root)
+    def __init__(self, table: KeyedTable, lake_root: str, zone: str = DEFAULT_ZONE):
+        self.spark = table.spark
+        self.table = table
+        self.lake = Lake(self.spark, lake_root)
         self.rejects_path = f"{lake_root}/rejects"
         self.audit_path = f"{lake_root}/batch_audit"
         self.zone = zone
 
     def apply(self, polls: DataFrame, batch: str) -> IngestReport:
         """Ingest a named batch. After a stop at any point, the same call finishes it without doubling anything."""
+        self.table.restore()
         with cached(normalize.screen_polls(polls, self.zone)) as screened:
             folder_if_accepted = F.when(F.col("reason").isNull(), self.table.layout.value)
             rows_by_folder = dict(screened.groupBy(folder_if_accepted).count().collect())
@@ -84,13 +85,14 @@ def ingest_polls(
     lake_root: str,
     batch: str | None = None,
     zone: str = DEFAULT_ZONE,
+    hourly_folders: bool = False,
 ) -> IngestReport:
     """Turn landed polls into observations, upsert them into the keyed table and append them to the lake.
 
     Name the `batch` to make a rerun safe for the lake too; without a name, every run appends.
     """
-    polls = read_table(spark, polls_path, POLL)
-    return Ingestion(spark, table_path, lake_root, zone).apply(polls, batch or writes.new_batch_name())
+    ingestion = Ingestion(observation_table(spark, table_path, hourly_folders), lake_root, zone)
+    return ingestion.apply(read_table(spark, polls_path, POLL), batch or writes.new_batch_name())
 
 
 def archive_polls(spark: SparkSession, polls_path: str, lake_root: str, zone: str = DEFAULT_ZONE) -> None:
@@ -104,10 +106,12 @@ def backfill_exports(spark: SparkSession, exports_path: str, lake_root: str) ->
     Lake(spark, lake_root, IMPORTED_OBSERVATION).append(normalize.readable_exports(exports))
 
 
-def merge_observations(spark: SparkSession, observations_path: str, table_path: str) -> None:
+def merge_observations(
+    spark: SparkSession, observations_path: str, table_path: str, hourly_folders: bool = False
+) -> None:
     """Merge observations, such as a lake's `weather` folder, into the keyed table, creating it if need be."""
     observations = read_table(spark, observations_path, OBSERVATION)
-    observation_table(spark, table_path).upsert(observations, stored_wins_ties=True)
+    observation_table(spark, table_path, hourly_folders).upsert(observations, stored_wins_ties=True)
 
 
 def quarantine_polls(spark: SparkSession, polls_path: str, quarantine_path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions import documents as doc
 from skytally.functions import measures, times
+from skytally.plans.collection.payloads import as_polls
 from skytally.plans.ingestion import jobs, manifests, merge, normalize, zones
 from skytally.schemas import IMPORTED_OBSERVATION, OPENWEATHERMAP, WEATHERAPI
 from skytally.session import workspace
@@ -151,3 +152,9 @@ def upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that break the keyed table's rule of one row each."""
     return merge.duplicate_keys(load(spark, data_dir, "observation_store"))
+
+
+def responses_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings in the nested payloads that the message and snapshot collectors landed, without their `raw`."""
+    polls = as_polls(load(spark, data_dir, "api_responses"), cycle_id=F.lit(None))
+    return merge.latest_observations(normalize.to_observations(polls).drop("raw", "cycle_id"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators.joins import Lookup
@@ -26,20 +26,19 @@ def compact(
     Folders that are already compact are left alone. A stopped run loses nothing: the next one first
     puts back the rows that it had saved. Nothing else may write to these dates meanwhile.
     """
-    lake = Lake(spark, lake_root)
+    lake, dates = Lake(spark, lake_root), (first_date, last_date)
     with writes.interrupted_rewrites(spark, lake.path, lake.schema) as rescued:
         if rescued is not None:
             lake.append(rescued)
 
-    rows = lake.read(first_date, last_date)
-    distinct_rows = rows.groupBy(*FOLDERS).agg(F.count_distinct("seq").alias("distinct_rows"))
     files_wanted = F.least("files", F.greatest(F.ceil(F.col("distinct_rows") / rows_per_file), F.lit(1)))
-    before = materialize(_census(rows).join(distinct_rows, list(FOLDERS)).withColumn("files_wanted", files_wanted))
+    counted = _census(lake, dates, F.count_distinct("seq").alias("distinct_rows"))
+    before = materialize(counted.withColumn("files_wanted", files_wanted))
 
     due = before.where("files > files_wanted OR rows > distinct_rows").select(*FOLDERS, "files_wanted")
-    _rewrite(lake, rows, due)
+    _rewrite(lake, lake.read(*dates), due)
 
-    after = _census(lake.read(first_date, last_date))
+    after = _census(lake, dates, F.min("seq").alias("min_seq"), F.max("seq").alias("max_seq"))
     return materialize(
         before.selectExpr(*FOLDERS, "rows AS rows_before", "files AS files_before")
         .join(after, list(FOLDERS))
@@ -49,17 +48,10 @@ def compact(
     )
 
 
-def _census(rows: DataFrame) -> DataFrame:
-    return (
-        rows.withColumn("file", F.input_file_name())
-        .groupBy(*FOLDERS)
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_distinct("file").alias("files"),
-            F.min("seq").alias("min_seq"),
-            F.max("seq").alias("max_seq"),
-        )
-    )
+def _census(lake: Lake, dates: tuple[date | None, date | None], *totals: Column) -> DataFrame:
+    """Per folder: its `rows`, its `files`, which are counted by their first rows, and the given totals."""
+    folders = lake.read(*dates, with_row_index=True).groupBy(*FOLDERS)
+    return folders.agg(F.count("*").alias("rows"), F.count_if(F.col("row_index") == 0).alias("files"), *totals)
 
 
 def _rewrite(lake: Lake, rows: DataFrame, due: DataFrame) -> None:

@@ -18,17 +18,13 @@ FIRST_MIDNIGHT = datetime(2025, 3, 23, tzinfo=UTC)
 REFRESHED_FROM = datetime(2025, 4, 3, tzinfo=UTC)
 
 
-def _partitioned_lake(spark: SparkSession, data_dir: str) -> str:
-    root = workspace(spark, "lake")
-    Lake(spark, root).append(load(spark, data_dir, "observation_lake"))
-    return root
-
-
 def read_lake_window(
     spark: SparkSession, data_dir: str, start: datetime = WINDOW_START, end: datetime = WINDOW_END
 ) -> DataFrame:
     """Store the lake in its folders, and read one time range back as clean readings."""
-    return history.read_window(spark, _partitioned_lake(spark, data_dir), start, end)
+    root = workspace(spark, "lake")
+    Lake(spark, root).append(load(spark, data_dir, "observation_lake"))
+    return history.read_window(spark, root, start, end)
 
 
 def reconcile_store_and_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +34,9 @@ def reconcile_store_and_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_lake_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a repair appends to a copy of the lake because they only reached the keyed table."""
-    stored = table_path(data_dir, "observation_store")
-    return reconciliation.repair_lake(spark, stored, _partitioned_lake(spark, data_dir))
+    """The rows that a repair appends to the lake, in new folders, because they only reached the keyed table."""
+    stored, lake = table_path(data_dir, "observation_store"), table_path(data_dir, "observation_lake")
+    return reconciliation.repair_lake(spark, stored, workspace(spark, "lake"), history_path=lake)
 
 
 def observations_as_of(

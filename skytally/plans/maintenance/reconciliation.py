@@ -53,12 +53,16 @@ def missing_from_lake(stored: DataFrame, lake: DataFrame) -> DataFrame:
     return stored.join(archived, "seq", "left_anti")
 
 
-def repair_lake(spark: SparkSession, table_path: str, lake_root: str) -> DataFrame:
+def repair_lake(spark: SparkSession, table_path: str, lake_root: str, history_path: str | None = None) -> DataFrame:
     """Append to the lake the rows that only reached the keyed table, and return them.
 
     Each run looks afresh at what is missing, so a repeated or resumed repair doubles nothing.
+    `history_path` names read-only observations that count as part of the lake but lie outside its folders.
     """
     lake = Lake(spark, lake_root)
-    missing = materialize(missing_from_lake(read_table(spark, table_path, OBSERVATION), lake.read()))
+    archived = lake.read().select("seq")
+    if history_path:
+        archived = archived.union(read_table(spark, history_path, OBSERVATION).select("seq"))
+    missing = materialize(missing_from_lake(read_table(spark, table_path, OBSERVATION), archived))
     lake.append(missing)
     return with_folders(missing.select("seq", *missing.drop("seq").columns))

@@ -39,8 +39,8 @@ def find_outages(responses: DataFrame, fewest_failures: int = 3, slice_length: t
     """Each run of consecutive failed calls for a source and city, and when the next call succeeded."""
     key, order = ["city", "source"], ["ingest_ts", "response_id"]
     calls = responses.select(*key, *order, (~succeeded()).alias("failed")).distinct()
-    runs = collapse_runs(calls, key, order, ["failed"], slice_length)
-    return runs.where(F.col("failed") & (F.col("length") >= fewest_failures)).select(
+    runs = collapse_runs(calls, key, order, ["failed"], slice_length, fewest_rows=fewest_failures)
+    return runs.where("failed").select(
         "source",
         "city",
         F.col("first.response_id").alias("first_response_id"),

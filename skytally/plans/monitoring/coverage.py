@@ -14,14 +14,16 @@ from skytally.schemas import READING_KEY
 from skytally.session import materialize
 
 
+def _arrivals(lake: DataFrame) -> DataFrame:
+    """Each reading with the time of its first `arrival`."""
+    return lake.groupBy(*READING_KEY).agg(F.min("ingest_ts").alias("arrival"))
+
+
 def profile_lags(lake: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
     """Per source and arrival date, how many seconds readings took to first reach the lake."""
     day = ["source", "arrival_date"]
-    lags = materialize(
-        lake.groupBy(*READING_KEY)
-        .agg(F.min("ingest_ts").alias("arrival"))
-        .select("source", utc_date("arrival").alias("arrival_date"), micros_between("obs_time_utc", "arrival").alias("lag"))
-    )
+    lag = micros_between("obs_time_utc", "arrival").alias("lag")
+    lags = materialize(_arrivals(lake).select("source", utc_date("arrival").alias("arrival_date"), lag))
     counts = lags.groupBy(*day).agg(
         F.count("*").alias("readings"),
         F.count_if(F.col("lag") < 0).alias("early"),
@@ -72,3 +74,37 @@ def check_freshness(
         .withColumn("age_minutes", floor_div(micros_between("last_obs_time", now), micros(MINUTE)))
         .withColumn("state", F.when(age.isNull(), "never").when(age <= fresh_minutes, "fresh").otherwise("stale"))
     )
+
+
+def find_clock_offsets(lake: DataFrame, fewest_readings: int = 12) -> DataFrame:
+    """The feeds whose times are off by whole hours, as happens when local time is read in the wrong zone.
+
+    A reading normally arrives within an hour of its time. A feed is listed if more than half of
+    its readings are instead dated the same number of `hours_ahead`, which is negative for behind.
+    """
+    feed = ["source", "city"]
+    hours_ahead = -floor_div(micros_between("obs_time_utc", "arrival"), micros(HOUR))
+    return (
+        _arrivals(lake.where(F.col("city").isNotNull()))
+        .groupBy(*feed, hours_ahead.alias("hours_ahead"))
+        .agg(F.count("*").alias("offset_readings"))
+        .withColumn("readings", F.sum("offset_readings").over(Window.partitionBy(*feed)))
+        .where("hours_ahead != 0 AND 2 * offset_readings > readings")
+        .where(F.col("readings") >= fewest_readings)
+    )
+
+
+def measure_poll_yield(lake: DataFrame) -> DataFrame:
+    """Per source and city, the share of polls that only fetched a known reading again and so wasted quota."""
+    readings = (
+        lake.where(F.col("city").isNotNull())
+        .groupBy(*READING_KEY)
+        .agg(F.count_distinct("seq").alias("polls"), F.min("ingest_ts").alias("arrival"))
+    )
+    watched_minutes = micros_between(F.min("arrival"), F.max("arrival")) / micros(MINUTE)
+    return readings.groupBy("source", "city").agg(
+        F.sum("polls").alias("polls"),
+        F.count("*").alias("readings"),
+        (1 - F.count("*") / F.sum("polls")).alias("repeat_share"),
+        F.try_divide(watched_minutes, F.count("*") - 1).alias("minutes_per_reading"),
+    )

@@ -12,13 +12,18 @@ from skytally.functions.times import DAY, HOUR, micros, micros_between, utc_date
 from skytally.operators.sequences import collapse_runs, overlapping_slices
 from skytally.plans.analytics.readings import city_readings, with_temperature
 from skytally.schemas import OBSERVATION
+from skytally.session import materialize
 from skytally.sources.tables import read_table
 from skytally.storage import writes
 
 
-def profile_measures(readings: DataFrame) -> DataFrame:
-    """Per source, UTC date and measure: how many values are valid, missing and impossible."""
-    profiles = [
+def tally_measures(readings: DataFrame) -> DataFrame:
+    """Counts and extremes per source, UTC date and measure.
+
+    A reading with an impossible value is tallied apart and kept as `suspect`, so that one pass over
+    the lake serves both `profile_measures` and `impossible_readings`.
+    """
+    tallies = [
         F.struct(
             F.lit(measure).alias("measure"),
             F.count(plausible(measure)).alias("valid_count"),
@@ -29,21 +34,33 @@ def profile_measures(readings: DataFrame) -> DataFrame:
         )
         for measure in LIMITS
     ]
-    days = readings.groupBy("source", utc_date("obs_time_utc").alias("obs_date"))
-    return days.agg(F.array(*profiles).alias("profiles")).select("source", "obs_date", F.inline("profiles"))
+    suspect = F.when(~F.least(*map(is_plausible, LIMITS)), F.struct("city", "obs_time_utc", "seq", *LIMITS))
+    return (
+        readings.groupBy("source", utc_date("obs_time_utc").alias("obs_date"), suspect.alias("suspect"))
+        .agg(F.array(*tallies).alias("tallies"))
+        .select("source", "obs_date", "suspect", F.inline("tallies"))
+    )
+
+
+def profile_measures(tallies: DataFrame) -> DataFrame:
+    """Per source, UTC date and measure: how many values are valid, missing and impossible."""
+    return tallies.groupBy("source", "obs_date", "measure").agg(
+        *[F.sum(count).alias(count) for count in ("valid_count", "null_count", "invalid_count")],
+        F.min("min_valid").alias("min_valid"),
+        F.max("max_valid").alias("max_valid"),
+    )
 
 
-def impossible_readings(readings: DataFrame) -> DataFrame:
+def impossible_readings(tallies: DataFrame) -> DataFrame:
     """Each reading once for every `measure` in which it is outside the physical limits."""
-    broken = F.array_compact(F.array(*[F.when(~is_plausible(measure), measure) for measure in LIMITS]))
-    return readings.select("source", "city", "obs_time_utc", "seq", *LIMITS, F.explode(broken).alias("measure"))
+    return tallies.where(F.col("invalid_count") > 0).select("source", "suspect.*", "measure")
 
 
 def check_quality(spark: SparkSession, observations_path: str, quarantine_path: str) -> DataFrame:
     """Write the impossible readings to a new quarantine table, and return the profile of all measures."""
-    readings = city_readings(read_table(spark, observations_path, OBSERVATION))
-    writes.create(impossible_readings(readings), quarantine_path, ["measure"])
-    return profile_measures(readings)
+    tallies = materialize(tally_measures(city_readings(read_table(spark, observations_path, OBSERVATION))))
+    writes.create(impossible_readings(tallies), quarantine_path, ["measure"])
+    return profile_measures(tallies)
 
 
 def find_stuck_feeds(
@@ -51,7 +68,8 @@ def find_stuck_feeds(
 ) -> DataFrame:
     """The runs in which a feed kept giving the same temperature, humidity and pressure under new times."""
     measures = ["temp_c", "humidity", "pressure_hpa"]
-    runs = collapse_runs(readings.dropna(subset=measures), ["city", "source"], ["obs_time_utc"], measures, slice_length)
+    measured, series = readings.dropna(subset=measures), ["city", "source"]
+    runs = collapse_runs(measured, series, ["obs_time_utc"], measures, slice_length, fewest_rows=fewest_readings)
     return runs.select(
         "source",
         "city",
@@ -59,7 +77,7 @@ def find_stuck_feeds(
         F.col("last.obs_time_utc").alias("last_time"),
         F.col("length").alias("readings"),
         *measures,
-    ).where((F.col("readings") >= fewest_readings) & (micros_between("first_time", "last_time") >= micros(shortest)))
+    ).where(micros_between("first_time", "last_time") >= micros(shortest))
 
 
 def find_spikes(

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.plans.analytics.readings import load_readings
-from skytally.plans.monitoring import aliases, calls, coverage, payload_shapes, quality
+from skytally.plans.monitoring import aliases, calls, coverage, deliveries, payload_shapes, quality
 from skytally.session import workspace
 from skytally.sources.tables import load, table_path
 
@@ -69,3 +69,18 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of city names that providers treat as one place."""
     return aliases.group_aliases(load(spark, data_dir, "provider_polls"))
+
+
+def clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feeds whose times are consistently off by whole hours."""
+    return coverage.find_clock_offsets(load(spark, data_dir, "observation_lake"))
+
+
+def poll_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many polls of each feed brought nothing new, and how often it has something new."""
+    return coverage.measure_poll_yield(load(spark, data_dir, "observation_lake"))
+
+
+def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic partition's redelivered, resent and missing records."""
+    return deliveries.audit_partitions(load(spark, data_dir, "topic_records"))

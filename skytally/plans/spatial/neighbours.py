@@ -22,6 +22,24 @@ def find_stand_ins(cities: DataFrame, count: int = 5, radius_km: float = 50.0) -
     return nearest_places(city_places(cities), count, radius_km).withColumnRenamed("place", "city")
 
 
+def estimate_missing_hours(hourly: DataFrame, cities: DataFrame) -> DataFrame:
+    """A temperature for each hour that a city lacks and one of its stand-ins has.
+
+    The estimate is the city's own mean, plus how far its stand-ins are above theirs in that hour.
+    """
+    hours = materialize(hourly.withColumn("mean_temp_c", F.avg("temp_c").over(Window.partitionBy("city"))))
+    anomalies = hours.selectExpr("city AS neighbour", "hour_no", "temp_c - mean_temp_c AS anomaly")
+    return (
+        find_stand_ins(cities)
+        .join(hours.select("city", "mean_temp_c").distinct(), "city")
+        .join(anomalies.hint("merge"), "neighbour")
+        .groupBy("city", "hour_no")
+        .agg(F.avg(F.col("mean_temp_c") + F.col("anomaly")).alias("temp_c"), F.count("*").alias("neighbours"))
+        .join(hours.hint("merge"), ["city", "hour_no"], "left_anti")
+        .select("city", hour_start(F.col("hour_no")).alias("hour_start"), "temp_c", "neighbours")
+    )
+
+
 def find_unconfirmed(
     hourly: DataFrame, cities: DataFrame, radius_km: float = 25.0, fewest_neighbours: int = 3, tolerance_c: float = 3.0
 ) -> DataFrame:

@@ -14,6 +14,11 @@ def nearest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.find_stand_ins(load(spark, data_dir, "cities"))
 
 
+def stand_in_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates from the nearest cities for the hours in which a city's own feeds are silent."""
+    return neighbours.estimate_missing_hours(load_hourly(spark, data_dir), load(spark, data_dir, "cities"))
+
+
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly temperatures that the cities within 25 km do not bear out."""
     return neighbours.find_unconfirmed(load_hourly(spark, data_dir), load(spark, data_dir, "cities"))

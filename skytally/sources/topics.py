@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skytally.schemas import TOPIC_RECORD
-from skytally.sources.tables import stream_table
+from skytally.schemas import TEXT, TOPIC_RECORD, schema_of
+from skytally.sources.tables import empty_table, stream_table
+from skytally.storage.files import Folder
 
 KAFKA_SCHEME = "kafka://"
 
-_LINES = "value string, topic string"
+_LINES = schema_of(value=TEXT, topic=TEXT)
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,8 @@ class FolderTopics:
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """Everything published to the topics so far."""
+        if not Folder(spark, self.root).find("topic=*"):
+            return self._deliver(empty_table(spark, _LINES), topics)
         return self._deliver(spark.read.schema(_LINES).text(self.root), topics)
 
     @staticmethod

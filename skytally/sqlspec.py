@@ -28,6 +28,11 @@ def _with_inputs(name: str) -> dict[str, str]:
     return statements | {name: text}
 
 
+def has_sql(name: str) -> bool:
+    """Whether there is a statement of that name. Estimates and trained models have none."""
+    return name in _files()
+
+
 def sql_for(name: str) -> str:
     """One self-contained statement, over views named after the standard tables."""
     statements = _with_inputs(name)

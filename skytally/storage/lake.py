@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from skytally.functions.names import LAKE_FOLDER
 from skytally.functions.times import date_text, hour_text
-from skytally.schemas import OBSERVATION, TEXT, schema_of
+from skytally.schemas import LONG, OBSERVATION, TEXT, schema_of
 from skytally.sources.tables import empty_table
 from skytally.storage import writes
 from skytally.storage.files import Folder
@@ -40,8 +40,14 @@ class Lake:
         """Add a named batch unless the lake already has it, and return the paths of the batch's files."""
         return writes.append_once(with_folders(observations.select(*self.columns)), self.path, batch, FOLDERS)
 
-    def read(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame:
-        """The rows, with `dt` and `hour` as text. Folders outside the given UTC dates are not even listed."""
+    def read(
+        self, first_date: date | None = None, last_date: date | None = None, *, with_row_index: bool = False
+    ) -> DataFrame:
+        """The rows, with `dt` and `hour` as text. Folders outside the given UTC dates are not even listed.
+
+        On request, `row_index` is added: each row's position in its file, from 0.
+        """
+        extras = {"row_index": LONG} if with_row_index else {}
         root = Folder(self.spark, self.path)
         if first_date is None and last_date is None:
             paths = [self.path] if root.find("source=*") else []
@@ -50,9 +56,9 @@ class Lake:
             days = [day for day in root.find("source=*/dt=*") if first <= day.rpartition("=")[2] <= last]
             paths = [f"{self.path}/{day}" for day in days]
         if not paths:
-            return empty_table(self.spark, self.schema)
+            return empty_table(self.spark, StructType([*self.schema, *schema_of(**extras)]))
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-        return rows.select(*self.schema.names)
+        return rows.select(*self.schema.names, *[f"_metadata.{name}" for name in extras])
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The rows observed from `start` up to but not including `end`, from those hours' folders alone."""

@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skytally.functions.times import date_text
+from skytally.functions.times import date_text, hour_text
 from skytally.operators.latest import keep_latest
 from skytally.schemas import OBSERVATION, READING_KEY, READING_VERSION
 from skytally.sources.tables import empty_table
 from skytally.storage import writes
 from skytally.storage.files import Folder
 
+# Up to this many folders, each task can write to all of them without making small files, which spares a shuffle.
+_FEW_FOLDERS = 4
+
 
 class Layout(NamedTuple):
     """Which folder a row belongs in: `<name>=<value>`. The value is text that is safe in a path."""
@@ -29,6 +32,11 @@ def by_date(time: str, name: str = "dt") -> Layout:
     return Layout(name, date_text(time))
 
 
+def by_hour(time: str) -> Layout:
+    """One folder per UTC hour of a time column, as in `dt_hour=2025-04-05T07`."""
+    return Layout("dt_hour", F.concat(date_text(time), F.lit("T"), hour_text(time)))
+
+
 def by_hash(column: str, buckets: int = 16) -> Layout:
     """A fixed number of folders, chosen by a column's hash. It must not change for an existing table."""
     return Layout("bucket", F.pmod(F.xxhash64(column), F.lit(buckets)).cast("string"))
@@ -116,12 +124,20 @@ class KeyedTable(FolderTable):
             batch.withColumn("wins_ties", F.lit(not stored_wins_ties))
         )
         merged = keep_latest(contenders, self.key, [*self.version, "wins_ties"])
-        if self.stored_folders().intersection(folders):
-            writes.rewrite_folders(self._placed(merged), self.path, [self.layout.name])
+        placed, levels = self._placed(merged), [self.layout.name]
+        if not self.stored_folders().intersection(folders):
+            writes.append(placed, self.path, levels)
+        elif len(folders) > _FEW_FOLDERS:
+            writes.rewrite_folders(placed, self.path, levels, writes.balanced)
         else:
-            self.append(merged)
+            writes.rewrite_folders(placed, self.path, levels)
+
 
+def observation_table(spark: SparkSession, path: str, hourly_folders: bool = False) -> KeyedTable:
+    """The keyed table of observations: one row per source, city and observation time.
 
-def observation_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The keyed table of observations: one row per source, city and observation time."""
-    return KeyedTable(spark, path, OBSERVATION, by_date("obs_time_utc"), READING_KEY, READING_VERSION)
+    A merge rewrites the folders that it touches. Create a table with `hourly_folders` if a whole day
+    is too much to rewrite per batch; from then on it is recognised by its folders.
+    """
+    layout = by_hour if hourly_folders or Folder(spark, path).find("dt_hour=*") else by_date
+    return KeyedTable(spark, path, OBSERVATION, layout("obs_time_utc"), READING_KEY, READING_VERSION)

@@ -93,18 +93,18 @@ def rewrite_folders(
     rows: DataFrame,
     path: str,
     folders: Sequence[str],
-    arrange: Callable[[DataFrame, Sequence[str]], DataFrame] = balanced,
+    arrange: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
 ) -> None:
     """Replace folders with rows that were computed from those same folders.
 
     Spark swaps a folder in two steps, and a stop between them would lose it. So the rows are first
     saved beside the table, where `interrupted_rewrites` finds them if the swap never finishes.
-    `arrange` decides how they are spread over files.
+    `arrange` may regroup them for the files that they end up in.
     """
     saved = ScratchFolder(rows.sparkSession, f"{path}/{_REWRITES}")
     safe_rows = create(rows, saved.path)
     saved.mark("_saved")
-    replace_folders(arrange(safe_rows, folders), path, folders)
+    replace_folders(arrange(safe_rows, folders) if arrange else safe_rows, path, folders)
     saved.mark("_applied")
     saved.discard()
 

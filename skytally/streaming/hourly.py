@@ -11,7 +11,7 @@ from skytally.functions.times import hour_number, hour_start
 from skytally.schemas import DOUBLE, INSTANT, LONG, MESSAGE_TOPIC, TEXT, schema_of
 from skytally.session import cached
 from skytally.sources.topics import open_topics
-from skytally.storage.tables import KeyedTable, by_date
+from skytally.storage.tables import KeyedTable, by_hour
 from skytally.streaming.records import usable_messages
 from skytally.streaming.runs import StreamRun, batch_name
 
@@ -30,13 +30,13 @@ class HourlyTotals:
     """Running totals per city and UTC hour.
 
     No message is too late, so Spark could never free such state; it lives in the table instead,
-    where a batch opens only the dates that it adds to. Each row names the last batch that it
+    where a batch opens only the hours that it adds to. Each row names the last batch that it
     includes, which is how a replayed batch is recognised.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = schema_of(city=TEXT, hour_start=INSTANT, **_TOTALS, last_batch=TEXT)
-        self._table = KeyedTable(spark, path, schema, by_date("hour_start"), _KEY, version=["messages"])
+        self._table = KeyedTable(spark, path, schema, by_hour("hour_start"), _KEY, version=["messages"])
 
     def add(self, messages: DataFrame, batch: str) -> None:
         """Add a named batch of messages, unless it is the one that was added last."""

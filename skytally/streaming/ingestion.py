@@ -14,17 +14,24 @@ from skytally.plans.collection.requests import DEFAULT_INTERVAL_SEC
 from skytally.plans.ingestion.jobs import Ingestion
 from skytally.schemas import POLL, READING_KEY, READING_VERSION
 from skytally.sources.tables import stream_table
+from skytally.storage.tables import observation_table
 from skytally.streaming.runs import StreamRun, batch_name
 
 
 def start_ingestion(
-    spark: SparkSession, polls_path: str, table_path: str, lake_root: str, run: StreamRun, zone: str = DEFAULT_ZONE
+    spark: SparkSession,
+    polls_path: str,
+    table_path: str,
+    lake_root: str,
+    run: StreamRun,
+    zone: str = DEFAULT_ZONE,
+    hourly_folders: bool = False,
 ) -> StreamingQuery:
     """Ingest polls as they land, every 300 seconds by default, into both the keyed table and the lake.
 
     There is no watermark: a reading of any age updates its key and goes to the folder of its own hour.
     """
-    ingestion = Ingestion(spark, table_path, lake_root, zone)
+    ingestion = Ingestion(observation_table(spark, table_path, hourly_folders), lake_root, zone)
 
     def ingest(polls: DataFrame, batch_id: int) -> None:
         ingestion.apply(polls, batch_name(polls, batch_id))

@@ -12,7 +12,7 @@ from skytally.functions.measures import plausible
 from skytally.functions.times import HOUR, MINUTE
 from skytally.schemas import DOUBLE, INSTANT, LONG, TEXT, schema_of
 from skytally.session import cached
-from skytally.storage.tables import KeyedTable, by_date
+from skytally.storage.tables import KeyedTable, by_hour
 from skytally.streaming.records import as_interval, subscribe_to_messages, watermarked_messages
 from skytally.streaming.runs import StreamRun
 
@@ -29,7 +29,7 @@ _WINDOW = schema_of(
 
 def window_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per city and window. A window only gains messages, so their number orders its updates."""
-    return KeyedTable(spark, path, _WINDOW, by_date("window_start"), ["window_start", "city"], version=["messages"])
+    return KeyedTable(spark, path, _WINDOW, by_hour("window_start"), ["window_start", "city"], version=["messages"])
 
 
 def window_statistics(messages: DataFrame, length: timedelta = HOUR, slide: timedelta = 15 * MINUTE) -> DataFrame:
