@@ -46,4 +46,5 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             left, right = left.is_null(), right.is_null()
         if not left.equals(right):
             at = next(at for at in range(len(left)) if left[at] != right[at])
-            raise AssertionError(f"{name}: got {got.slice(at, 1).to_pylist()}, wanted {wanted.slice(at, 1).to_pylist()}")
+            got_row, wanted_row = (table.slice(at, 1).to_pylist()[0] for table in (got, wanted))
+            raise AssertionError(f"{name}: got {got_row}, wanted {wanted_row}")
