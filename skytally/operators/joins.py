@@ -1,4 +1,4 @@
-"""Joins of a large, skewed table with one that has a single row per key."""
+"""Joins of a large, skewed table with one that has only a row or two per key."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ SALTS = 32
 
 
 class Lookup:
-    """A table with one row per key, to be attached to rows in which one key may be very common.
+    """A table with a row or two per key, to be attached to rows in which one key may be very common.
 
     Its size is measured once. Up to `broadcast_limit` bytes it is broadcast. Beyond that the join
     is salted, which spreads each key's rows over `SALTS` tasks that Spark may split further.

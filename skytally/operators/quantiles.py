@@ -7,6 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytally.operators.joins import Lookup
+from skytally.session import materialize
+
 # Bins are this many to each factor of e, so any 64-bit integer falls in one of under 50,000.
 _BINS_PER_E_FOLD = 512
 
@@ -35,7 +38,8 @@ def exact_percentiles(rows: DataFrame, key: Sequence[str], value: str, percents:
     )
     reached = F.sum("count").over(Window.partitionBy(*key, "percent").orderBy(value))
     return (
-        binned.join(wanted_bins, [*key, "bin"])
+        Lookup(materialize(wanted_bins), [*key, "bin"])
+        .attach(binned, spread_by=value, how="inner")
         .groupBy(*key, "percent", "position_in_bin", value)
         .count()
         .withColumn("reached", reached)

@@ -46,7 +46,8 @@ def weather_messages(responses: DataFrame) -> DataFrame:
 def raw_messages(responses: DataFrame) -> DataFrame:
     """Every good openweathermap payload as a message for the raw topic, whole and with nothing added."""
     payloads = with_payload(responses.where(F.col("source") == OPENWEATHERMAP))
-    return payloads.select("response_id", F.lit(RAW_TOPIC).alias("topic"), doc.on_one_line(F.col("body")).alias("value"))
+    value = doc.on_one_line(F.col("body")).alias("value")
+    return payloads.select("response_id", F.lit(RAW_TOPIC).alias("topic"), value)
 
 
 def read_messages(deliveries: DataFrame) -> DataFrame:

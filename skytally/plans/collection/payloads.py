@@ -104,12 +104,10 @@ def flatten_payloads(
 
     A field is null where its source has no path for it, or the value is absent or of another type.
     """
-    kinds = {field.name: _KINDS[field.dataType] for field in fields}
     return (
-        responses.where(succeeded() & doc.opens_with_key(F.col("body")))
-        .withColumn("record", evaluated_once(doc.read_by_sender("body", "source", kinds, field_paths)))
+        _with_record(responses.where(succeeded() & doc.opens_with_key(F.col("body"))), field_paths, fields)
         .where(F.col("record").isNotNull())
-        .select("response_id", "source", *[f"record.{name}" for name in kinds])
+        .select("response_id", "source", *[f"record.{name}" for name in fields.names])
         .distinct()
     )
 
@@ -120,18 +118,21 @@ def as_polls(responses: DataFrame, cycle_id: Column, field_paths: FieldPaths = F
     An absent field stays absent and a body that is no payload stays as it is, for ingestion to reject.
     """
 
-    def record(paths: Mapping[str, str]) -> Column:
+    def member(field: str, path: str) -> Column:
         # Polls carry a provider's local time under the name of the column that it becomes.
-        names = {field: "obs_time_utc" if field == "local_time" else field for field in paths}
-        values = [F.try_variant_get("raw", f"$.{path}", "variant").alias(names[field]) for field, path in paths.items()]
-        return F.to_json(F.struct(*values, "raw"), {"ignoreNullFields": "true"})
+        value = F.col("record")[field].alias("obs_time_utc" if field == "local_time" else field)
+        is_present = F.find_in_set(F.lit(path), "record.absent") == 0
+        return F.when(is_present, F.btrim(doc.to_document(value), F.lit("{}")))
+
+    def flat_body(paths: Mapping[str, str]) -> Column:
+        members = [*(member(field, path) for field, path in paths.items()), F.concat(F.lit('"raw":'), "body")]
+        return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
-    payload = F.when(succeeded() & doc.is_object("body"), F.try_parse_json("body"))
     flattened = [
-        F.when(F.col("raw").isNotNull() & (F.col("source") == source), record(paths))
+        F.when(F.col("record").isNotNull() & (F.col("source") == source), flat_body(paths))
         for source, paths in field_paths.items()
     ]
-    return responses.withColumn("raw", evaluated_once(payload)).select(
+    return _with_record(responses, field_paths, FLAT_RECORD).select(
         F.col("response_id").alias("seq"),
         cycle_id.cast("long").alias("cycle_id"),
         "ingest_ts",
@@ -141,3 +142,9 @@ def as_polls(responses: DataFrame, cycle_id: Column, field_paths: FieldPaths = F
         F.coalesce(*flattened, "body").alias("body"),
         "error",
     )
+
+
+def _with_record(responses: DataFrame, field_paths: FieldPaths, fields: StructType) -> DataFrame:
+    kinds = {field.name: _KINDS[field.dataType] for field in fields}
+    record = F.when(succeeded(), doc.read_by_sender("body", "source", kinds, field_paths))
+    return responses.withColumn("record", evaluated_once(record))

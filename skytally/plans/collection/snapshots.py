@@ -21,17 +21,18 @@ FETCH_ORDER = ("ingest_ts", "response_id")
 _STATES_WITH_PAYLOAD = ("complete", "incomplete")
 
 
-def _good_fetches(decoded: DataFrame) -> DataFrame:
+def _as_fetches(responses: DataFrame) -> DataFrame:
+    """The decoded responses. Only those that brought a payload get a `city_slug`."""
     return (
-        decoded.where(F.col("state").isin(*_STATES_WITH_PAYLOAD))
-        .withColumn("city_slug", city_slug("city"))
+        decode_conditions(responses)
+        .withColumn("city_slug", F.when(F.col("state").isin(*_STATES_WITH_PAYLOAD), city_slug("city")))
         .withColumns({"object_key": snapshot_key("city_slug"), "document": F.col("body")})
     )
 
 
 def latest_fetches(responses: DataFrame) -> DataFrame:
     """Per city slug, the last fetch that brought a payload, whatever its observation time."""
-    return keep_latest(_good_fetches(decode_conditions(responses)), ["city_slug"], FETCH_ORDER)
+    return keep_latest(_as_fetches(responses).dropna(subset=["city_slug"]), ["city_slug"], FETCH_ORDER)
 
 
 def latest_conditions(responses: DataFrame) -> DataFrame:
@@ -67,18 +68,22 @@ class SnapshotStore:
 
     def update(self, responses: DataFrame) -> int:
         """Store newer payloads and return the number of failed fetches. Other cities' objects are not touched."""
-        with cached(decode_conditions(responses).select(*responses.columns, "state")) as decoded:
-            fetches = _good_fetches(decoded)
-            folders = self.index.folders_of(fetches)
-            self.index.upsert(fetches, folders=folders)
-
-            fetched = self.index.read(folders).join(fetches.select("city_slug").distinct(), "city_slug", "left_semi")
-            put_objects(fetched.selectExpr("city_slug AS name", "document AS content"), self.objects_path, ".json")
-
-            failures = decoded.where(~F.col("state").isin(*_STATES_WITH_PAYLOAD))
+        # Each failed fetch is a key of its own, so that one pass leaves the failures and each slug's newest payload.
+        failed = F.col("city_slug").isNull()
+        fetches = _as_fetches(responses).withColumn("failure", F.when(failed, F.col("response_id")))
+        newest = keep_latest(fetches, ["city_slug", "failure"], FETCH_ORDER)
+        with cached(newest.select(*SNAPSHOT.names, "state", "status", "error")) as kept:
+            failures = kept.where(failed).drop("city_slug", "object_key").withColumnRenamed("document", "body")
+            self._store(kept.where(~failed))
             writes.append(failures, self.failures_path)
             return failures.count()
 
+    def _store(self, fetches: DataFrame) -> None:
+        folders = self.index.folders_of(fetches)
+        self.index.upsert(fetches, folders=folders)
+        current = self.index.read(folders).join(fetches, "city_slug", "left_semi")
+        put_objects(current.selectExpr("city_slug AS name", "document AS content"), self.objects_path, ".json")
+
     def find(self, slug: str) -> DataFrame:
         """One slug's snapshot, read from its folder of the index alone."""
         wanted = self.index.spark.range(1).select(F.lit(slug).alias("city_slug"))

@@ -43,7 +43,9 @@ def smooth_seasonally(
     def take_in(state: Column, hour: Column) -> Column:
         slot = hour_of_day(hour["hour_no"])
         error = hour["temp_c"] - state["level"] - F.get(state["terms"], slot)
-        terms = F.transform(state["terms"], lambda term, at: F.when(at == slot, term + season_rate * error).otherwise(term))
+        terms = F.transform(
+            state["terms"], lambda term, at: F.when(at == slot, term + season_rate * error).otherwise(term)
+        )
         return F.struct((state["level"] + level_rate * error).alias("level"), terms.alias("terms"))
 
     start = F.struct(F.col("hours")[0]["temp_c"].alias("level"), F.array_repeat(F.lit(0.0), 24).alias("terms"))

@@ -32,9 +32,11 @@ def forecast_with_intervals(
     """
     examples = materialize(_build_examples(hourly, cutoff))
     change = sum(F.col(name) * F.col("weights")[at] for at, name in enumerate(_INPUTS))
-    fitted = examples.join(materialize(_fit(examples, cutoff, fewest_hours)), "city").withColumn("fitted_change", change)
+    weights = materialize(_fit(examples, cutoff, fewest_hours))
+    fitted = examples.join(weights, "city").withColumn("fitted_change", change)
 
-    tails = F.percentile_approx(F.col("known_change") - F.col("fitted_change"), [(1 - coverage) / 2, (1 + coverage) / 2])
+    training_error = F.col("known_change") - F.col("fitted_change")
+    tails = F.percentile_approx(training_error, [(1 - coverage) / 2, (1 + coverage) / 2])
     margins = fitted.groupBy("city").agg(
         F.least(F.get(tails, 0), F.lit(0.0)).alias("below"), F.greatest(F.get(tails, 1), F.lit(0.0)).alias("above")
     )

@@ -63,8 +63,8 @@ class ProfileModel:
         rows = messages.withColumn("hour_of_day", hour_of_day(hour_number("event_time")))
         for profile in (self._cities, self._network):
             rows = profile.attach(rows, spread_by="event_time")
-        days = F.col("days")
-        change = (days * F.col("usual_change") + _NETWORK_WEIGHT_DAYS * F.col("network_change")) / (days + _NETWORK_WEIGHT_DAYS)
+        own_share = F.col("days") / (F.col("days") + _NETWORK_WEIGHT_DAYS)
+        change = own_share * F.col("usual_change") + (1 - own_share) * F.col("network_change")
         forecast = F.col("temperature") + change + F.col("reversion") * F.col("anomaly")
         return (
             rows.withColumn("anomaly", F.col("temperature") - F.col("normal_temp_c"))

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from skytally.functions.measures import mentions_rain, plausible
 from skytally.functions.times import hour_number
 from skytally.plans.analytics.readings import city_hours, city_readings, hours_away, this_hour
-from skytally.plans.forecasting.training import daily_cycle, is_held_out, is_training, report_errors
+from skytally.plans.forecasting.training import daily_cycle, fit_pipeline, is_held_out, is_training, report_errors
 from skytally.schemas import OBSERVATION
 from skytally.session import materialize
 from skytally.sources.tables import read_table
@@ -52,10 +51,10 @@ def build_examples(readings: DataFrame) -> DataFrame:
 def fit(examples: DataFrame) -> PipelineModel:
     """Fit the model. A prior of one wet and one dry hour keeps it defined even where it has never rained."""
     inputs = [name for name in examples.columns if name not in _NOT_INPUTS]
-    known = examples.where(F.col("wet_next").isNotNull()).select(F.col("wet_next").cast("double").alias("label"), *inputs)
+    known = examples.where(F.col("wet_next").isNotNull()).selectExpr("double(wet_next) AS label", *inputs)
     prior = examples.sparkSession.range(2).select(F.col("id").cast("double"), *[F.lit(0.0) for _ in inputs])
     regression = LogisticRegression(regParam=0.0001, maxIter=50, tol=1e-4)
-    return Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="features"), regression]).fit(known.union(prior))
+    return fit_pipeline(regression, inputs, known.union(prior))
 
 
 def predict(model: PipelineModel, examples: DataFrame) -> DataFrame:

@@ -8,15 +8,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.times import hour_of_day
 from skytally.plans.analytics.readings import city_hours, city_readings, hourly_temperatures, hours_away, this_hour
-from skytally.plans.forecasting.training import daily_cycle, is_held_out, is_training, report_errors
+from skytally.plans.forecasting.training import daily_cycle, fit_pipeline, is_held_out, is_training, report_errors
 from skytally.schemas import OBSERVATION
 from skytally.session import materialize
 from skytally.sources.tables import read_table
@@ -45,7 +44,8 @@ def build_examples(hourly: DataFrame) -> DataFrame:
     return (
         hourly.withColumn("actual_temp_c", hours_away("temp_c", HORIZON))
         .withColumn("change", F.col("actual_temp_c") - temp)
-        .withColumns({"usual_change": F.avg("change").over(earlier_days), "anomaly": temp - F.avg(temp).over(earlier_days)})
+        .withColumn("usual_change", F.avg("change").over(earlier_days))
+        .withColumn("anomaly", temp - F.avg(temp).over(earlier_days))
         .select(*_NOT_INPUTS, *[F.coalesce(value, F.lit(0.0)).alias(name) for name, value in inputs.items()])
     )
 
@@ -56,7 +56,7 @@ def fit(examples: DataFrame) -> PipelineModel:
     known = examples.where(F.col("change").isNotNull()).select("change", *inputs)
     no_change = examples.sparkSession.range(1).select(*[F.lit(0.0).alias(name) for name in known.columns])
     regression = LinearRegression(labelCol="change", solver="normal", regParam=0.001)
-    return Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="features"), regression]).fit(known.union(no_change))
+    return fit_pipeline(regression, inputs, known.union(no_change))
 
 
 def predict(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -69,14 +69,17 @@ def _read_examples(spark: SparkSession, observations_path: str) -> DataFrame:
     return build_examples(hourly_temperatures(city_readings(read_table(spark, observations_path, OBSERVATION))))
 
 
-def train_temperature_model(spark: SparkSession, observations_path: str, model_root: str, cutoff: datetime) -> DataFrame:
+def train_temperature_model(
+    spark: SparkSession, observations_path: str, model_root: str, cutoff: datetime
+) -> DataFrame:
     """Train on the hours before the cutoff, save the model and its error, and return the forecasts from then on."""
     examples = materialize(_read_examples(spark, observations_path))
     model = fit(examples.where(is_training(cutoff, HORIZON)))
     model.save(f"{model_root}/model")
 
     forecasts = predict(model, examples.where(is_held_out(cutoff)))
-    model_error, persistence_error = (F.abs(F.col(name) - F.col("actual_temp_c")) for name in ("forecast_temp_c", "temp_c"))
+    actual = F.col("actual_temp_c")
+    model_error, persistence_error = F.abs(F.col("forecast_temp_c") - actual), F.abs(F.col("temp_c") - actual)
     report_errors(forecasts, "mean absolute error", model_error, persistence_error, model_root)
     return forecasts
 

@@ -6,6 +6,8 @@ import logging
 import math
 from datetime import datetime
 
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def is_held_out(cutoff: datetime) -> Column:
     return F.col("hour_no") >= hour_number(F.lit(cutoff))
 
 
+def fit_pipeline(estimator: Estimator, inputs: list[str], examples: DataFrame) -> PipelineModel:
+    """Fit an estimator on plain input columns, as a model that takes the same columns."""
+    return Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="features"), estimator]).fit(examples)
+
+
 def report_errors(scored: DataFrame, metric: str, model_loss: Column, baseline_loss: Column, model_root: str) -> None:
     """Log the model's mean loss beside the baseline's, and save both as the table `report` under `model_root`."""
     report = scored.agg(

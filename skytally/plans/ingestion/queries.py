@@ -68,8 +68,8 @@ def reject_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit table of rows inserted, modified and submitted, and lake files due, per poll cycle."""
-    polls, cycles, stored = (table_path(data_dir, name) for name in ("provider_polls", "poll_cycles", "observation_store"))
-    return jobs.audit_cycles(spark, polls, cycles, stored, workspace(spark, "cycle-audit"))
+    inputs = [table_path(data_dir, name) for name in ("provider_polls", "poll_cycles", "observation_store")]
+    return jobs.audit_cycles(spark, *inputs, workspace(spark, "cycle-audit"))
 
 
 def normalize_weatherapi(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,9 @@ def discover_paths(responses: DataFrame) -> DataFrame:
     return (
         shapes.withColumn("entry", F.explode(F.from_json("shape", "array<array<string>>")))
         .groupBy("source", F.col("entry")[0].alias("json_path"), F.col("entry")[1].alias("json_type"))
-        .agg(F.sum("responses").alias("responses"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+        .agg(
+            F.sum("responses").alias("responses"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen")
+        )
     )
 
 

@@ -18,6 +18,9 @@ _JSON_COLUMNS = {"body", "payload"}
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _JSON_PER_TASK_BYTES = 64 * 1024
 
+# A backlog is worked through in batches of this size, so that state is freed and progress is saved on the way.
+_LARGEST_BATCH_BYTES = 256 * 1024**3
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file, or a folder of them."""
@@ -29,7 +32,10 @@ def stream_table(
     spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The files that land in a folder as a stream, oldest first. A single file is a stream of one batch."""
-    reader = configure(spark).readStream.schema(schema).options(**(options or {}))
+    options = dict(options or {})
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", str(_LARGEST_BATCH_BYTES))
+    reader = configure(spark).readStream.schema(schema).options(**options)
     if Folder(spark, path).file_size() is None:
         return reader.parquet(path)
     # The file source takes only folders and patterns.

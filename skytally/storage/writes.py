@@ -113,8 +113,11 @@ def rewrite_folders(
 def interrupted_rewrites(spark: SparkSession, path: str, schema: StructType) -> Iterator[DataFrame | None]:
     """The rows that stopped rewrites had saved, if any. They count as restored once the block completes."""
     rewrites = Folder(spark, f"{path}/{_REWRITES}")
-    saved, applied = ({posixpath.dirname(mark) for mark in rewrites.find(f"*/{step}")} for step in ("_saved", "_applied"))
-    names = sorted(saved - applied)
+
+    def marked(step: str) -> set[str]:
+        return {posixpath.dirname(mark) for mark in rewrites.find(f"*/{step}")}
+
+    names = sorted(marked("_saved") - marked("_applied"))
     yield spark.read.schema(schema).parquet(*[f"{rewrites.path}/{name}" for name in names]) if names else None
     for name in names:
         rewrites.mark(f"{name}/_applied")

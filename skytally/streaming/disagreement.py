@@ -13,9 +13,10 @@ from skytally.functions.measures import difference
 from skytally.functions.times import MINUTE
 from skytally.plans.ingestion.normalize import answered_records
 from skytally.schemas import DOUBLE, LONG, OPENWEATHERMAP, POLL, TEXT, WEATHERAPI, schema_of
+from skytally.session import overridden
 from skytally.sources.tables import stream_table
 from skytally.streaming.records import READ_DISORDER, as_interval
-from skytally.streaming.runs import StreamRun
+from skytally.streaming.runs import NO_EMPTY_BATCHES, StreamRun
 
 DISAGREEMENT = schema_of(
     weatherapi_seq=LONG,
@@ -52,10 +53,12 @@ def find_disagreements(polls: DataFrame, tolerance_c: float = 2.0, within: timed
         F.abs(difference(*sides("temp_c"))) >= tolerance_c,
     ]
     pairs = _feed(polls, WEATHERAPI).join(_feed(polls, OPENWEATHERMAP), pairing)
-    return pairs.select(*sides("seq"), sides("cycle_id")[0], sides("city")[0], *sides("temp_c")).toDF(*DISAGREEMENT.names)
+    columns = [*sides("seq"), f"{WEATHERAPI}.cycle_id", f"{WEATHERAPI}.city", *sides("temp_c")]
+    return pairs.select(*columns).toDF(*DISAGREEMENT.names)
 
 
 def start_disagreement_watch(spark: SparkSession, polls_path: str, table_path: str, run: StreamRun) -> StreamingQuery:
     """Append the providers' disagreements to a table. Polls must land in order of `ingest_ts`, give or take minutes."""
     polls = stream_table(spark, polls_path, POLL, run.source_options)
-    return run.start(find_disagreements(polls).writeStream.format("parquet").option("path", table_path))
+    with overridden(spark, NO_EMPTY_BATCHES):
+        return run.start(find_disagreements(polls).writeStream.format("parquet").option("path", table_path))

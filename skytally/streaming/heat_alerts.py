@@ -17,7 +17,7 @@ from skytally.functions.measures import is_plausible
 from skytally.functions.times import MINUTE, micros
 from skytally.operators.sequences import collapse_runs
 from skytally.schemas import DOUBLE, INSTANT, TEXT, schema_of
-from skytally.session import cached
+from skytally.session import cached, side_by_side
 from skytally.sources.tables import empty_table, read_table
 from skytally.storage import writes
 from skytally.storage.files import Folder, ScratchFolder
@@ -50,7 +50,8 @@ def find_alerts(decisive: DataFrame, horizon: Column) -> DataFrame:
     )
     peaks = ["peak_temperature", "early_peak"]
     runs = collapse_runs(marked, ["city"], ["event_time", "temperature"], ["hot"], _SLICE, maxima=peaks)
-    return runs.where("hot").selectExpr("city", "first.event_time AS opened_at", "next.event_time AS cleared_at", *peaks)
+    times = ["first.event_time AS opened_at", "next.event_time AS cleared_at"]
+    return runs.where("hot").selectExpr("city", *times, *peaks)
 
 
 class _Pending(NamedTuple):
@@ -94,20 +95,29 @@ class HeatAlerts:
             if broker_clock is None:
                 return
             horizon = F.timestamp_micros(F.lit(broker_clock - micros(LATEST_ARRIVAL + READ_DISORDER)))
-            carried = read_table(self._spark, f"{latest.path}/messages", _MESSAGE) if latest else empty_table(self._spark, _MESSAGE)
-            with cached(decisive_messages(carried.unionByName(messages.select(*_MESSAGE.names)))) as decisive:
+            in_play = self._carried(latest).unionByName(messages.select(*_MESSAGE.names))
+            with cached(decisive_messages(in_play)) as decisive:
                 self._write(decisive, horizon, batch_name(messages, batch_id))
 
+    def _carried(self, latest: _Pending | None) -> DataFrame:
+        if latest is None:
+            return empty_table(self._spark, _MESSAGE)
+        return read_table(self._spark, f"{latest.path}/messages", _MESSAGE)
+
     def _write(self, decisive: DataFrame, horizon: Column, batch: str) -> None:
         pending = ScratchFolder(self._spark, self._pending.path)
         with cached(find_alerts(decisive, horizon)) as alerts:
             is_settled = (F.col("cleared_at") < horizon).eqNullSafe(True)
-            writes.append_once(alerts.where(is_settled).select(*_ALERT.names), self._settled.path, batch)
-            unsettled = alerts.where(~is_settled)
-            writes.create(unsettled.select(*_ALERT.names), f"{pending.path}/alerts")
+            settled, unsettled = alerts.where(is_settled), alerts.where(~is_settled)
             # One message can stand for all that an unsettled alert saw before the horizon.
             beginnings = unsettled.where(F.col("opened_at") < horizon).select("city", "opened_at", "early_peak")
-            writes.create(decisive.where(F.col("event_time") >= horizon).union(beginnings), f"{pending.path}/messages")
+            carried = decisive.where(F.col("event_time") >= horizon).union(beginnings)
+            side_by_side(
+                self._spark,
+                lambda: writes.append_once(settled.select(*_ALERT.names), self._settled.path, batch),
+                lambda: writes.create(unsettled.select(*_ALERT.names), f"{pending.path}/alerts"),
+                lambda: writes.create(carried, f"{pending.path}/messages"),
+            )
         pending.mark(f"_batch_{batch}")
 
         # The previous batch's folder stays for readers that are still using it.

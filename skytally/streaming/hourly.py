@@ -63,7 +63,8 @@ class HourlyTotals:
 
     def read(self) -> DataFrame:
         """Per city and hour: the messages, those about rain, and the mean temperature and humidity."""
-        means = [F.try_divide(f"{name}_sum", f"{name}_count").alias(f"mean_{name}") for name in ("temperature", "humidity")]
+        averaged = ("temperature", "humidity")
+        means = [F.try_divide(f"{name}_sum", f"{name}_count").alias(f"mean_{name}") for name in averaged]
         return self._table.read().select("city", "hour_start", "messages", "rain_messages", *means)
 
 

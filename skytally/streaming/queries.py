@@ -52,7 +52,8 @@ def _publish(spark: SparkSession, data_dir: str) -> str:
 def stream_dual_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table that continuous ingestion builds, with each key's number of rows in the lake."""
     stored, lake = _ingest_into(spark, data_dir, workspace(spark, "observations"))
-    return ingestion.with_lake_rows(stored.select("source", "city", "obs_time_utc", *READING_VALUES, *READING_VERSION), lake)
+    readings = stored.select("source", "city", "obs_time_utc", *READING_VALUES, *READING_VERSION)
+    return ingestion.with_lake_rows(readings, lake)
 
 
 def stream_late_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

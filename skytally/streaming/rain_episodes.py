@@ -27,7 +27,11 @@ def group_episodes(messages: DataFrame, longest_pause: timedelta = 30 * MINUTE)
     return (
         messages.where(mentions_rain("weather"))
         .groupBy("city", F.session_window("event_time", as_interval(longest_pause)))
-        .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"), F.count("*").alias("messages"))
+        .agg(
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.count("*").alias("messages"),
+        )
         .select(*_EPISODE.names)
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,10 +117,12 @@ def start_unusual_watch(
     """Report live temperatures that the lake, as it is at the start, has not seen in that city at that hour of day."""
     readings = city_readings(read_table(spark, observations_path, OBSERVATION))
     history = Lookup(materialize(temperature_history(readings)), ["city", "hour_of_day"])
-    return _start_per_message(records, lambda messages: find_unusual(messages, history), unusual_table(spark, table_path), run)
+    return _start_per_message(records, partial(find_unusual, history=history), unusual_table(spark, table_path), run)
 
 
-def start_forecasting(spark: SparkSession, records: str, model_root: str, table_path: str, run: StreamRun) -> StreamingQuery:
+def start_forecasting(
+    spark: SparkSession, records: str, model_root: str, table_path: str, run: StreamRun
+) -> StreamingQuery:
     """Give every live message a temperature forecast for three hours later, with a saved profile model."""
     return _start_per_message(records, ProfileModel(spark, model_root).predict, forecast_table(spark, table_path), run)
 
@@ -128,7 +131,7 @@ def _start_per_message(
     records: str, enrich: Callable[[DataFrame], DataFrame], table: RecordTable, run: StreamRun
 ) -> StreamingQuery:
     def store(messages: DataFrame, _: int) -> None:
-        with cached(enrich(messages.distinct())) as enriched:
+        with cached(enrich(messages)) as enriched:
             table.add_new(enriched)
 
     messages = usable_messages(subscribe_to_messages(table.spark, records, run))

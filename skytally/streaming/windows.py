@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from skytally.functions.measures import plausible
 from skytally.functions.times import HOUR, MINUTE
 from skytally.schemas import DOUBLE, INSTANT, LONG, TEXT, schema_of
-from skytally.session import cached
+from skytally.session import cached, overridden
 from skytally.storage.tables import KeyedTable, by_hour
 from skytally.streaming.records import as_interval, subscribe_to_messages, watermarked_messages
-from skytally.streaming.runs import StreamRun
+from skytally.streaming.runs import NO_EMPTY_BATCHES, StreamRun
 
 _WINDOW = schema_of(
     city=TEXT,
@@ -58,4 +58,5 @@ def start_windows(spark: SparkSession, records: str, table_path: str, run: Strea
             table.upsert(windows)
 
     statistics = window_statistics(watermarked_messages(subscribe_to_messages(spark, records, run)))
-    return run.start(statistics.writeStream.outputMode("update").foreachBatch(update))
+    with overridden(spark, NO_EMPTY_BATCHES):
+        return run.start(statistics.writeStream.outputMode("update").foreachBatch(update))

@@ -18,9 +18,10 @@ HOURLY = "city string, hour_no long, temp_c double"
 
 def test_the_commonest_condition_is_counted_across_sources_and_spellings(spark):
     conditions = [("a", " Rain"), ("b", "rain "), ("a", "mist"), ("c", "Mist"), ("c", "fog"), *[("a", " ")] * 3]
-    rows = [observation(seq, at(0, seq), source=source, condition=text) for seq, (source, text) in enumerate(conditions)]
+    rows = [observation(seq, at(0, seq), source=feed, condition=text) for seq, (feed, text) in enumerate(conditions)]
     hours = summaries.hourly_weather(frame(spark, [*rows, observation(9, at(1), 293.0, condition=None)], OBSERVATION))
-    assert tuples_of(hours, "readings", "sources", "mean_temp_c", "condition") == [(1, 1, None, None), (8, 3, 20, "mist")]
+    expected = [(1, 1, None, None), (8, 3, 20, "mist")]
+    assert tuples_of(hours, "readings", "sources", "mean_temp_c", "condition") == expected
 
 
 def test_a_local_day_can_end_in_the_middle_of_a_utc_hour(spark):
