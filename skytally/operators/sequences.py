@@ -2,11 +2,13 @@
 
 A window over a key puts all of the key's rows in one task. These operators window over the key
 and a slice of time instead, then mend the seams from at most two rows per slice. Results do not
-depend on the slice length. `order` always starts with the time column and is unique within a key.
+depend on the slice length, which is given for a small cluster and shortened on a larger one.
+`order` always starts with the time column and is unique within a key.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -14,15 +16,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from skytally.functions.times import floor_div, micros, period_number
+from skytally.functions.times import SECOND, floor_div, micros, period_number
 from skytally.operators.joins import left_join_nulls_equal
 
+_SMALL_CLUSTER_CORES = 16
+
+
+def _fitted(rows: DataFrame, slice_length: timedelta) -> timedelta:
+    """With more cores, a busy key needs more slices for none of them to hold up the stage."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(slice_length / math.ceil(cores / _SMALL_CLUSTER_CORES), SECOND)
+
 
 def overlapping_slices(rows: DataFrame, time: str, slice_length: timedelta, reach: timedelta) -> DataFrame:
     """Add `slice_no`, copying rows near a seam into the adjacent slice with `at_home` false.
 
     A window over the slice then shows each row that is at home everything within `reach` of it.
     """
+    slice_length = max(_fitted(rows, slice_length), 2 * reach)
     instant = F.unix_micros(time)
     first = floor_div(instant - micros(reach), micros(slice_length))
     last = floor_div(instant + micros(reach), micros(slice_length))
@@ -35,7 +46,7 @@ def with_previous_time(
 ) -> DataFrame:
     """Add `previous_time`, the time of the key's preceding row however long ago; null for its first."""
     time = order[0]
-    in_slice = Window.partitionBy(*key, period_number(time, slice_length)).orderBy(*order)
+    in_slice = Window.partitionBy(*key, period_number(time, _fitted(rows, slice_length))).orderBy(*order)
     linked = rows.withColumns({"previous_time": F.lag(time).over(in_slice), "next_time": F.lead(time).over(in_slice)})
     slice_openers = (
         linked.where("previous_time IS NULL OR next_time IS NULL")
@@ -48,7 +59,7 @@ def with_previous_time(
 
 def with_position(rows: DataFrame, key: Sequence[str], order: Sequence[str], slice_length: timedelta) -> DataFrame:
     """Add `position`, which numbers each key's rows from 1."""
-    sliced = rows.withColumn("slice_no", period_number(order[0], slice_length))
+    sliced = rows.withColumn("slice_no", period_number(order[0], _fitted(rows, slice_length)))
     up_to_slice = F.sum("count").over(Window.partitionBy(*key).orderBy("slice_no"))
     offsets = (
         sliced.groupBy(*key, "slice_no")
@@ -109,7 +120,7 @@ def _pieces_of_runs(
 
     ends_in_slice = F.count(f"next_{order[0]}") == F.count("*")
     return (
-        rows.withColumn("slice_no", period_number(order[0], slice_length))
+        rows.withColumn("slice_no", period_number(order[0], _fitted(rows, slice_length)))
         .withColumns(
             {"changed": _differs_from_previous(values, in_slice), "row_no": F.row_number().over(in_slice), **following}
         )

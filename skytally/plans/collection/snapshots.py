@@ -11,7 +11,7 @@ from skytally.plans.collection.payloads import decode_conditions
 from skytally.schemas import INSTANT, LONG, TEXT, schema_of
 from skytally.session import cached
 from skytally.storage import writes
-from skytally.storage.objects import put_objects
+from skytally.storage.objects import put_documents
 from skytally.storage.tables import KeyedTable, by_hash
 
 SNAPSHOT = schema_of(city_slug=TEXT, object_key=TEXT, city=TEXT, response_id=LONG, ingest_ts=INSTANT, document=TEXT)
@@ -75,14 +75,14 @@ class SnapshotStore:
         with cached(newest.select(*SNAPSHOT.names, "state", "status", "error")) as kept:
             failures = kept.where(failed).drop("city_slug", "object_key").withColumnRenamed("document", "body")
             self._store(kept.where(~failed))
-            writes.append(failures, self.failures_path)
+            writes.append(writes.balanced(failures, ["state"]), self.failures_path)
             return failures.count()
 
     def _store(self, fetches: DataFrame) -> None:
         folders = self.index.folders_of(fetches)
         self.index.upsert(fetches, folders=folders)
         current = self.index.read(folders).join(fetches, "city_slug", "left_semi")
-        put_objects(current.selectExpr("city_slug AS name", "document AS content"), self.objects_path, ".json")
+        put_documents(current.selectExpr("city_slug AS name", "document AS content"), self.objects_path)
 
     def find(self, slug: str) -> DataFrame:
         """One slug's snapshot, read from its folder of the index alone."""

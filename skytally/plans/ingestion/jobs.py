@@ -56,13 +56,14 @@ class Ingestion:
                 return IngestReport()
             rejects, folders = rows_by_folder.pop(None, 0), sorted(rows_by_folder)
             observations = normalize.accepted(screened)
+            set_aside = writes.balanced(normalize.rejected(screened), ["reason"])
 
             # The counts compare the batch with the table, so they go on record before the table changes.
             counts, files, _ = side_by_side(
                 self.spark,
                 lambda: merge.merge_counts(observations, self.table.read(folders)).first(),
                 lambda: self.lake.append_once(observations, batch) if folders else [],
-                lambda: writes.append_once(normalize.rejected(screened), self.rejects_path, batch) if rejects else [],
+                lambda: writes.append_once(set_aside, self.rejects_path, batch) if rejects else [],
             )
             report = IngestReport(**counts.asDict(), rejected=rejects, n_files=len(files))
             self._record(report, batch)

@@ -36,6 +36,7 @@ def migrate(spark: SparkSession, drifted_root: str, lake_root: str) -> DataFrame
     if Folder(spark, lake.path).exists():
         raise FileExistsError(f"Migrate into a new lake; {lake.path} exists.")
 
+    # One short row per file, which is no more than Spark itself holds to plan a scan.
     files_by_schema: dict[str, list[str]] = defaultdict(list)
     rows_before = 0
     for file in _read_footers(spark, drifted).toLocalIterator():

@@ -32,18 +32,26 @@ def classify_keys(stored: DataFrame, lake: DataFrame) -> DataFrame:
     return versions.groupBy(*READING_KEY).agg(drift.alias("drift"))
 
 
-def count_drift(classified: DataFrame) -> DataFrame:
-    """Per source and UTC date, the number of keys in each drift class."""
-    days = classified.groupBy("source", utc_date("obs_time_utc").alias("obs_date"))
-    return days.agg(*[F.count_if(F.col("drift") == name).alias(name) for name in DRIFT_CLASSES])
+def count_drift(drifted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per source and UTC date, the number of keys in each drift class.
+
+    The keys in step are the stored ones that have not drifted, so counting them needs no second look at the lake.
+    """
+    counts = {name: F.count_if(F.col("drift") == name) for name in DRIFT_CLASSES}
+    counts["in_step"] = F.count("is_stored") - counts["store_only"] - counts["store_behind"] - counts["lake_behind"]
+    stored_keys = stored.select(*READING_KEY).distinct().withColumn("is_stored", F.lit(True))
+    return (
+        drifted.unionByName(stored_keys, allowMissingColumns=True)
+        .groupBy("source", utc_date("obs_time_utc").alias("obs_date"))
+        .agg(*[count.alias(name) for name, count in counts.items()])
+    )
 
 
 def reconcile(spark: SparkSession, table_path: str, observations_path: str, drift_path: str) -> DataFrame:
     """Write the keys on which the keyed table and the lake differ to a new table, and return the daily counts."""
     stored, lake = read_table(spark, table_path, OBSERVATION), read_table(spark, observations_path, OBSERVATION)
-    classified = materialize(classify_keys(stored, lake))
-    writes.create(classified.where(F.col("drift") != "in_step"), drift_path)
-    return count_drift(classified)
+    drifted = writes.create(classify_keys(stored, lake).where(F.col("drift") != "in_step"), drift_path)
+    return count_drift(drifted, stored)
 
 
 def missing_from_lake(stored: DataFrame, lake: DataFrame) -> DataFrame:

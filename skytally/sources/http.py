@@ -68,7 +68,11 @@ class Fetcher:
     transport: Transport = http_get
 
     def fetch(self, requests: DataFrame, first_id: int = 0) -> DataFrame:
-        """One answer per request. Every action on the result calls again, so write it before using it."""
+        """One answer per request.
+
+        Every action on the result calls again, and so does a retried task, with other answers. So
+        write the result as it is, without a shuffle, before using it.
+        """
         order = ["run_id", "entry_no", "source"]
         return (
             requests.select(*order, "city", "url")

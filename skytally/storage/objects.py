@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from skytally.storage.files import Folder
 ship_with_tasks(__name__)
 
 _LONGEST_NAME_BYTES = 240
+_OBJECT_STORES = ("s3", "gcs")
+_JSON_CONTENT = {"Content-Type": "application/json"}
 
 
 def locate(address: str) -> tuple[fs.FileSystem, str]:
@@ -35,21 +38,29 @@ def object_name(name: str) -> str:
     return escaped
 
 
-def put_objects(objects: DataFrame, folder: str, suffix: str) -> int:
-    """Store each row's `content` as UTF-8 under its `name`, and return how many were stored.
+def put_documents(documents: DataFrame, folder: str) -> int:
+    """Store each row's JSON `content` as `<name>.json`, and return how many were stored.
 
     Spark's writers choose their own file names, so the tasks do this themselves. Names must be
     distinct; a task that is retried then only writes the same bytes again.
     """
-    address = Folder(objects.sparkSession, folder).address()
+    address = Folder(documents.sparkSession, folder).address()
 
     def put_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = locate(address)
         files.create_dir(path)
         for batch in batches:
             for row in batch.to_pylist():
-                with files.open_output_stream(f"{path}/{object_name(row['name'])}{suffix}", compression=None) as out:
-                    out.write(row["content"].encode())
+                _put(files, path, object_name(row["name"]) + ".json", row["content"].encode())
             yield batch.select(["name"])
 
-    return objects.mapInArrow(put_all, "name string").count()
+    return documents.mapInArrow(put_all, "name string").count()
+
+
+def _put(files: fs.FileSystem, folder: str, name: str, content: bytes) -> None:
+    """Readers never see half an object: stores replace one in a single step, and file systems rename a draft."""
+    first_name = name if files.type_name in _OBJECT_STORES else f".{uuid.uuid4().hex}.draft"
+    with files.open_output_stream(f"{folder}/{first_name}", compression=None, metadata=_JSON_CONTENT) as out:
+        out.write(content)
+    if first_name != name:
+        files.move(f"{folder}/{first_name}", f"{folder}/{name}")

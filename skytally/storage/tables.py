@@ -117,20 +117,19 @@ class KeyedTable(FolderTable):
                 self._merge(rescued, self.folders_of(rescued), stored_wins_ties=False)
 
     def _merge(self, batch: DataFrame, folders: Sequence[str], stored_wins_ties: bool) -> None:
-        if not folders:
-            return
-        stored = self.read(folders)
-        contenders = stored.withColumn("wins_ties", F.lit(stored_wins_ties)).unionByName(
-            batch.withColumn("wins_ties", F.lit(not stored_wins_ties))
-        )
-        merged = keep_latest(contenders, self.key, [*self.version, "wins_ties"])
-        placed, levels = self._placed(merged), [self.layout.name]
-        if not self.stored_folders().intersection(folders):
-            writes.append(placed, self.path, levels)
-        elif len(folders) > _FEW_FOLDERS:
-            writes.rewrite_folders(placed, self.path, levels, writes.balanced)
-        else:
-            writes.rewrite_folders(placed, self.path, levels)
+        held = self.stored_folders().intersection(folders)
+        new_folders = len(folders) - len(held)
+        if new_folders and (not held or new_folders > _FEW_FOLDERS):
+            # New folders have nothing to lose, so a bulk of them is written once and not saved aside first.
+            is_held = self.layout.value.isin(held)
+            self.append(keep_latest(batch.where(~is_held), self.key, self.version))
+            batch, folders = batch.where(is_held), sorted(held)
+        if held:
+            stored = self.read(held).withColumn("wins_ties", F.lit(stored_wins_ties))
+            contenders = stored.unionByName(batch.withColumn("wins_ties", F.lit(not stored_wins_ties)))
+            merged = keep_latest(contenders, self.key, [*self.version, "wins_ties"])
+            arrange = writes.balanced if len(folders) > _FEW_FOLDERS else None
+            writes.rewrite_folders(self._placed(merged), self.path, [self.layout.name], arrange)
 
 
 def observation_table(spark: SparkSession, path: str, hourly_folders: bool = False) -> KeyedTable:

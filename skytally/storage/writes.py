@@ -20,7 +20,7 @@ _REWRITES = "_rewrites"
 _PARALLEL_MOVES = 16
 
 
-def balanced(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+def balanced(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     """Bring each folder's rows together, so it gets few files. Spark splits a large folder over many tasks."""
     return rows.hint("rebalance", *folders)
 
@@ -36,8 +36,8 @@ def create(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame
 
 
 def append(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
-    """Add rows as new files, leaving the earlier ones in place."""
-    _write(balanced(rows, folders), path, folders, "append")
+    """Add rows as new files, leaving the earlier ones in place. Without `folders`, nothing is shuffled."""
+    _write(balanced(rows, folders) if folders else rows, path, folders, "append")
 
 
 def new_batch_name() -> str:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skytally.plans.forecasting.profiles import ProfileModel, train_profile_model
 from skytally.plans.ingestion.jobs import merge_observations
 from skytally.schemas import MESSAGE_TOPIC, POLL, TOPIC_RECORD
+from skytally.session import CLUSTER_SETTINGS, overridden
 from skytally.sources.tables import load, read_table, table_path
 from skytally.sources.topics import FolderTopics
 from skytally.sqlspec import sql_for
@@ -151,13 +152,15 @@ def test_a_late_message_splits_an_open_alert(spark, tmp_path):
     assert deliver(message(6, at(30), temperature=10)) == [(at(1), at(2, 30), 35.0), (at(3), at(30), 32.0)]
 
 
-def test_rain_episodes(spark, replay):
+@pytest.mark.parametrize("state_settings", [{}, CLUSTER_SETTINGS], ids=["local state", "cluster state"])
+def test_rain_episodes(spark, replay, state_settings):
     def start(records: str, run: StreamRun) -> StreamingQuery:
         return rain_episodes.start_rain_episodes(spark, records, replay.out, run)
 
-    replay.feed("topic_records", start, redeliver=True)
-    episodes = rain_episodes.read_rain_episodes(spark, replay.out, str(replay.checkpoint))
-    assert_same_rows(episodes, replay.expected("stream_rain_sessions"))
+    with overridden(spark, state_settings):
+        replay.feed("topic_records", start, redeliver=True)
+        episodes = rain_episodes.read_rain_episodes(spark, replay.out, str(replay.checkpoint))
+        assert_same_rows(episodes, replay.expected("stream_rain_sessions"))
 
 
 def test_a_late_message_joins_episodes_despite_a_sender_from_the_future(spark, tmp_path):
