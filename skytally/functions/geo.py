@@ -35,6 +35,12 @@ def in_space(lat: Column, lon: Column) -> dict[str, Column]:
     }
 
 
+def is_within(other: Column, km: float) -> Column:
+    """Whether a struct of such coordinates is at most `km` from the row's own, without trigonometry per pair."""
+    x, y, z = (F.col(axis) * other[axis] for axis in AXES)
+    return x + y + z >= EARTH_RADIUS_KM**2 * math.cos(km / EARTH_RADIUS_KM)
+
+
 def chord_km(arc_km: float) -> float:
     """The straight line between two points that lie `arc_km` apart on the surface."""
     return 2 * EARTH_RADIUS_KM * math.sin(arc_km / (2 * EARTH_RADIUS_KM))

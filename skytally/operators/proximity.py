@@ -1,7 +1,6 @@
 """Neighbourhoods on the globe, without forming all pairs of places even where they crowd together.
 
-Places are rows of `(place, lat, lon)` with distinct names. They are indexed by cubic cells of
-space, which needs no special cases at the poles or the date line. All results are exact.
+Places are rows of `(place, lat, lon)` with distinct names. All results are exact.
 """
 
 from __future__ import annotations
@@ -11,52 +10,18 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import AXES, EARTH_RADIUS_KM, chord_km, distance_km, in_space
+from skytally.functions.geo import AXES, distance_km
+from skytally.operators.cells import cell_of, cells_in_reach, per_cell, side_within, with_axes, with_home_cell
 from skytally.operators.components import connected_components
 from skytally.session import materialize
 
-# Tests on cells leave this much room, so that only the true distance ever decides a close call.
-_MARGIN_KM = 0.002
-
-# Cell numbers fit in 64 bits as long as no cell is much smaller than this.
 _SMALLEST_REACH_KM = 0.02
 
 
-def _in_space(places: DataFrame) -> DataFrame:
-    return places.withColumns(in_space(F.col("lat"), F.col("lon")))
-
-
-def _cell_number(steps: list[Column]) -> Column:
-    return steps[0] * 2**42 + steps[1] * 2**21 + steps[2]
-
-
-def _cell(side: Column | float) -> Column:
-    return _cell_number([F.floor(F.col(axis) / side) for axis in AXES])
-
-
-def _side_within(km: float) -> float:
-    """The side of a cell in which any two places are less than `km` apart."""
-    return chord_km(km - _MARGIN_KM) / math.sqrt(3)
-
-
-def _per_cell(rows: DataFrame, box: dict[str, tuple[Column, Column]], side: Column | float, name: str) -> DataFrame:
-    """Each row once for every cell that its box overlaps."""
-    spread = rows
-    for axis, (low, high) in box.items():
-        spread = spread.withColumn(f"step_{axis}", F.explode(F.sequence(F.floor(low / side), F.floor(high / side))))
-    return spread.select(*rows.columns, _cell_number([F.col(f"step_{axis}") for axis in AXES]).alias(name))
-
-
 def _distance_to(other: Column) -> Column:
     return distance_km(F.col("lat"), F.col("lon"), other["lat"], other["lon"])
 
 
-def _is_within(other: Column, km: float) -> Column:
-    """Compare the angle at the Earth's centre by a dot product, which needs no trigonometry per pair."""
-    x, y, z = (F.col(axis) * other[axis] for axis in AXES)
-    return x + y + z >= EARTH_RADIUS_KM**2 * math.cos(km / EARTH_RADIUS_KM)
-
-
 def nearest_places(places: DataFrame, count: int, radius_km: float) -> DataFrame:
     """Each place's `count` nearest others within the radius, by whole metres and then by name.
 
@@ -65,15 +30,15 @@ def nearest_places(places: DataFrame, count: int, radius_km: float) -> DataFrame
     enough places, so a crowd narrows the search instead of multiplying the candidates.
     """
     name_no = F.row_number().over(Window.partitionBy("lat", "lon").orderBy("place"))
-    eligible = materialize(_in_space(places).withColumn("name_no", name_no).where(F.col("name_no") <= count + 1))
+    eligible = materialize(with_axes(places).withColumn("name_no", name_no).where(F.col("name_no") <= count + 1))
     halvings = max(0, math.floor(math.log2(radius_km / _SMALLEST_REACH_KM)))
     reaches = [radius_km / 2**halving for halving in range(halvings + 1)]
 
     reach = F.col("reach")
     box = {axis: (F.col(axis) - reach, F.col(axis) + reach) for axis in AXES}
-    searches = _per_cell(_in_space(_search_reaches(eligible, count, reaches)), box, 2 * reach, "cell")
+    searches = per_cell(with_axes(_search_reaches(eligible, count, reaches)), box, 2 * reach, "cell")
     targets = eligible.withColumn("reach", F.explode(F.lit(reaches))).select(
-        "reach", _cell(2 * reach).alias("cell"), F.col("place").alias("neighbour"), F.struct("lat", "lon").alias("at")
+        "reach", cell_of(2 * reach).alias("cell"), F.col("place").alias("neighbour"), F.struct("lat", "lon").alias("at")
     )
 
     def rank_within(*group: str) -> Column:
@@ -97,8 +62,8 @@ def nearest_places(places: DataFrame, count: int, radius_km: float) -> DataFrame
 
 def _search_reaches(eligible: DataFrame, count: int, reaches: list[float]) -> DataFrame:
     """Per position, the shortest of `reaches` that spans a cell around it with more than `count` places."""
-    scales = F.array(*[F.struct(F.lit(km).alias("reach"), F.lit(_side_within(km)).alias("side")) for km in reaches])
-    celled = eligible.select("*", F.inline(scales)).withColumn("cell", _cell(F.col("side")))
+    scales = F.array(*[F.struct(F.lit(km).alias("reach"), F.lit(side_within(km)).alias("side")) for km in reaches])
+    celled = eligible.select("*", F.inline(scales)).withColumn("cell", cell_of(F.col("side")))
     crowded = celled.groupBy("cell", "reach").count().where(F.col("count") > count)
     return (
         celled.where("name_no = 1")
@@ -109,86 +74,13 @@ def _search_reaches(eligible: DataFrame, count: int, reaches: list[float]) -> Da
     )
 
 
-def _with_home_cell(places: DataFrame, width_km: float) -> DataFrame:
-    return _in_space(places).withColumn("home", _cell(_side_within(width_km)))
-
-
-def _cells_in_reach(housed: DataFrame, radius_km: float) -> DataFrame:
-    """Each place with every `cell` whose members it may be near; `certain` if it is near them all.
-
-    A place reaches a bounded number of cells, so this grows only linearly with the places.
-    """
-    low, high = ({axis: F.col(f"{end}_{axis}") for axis in AXES} for end in ("low", "high"))
-    boxes = housed.groupBy(F.col("home").alias("cell")).agg(
-        *[F.min(axis).alias(f"low_{axis}") for axis in AXES], *[F.max(axis).alias(f"high_{axis}") for axis in AXES]
-    )
-    widened = {axis: (low[axis] - radius_km, high[axis] + radius_km) for axis in AXES}
-
-    def length(legs: list[Column]) -> Column:
-        return F.sqrt(legs[0] ** 2 + legs[1] ** 2 + legs[2] ** 2)
-
-    nearest = length([F.greatest(low[axis] - F.col(axis), F.col(axis) - high[axis], F.lit(0.0)) for axis in AXES])
-    farthest = length([F.greatest(F.col(axis) - low[axis], high[axis] - F.col(axis)) for axis in AXES])
-    return (
-        housed.withColumn("block", _cell(2 * radius_km))
-        .join(_per_cell(boxes, widened, 2 * radius_km, "block"), "block")
-        .where(nearest <= chord_km(radius_km + _MARGIN_KM))
-        .select(*housed.columns, "cell", (farthest <= chord_km(radius_km - _MARGIN_KM)).alias("certain"))
-    )
-
-
-def neighbour_medians(values: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
-    """For rows of `(place, period, value)`: the number of `neighbours` with a value then, and their `median`.
-
-    The values around a cell are sorted once for all of its members. Of those that are near every
-    member, equally many low and high ones cannot affect any median and are only counted. What a
-    member looks through is then a few middle values, plus about two per place on the rim of the radius.
-    """
-    values = materialize(values)
-    housed = _with_home_cell(places, radius_km / 2)
-
-    in_order = Window.partitionBy("cell", "period").orderBy(F.col("rim").isNotNull(), "value")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    middles = (
-        _cells_in_reach(housed, radius_km)
-        # Spark cannot tell that the cells are the small side, and would rather broadcast the values.
-        .join(values.hint("merge"), "place")
-        .select("cell", "period", "value", F.when(~F.col("certain"), F.struct(*AXES)).alias("rim"))
-        .withColumn("rank", F.row_number().over(in_order))
-        .withColumns({"all": F.count("*").over(whole), "on_rim": F.count("rim").over(whole)})
-        .withColumn("trimmed", F.expr("greatest(`all` - 2 * on_rim - 3, 0) div 2"))
-        .where("rim IS NOT NULL OR (rank > trimmed AND rank <= `all` - on_rim - trimmed)")
-        .groupBy(F.col("cell").alias("home"), "period", "trimmed")
-        .agg(F.collect_list(F.struct("value", "rim")).alias("middle"))
-    )
-
-    near = F.filter("middle", lambda other: other["rim"].isNull() | _is_within(other["rim"], radius_km))
-
-    def without_own(index: Column) -> Column:
-        at_index = F.get("near", index)
-        return F.when(at_index < F.col("value"), at_index).otherwise(F.get("near", index + 1))
-
-    others = F.size("near") - 1
-    median = (without_own(F.shiftright(others - 1, 1)) + without_own(F.shiftright(others, 1))) / 2
-    return (
-        values.join(housed, "place")
-        .join(middles, ["home", "period"])
-        .withColumn("near", F.explode(F.array(F.sort_array(near["value"]))))
-        .select(
-            *values.columns,
-            (others + 2 * F.col("trimmed")).alias("neighbours"),
-            F.when(others > 0, median).alias("median"),
-        )
-    )
-
-
 def linked_areas(present: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
     """For rows of `(place, period)`: an `area` shared by those joined through steps within the radius.
 
     All members of a cell are within the radius of each other, so the graph's nodes are cells. A
     place links its cell to another as soon as one member of that cell proves near enough.
     """
-    housed = _with_home_cell(places, radius_km)
+    housed = with_home_cell(places, radius_km)
     members = materialize(present.join(housed, "place").select("place", "period", "lat", "lon", "home"))
     others = members.selectExpr("home AS other_cell", "period AS other_period", "struct(lat, lon) AS other")
     near_other = [
@@ -201,7 +93,7 @@ def linked_areas(present: DataFrame, places: DataFrame, radius_km: float) -> Dat
         return F.struct("period", F.col(cell).alias("cell"))
 
     links = (
-        _cells_in_reach(housed, radius_km)
+        cells_in_reach(housed, radius_km)
         .where("cell > home")
         .join(members.select("place", "period"), "place")
         .join(others, near_other, "left_semi")

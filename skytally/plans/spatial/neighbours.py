@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from skytally.functions.geo import is_position
 from skytally.functions.measures import difference, mentions_rain
 from skytally.functions.times import hour_number, hour_start
-from skytally.operators.proximity import linked_areas, nearest_places, neighbour_medians
+from skytally.operators.medians import neighbour_medians
+from skytally.operators.proximity import linked_areas, nearest_places
 from skytally.session import materialize
 
 

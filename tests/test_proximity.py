@@ -10,7 +10,8 @@ from collections import defaultdict
 import pytest
 
 from skytally.functions.geo import EARTH_RADIUS_KM
-from skytally.operators.proximity import linked_areas, nearest_places, neighbour_medians
+from skytally.operators.medians import neighbour_medians
+from skytally.operators.proximity import linked_areas, nearest_places
 from skytally.plans.spatial.grid import nodes_near
 from tests.building import frame, tuples_of
 
@@ -56,15 +57,18 @@ def test_nearest_places(places, positions):
     assert tuples_of(nearest_places(places, 5, 50), "place", "neighbour_no", "neighbour") == sorted(expected)
 
 
-def test_neighbour_medians(spark, places, positions):
+@pytest.mark.parametrize("crowd_from", [1, 50, 1000])
+def test_neighbour_medians(spark, places, positions, crowd_from):
     draw = random.Random(4)
-    values = {(place, hour): float(draw.randrange(40)) for place in positions for hour in (1, 2) if draw.random() < 0.8}
+    keys = [(place, hour) for place in positions for hour in (-1, 23, 24, 25) if draw.random() < 0.8]
+    values = {key: float(draw.randrange(40)) for key in keys}
     expected = []
     for place, hour in sorted(values):
         around = [values[other, hour] for other in within(positions, place, 25) if (other, hour) in values]
         expected.append((place, hour, len(around), statistics.median(around) if around else None))
     rows = frame(spark, [(*key, value) for key, value in values.items()], "place string, period long, value double")
-    assert tuples_of(neighbour_medians(rows, places, 25), "place", "period", "neighbours", "median") == expected
+    medians = neighbour_medians(rows, places, 25, crowd_from)
+    assert tuples_of(medians, "place", "period", "neighbours", "median") == expected
 
 
 def test_linked_areas(spark, places, positions):
