@@ -124,6 +124,8 @@ def local_to_utc(text: Column, zone: Column | str = DEFAULT_ZONE) -> Column:
 
     A time that the zone skips or repeats takes the offset in force before the change.
     """
+    if isinstance(zone, str) and zone != DEFAULT_ZONE and zone not in _iana_zones():
+        raise ValueError(f"Not an IANA time zone: {zone!r}")
     return F.when(text.rlike(_LOCAL_TIME), _read_instant(text, F.concat(text, F.lit(":00 "), F.lit(zone))))
 
 
@@ -147,11 +149,11 @@ def exported_to_utc(text: Column) -> Column:
 
 
 @cache
-def _iana_zones() -> str:
-    return ",".join(sorted(zoneinfo.available_timezones()))
+def _iana_zones() -> list[str]:
+    return sorted(zoneinfo.available_timezones())
 
 
 def is_known_zone(zone: Column) -> Column:
     """Whether the text names an IANA zone that Spark has rules for."""
     has_rules = F.concat(F.lit("2000-01-01 00:00:00 "), zone).try_cast("timestamp").isNotNull()
-    return has_rules & F.array_contains(F.split(F.lit(_iana_zones()), ","), zone)
+    return has_rules & F.array_contains(F.split(F.lit(",".join(_iana_zones())), ","), zone)

@@ -24,6 +24,11 @@ from skytally.storage.objects import locate
 
 log = logging.getLogger(__name__)
 
+_READ_AS_WRITTEN = {
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+}
+
 
 def migrate(spark: SparkSession, drifted_root: str, lake_root: str) -> DataFrame:
     """Copy a drifted lake into a new one with the observation schema, and return the new lake's control totals.
@@ -44,7 +49,7 @@ def migrate(spark: SparkSession, drifted_root: str, lake_root: str) -> DataFrame
         rows_before += file.row_count
 
     if files_by_schema:
-        with overridden(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
+        with overridden(spark, _READ_AS_WRITTEN):
             groups = [_read_alike(spark, drifted, files, json.loads(types)) for types, files in files_by_schema.items()]
             lake.append(reduce(DataFrame.unionByName, groups))
 

@@ -52,8 +52,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings, and on a cluster those for clusters, where the session has no value of its own."""
-    for name, value in (RUNTIME_SETTINGS | ({} if _is_local(spark) else CLUSTER_SETTINGS)).items():
+    """Apply the settings that suit where the session runs, unless it has values of its own for them."""
+    local_settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for name, value in (RUNTIME_SETTINGS | (local_settings if _is_local(spark) else CLUSTER_SETTINGS)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,25 +24,30 @@ _LINES = schema_of(value=TEXT, topic=TEXT)
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """Needs Spark's Kafka connector. Delivery is at least once: a retried task sends its messages again."""
+    """Needs Spark's Kafka connector. Delivery is at least once: a retried task sends its messages again.
 
-    servers: str
+    `address` lists the brokers, and any client settings as in `host:9093?security.protocol=SSL`.
+    """
+
+    address: str
 
     @property
-    def _connection(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers}
+    def connection(self) -> dict[str, str]:
+        """The connector's options for reaching the brokers."""
+        servers, _, settings = self.address.partition("?")
+        return {f"kafka.{name}": value for name, value in [("bootstrap.servers", servers), *parse_qsl(settings)]}
 
     def publish(self, messages: DataFrame) -> None:
         """Send a batch, and return once the brokers have acknowledged all of it."""
-        messages.select("topic", "value").write.format("kafka").options(**self._connection).save()
+        messages.select("topic", "value").write.format("kafka").options(**self.connection).save()
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that sends a stream."""
-        return messages.select("topic", "value").writeStream.format("kafka").options(**self._connection)
+        return messages.select("topic", "value").writeStream.format("kafka").options(**self.connection)
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str], options: Mapping[str, str]) -> DataFrame:
         """The topics from their beginning, as a stream of topic records."""
-        settings = {**self._connection, "subscribe": ",".join(topics), "startingOffsets": "earliest", **options}
+        settings = {**self.connection, "subscribe": ",".join(topics), "startingOffsets": "earliest", **options}
         return as_topic_records(spark.readStream.format("kafka").options(**settings).load())
 
 

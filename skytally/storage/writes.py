@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+import secrets
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -26,7 +27,10 @@ def balanced(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
 
 
 def _write(rows: DataFrame, path: str, folders: Sequence[str], mode: str) -> None:
-    rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)
+    # A commit publishes every finished task of its attempt. Were that always the default attempt,
+    # it would include the tasks that an earlier job finished before it died.
+    options = {"partitionOverwriteMode": "dynamic", "mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    rows.write.mode(mode).options(**options).partitionBy(*folders).parquet(path)
 
 
 def create(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:

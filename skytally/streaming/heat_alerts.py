@@ -59,6 +59,7 @@ class _Pending(NamedTuple):
 
     batch_id: int
     stream: str
+    horizon_micros: int
     path: str
 
 
@@ -94,17 +95,18 @@ class HeatAlerts:
             broker_clock = messages.agg(F.max(F.unix_micros("appended_at"))).first()[0]
             if broker_clock is None:
                 return
-            horizon = F.timestamp_micros(F.lit(broker_clock - micros(LATEST_ARRIVAL + READ_DISORDER)))
-            in_play = self._carried(latest).unionByName(messages.select(*_MESSAGE.names))
+            horizon_micros = broker_clock - micros(LATEST_ARRIVAL + READ_DISORDER)
+            in_play = messages.select(*_MESSAGE.names)
+            if latest:
+                # What lies behind the last horizon can only be a redelivery, and has been taken in already.
+                carried = read_table(self._spark, f"{latest.path}/messages", _MESSAGE)
+                in_play = carried.union(in_play.where(F.unix_micros("event_time") >= latest.horizon_micros))
+                horizon_micros = max(horizon_micros, latest.horizon_micros)
             with cached(decisive_messages(in_play)) as decisive:
-                self._write(decisive, horizon, batch_name(messages, batch_id))
+                self._write(decisive, horizon_micros, batch_name(messages, batch_id))
 
-    def _carried(self, latest: _Pending | None) -> DataFrame:
-        if latest is None:
-            return empty_table(self._spark, _MESSAGE)
-        return read_table(self._spark, f"{latest.path}/messages", _MESSAGE)
-
-    def _write(self, decisive: DataFrame, horizon: Column, batch: str) -> None:
+    def _write(self, decisive: DataFrame, horizon_micros: int, batch: str) -> None:
+        horizon = F.timestamp_micros(F.lit(horizon_micros))
         pending = ScratchFolder(self._spark, self._pending.path)
         with cached(find_alerts(decisive, horizon)) as alerts:
             is_settled = (F.col("cleared_at") < horizon).eqNullSafe(True)
@@ -118,7 +120,7 @@ class HeatAlerts:
                 lambda: writes.create(unsettled.select(*_ALERT.names), f"{pending.path}/alerts"),
                 lambda: writes.create(carried, f"{pending.path}/messages"),
             )
-        pending.mark(f"_batch_{batch}")
+        pending.mark(f"_batch_{batch}_{horizon_micros}")
 
         # The previous batch's folder stays for readers that are still using it.
         self._written.append(pending)
@@ -129,8 +131,8 @@ class HeatAlerts:
         completed = []
         for mark in self._pending.find("*/_batch_*"):
             folder, batch = mark.split("/_batch_")
-            stream, batch_id = batch.split("_")
-            completed.append(_Pending(int(batch_id), stream, f"{self._pending.path}/{folder}"))
+            stream, batch_id, horizon_micros = batch.split("_")
+            completed.append(_Pending(int(batch_id), stream, int(horizon_micros), f"{self._pending.path}/{folder}"))
         return max(completed, default=None)
 
 

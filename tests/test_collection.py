@@ -154,7 +154,11 @@ def test_kafka_rows_become_topic_records(spark):
     columns = "value binary, topic string, partition int, offset long, timestamp timestamp"
     records = topics.as_topic_records(frame(spark, [("ồ".encode(), RAW_TOPIC, 2, 7, at(1))], columns))
     assert (records.schema, tuples_of(records)) == (TOPIC_RECORD, [(7, RAW_TOPIC, 2, at(1), "ồ")])
-    assert topics.open_topics("kafka://broker.invalid:9092") == topics.KafkaTopics("broker.invalid:9092")
+
+
+def test_a_kafka_address_carries_client_settings():
+    connection = topics.open_topics("kafka://a.invalid:1,b.invalid:2?security.protocol=SSL").connection
+    assert connection == {"kafka.bootstrap.servers": "a.invalid:1,b.invalid:2", "kafka.security.protocol": "SSL"}
 
 
 def test_only_a_newer_good_fetch_replaces_a_snapshot(spark, tmp_path):

@@ -28,6 +28,11 @@ def test_skipped_and_repeated_hours_take_the_earlier_offset(spark):
     assert evaluate(spark, times.local_to_utc(F.col("value"), "America/New_York"), expected) == expected
 
 
+def test_a_misspelt_zone_is_an_error_and_not_a_bad_time(spark):
+    with pytest.raises(ValueError, match="Asia/Bankok"):
+        times.local_to_utc(F.col("value"), "Asia/Bankok")
+
+
 def test_epoch_seconds_must_lie_in_the_calendar(spark):
     valid = {1704067200.0: "2024-01-01", 0.0: "1970-01-01", -0.5: "1969-12-31 23:59:59.5"}
     expected = instants(valid | dict.fromkeys([None, 1704067200000.0, 9.3e18, -9.3e18, math.inf]))

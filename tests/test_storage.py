@@ -61,6 +61,14 @@ def test_a_named_batch_is_appended_once(spark, batch, tmp_path, step, call_no):
     assert tuples_of(lake.read(), "seq") == [(0,), (1,), (2,), (3,)]
 
 
+def test_an_append_does_not_publish_the_tasks_of_a_job_that_died(spark, batch, tmp_path):
+    finished_task = tmp_path / "weather/_temporary/0/task_202504050000_0001_m_000000"
+    land(finished_task / "source=openweathermap/dt=2025-04-05/hour=00", [observation(1)], OBSERVATION)
+    lake = Lake(spark, str(tmp_path))
+    lake.append(batch(observation(1)))
+    assert tuples_of(lake.read(), "seq") == [(1,)]
+
+
 def test_a_batch_name_cannot_leave_the_table(spark, batch, tmp_path):
     with pytest.raises(ValueError, match="batch name"):
         Lake(spark, str(tmp_path)).append_once(batch(), "../elsewhere")

@@ -152,6 +152,15 @@ def test_a_late_message_splits_an_open_alert(spark, tmp_path):
     assert deliver(message(6, at(30), temperature=10)) == [(at(1), at(2, 30), 35.0), (at(3), at(30), 32.0)]
 
 
+def test_records_redelivered_long_after_do_not_reopen_an_alert(spark, tmp_path):
+    hot, cool = message(1, at(1), temperature=35), message(2, at(2))
+    for batch in ([hot, cool, message(3, at(20))], [hot], [hot, cool, message(4, at(40))]):
+        records = land(tmp_path / "records", batch, TOPIC_RECORD)
+    root = str(tmp_path / "alerts")
+    heat_alerts.start_heat_alerts(spark, records, root, catch_up(tmp_path / "checkpoint")).awaitTermination()
+    assert tuples_of(heat_alerts.read_heat_alerts(spark, root)) == [("Alda", at(1), at(2), 35.0)]
+
+
 @pytest.mark.parametrize("state_settings", [{}, CLUSTER_SETTINGS], ids=["local state", "cluster state"])
 def test_rain_episodes(spark, replay, state_settings):
     def start(records: str, run: StreamRun) -> StreamingQuery:
