@@ -50,6 +50,12 @@ def period_number(instant: Column | str, length: timedelta) -> Column:
     return floor_div(F.unix_micros(instant), micros(length))
 
 
+def periods_in_reach(instant: Column | str, length: timedelta, reach: timedelta) -> Column:
+    """The numbers of all periods that hold a time at most `reach` before or after the instant."""
+    first, last = (floor_div(F.unix_micros(instant) + side * micros(reach), micros(length)) for side in (-1, 1))
+    return F.sequence(first, last)
+
+
 def hour_number(instant: Column | str) -> Column:
     """The UTC clock hour as a running number, so that adjacent hours differ by one."""
     return period_number(instant, HOUR)

@@ -8,15 +8,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-SALTS = 32
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 class Lookup:
     """A table with a row or two per key, to be attached to rows in which one key may be very common.
 
-    Its size is measured once. Up to `broadcast_limit` bytes it is broadcast. Beyond that the join
-    is salted, which spreads each key's rows over `SALTS` tasks that Spark may split further.
+    Spark would shuffle the rows before it learns that such a table is small, so the table is measured
+    first, once. Up to `broadcast_limit` bytes it is broadcast. Beyond that both sides are shuffled and
+    adaptive execution splits the partitions of common keys, copying only their part of the table.
     """
 
     def __init__(self, entries: DataFrame, key: Sequence[str], broadcast_limit: int = BROADCAST_LIMIT_BYTES):
@@ -29,13 +29,9 @@ class Lookup:
         size = self.entries.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
         return (size or 0) <= self.broadcast_limit
 
-    def attach(self, rows: DataFrame, spread_by: str, how: str = "left") -> DataFrame:
-        """Join `rows` with their entries. `spread_by` names a column that varies within a key."""
-        if self._is_small:
-            return rows.join(F.broadcast(self.entries), self.key, how)
-        salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-        copies = self.entries.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies, [*self.key, "salt"], how).drop("salt")
+    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join `rows` with their entries."""
+        return rows.join(F.broadcast(self.entries) if self._is_small else self.entries, self.key, how)
 
 
 def left_join_nulls_equal(rows: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFrame:

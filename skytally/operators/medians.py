@@ -48,7 +48,7 @@ def neighbour_medians(values: DataFrame, places: DataFrame, radius_km: float, cr
     in_range = F.expr("coalesce(singles, array()) || coalesce(middle, array())")
     near = F.sort_array(F.array_remove(in_range, _NO_VALUE))
     return (
-        crowds.attach(singles, spread_by="place")
+        crowds.attach(singles)
         .withColumn("near", evaluated_once(near))
         .select(
             "place",

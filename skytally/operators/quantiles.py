@@ -39,7 +39,7 @@ def exact_percentiles(rows: DataFrame, key: Sequence[str], value: str, percents:
     reached = F.sum("count").over(Window.partitionBy(*key, "percent").orderBy(value))
     return (
         Lookup(materialize(wanted_bins), [*key, "bin"])
-        .attach(binned, spread_by=value, how="inner")
+        .attach(binned, how="inner")
         .groupBy(*key, "percent", "position_in_bin", value)
         .count()
         .withColumn("reached", reached)

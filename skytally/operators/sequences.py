@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from skytally.functions.times import SECOND, floor_div, micros, period_number
+from skytally.functions.times import SECOND, period_number, periods_in_reach
 from skytally.operators.joins import left_join_nulls_equal
 
 _SMALL_CLUSTER_CORES = 16
@@ -34,10 +34,7 @@ def overlapping_slices(rows: DataFrame, time: str, slice_length: timedelta, reac
     A window over the slice then shows each row that is at home everything within `reach` of it.
     """
     slice_length = max(_fitted(rows, slice_length), 2 * reach)
-    instant = F.unix_micros(time)
-    first = floor_div(instant - micros(reach), micros(slice_length))
-    last = floor_div(instant + micros(reach), micros(slice_length))
-    sliced = rows.withColumn("slice_no", F.explode(F.sequence(first, last)))
+    sliced = rows.withColumn("slice_no", F.explode(periods_in_reach(time, slice_length, reach)))
     return sliced.withColumn("at_home", F.col("slice_no") == period_number(time, slice_length))
 
 

@@ -73,7 +73,7 @@ def local_day_weather(readings: DataFrame, cities: DataFrame) -> DataFrame:
         plausible("temp_c").isNotNull(), F.struct((-F.col("temp_c")).alias("coolness"), "obs_time_utc", "temp_c")
     )
     hours = (
-        with_city_zone(readings, cities, spread_by="obs_time_utc")
+        with_city_zone(readings, cities)
         .withColumn("local_date", local_date("obs_time_utc", F.col("tz_name")))
         .groupBy(hour_number("obs_time_utc"), "city", "local_date")
         .agg(

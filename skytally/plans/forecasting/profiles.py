@@ -62,7 +62,7 @@ class ProfileModel:
         """Add `forecast_temperature`, for three hours after `event_time`. An unknown city follows the network."""
         rows = messages.withColumn("hour_of_day", hour_of_day(hour_number("event_time")))
         for profile in (self._cities, self._network):
-            rows = profile.attach(rows, spread_by="event_time")
+            rows = profile.attach(rows)
         own_share = F.col("days") / (F.col("days") + _NETWORK_WEIGHT_DAYS)
         change = own_share * F.col("usual_change") + (1 - own_share) * F.col("network_change")
         forecast = F.col("temperature") + change + F.col("reversion") * F.col("anomaly")

@@ -12,10 +12,10 @@ from skytally.plans.ingestion.normalize import answered_records
 from skytally.schemas import WEATHERAPI
 
 
-def with_city_zone(rows: DataFrame, cities: DataFrame, spread_by: str) -> DataFrame:
+def with_city_zone(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Add `tz_name`: the registered zone of the row's city, or the default where it has no usable one."""
     zones = Lookup(cities.where(is_known_zone(F.col("tz_name"))).select("city", "tz_name"), ["city"])
-    return zones.attach(rows, spread_by).fillna({"tz_name": DEFAULT_ZONE})
+    return zones.attach(rows).fillna({"tz_name": DEFAULT_ZONE})
 
 
 def convert_local_times(polls: DataFrame, cities: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def convert_local_times(polls: DataFrame, cities: DataFrame) -> DataFrame:
     clock_times = records.selectExpr("seq", "record.city", "record.obs_time_utc AS local_time")
     shift = micros_between(local_to_utc(F.col("local_time")), "obs_time_utc") / micros(MINUTE)
     return (
-        with_city_zone(clock_times.distinct(), cities, spread_by="seq")
+        with_city_zone(clock_times.distinct(), cities)
         .withColumn("obs_time_utc", local_to_utc(F.col("local_time"), F.col("tz_name")))
         .select("seq", "city", "local_time", "tz_name", "obs_time_utc", shift.cast("int").alias("shift_minutes"))
     )

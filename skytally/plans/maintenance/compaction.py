@@ -65,5 +65,5 @@ def _rewrite(lake: Lake, rows: DataFrame, due: DataFrame) -> None:
         grouped = kept.repartition(tasks, *folders, file_no).drop("files_wanted")
         return grouped.sortWithinPartitions(*folders, "city", "obs_time_utc")
 
-    due_rows = Lookup(due, FOLDERS).attach(rows.where(F.col("dt").isin(*files_by_day)), spread_by="seq", how="inner")
+    due_rows = Lookup(due, FOLDERS).attach(rows.where(F.col("dt").isin(*files_by_day)), how="inner")
     writes.rewrite_folders(due_rows.distinct(), lake.path, FOLDERS, one_task_per_file)

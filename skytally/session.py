@@ -23,6 +23,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Readings compress so well that a megabyte of shuffle is seconds of work, or hundreds of files to create.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # A busy key's share of a join is split even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 # On a cluster, the state of streams outgrows the executors' heaps.

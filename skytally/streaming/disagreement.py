@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions import documents as doc
 from skytally.functions.measures import difference
-from skytally.functions.times import MINUTE
+from skytally.functions.times import HOUR, MINUTE, hour_number, periods_in_reach
 from skytally.plans.ingestion.normalize import answered_records
 from skytally.schemas import DOUBLE, LONG, OPENWEATHERMAP, POLL, TEXT, WEATHERAPI, schema_of
 from skytally.session import overridden
@@ -36,23 +36,27 @@ def _feed(polls: DataFrame, source: str) -> DataFrame:
         .where(F.col("temp_c").isNotNull())
         .withWatermark("ingest_ts", as_interval(READ_DISORDER))
         .dropDuplicates(["seq", "ingest_ts"])
-        .alias(source)
     )
 
 
 def find_disagreements(polls: DataFrame, tolerance_c: float = 2.0, within: timedelta = 10 * MINUTE) -> DataFrame:
-    """The pairs of polls, of one cycle and requested city and close in time, whose temperatures differ."""
+    """The pairs of polls, of one cycle and requested city and close in time, whose temperatures differ.
+
+    The hour is part of the join key, so even a cycle that goes on for days only compares polls that are close.
+    """
 
     def sides(column: str) -> tuple[Column, Column]:
         return F.col(f"{WEATHERAPI}.{column}"), F.col(f"{OPENWEATHERMAP}.{column}")
 
+    first = _feed(polls, WEATHERAPI).withColumn("hour_no", hour_number("ingest_ts"))
+    second = _feed(polls, OPENWEATHERMAP).withColumn("hour_no", F.explode(periods_in_reach("ingest_ts", HOUR, within)))
     first_time, second_time = sides("ingest_ts")
     pairing = [
-        *[first == second for first, second in (sides("cycle_id"), sides("city"))],
+        *[left == right for left, right in map(sides, ("cycle_id", "city", "hour_no"))],
         second_time.between(first_time - F.lit(within), first_time + F.lit(within)),
         F.abs(difference(*sides("temp_c"))) >= tolerance_c,
     ]
-    pairs = _feed(polls, WEATHERAPI).join(_feed(polls, OPENWEATHERMAP), pairing)
+    pairs = first.alias(WEATHERAPI).join(second.alias(OPENWEATHERMAP), pairing)
     columns = [*sides("seq"), f"{WEATHERAPI}.cycle_id", f"{WEATHERAPI}.city", *sides("temp_c")]
     return pairs.select(*columns).toDF(*DISAGREEMENT.names)
 

@@ -107,7 +107,7 @@ def find_unusual(messages: DataFrame, history: Lookup) -> DataFrame:
     temperature = F.col("temperature")
     direction = F.when(temperature > F.col("history_max"), "high").when(temperature < F.col("history_min"), "low")
     timed = messages.withColumn("hour_of_day", hour_of_day(hour_number("event_time")))
-    compared = history.attach(timed, spread_by="log_offset", how="inner")
+    compared = history.attach(timed, how="inner")
     return compared.withColumn("direction", direction).dropna(subset=["direction"])
 
 

@@ -103,7 +103,7 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
 @pytest.mark.parametrize(("limit", "broadcast"), [(10_000, True), (10, False)])
 def test_a_lookup_is_broadcast_only_within_its_limit(spark, series, limit, broadcast):
     lookup = Lookup(frame(spark, [("hot", 1), ("a", 2), ("unused", 3)], "key string, code int"), ["key"], limit)
-    joined = lookup.attach(frame(spark, series, SERIES), spread_by="id")
+    joined = lookup.attach(frame(spark, series, SERIES))
     assert tuples_of(joined, "id", "code") == sorted((row[2], {"hot": 1, "a": 2}.get(row[0])) for row in series)
     assert ("broadcast" in joined._jdf.queryExecution().analyzed().toString()) == broadcast
 

@@ -10,6 +10,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame
 
 from skytally.catalog import QUERIES
+from skytally.operators.joins import Lookup
 from skytally.operators.sequences import overlapping_slices
 from skytally.plans.collection.messages import route_responses
 from skytally.plans.ingestion import normalize
@@ -17,6 +18,7 @@ from skytally.schemas import OBSERVATION, POLL, RESPONSE
 from skytally.session import overridden
 from skytally.sources.tables import read_table
 from skytally.storage.lake import Lake
+from skytally.streaming.runs import StreamRun
 from tests.building import at, frame, land, observation
 
 
@@ -54,6 +56,29 @@ def test_a_range_lists_only_its_dates_and_prunes_hours(spark, tmp_path):
     assert re.search(r"PartitionFilters: \[[^]]*hour", plan_of(rows))
 
 
+def test_a_lookup_too_large_to_broadcast_splits_a_busy_key_even_in_a_stream(spark, tmp_path):
+    lookup = Lookup(spark.range(30_000).selectExpr("id AS key", "-id AS entry"), ["key"], broadcast_limit=0)
+    skewed = spark.range(90_000).selectExpr("IF(id % 3 > 0, 0, id div 3) AS key", "hash(id) AS n")
+    skewed.write.parquet(f"{tmp_path}/in")
+    plans = []
+
+    def join(rows: DataFrame, _: int) -> None:
+        totals = lookup.attach(rows).groupBy("key").sum("n", "entry")
+        totals.collect()
+        plans.append(plan_of(totals))
+
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with overridden(spark, as_if_large):
+        rows = spark.readStream.schema("key long, n int").parquet(f"{tmp_path}/in")
+        StreamRun(f"{tmp_path}/checkpoint", once=True).start(rows.writeStream.foreachBatch(join)).awaitTermination()
+    assert "skew=true" in plans[0]
+
+
 def test_a_large_cluster_cuts_a_busy_key_into_more_slices(spark, monkeypatch):
     minutes = spark.range(24 * 60).selectExpr("timestamp_seconds(60 * id) AS time")
 

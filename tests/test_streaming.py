@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytally.plans.forecasting.profiles import ProfileModel, train_profile_model
 from skytally.plans.ingestion.jobs import merge_observations
-from skytally.schemas import MESSAGE_TOPIC, POLL, TOPIC_RECORD
+from skytally.schemas import MESSAGE_TOPIC, POLL, TOPIC_RECORD, WEATHERAPI
 from skytally.session import CLUSTER_SETTINGS, overridden
 from skytally.sources.tables import load, read_table, table_path
 from skytally.sources.topics import FolderTopics
@@ -193,6 +193,23 @@ def test_provider_disagreement(spark, replay):
     assert_same_rows(pairs, replay.expected("stream_provider_disagreement"))
 
 
+def test_polls_pair_across_hours_and_batches_and_are_then_forgotten(spark, tmp_path):
+    def warm(seq: int, hours: int, minutes: float) -> dict:
+        return poll(seq, record(WEATHERAPI, temp_c=22.0), source=WEATHERAPI, ingest_ts=at(hours, minutes))
+
+    cool = [poll(2, record(), ingest_ts=at(1, 5)), poll(3, record(), ingest_ts=at(1, 5.01))]
+    for batch in ([warm(1, 0, 55)], cool):
+        land(tmp_path / "polls", batch, POLL)
+    for hour in (10, 20):
+        polls = land(tmp_path / "polls", [warm(hour, hour, 0), poll(hour + 1, record(), ingest_ts=at(hour, 30))], POLL)
+
+    query = disagreement.start_disagreement_watch(spark, polls, f"{tmp_path}/pairs", catch_up(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/pairs"), "weatherapi_seq", "openweathermap_seq") == [(1, 2)]
+    [join] = [state for state in query.lastProgress.stateOperators if "Join" in state.operatorName]
+    assert join.numRowsRemoved >= 3
+
+
 def test_unusual_temperatures(spark, replay):
     def start(records: str, run: StreamRun) -> StreamingQuery:
         lake = table_path(replay.data_dir, "observation_lake")
