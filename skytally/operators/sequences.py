@@ -1,8 +1,9 @@
 """Order-dependent work on time series, without sorting any whole series in one task.
 
-A window over a key puts all of the key's rows in one task. These operators window over the key
-and a slice of time instead, then mend the seams from at most two rows per slice. Results do not
-depend on the slice length, which is given for a small cluster and shortened on a larger one.
+A window over a key puts all of the key's rows in one task. These operators window over the key and
+`slice_no` instead, then mend the seams from at most two rows per slice. `time_slices` or
+`even_slices` adds that column, and results do not depend on how the rows are sliced.
+
 `order` always starts with the time column and is unique within a key.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql.window import WindowSpec
 
 from skytally.functions.times import SECOND, period_number, periods_in_reach
 from skytally.operators.joins import left_join_nulls_equal
+from skytally.session import materialize
 
 _SMALL_CLUSTER_CORES = 16
 
@@ -28,6 +30,19 @@ def _fitted(rows: DataFrame, slice_length: timedelta) -> timedelta:
     return max(slice_length / math.ceil(cores / _SMALL_CLUSTER_CORES), SECOND)
 
 
+def time_slices(rows: DataFrame, time: str, slice_length: timedelta) -> DataFrame:
+    """Slice by the clock, which costs nothing. The length is for a small cluster and shrinks on a larger one."""
+    return rows.withColumn("slice_no", period_number(time, _fitted(rows, slice_length)))
+
+
+def even_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Slice into parts of equal size, for series in which any number of rows may share one instant.
+
+    The parts come from a sample, so they are saved for every later step to see the same ones.
+    """
+    return materialize(rows.repartitionByRange(*key, *order).withColumn("slice_no", F.spark_partition_id()))
+
+
 def overlapping_slices(rows: DataFrame, time: str, slice_length: timedelta, reach: timedelta) -> DataFrame:
     """Add `slice_no`, copying rows near a seam into the adjacent slice with `at_home` false.
 
@@ -38,25 +53,21 @@ def overlapping_slices(rows: DataFrame, time: str, slice_length: timedelta, reac
     return sliced.withColumn("at_home", F.col("slice_no") == period_number(time, slice_length))
 
 
-def with_previous_time(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], slice_length: timedelta
-) -> DataFrame:
+def with_previous_time(sliced: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `previous_time`, the time of the key's preceding row however long ago; null for its first."""
-    time = order[0]
-    in_slice = Window.partitionBy(*key, period_number(time, _fitted(rows, slice_length))).orderBy(*order)
-    linked = rows.withColumns({"previous_time": F.lag(time).over(in_slice), "next_time": F.lead(time).over(in_slice)})
+    time, in_slice = order[0], Window.partitionBy(*key, "slice_no").orderBy(*order)
+    linked = sliced.withColumns({"previous_time": F.lag(time).over(in_slice), "next_time": F.lead(time).over(in_slice)})
     slice_openers = (
         linked.where("previous_time IS NULL OR next_time IS NULL")
         .withColumn("across_seam", F.lag(time).over(Window.partitionBy(*key).orderBy(*order)))
         .where("previous_time IS NULL")
-        .select(*rows.columns, F.col("across_seam").alias("previous_time"))
+        .select(*sliced.columns, F.col("across_seam").alias("previous_time"))
     )
     return linked.where("previous_time IS NOT NULL").drop("next_time").unionByName(slice_openers)
 
 
-def with_position(rows: DataFrame, key: Sequence[str], order: Sequence[str], slice_length: timedelta) -> DataFrame:
+def with_position(sliced: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `position`, which numbers each key's rows from 1."""
-    sliced = rows.withColumn("slice_no", period_number(order[0], _fitted(rows, slice_length)))
     up_to_slice = F.sum("count").over(Window.partitionBy(*key).orderBy("slice_no"))
     offsets = (
         sliced.groupBy(*key, "slice_no")
@@ -65,16 +76,15 @@ def with_position(rows: DataFrame, key: Sequence[str], order: Sequence[str], sli
     )
     in_slice = F.row_number().over(Window.partitionBy(*key, "slice_no").orderBy(*order))
     return left_join_nulls_equal(sliced, offsets, [*key, "slice_no"]).select(
-        *rows.columns, (F.col("earlier_rows") + in_slice).alias("position")
+        *sliced.columns, (F.col("earlier_rows") + in_slice).alias("position")
     )
 
 
 def collapse_runs(
-    rows: DataFrame,
+    sliced: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
     values: Sequence[str],
-    slice_length: timedelta,
     maxima: Sequence[str] = (),
     fewest_rows: int = 1,
 ) -> DataFrame:
@@ -84,7 +94,7 @@ def collapse_runs(
     `maxima`, and three structs of the `order` columns: `first` and `last` for its own rows, and
     `next` for the row that ended it, null while it lasts.
     """
-    pieces = _pieces_of_runs(rows, key, order, values, slice_length, maxima)
+    pieces = _pieces_of_runs(sliced, key, order, values, maxima)
     at_seam = (F.col("piece_no") == 1) | F.col("next").isNull()
     # Pieces inside a slice are whole runs already and stay with their slice; only the others meet.
     kept = pieces.where(at_seam | (F.col("length") >= fewest_rows))
@@ -101,12 +111,7 @@ def _running_count(flag: str, window: WindowSpec) -> Column:
 
 
 def _pieces_of_runs(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    values: Sequence[str],
-    slice_length: timedelta,
-    maxima: Sequence[str],
+    sliced: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str], maxima: Sequence[str]
 ) -> DataFrame:
     """The runs within each slice. Aggregating column by column, not as structs, keeps this a hash aggregate."""
     in_slice = Window.partitionBy("slice_no", *key).orderBy(*order)
@@ -117,8 +122,7 @@ def _pieces_of_runs(
 
     ends_in_slice = F.count(f"next_{order[0]}") == F.count("*")
     return (
-        rows.withColumn("slice_no", period_number(order[0], _fitted(rows, slice_length)))
-        .withColumns(
+        sliced.withColumns(
             {"changed": _differs_from_previous(values, in_slice), "row_no": F.row_number().over(in_slice), **following}
         )
         .withColumn("piece_no", _running_count("changed", in_slice))

@@ -7,12 +7,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.times import DAY, HOUR, floor_div, micros, micros_between
+from skytally.functions.times import DAY, floor_div, micros, micros_between
 from skytally.operators.latest import keep_latest
-from skytally.operators.sequences import collapse_runs, with_position
+from skytally.operators.sequences import collapse_runs, even_slices, with_position
 from skytally.plans.ingestion.merge import latest_observations
 from skytally.schemas import READING_KEY, READING_VALUES, READING_VERSION
-from skytally.session import materialize
 from skytally.storage.lake import Lake
 
 
@@ -48,7 +47,7 @@ def known_as_of(lake: DataFrame, first_moment: datetime, moments: int, step: tim
     )
 
 
-def list_revisions(lake: DataFrame, slice_length: timedelta = HOUR) -> DataFrame:
+def list_revisions(lake: DataFrame) -> DataFrame:
     """Every version of each reading whose values changed between polls, and from when to when it held."""
     polls = lake.select(*READING_KEY, *READING_VERSION, *READING_VALUES)
     values = F.struct(*READING_VALUES)
@@ -56,9 +55,9 @@ def list_revisions(lake: DataFrame, slice_length: timedelta = HOUR) -> DataFrame
     same_reading = [F.col(f"polls.{name}").eqNullSafe(F.col(f"revised.{name}")) for name in READING_KEY]
     revised_polls = polls.alias("polls").join(revised.alias("revised"), same_reading, "left_semi").distinct()
 
-    runs = collapse_runs(materialize(revised_polls), READING_KEY, READING_VERSION, READING_VALUES, slice_length)
-    versions = materialize(runs.select("*", "first.*"))
-    return with_position(versions, READING_KEY, READING_VERSION, slice_length).select(
+    sequence = (READING_KEY, READING_VERSION)
+    versions = collapse_runs(even_slices(revised_polls, *sequence), *sequence, READING_VALUES).select("*", "first.*")
+    return with_position(even_slices(versions, *sequence), *sequence).select(
         "source",
         "city",
         "obs_time_utc",

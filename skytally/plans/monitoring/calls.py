@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.times import HOUR, SECOND, floor_div, hour_number, hour_start, micros, micros_between
-from skytally.operators.sequences import collapse_runs, with_previous_time
+from skytally.operators.sequences import collapse_runs, even_slices, time_slices, with_previous_time
 from skytally.plans.collection.payloads import succeeded
 from skytally.plans.collection.requests import DEFAULT_INTERVAL_SEC, listed_cities
 
@@ -35,11 +33,11 @@ def hourly_availability(polls: DataFrame) -> DataFrame:
     )
 
 
-def find_outages(responses: DataFrame, fewest_failures: int = 3, slice_length: timedelta = HOUR) -> DataFrame:
+def find_outages(responses: DataFrame, fewest_failures: int = 3) -> DataFrame:
     """Each run of consecutive failed calls for a source and city, and when the next call succeeded."""
     key, order = ["city", "source"], ["ingest_ts", "response_id"]
     calls = responses.select(*key, *order, (~succeeded()).alias("failed")).distinct()
-    runs = collapse_runs(calls, key, order, ["failed"], slice_length, fewest_rows=fewest_failures)
+    runs = collapse_runs(even_slices(calls, key, order), key, order, ["failed"], fewest_rows=fewest_failures)
     return runs.where("failed").select(
         "source",
         "city",
@@ -70,7 +68,7 @@ def check_cycles(cycles: DataFrame, runs: DataFrame, providers: DataFrame, polls
     )
     seconds_since_previous = floor_div(micros_between("previous_time", "started_at"), micros(SECOND))
     return (
-        with_previous_time(cycles, ["run_id"], ["started_at", "cycle_id"], slice_length=HOUR)
+        with_previous_time(time_slices(cycles, "started_at", HOUR), ["run_id"], ["started_at", "cycle_id"])
         .join(runs.select("run_id", "interval_sec").join(list_lengths, "run_id", "left"), "run_id")
         .join(calls, "cycle_id", "left")
         .fillna({"entries": 0, "landed": 0, "wanted": 0, "interval_sec": DEFAULT_INTERVAL_SEC})

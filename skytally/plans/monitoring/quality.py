@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.measures import LIMITS, difference, is_plausible, plausible
 from skytally.functions.times import DAY, HOUR, micros, micros_between, utc_date
-from skytally.operators.sequences import collapse_runs, overlapping_slices
+from skytally.operators.sequences import collapse_runs, overlapping_slices, time_slices
 from skytally.plans.analytics.readings import city_readings, with_temperature
 from skytally.schemas import OBSERVATION
 from skytally.session import materialize
@@ -63,13 +63,11 @@ def check_quality(spark: SparkSession, observations_path: str, quarantine_path:
     return profile_measures(tallies)
 
 
-def find_stuck_feeds(
-    readings: DataFrame, fewest_readings: int = 4, shortest: timedelta = 6 * HOUR, slice_length: timedelta = DAY
-) -> DataFrame:
+def find_stuck_feeds(readings: DataFrame, fewest_readings: int = 4, shortest: timedelta = 6 * HOUR) -> DataFrame:
     """The runs in which a feed kept giving the same temperature, humidity and pressure under new times."""
     measures = ["temp_c", "humidity", "pressure_hpa"]
-    measured, series = readings.dropna(subset=measures), ["city", "source"]
-    runs = collapse_runs(measured, series, ["obs_time_utc"], measures, slice_length, fewest_rows=fewest_readings)
+    measured = time_slices(readings.dropna(subset=measures), "obs_time_utc", DAY)
+    runs = collapse_runs(measured, ["city", "source"], ["obs_time_utc"], measures, fewest_rows=fewest_readings)
     return runs.select(
         "source",
         "city",

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions.measures import is_plausible
 from skytally.functions.times import MINUTE, micros
-from skytally.operators.sequences import collapse_runs
+from skytally.operators.sequences import collapse_runs, time_slices
 from skytally.schemas import DOUBLE, INSTANT, TEXT, schema_of
 from skytally.session import cached, side_by_side
 from skytally.sources.tables import empty_table, read_table
@@ -41,7 +41,7 @@ def decisive_messages(messages: DataFrame) -> DataFrame:
 
 def find_alerts(decisive: DataFrame, horizon: Column) -> DataFrame:
     """One alert per run of hot messages, with `early_peak` as its peak among those before `horizon`."""
-    marked = decisive.withColumns(
+    marked = time_slices(decisive, "event_time", _SLICE).withColumns(
         {
             "hot": F.col("temperature") >= OPENS_AT_C,
             "peak_temperature": F.col("temperature"),
@@ -49,7 +49,7 @@ def find_alerts(decisive: DataFrame, horizon: Column) -> DataFrame:
         }
     )
     peaks = ["peak_temperature", "early_peak"]
-    runs = collapse_runs(marked, ["city"], ["event_time", "temperature"], ["hot"], _SLICE, maxima=peaks)
+    runs = collapse_runs(marked, ["city"], ["event_time", "temperature"], ["hot"], maxima=peaks)
     times = ["first.event_time AS opened_at", "next.event_time AS cleared_at"]
     return runs.where("hot").selectExpr("city", *times, *peaks)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import signal
+from pathlib import Path
 
 import pytest
 
@@ -35,6 +36,13 @@ def test_every_command_explains_itself(capsys):
         assert command[-1] in capsys.readouterr().out
 
 
+def test_the_documentation_names_every_job_and_query():
+    root = Path(__file__).parent.parent
+    for document, names in (("README.md", JOBS), ("docs/queries.md", QUERIES)):
+        text = (root / document).read_text(encoding="utf-8")
+        assert [name for name in names if f"`{name}`" not in text] == []
+
+
 def test_a_job_prints_its_report(ingestion_options, tmp_path, capsys):
     cli.main(["ingest", *ingestion_options, "--hourly-folders"])
     assert json.loads(capsys.readouterr().out) == {"upserted": 1, "modified": 0, "ops": 1, "rejected": 1, "n_files": 1}

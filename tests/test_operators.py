@@ -11,15 +11,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.functions.times import DAY, HOUR, MINUTE
+from skytally.operators import sequences
 from skytally.operators.components import connected_components
 from skytally.operators.joins import Lookup, left_join_nulls_equal
 from skytally.operators.latest import keep_latest
 from skytally.operators.quantiles import exact_percentiles
-from skytally.operators.sequences import collapse_runs, overlapping_slices, with_position, with_previous_time
+from skytally.session import overridden
 from tests.building import at, frame, tuples_of
 
 SERIES = "key string, time timestamp, id long, state int, level double"
-SLICES = pytest.mark.parametrize("slice_length", [MINUTE, HOUR, 30 * DAY], ids=["minute", "hour", "month"])
+SEQUENCE = (["key"], ["time", "id"])
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +34,15 @@ def series() -> list[tuple]:
     return sorted(rows, key=lambda row: (str(row[0]), row[1], row[2]))
 
 
+@pytest.fixture(params=[MINUTE, HOUR, 30 * DAY, None], ids=["minutes", "hours", "months", "even parts"])
+def sliced(request, spark, series):
+    rows = frame(spark, series, SERIES)
+    if request.param:
+        return sequences.time_slices(rows, "time", request.param)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        return sequences.even_slices(rows, *SEQUENCE)
+
+
 def by_key(rows: list[tuple]) -> list[list[tuple]]:
     return [list(group) for _, group in itertools.groupby(rows, key=lambda row: row[0])]
 
@@ -42,32 +52,35 @@ def test_the_latest_row_wins_whole(spark, series):
     assert sorted(tuples_of(latest), key=str) == sorted((rows[-1] for rows in by_key(series)), key=str)
 
 
-@SLICES
 @pytest.mark.parametrize("fewest_rows", [1, 3])
-def test_runs_do_not_depend_on_the_slices(spark, series, slice_length, fewest_rows):
+def test_runs_do_not_depend_on_the_slices(series, sliced, fewest_rows):
     expected = []
     for rows in by_key(series):
         runs = [list(run) for _, run in itertools.groupby(rows, key=lambda row: row[3])]
         for run, following in zip(runs, [*runs[1:], None], strict=True):
             ends = (run[0][2], run[-1][2], following and following[0][2])
             expected.append((*ends, run[0][3], len(run), max(row[4] for row in run)))
-    rows = frame(spark, series, SERIES)
-    runs = collapse_runs(rows, ["key"], ["time", "id"], ["state"], slice_length, ["level"], fewest_rows)
+    runs = sequences.collapse_runs(sliced, *SEQUENCE, ["state"], ["level"], fewest_rows)
     found = runs.selectExpr("first.id AS a", "last.id AS b", "next.id AS c", "state", "length", "level")
     assert tuples_of(found) == sorted(run for run in expected if run[4] >= fewest_rows)
 
 
-@SLICES
-def test_positions_and_previous_times_cross_slices(spark, series, slice_length):
-    arguments = (frame(spark, series, SERIES), ["key"], ["time", "id"], slice_length)
+def test_positions_and_previous_times_cross_slices(series, sliced):
     numbered = [(row, number, rows) for rows in by_key(series) for number, row in enumerate(rows)]
-    assert tuples_of(with_position(*arguments), "id", "position") == sorted((row[2], n + 1) for row, n, _ in numbered)
-    previous = sorted((row[2], rows[n - 1][1] if n else None) for row, n, rows in numbered)
-    assert tuples_of(with_previous_time(*arguments), "id", "previous_time") == previous
+    positions = sorted((row[2], number + 1) for row, number, _ in numbered)
+    assert tuples_of(sequences.with_position(sliced, *SEQUENCE), "id", "position") == positions
+    previous = sorted((row[2], rows[number - 1][1] if number else None) for row, number, rows in numbered)
+    assert tuples_of(sequences.with_previous_time(sliced, *SEQUENCE), "id", "previous_time") == previous
+
+
+def test_even_slices_split_the_rows_of_a_single_instant(spark):
+    rows = spark.range(100_000).selectExpr("'hot' AS key", "timestamp_seconds(0) AS time", "id")
+    sizes = sequences.even_slices(rows, *SEQUENCE).groupBy("slice_no").count()
+    assert max(tuples_of(sizes, "count")) < (40_000,)
 
 
 def test_a_slice_holds_everything_in_reach_of_its_own_rows(spark, series):
-    sliced = overlapping_slices(frame(spark, series, SERIES), "time", HOUR, 10 * MINUTE)
+    sliced = sequences.overlapping_slices(frame(spark, series, SERIES), "time", HOUR, 10 * MINUTE)
     placed = set(tuples_of(sliced, "id", "slice_no"))
     homes = tuples_of(sliced.where("at_home"), "id", "time", "slice_no")
     assert len(homes) == len(series)
