@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.measures import plausible
-from skytally.session import materialize
+from skytally.session import materialize, side_by_side
 
 FEATURES = ("mean_temp_c", "sd_temp_c", "mean_humidity")
 
@@ -32,9 +34,10 @@ def cluster_climates(climates: DataFrame, clusters: int = 4, attempts: int = 3)
         return climates.withColumn("cluster_no", F.lit(0))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled").transform(climates)
     scaled = StandardScaler(withMean=True, inputCol="unscaled", outputCol="features").fit(vectors).transform(vectors)
-    models = [
-        KMeans(k=clusters, seed=seed, initSteps=4, maxIter=100, tol=1e-3, predictionCol="cluster_no").fit(scaled)
+    searches = [
+        KMeans(k=clusters, seed=seed, initSteps=4, maxIter=100, tol=1e-3, predictionCol="cluster_no")
         for seed in range(attempts)
     ]
+    models = side_by_side(climates.sparkSession, *[partial(search.fit, scaled) for search in searches])
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(scaled).select(*climates.columns, "cluster_no")

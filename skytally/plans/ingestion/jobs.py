@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.times import DEFAULT_ZONE
 from skytally.plans.ingestion import merge, normalize
-from skytally.schemas import EXPORTED_OBSERVATION, IMPORTED_OBSERVATION, OBSERVATION, POLL, POLL_CYCLE
+from skytally.schemas import EXPORTED_OBSERVATION, OBSERVATION, POLL, POLL_CYCLE
 from skytally.session import cached, side_by_side
 from skytally.sources.tables import read_table
 from skytally.storage import writes
@@ -103,8 +103,8 @@ def archive_polls(spark: SparkSession, polls_path: str, lake_root: str, zone: st
 
 def backfill_exports(spark: SparkSession, exports_path: str, lake_root: str) -> None:
     """Append exported observations to the lake, leaving out the rows whose time cannot be read."""
-    exports = read_table(spark, exports_path, EXPORTED_OBSERVATION)
-    Lake(spark, lake_root, IMPORTED_OBSERVATION).append(normalize.readable_exports(exports))
+    exports = normalize.readable_exports(read_table(spark, exports_path, EXPORTED_OBSERVATION))
+    Lake(spark, lake_root).append(exports.withColumn("seq", normalize.swap_numbering("import_id")))
 
 
 def merge_observations(

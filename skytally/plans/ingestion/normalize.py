@@ -109,3 +109,11 @@ def readable_exports(exports: DataFrame) -> DataFrame:
     """Exported observations with their time as an instant. A row with an unreadable time is dropped."""
     timed = exports.withColumn("obs_time_utc", evaluated_once(exported_to_utc(F.col("obs_time_utc"))))
     return timed.where(F.col("obs_time_utc").isNotNull())
+
+
+def swap_numbering(number: str) -> Column:
+    """An export's `import_id` as a `seq` of the lake, or back.
+
+    Flipping the sign bit keeps the order of the ids and takes them out of the range that polls use.
+    """
+    return F.col(number).bitwiseXOR(F.lit(-(2**63)))

@@ -9,7 +9,7 @@ from skytally.functions import documents as doc
 from skytally.functions import measures, times
 from skytally.plans.collection.payloads import as_polls
 from skytally.plans.ingestion import jobs, manifests, merge, normalize, zones
-from skytally.schemas import IMPORTED_OBSERVATION, OPENWEATHERMAP, WEATHERAPI
+from skytally.schemas import OPENWEATHERMAP, WEATHERAPI
 from skytally.session import workspace
 from skytally.sources.tables import load, table_path
 from skytally.storage.lake import FOLDERS, Lake, with_folders
@@ -43,7 +43,7 @@ def backfill_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new lake after the exported observations are loaded into it."""
     root = workspace(spark, "lake")
     jobs.backfill_exports(spark, table_path(data_dir, "observation_imports"), root)
-    return Lake(spark, root, IMPORTED_OBSERVATION).read()
+    return Lake(spark, root).read().select(normalize.swap_numbering("seq").alias("import_id"), "*").drop("seq")
 
 
 def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,6 @@ _ANSWER = {"ingest_ts": INSTANT, "source": TEXT, "city": TEXT, "status": INT, "b
 
 OBSERVATION = schema_of(**_OBSERVED, seq=LONG)
 EXPORTED_OBSERVATION = schema_of(import_id=LONG, **{**_OBSERVED, "obs_time_utc": TEXT})
-IMPORTED_OBSERVATION = schema_of(import_id=LONG, **_OBSERVED)
 POLL = schema_of(seq=LONG, cycle_id=LONG, **_ANSWER)
 RESPONSE = schema_of(response_id=LONG, **_ANSWER)
 TOPIC_RECORD = schema_of(log_offset=LONG, topic=TEXT, partition_no=LONG, appended_at=INSTANT, payload=TEXT)

@@ -24,7 +24,7 @@ _LARGEST_BATCH_BYTES = 256 * 1024**3
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file, or a folder of them."""
-    rows = configure(spark).read.schema(schema).parquet(path)
+    rows = configure(spark).read.schema(schema).parquet(path).selectExpr(*schema.names)
     return _spread_for_parsing(rows, path)
 
 

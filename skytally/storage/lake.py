@@ -26,19 +26,19 @@ def with_folders(observations: DataFrame) -> DataFrame:
 class Lake:
     """A lake under `root`. It keeps every row it is given, repeats included."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType = OBSERVATION):
+    schema = StructType([*OBSERVATION, *schema_of(dt=TEXT, hour=TEXT)])
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/{LAKE_FOLDER}"
-        self.columns = schema.names
-        self.schema = StructType([*schema, *schema_of(dt=TEXT, hour=TEXT)])
 
     def append(self, observations: DataFrame) -> None:
         """Add observations as new files. An empty batch adds none."""
-        writes.append(with_folders(observations.select(*self.columns)), self.path, FOLDERS)
+        writes.append(with_folders(observations.select(*OBSERVATION.names)), self.path, FOLDERS)
 
     def append_once(self, observations: DataFrame, batch: str) -> list[str]:
         """Add a named batch unless the lake already has it, and return the paths of the batch's files."""
-        return writes.append_once(with_folders(observations.select(*self.columns)), self.path, batch, FOLDERS)
+        return writes.append_once(with_folders(observations.select(*OBSERVATION.names)), self.path, batch, FOLDERS)
 
     def read(
         self, first_date: date | None = None, last_date: date | None = None, *, with_row_index: bool = False

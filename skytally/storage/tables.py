@@ -108,7 +108,9 @@ class KeyedTable(FolderTable):
         """
         self.restore()
         folders = self.folders_of(batch) if folders is None else folders
-        self._merge(batch.select(*self.schema.names), folders, stored_wins_ties)
+        # The union moves the plan to the table's session. That of a stateful stream has adaptive execution off.
+        rows = empty_table(self.spark, self.schema).union(batch.select(*self.schema.names))
+        self._merge(rows, folders, stored_wins_ties)
 
     def restore(self) -> None:
         """Finish any merge that was stopped while it swapped folders. Every upsert begins with this."""

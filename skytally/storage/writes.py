@@ -27,9 +27,14 @@ def balanced(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
 
 
 def _write(rows: DataFrame, path: str, folders: Sequence[str], mode: str) -> None:
-    # A commit publishes every finished task of its attempt. Were that always the default attempt,
-    # it would include the tasks that an earlier job finished before it died.
-    options = {"partitionOverwriteMode": "dynamic", "mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    options = {
+        "partitionOverwriteMode": "dynamic",
+        # A commit publishes every finished task of its attempt. Were that always the default attempt,
+        # it would include the tasks that an earlier job finished before it died.
+        "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        # A marker of success says nothing about a table that keeps changing.
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": mode == "errorifexists",
+    }
     rows.write.mode(mode).options(**options).partitionBy(*folders).parquet(path)
 
 

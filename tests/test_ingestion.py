@@ -8,10 +8,10 @@ import pytest
 
 from skytally.plans.ingestion import jobs, manifests, normalize
 from skytally.plans.ingestion.jobs import IngestReport
-from skytally.schemas import OPENWEATHERMAP, POLL, READING_KEY, WEATHERAPI
+from skytally.schemas import EXPORTED_OBSERVATION, OPENWEATHERMAP, POLL, READING_KEY, WEATHERAPI
 from skytally.storage.lake import Lake
 from skytally.storage.tables import KeyedTable, observation_table
-from tests.building import ABSENT, at, frame, land, poll, record, records_of, tuples_of
+from tests.building import ABSENT, at, frame, land, observation, poll, record, records_of, tuples_of
 from tests.failing import stopped_at
 
 
@@ -88,6 +88,19 @@ def test_an_empty_batch_writes_nothing(spark, tmp_path):
     polls, out = land(tmp_path / "polls", [], POLL), tmp_path / "out"
     assert jobs.ingest_polls(spark, polls, str(out / "table"), str(out / "lake")) == IngestReport()
     assert not out.exists()
+    jobs.archive_polls(spark, polls, str(out))
+    assert not [file for file in out.rglob("*") if file.is_file()]
+
+
+def test_exports_join_the_polls_in_one_lake_without_sharing_a_seq(spark, tmp_path):
+    lake, table = str(tmp_path / "lake"), str(tmp_path / "table")
+    exports = [observation(0, temp_c=float(n), import_id=n, obs_time_utc="2025-04-05") for n in (1, 2)]
+    jobs.archive_polls(spark, land(tmp_path / "polls", [poll(1, record(observed=at(1)))], POLL), lake)
+    jobs.backfill_exports(spark, land(tmp_path / "exports", exports, EXPORTED_OBSERVATION), lake)
+    assert len({seq for (seq,) in tuples_of(Lake(spark, lake).read(), "seq")} - {None}) == 3
+
+    jobs.merge_observations(spark, f"{lake}/weather", table)
+    assert tuples_of(observation_table(spark, table).read(), "obs_time_utc", "temp_c") == [(at(0), 2.0), (at(1), 20.0)]
 
 
 @pytest.mark.parametrize(

@@ -25,7 +25,7 @@ from skytally.streaming.ingestion import late_keys, start_ingestion
 from skytally.streaming.publishing import start_publishing
 from skytally.streaming.records import MESSAGE_ID, usable_messages
 from skytally.streaming.runs import StreamRun
-from tests.building import at, land, message, poll, record, tuples_of
+from tests.building import at, data_files, land, message, poll, record, tuples_of
 from tests.comparing import assert_same_rows, run_sql
 from tests.failing import stopped_at
 
@@ -123,6 +123,7 @@ def test_archive_and_dead_letters(spark, replay):
 def test_sliding_windows(spark, replay):
     replay.feed("topic_records", lambda at, run: windows.start_windows(spark, at, replay.out, run), redeliver=True)
     assert_same_rows(windows.window_table(spark, replay.out).read(), replay.expected("stream_window_weather"))
+    assert len(data_files(Path(replay.out))) == len(windows.window_table(spark, replay.out).stored_folders())
 
 
 def test_board_in_reverse_order(spark, replay):
