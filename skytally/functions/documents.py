@@ -1,8 +1,8 @@
 """Strict reading of JSON bodies, whose senders declare no schema.
 
 Three cases must stay apart: a key is absent, it holds null, or it holds a value of the wrong type.
-A variant tells them apart. A typed `from_json` does not, but is about three times as fast. So every
-body gets the typed reading, and only a body on which that leaves any doubt is read again as a variant.
+A variant tells them apart. A typed `from_json` does not, but is much faster. So every body
+gets the typed reading, and only a body on which that leaves any doubt is read again as a variant.
 
 Paths look like `main.temp`, `weather[0].description` or, for all elements, `weather[].description`.
 """
@@ -60,28 +60,10 @@ def read_object(column: str, kinds: Mapping[str, Kind], paths: Mapping[str, str]
     paths = {name: name for name in kinds} if paths is None else paths
     fields = {name: _Field(paths[name], kind, column) for name, kind in kinds.items() if name in paths}
 
-    def record(values: Mapping[str, str], absent: str) -> str:
-        nulls = {name: f"CAST(NULL AS {kind.sql_type})" for name, kind in kinds.items()}
-        entries = {**nulls, **values, "absent": absent}
-        return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in entries.items()) + ")"
-
     # Both parsers ignore whatever follows the first value. Text is one whole value only if a
     # marker placed after it comes out as the second of two array elements.
     framed = f"""concat('[', `{column}`, ',{{"{_END}":0}}]')"""
-
-    whole = f"try_variant_get(loose, '$[1].{_END}') IS NOT NULL AND try_variant_get(loose, '$[2]') IS NULL"
-    absent = "".join(f", {field.name_if_absent()}" for field in sorted(set(fields.values())))
-    strict_record = record({name: field.strict_value() for name, field in fields.items()}, f"concat_ws(','{absent})")
-    strict_reading = _let("loose", f"try_parse_json({framed})", f"IF({whole}, {strict_record}, NULL)")
-
-    certain = [f"get(typed, 1).{_END} = 0 AND size(typed) = 2", *(field.is_certain() for field in fields.values())]
-    element = _nested_type([*((field.steps(), field.kind.sql_type) for field in fields.values()), ([_END], "int")])
-    typed_record = record({name: field.typed_value() for name, field in fields.items()}, "''")
-    reading = _let(
-        "typed",
-        f"from_json({framed}, 'array<{element}>', {_STRICT})",
-        f"IF({' AND '.join(certain)}, {typed_record}, {strict_reading})",
-    )
+    reading = _typed_reading(framed, kinds, fields, if_in_doubt=_strict_reading(framed, kinds, fields))
     opens_object = rf"startswith(`{column}`, '{{') OR `{column}` RLIKE r'^{_SPACE}\{{'"
     return F.expr(f"IF({opens_object}, {reading}, NULL)")
 
@@ -162,6 +144,27 @@ class _Field(NamedTuple):
         return f"try_variant_get(loose, '$[0].{self.path.partition('[]')[0]}')"
 
 
+def _typed_reading(framed: str, kinds: Mapping[str, Kind], fields: Mapping[str, _Field], if_in_doubt: str) -> str:
+    element = _nested_type([*((field.steps(), field.kind.sql_type) for field in fields.values()), ([_END], "int")])
+    certain = [f"get(typed, 1).{_END} = 0 AND size(typed) = 2", *(field.is_certain() for field in fields.values())]
+    record = _record(kinds, {name: field.typed_value() for name, field in fields.items()}, absent=[])
+    parsed = f"from_json({framed}, 'array<{element}>', {_STRICT})"
+    return _let("typed", parsed, f"IF({' AND '.join(certain)}, {record}, {if_in_doubt})")
+
+
+def _strict_reading(framed: str, kinds: Mapping[str, Kind], fields: Mapping[str, _Field]) -> str:
+    whole = f"try_variant_get(loose, '$[1].{_END}') IS NOT NULL AND try_variant_get(loose, '$[2]') IS NULL"
+    absent = [field.name_if_absent() for field in sorted(set(fields.values()))]
+    record = _record(kinds, {name: field.strict_value() for name, field in fields.items()}, absent)
+    return _let("loose", f"try_parse_json({framed})", f"IF({whole}, {record}, NULL)")
+
+
+def _record(kinds: Mapping[str, Kind], values: Mapping[str, str], absent: Sequence[str]) -> str:
+    entries = {name: values.get(name, f"CAST(NULL AS {kind.sql_type})") for name, kind in kinds.items()}
+    entries["absent"] = f"concat_ws(',', {', '.join(absent)})" if absent else "''"
+    return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in entries.items()) + ")"
+
+
 def _let(name: str, value: str, body: str) -> str:
     """`body` with `value` computed once and known as `name`."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -22,11 +22,10 @@ _EPISODE = schema_of(city=TEXT, first_time=INSTANT, last_time=INSTANT, messages=
 _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
-def group_episodes(messages: DataFrame, longest_pause: timedelta = 30 * MINUTE) -> DataFrame:
+def group_episodes(rain_messages: DataFrame, longest_pause: timedelta = 30 * MINUTE) -> DataFrame:
     """The runs of a city's rain messages that are at most `longest_pause` apart. Dry messages end nothing."""
     return (
-        messages.where(mentions_rain("weather"))
-        .groupBy("city", F.session_window("event_time", as_interval(longest_pause)))
+        rain_messages.groupBy("city", F.session_window("event_time", as_interval(longest_pause)))
         .agg(
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
@@ -38,7 +37,8 @@ def group_episodes(messages: DataFrame, longest_pause: timedelta = 30 * MINUTE)
 
 def start_rain_episodes(spark: SparkSession, records: str, table_path: str, run: StreamRun) -> StreamingQuery:
     """Append each rain episode to a table once no late message can extend it."""
-    episodes = group_episodes(watermarked_messages(subscribe_to_messages(spark, records, run)))
+    subscription = subscribe_to_messages(spark, records, run)
+    episodes = group_episodes(watermarked_messages(subscription, wanted=mentions_rain("weather")))
     with overridden(spark, _MERGE_BEFORE_SHUFFLE):
         return run.start(episodes.writeStream.format("parquet").option("path", table_path))
 

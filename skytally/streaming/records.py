@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions import documents as doc
@@ -69,16 +69,18 @@ def timely_messages(records: DataFrame) -> DataFrame:
     return usable_messages(records).where(micros_between("event_time", "appended_at") <= micros(LATEST_ARRIVAL))
 
 
-def watermarked_messages(records: DataFrame) -> DataFrame:
+def watermarked_messages(records: DataFrame, wanted: Column | str = "true") -> DataFrame:
     """Each timely message once, under an `event_time` watermark that frees state but never drops one of them.
 
     A sender whose clock runs ahead would push an ordinary watermark past everybody else's messages.
     So the broker's clock gets a watermark too, on a branch without rows, and Spark uses the earlier.
+    Messages that are not `wanted` are left out before they take up any state.
     """
     delay = as_interval(LATEST_ARRIVAL + READ_DISORDER)
     broker_clock = records.select(F.col("appended_at").alias("event_time")).withWatermark("event_time", delay)
     return (
         timely_messages(records)
+        .where(wanted)
         .withWatermark("event_time", delay)
         .unionByName(broker_clock.where(F.col("event_time").isNull()), allowMissingColumns=True)
         .dropDuplicates([*MESSAGE_ID, "event_time"])

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import shutil
+from collections import defaultdict
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from skytally.schemas import OBSERVATION, WEATHERAPI
@@ -107,6 +110,23 @@ def test_a_full_tie_goes_to_the_chosen_side(spark, batch, tmp_path, stored_wins_
     assert tuples_of(table.read(), "temp_c") == [(temp_c,)]
 
 
+WRITES = st.tuples(st.sampled_from([None, "Alda"]), st.integers(0, 6), st.integers(0, 2), st.integers(0, 2))
+
+
+@settings(max_examples=6, deadline=None, derandomize=True, database=None)
+@given(st.lists(WRITES, min_size=30, max_size=30))
+def test_the_table_does_not_depend_on_how_rows_are_split_into_batches(spark, tmp_path_factory, planned):
+    batches, winners = defaultdict(list), {}
+    for seq, (city, day, arrival, batch_no) in enumerate(planned):
+        batches[batch_no].append(observation(seq, at(24 * day), city=city, ingest_ts=at(arrival)))
+        winners[city, day] = max(winners.get((city, day), (0, 0)), (arrival, seq))
+
+    table = observation_table(spark, str(tmp_path_factory.mktemp("table")))
+    for rows in batches.values():
+        table.upsert(frame(spark, rows, OBSERVATION))
+    assert tuples_of(table.read(), "seq") == sorted((seq,) for _, seq in winners.values())
+
+
 def test_a_folder_lost_in_mid_swap_comes_back(spark, batch, tmp_path):
     table = observation_table(spark, str(tmp_path))
     table.upsert(batch(observation(1)))
