@@ -42,6 +42,10 @@ def by_hash(column: str, buckets: int = 16) -> Layout:
     return Layout("bucket", F.pmod(F.xxhash64(column), F.lit(buckets)).cast("string"))
 
 
+def _arrangement(folder_count: int) -> writes.Arrangement:
+    return writes.balanced if folder_count > _FEW_FOLDERS else writes.as_partitioned
+
+
 class FolderTable:
     """A Parquet table split into folders by a value that follows from each row."""
 
@@ -72,9 +76,9 @@ class FolderTable:
         paths = [f"{self.path}/{self.layout.name}={folder}" for folder in wanted]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to their folders."""
-        writes.append(self._placed(rows), self.path, [self.layout.name])
+    def append(self, rows: DataFrame, folder_count: int) -> None:
+        """Add rows to their folders, of which there are `folder_count`."""
+        writes.append(self._placed(rows), self.path, [self.layout.name], _arrangement(folder_count))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the folders that `rows` belong in. The rows must not be read from this table."""
@@ -124,14 +128,13 @@ class KeyedTable(FolderTable):
         if new_folders and (not held or new_folders > _FEW_FOLDERS):
             # New folders have nothing to lose, so a bulk of them is written once and not saved aside first.
             is_held = self.layout.value.isin(held)
-            self.append(keep_latest(batch.where(~is_held), self.key, self.version))
+            self.append(keep_latest(batch.where(~is_held), self.key, self.version), new_folders)
             batch, folders = batch.where(is_held), sorted(held)
         if held:
             stored = self.read(held).withColumn("wins_ties", F.lit(stored_wins_ties))
             contenders = stored.unionByName(batch.withColumn("wins_ties", F.lit(not stored_wins_ties)))
             merged = keep_latest(contenders, self.key, [*self.version, "wins_ties"])
-            arrange = writes.balanced if len(folders) > _FEW_FOLDERS else None
-            writes.rewrite_folders(self._placed(merged), self.path, [self.layout.name], arrange)
+            writes.rewrite_folders(self._placed(merged), self.path, [self.layout.name], _arrangement(len(folders)))
 
 
 def observation_table(spark: SparkSession, path: str, hourly_folders: bool = False) -> KeyedTable:

@@ -16,14 +16,22 @@ from pyspark.sql.types import StructType
 
 from skytally.storage.files import Folder, ScratchFolder
 
+# Decides which task writes which rows, given the columns that name the folders.
+Arrangement = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 _BATCHES = "_batches"
 _REWRITES = "_rewrites"
 _PARALLEL_MOVES = 16
 
 
-def balanced(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
+def balanced(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together, so it gets few files. Spark splits a large folder over many tasks."""
-    return rows.hint("rebalance", *folders)
+    return rows.hint("rebalance", *folders) if folders else rows
+
+
+def as_partitioned(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Spare the shuffle: each task writes a file to every folder that it has rows for."""
+    return rows
 
 
 def _write(rows: DataFrame, path: str, folders: Sequence[str], mode: str) -> None:
@@ -40,13 +48,13 @@ def _write(rows: DataFrame, path: str, folders: Sequence[str], mode: str) -> Non
 
 def create(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
     """Write a new table and return it as read back. A location that exists is refused, not cleared."""
-    _write(balanced(rows, folders) if folders else rows, path, folders, "errorifexists")
+    _write(balanced(rows, folders), path, folders, "errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def append(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
+def append(rows: DataFrame, path: str, folders: Sequence[str] = (), arrange: Arrangement = balanced) -> None:
     """Add rows as new files, leaving the earlier ones in place. Without `folders`, nothing is shuffled."""
-    _write(balanced(rows, folders) if folders else rows, path, folders, "append")
+    _write(arrange(rows, folders), path, folders, "append")
 
 
 def new_batch_name() -> str:
@@ -98,22 +106,16 @@ def replace_folders(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
     _write(rows, path, folders, "overwrite")
 
 
-def rewrite_folders(
-    rows: DataFrame,
-    path: str,
-    folders: Sequence[str],
-    arrange: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
-) -> None:
+def rewrite_folders(rows: DataFrame, path: str, folders: Sequence[str], arrange: Arrangement) -> None:
     """Replace folders with rows that were computed from those same folders.
 
     Spark swaps a folder in two steps, and a stop between them would lose it. So the rows are first
     saved beside the table, where `interrupted_rewrites` finds them if the swap never finishes.
-    `arrange` may regroup them for the files that they end up in.
     """
     saved = ScratchFolder(rows.sparkSession, f"{path}/{_REWRITES}")
     safe_rows = create(rows, saved.path)
     saved.mark("_saved")
-    replace_folders(arrange(safe_rows, folders) if arrange else safe_rows, path, folders)
+    replace_folders(arrange(safe_rows, folders), path, folders)
     saved.mark("_applied")
     saved.discard()
 

@@ -116,7 +116,7 @@ class HeatAlerts:
             carried = decisive.where(F.col("event_time") >= horizon).union(beginnings)
             side_by_side(
                 self._spark,
-                lambda: writes.append_once(writes.balanced(settled.select(*_ALERT.names)), self._settled.path, batch),
+                lambda: writes.append_once(settled.select(*_ALERT.names).hint("rebalance"), self._settled.path, batch),
                 lambda: writes.create(unsettled.select(*_ALERT.names), f"{pending.path}/alerts"),
                 lambda: writes.create(carried, f"{pending.path}/messages"),
             )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -23,6 +24,7 @@ from skytally.storage.tables import FolderTable, Layout, by_date
 from skytally.streaming.records import MESSAGE_ID, decode_records, subscribe_to_messages, usable_messages
 from skytally.streaming.runs import StreamRun
 
+_ROWS_PER_TASK = 250_000
 _RECORD_ID = ("topic", *MESSAGE_ID)
 _MESSAGE = {"partition_no": LONG, "log_offset": LONG, "city": TEXT, "event_time": INSTANT, "temperature": DOUBLE}
 
@@ -40,12 +42,13 @@ class RecordTable(FolderTable):
 
     def add_new(self, rows: DataFrame) -> None:
         """Append the records that are not stored yet. `rows` is read twice."""
-        spans = rows.groupBy(self.layout.value).agg(F.min("log_offset"), F.max("log_offset")).collect()
+        spans = rows.groupBy(self.layout.value).agg(F.min("log_offset"), F.max("log_offset"), F.count("*")).collect()
         if not spans:
             return
-        folders, lowest, highest = zip(*spans, strict=True)
+        folders, lowest, highest, counts = zip(*spans, strict=True)
         stored = self.read(folders).where(F.col("log_offset").between(min(lowest), max(highest)))
-        self.append(rows.select(*self.schema.names).distinct().join(stored, self.record_id, "left_anti"))
+        new_rows = rows.select(*self.schema.names).distinct().join(stored, self.record_id, "left_anti")
+        self.append(new_rows.coalesce(math.ceil(sum(counts) / _ROWS_PER_TASK)), len(folders))
 
 
 def archive_table(spark: SparkSession, path: str) -> RecordTable:
