@@ -44,10 +44,10 @@ def stream_table(
 
 
 def _spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
-    """Share out a lone file of JSON that is too small for Spark to split. Larger input is never shuffled."""
+    """Share out a lone file of JSON whose few splits would leave most cores idle. Larger input is never shuffled."""
     size = Folder(rows.sparkSession, path).file_size() if _JSON_COLUMNS.intersection(rows.columns) else None
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if size is None or not 2 * _JSON_PER_TASK_BYTES <= size < cores * _SMALLEST_SPLIT_BYTES:
+    if size is None or not 2 * _JSON_PER_TASK_BYTES <= size < cores * _SMALLEST_SPLIT_BYTES / 2:
         return rows
     return rows.repartition(min(cores, size // _JSON_PER_TASK_BYTES))
 
