@@ -66,4 +66,4 @@ def update_snapshots(spark: SparkSession, responses_path: str, snapshots_root: s
     """Overwrite each city's JSON snapshot with its newest good fetch, and list the fetches that failed."""
     store = SnapshotStore(spark, snapshots_root)
     failures = store.update(read_table(spark, responses_path, RESPONSE))
-    log.info("%d fetches brought no payload; they are listed in %s", failures, store.failures_path)
+    log.info("%d fetches brought no payload; they are listed in %s", failures, store.failures.path)

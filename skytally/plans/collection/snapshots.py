@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from skytally.functions.names import SNAPSHOT_FOLDER, city_slug, snapshot_key
 from skytally.operators.latest import keep_latest
 from skytally.plans.collection.payloads import decode_conditions
-from skytally.schemas import INSTANT, LONG, TEXT, schema_of
+from skytally.schemas import INSTANT, INT, LONG, TEXT, schema_of
 from skytally.session import cached
-from skytally.storage import writes
 from skytally.storage.objects import put_documents
-from skytally.storage.tables import KeyedTable, by_hash
+from skytally.storage.tables import KeyedTable, by_date, by_hash
 
 SNAPSHOT = schema_of(city_slug=TEXT, object_key=TEXT, city=TEXT, response_id=LONG, ingest_ts=INSTANT, document=TEXT)
+FAILURE = schema_of(response_id=LONG, ingest_ts=INSTANT, city=TEXT, state=TEXT, status=INT, error=TEXT, document=TEXT)
 
 FETCH_ORDER = ("ingest_ts", "response_id")
 
@@ -56,12 +56,14 @@ class SnapshotStore:
 
     `weather_data/<slug>.json` holds each city's payload for readers without Spark. The table
     `snapshot_index` records which fetch that was, so that an older one can never replace it, and
-    `failed_fetches` lists the fetches that brought no payload.
+    `failed_fetches` lists each fetch that brought no payload, once.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.objects_path = f"{root}/{SNAPSHOT_FOLDER}"
-        self.failures_path = f"{root}/failed_fetches"
+        self.failures = KeyedTable(
+            spark, f"{root}/failed_fetches", FAILURE, by_date("ingest_ts"), FETCH_ORDER, FETCH_ORDER
+        )
         self.index = KeyedTable(
             spark, f"{root}/snapshot_index", SNAPSHOT, by_hash("city_slug"), ["city_slug"], FETCH_ORDER
         )
@@ -73,10 +75,9 @@ class SnapshotStore:
         fetches = _as_fetches(responses).withColumn("failure", F.when(failed, F.col("response_id")))
         newest = keep_latest(fetches, ["city_slug", "failure"], FETCH_ORDER)
         with cached(newest.select(*SNAPSHOT.names, "state", "status", "error")) as kept:
-            failures = kept.where(failed).drop("city_slug", "object_key").withColumnRenamed("document", "body")
             self._store(kept.where(~failed))
-            writes.append(writes.balanced(failures, ["state"]), self.failures_path)
-            return failures.count()
+            self.failures.upsert(kept.where(failed))
+            return kept.where(failed).count()
 
     def _store(self, fetches: DataFrame) -> None:
         folders = self.index.folders_of(fetches)

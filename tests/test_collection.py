@@ -169,11 +169,12 @@ def test_only_a_newer_good_fetch_replaces_a_snapshot(spark, tmp_path):
 
     second = [response(8, payload(8, weather=ABSENT), city="bel_mar"), response(1, payload(1))]
     second += [response(9, "{}"), response(10, payload(10), city="../Cor", status=500)]
-    jobs.update_snapshots(spark, land(tmp_path / "second", second, RESPONSE), str(root))
+    for _ in range(2):
+        jobs.update_snapshots(spark, land(tmp_path / "second", second, RESPONSE), str(root))
 
     stored = {file.name: json.loads(file.read_text())["main"]["temp"] for file in objects.iterdir()}
     assert stored == {"bel_mar.json": 8, "alda.json": 6, "..%2Fcor.json": 7}
     assert (objects / "..%2Fcor.json").stat().st_mtime_ns == untouched
     store = SnapshotStore(spark, str(root))
     assert tuples_of(store.find("bel_mar"), "object_key", "response_id") == [("weather_data/bel_mar.json", 8)]
-    assert tuples_of(spark.read.parquet(store.failures_path), "response_id", "state") == [(9, "empty"), (10, "failed")]
+    assert tuples_of(store.failures.read(), "response_id", "state") == [(9, "empty"), (10, "failed")]

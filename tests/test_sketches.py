@@ -1,11 +1,33 @@
-"""Estimates against exact counts, on enough rows for the sketches to overflow."""
+"""Estimates against exact counts: on the sample tables, and on enough rows for the sketches to overflow."""
 
 from __future__ import annotations
 
 import pytest
 
-from skytally.plans.analytics import sketches
+from skytally.plans.analytics import queries, sketches
+from skytally.sqlspec import sql_for
 from tests.building import records_of, tuples_of
+from tests.comparing import run_sql
+
+
+def test_estimates_for_the_sample_lake_keep_their_bounds(spark, data_dir):
+    days = run_sql(sql_for("readings"), data_dir).to_pandas().groupby(["source", "obs_date"])
+
+    counts = records_of(queries.approx_distinct_readings(spark, data_dir).where("obs_date IS NOT NULL"))
+    assert len(counts) == len(days)
+    for row in counts:
+        day = days.get_group((row["source"], row["obs_date"]))
+        exact = (day.city.nunique(), len(day))
+        assert (row["approx_cities"], row["approx_readings"]) == pytest.approx(exact, rel=0.03)
+
+    quantiles = records_of(queries.approx_temperature_quantiles(spark, data_dir))
+    assert len(quantiles) == (days.valid_temp_c.count() > 0).sum()
+    for row in quantiles:
+        values = days.get_group((row["source"], row["obs_date"])).valid_temp_c.dropna()
+        slack = 0.002 * len(values) + 1
+        assert row["readings"] == len(values)
+        for name, share in {"p05": 0.05, "p50": 0.5, "p95": 0.95}.items():
+            assert (values < row[name]).sum() - slack <= share * len(values) <= (values <= row[name]).sum() + slack
 
 
 def test_quantiles_are_within_their_rank_error(spark):
