@@ -21,12 +21,15 @@ RUNTIME_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the default INT96, this type has the statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Readings compress so well that a megabyte of shuffle is seconds of work, or hundreds of files to create.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # A batch of long texts is held several times over, outside the heap, on its way through a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # A busy key's share of a join is split even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Readings compress so well that a megabyte of shuffle is seconds of work, which one machine's cores should share.
+LOCAL_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 # On a cluster, the state of streams outgrows the executors' heaps.
 CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -55,7 +58,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that suit where the session runs, unless it has values of its own for them."""
-    local_settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    local_settings = LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     for name, value in (RUNTIME_SETTINGS | (local_settings if _is_local(spark) else CLUSTER_SETTINGS)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -100,11 +103,17 @@ def workspace(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor, and cut their lineage."""
+    """Compute `rows` once into the shared folder, where they outlive any executor, and cut their lineage.
+
+    Nothing can need the shuffles that led to them again, so Spark is asked to free those at once.
+    """
     context = rows.sparkSession.sparkContext
     folder = shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
+    with overridden(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        # A query takes this setting when it is made.
+        rows = rows.select("*")
     return rows.checkpoint()
 
 
