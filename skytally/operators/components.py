@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.session import materialize
+from skytally.session import cached, materialize
+
+_STEPS_PER_MEASURE = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,6 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         leaders = materialize(_choose_leaders(links, seed=len(steps)))
         links = materialize(_simplified(_renamed(_renamed(links, "a", leaders), "b", leaders)))
         steps.append(leaders)
+        if len(steps) % _STEPS_PER_MEASURE == 0:
+            links = _measured(links)
 
     labels = links.selectExpr("a AS node", "b AS component")
     for leaders in reversed(steps):
@@ -30,6 +34,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _measured(links: DataFrame) -> DataFrame:
+    """The links with their real size. Each step cubes Spark's estimate, until planning stalls on its digits."""
+    with cached(links):
+        links.count()
+        return materialize(links)
+
+
 def _simplified(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 

@@ -105,12 +105,12 @@ def test_percentiles_are_exact(spark):
 
 
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
-    chain, hub = [(node, node + 1) for node in range(300)], [(1000, node) for node in range(1001, 1300)]
+    chain, hub = [(node, node + 1) for node in range(-3000, 300)], [(1000, node) for node in range(1001, 1300)]
     links = frame(spark, [*chain, *hub, *hub, (2001, 2000), (3000, 3000)], "a long, b long")
     members = defaultdict(list)
     for node, component in tuples_of(connected_components(links)):
         members[component].append(node)
-    assert list(members.values()) == [list(range(301)), list(range(1000, 1300)), [2000, 2001]]
+    assert list(members.values()) == [list(range(-3000, 301)), list(range(1000, 1300)), [2000, 2001]]
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(10_000, True), (10, False)])
