@@ -10,6 +10,7 @@ Paths look like `main.temp`, `weather[0].description` or, for all elements, `wea
 from __future__ import annotations
 
 import re
+import secrets
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -17,15 +18,21 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skytally.functions import json_text
+
 _SPACE = r"[ \t\r\n]*"
 _PATH = re.compile(r"[\w -]+(\.[\w -]+|\[\d*\])*")
 _STEP = re.compile(r"[\w -]+|\[\d*\]")
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_END = "end_of_document"
+# No body can forge a marker that it does not know.
+_END = f"end_{secrets.token_hex(12)}"
 
 
 class Kind(NamedTuple):
-    """A type that a field can be read as. In its SQL, `:value` stands for the value and `:body` for the whole text."""
+    """A type that a field can be read as.
+
+    In its SQL, `:value` stands for the value, `:written` for its own text and `:body` for the whole text.
+    """
 
     sql_type: str
     from_variant: str
@@ -40,11 +47,14 @@ TEXT = Kind(
     "IF(schema_of_variant(:value) = 'STRING', CAST(:value AS string), NULL)",
     r""":value NOT RLIKE r'^([\[{"]|(-?\d[\d.eE+-]*+|true|false)$)'""",
 )
-# Any value but null, as JSON text. In the typed reading, a string that opens with a brace would pass for an object.
+# Any top-level value but null, as JSON text. In the typed reading, a string that opens with a brace would pass
+# for an object, and numbers go through doubles.
 JSON = Kind(
     "string",
-    "IF(is_variant_null(:value), NULL, to_json(:value))",
-    """startswith(:value, '{') AND NOT contains(:body, '"{')""",
+    """CASE WHEN is_variant_null(:value) THEN NULL
+        WHEN schema_of_variant(:value) IN ('STRING', 'BOOLEAN') THEN to_json(:value)
+        WHEN :value IS NOT NULL THEN :written END""",
+    f"""startswith(:value, '{{') AND NOT contains(:body, '"{{') AND NOT {json_text.may_lose_digits(":body")}""",
 )
 # A value that has to be there but is not needed. Passing over an object is much cheaper than copying it.
 UNREAD = Kind("struct<>", "NULL")
@@ -60,10 +70,8 @@ def read_object(column: str, kinds: Mapping[str, Kind], paths: Mapping[str, str]
     paths = {name: name for name in kinds} if paths is None else paths
     fields = {name: _Field(paths[name], kind, column) for name, kind in kinds.items() if name in paths}
 
-    # Both parsers ignore whatever follows the first value. Text is one whole value only if a
-    # marker placed after it comes out as the second of two array elements.
-    framed = f"""concat('[', `{column}`, ',{{"{_END}":0}}]')"""
-    reading = _typed_reading(framed, kinds, fields, if_in_doubt=_strict_reading(framed, kinds, fields))
+    body = f"`{column}`"
+    reading = _typed_reading(body, kinds, fields, if_in_doubt=_strict_reading(body, kinds, fields))
     opens_object = rf"startswith(`{column}`, '{{') OR `{column}` RLIKE r'^{_SPACE}\{{'"
     return F.expr(f"IF({opens_object}, {reading}, NULL)")
 
@@ -137,26 +145,41 @@ class _Field(NamedTuple):
         return f"IF({self.typed_value()} IS NULL AND {self._variant()} IS NULL, '{self.path}', NULL)"
 
     def _about(self, template: str, value: str) -> str:
-        return template.replace(":body", f"`{self.column}`").replace(":value", value)
+        body = f"`{self.column}`"
+        if ":written" in template:
+            if len(self.steps()) > 1:
+                raise ValueError(f"The path of a value that is kept as JSON must be one key: {self.path!r}")
+            template = template.replace(":written", json_text.member_as_written(body, self.path))
+        return template.replace(":body", body).replace(":value", value)
 
     def _variant(self) -> str:
         """SQL null only if the path, up to any `[]`, is absent. A JSON null is a variant of its own."""
         return f"try_variant_get(loose, '$[0].{self.path.partition('[]')[0]}')"
 
 
-def _typed_reading(framed: str, kinds: Mapping[str, Kind], fields: Mapping[str, _Field], if_in_doubt: str) -> str:
+def _framed(body: str) -> str:
+    """Both parsers ignore whatever follows the first value.
+
+    So text is one whole value only if a marker placed after it comes out as the second of two array elements.
+    """
+    return f"""concat('[', {body}, ',{{"{_END}":0}}]')"""
+
+
+def _typed_reading(body: str, kinds: Mapping[str, Kind], fields: Mapping[str, _Field], if_in_doubt: str) -> str:
     element = _nested_type([*((field.steps(), field.kind.sql_type) for field in fields.values()), ([_END], "int")])
     certain = [f"get(typed, 1).{_END} = 0 AND size(typed) = 2", *(field.is_certain() for field in fields.values())]
     record = _record(kinds, {name: field.typed_value() for name, field in fields.items()}, absent=[])
-    parsed = f"from_json({framed}, 'array<{element}>', {_STRICT})"
+    parsed = f"from_json({_framed(body)}, 'array<{element}>', {_STRICT})"
     return _let("typed", parsed, f"IF({' AND '.join(certain)}, {record}, {if_in_doubt})")
 
 
-def _strict_reading(framed: str, kinds: Mapping[str, Kind], fields: Mapping[str, _Field]) -> str:
+def _strict_reading(body: str, kinds: Mapping[str, Kind], fields: Mapping[str, _Field]) -> str:
     whole = f"try_variant_get(loose, '$[1].{_END}') IS NOT NULL AND try_variant_get(loose, '$[2]') IS NULL"
     absent = [field.name_if_absent() for field in sorted(set(fields.values()))]
     record = _record(kinds, {name: field.strict_value() for name, field in fields.items()}, absent)
-    return _let("loose", f"try_parse_json({framed})", f"IF({whole}, {record}, NULL)")
+    reduced = f"IF({json_text.may_pass_parser_limits(body)}, {json_text.within_parser_limits(body)}, NULL)"
+    parsed = f"coalesce(try_parse_json({_framed(body)}), try_parse_json({_framed(reduced)}))"
+    return _let("loose", parsed, f"IF({whole}, {record}, NULL)")
 
 
 def _record(kinds: Mapping[str, Kind], values: Mapping[str, str], absent: Sequence[str]) -> str:

@@ -27,6 +27,7 @@ NOT_OBJECTS = [
     '{"a": 1}{"a": 2}',
     '{"a": 1}, {"a": 2}',
     '{"a": 1}]',
+    '{"a": 1},{"end_of_document":0}] junk',
     '{"a": 1, "b": tru}',
     '{"a": 1, "b": "\\x"}',
     '{"a": NaN}',
@@ -63,6 +64,30 @@ def test_a_value_of_another_type_is_null(spark, kind, expected):
     assert evaluate(spark, doc.read_object("value", {"a": kind})["a"], bodies) == bodies
 
 
+def test_depth_and_length_of_numbers_are_no_reason_to_refuse_a_body(spark):
+    def deep(core: str, depth: int = 1100) -> str:
+        return '{"z": ' + '[{"]":' * (depth // 2) + core + "}]" * (depth // 2) + ', "a": 7}'
+
+    sound = [deep("1"), deep("[]", 998), deep('"\\u0001"'), '{"z": -0.' + "1" * 1500 + ', "a": 7.' + "0" * 1500 + "}"]
+    broken = [deep("1,"), deep("tru"), deep("[}"), deep("1\x01"), deep("1")[:-1], deep("1") + "}", deep("1") + "{}"]
+    broken.append('{"a": 7, "z": 0' + "1" * 1500 + "}")
+    found = evaluate(spark, doc.read_object("value", {"a": doc.NUMBER})["a"], sound + broken)
+    assert [found[body] for body in sound] == [7.0] * len(sound)
+    assert [found[body] for body in broken] == [None] * len(broken)
+
+
+def test_json_values_keep_their_numbers_as_written(spark):
+    deep = "[" * 1100 + "1e400" + "]" * 1100
+    expected = {
+        '{"raw": {"a": 1e400, "b": [0.10000000000000000001, "} ]"]}}': '{"a":1e400,"b":[0.10000000000000000001,"} ]"]}',
+        '{"z": {"raw": [1]}, "raw" : -1E-400, "y": ", \\"raw\\": 2"}': "-1E-400",
+        '{"raw": [1e400], "\\u0072aw": {"raw": 2e400}, "not raw": [3]}': '{"raw":2e400}',
+        f'{{"raw": {deep}}}': deep,
+        '{"z": 1e400}': None,
+    }
+    assert evaluate(spark, doc.read_object("value", {"raw": doc.JSON})["raw"], expected) == expected
+
+
 def test_null_is_present_and_absent_keys_are_listed(spark):
     absent = doc.read_object("value", {"b": doc.TEXT, "a": doc.NUMBER, "c": doc.UNREAD})["absent"]
     expected = {'{"a": null, "b": null, "c": null}': "", '{"A": 1, "c": 5}': "a,b", '{"b": "", "a": 1}': "c"}
