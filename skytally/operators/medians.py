@@ -14,28 +14,27 @@ from pyspark.sql import functions as F
 
 from skytally.functions.evaluation import evaluated_once
 from skytally.functions.geo import AXES, is_within
-from skytally.operators.cells import cells_in_reach, with_home_cell
+from skytally.operators.cells import cell_of, cells_in_reach, side_within, with_home_cell
 from skytally.operators.joins import Lookup
 from skytally.session import materialize
 
 _SLOTS = [f"slot_{number}" for number in range(24)]
+_SMALLEST_SIDE_KM = 0.01
 
 # Unlike null, this leaves arrays of plain doubles, which Spark filters and sorts much faster.
 _NO_VALUE = math.nan
 
 
-def neighbour_medians(values: DataFrame, places: DataFrame, radius_km: float, crowd_from: int = 200) -> DataFrame:
-    """For rows of `(place, period, value)`: the number of `neighbours` with a value then, and their `median`."""
-    housed = with_home_cell(places, radius_km / 2)
-    certain, cell = F.col("certain"), Window.partitionBy("cell")
-    reach = cells_in_reach(housed, radius_km).withColumns(
-        {
-            "in_crowd": certain & (F.count_if(certain).over(cell) >= crowd_from),
-            "rim_size": F.count_if(~certain).over(cell),
-        }
-    )
+def neighbour_medians(
+    values: DataFrame, places: DataFrame, radius_km: float, crowd_from: int = 200, most_on_rim: int = 2000
+) -> DataFrame:
+    """For rows of `(place, period, value)`: the number of `neighbours` with a value then, and their `median`.
+
+    `crowd_from` and `most_on_rim` bound what is gathered in one row. They do not affect the result.
+    """
+    housed, reach = bounded_cells(places, radius_km, crowd_from, most_on_rim)
     # Spark cannot tell that the cells are the small side, and would rather broadcast the packs.
-    packs, reach = materialize(_packed(values)).hint("merge"), materialize(reach)
+    packs = materialize(_packed(values)).hint("merge")
     singles = _values_nearby(packs, housed, reach.where(~F.col("in_crowd")), radius_km)
     crowds = Lookup(materialize(_middles_of_crowds(packs, reach.where("in_crowd"))), ["home", "period"])
 
@@ -60,6 +59,25 @@ def neighbour_medians(values: DataFrame, places: DataFrame, radius_km: float, cr
     )
 
 
+def bounded_cells(places: DataFrame, radius_km: float, crowd_from: int, most_on_rim: int) -> tuple[DataFrame, ...]:
+    """The places with their `home`, and the places in reach of each cell with `in_crowd` and its `rim_size`.
+
+    A cell's rim is about as wide as the cell. So cells with over `most_on_rim` places there are split until
+    they have no more, or until their members are within some metres of each other.
+    """
+    side, certain = side_within(radius_km / 2), F.col("certain")
+    housed = with_home_cell(places, radius_km / 2)
+    while True:
+        reach = materialize(cells_in_reach(housed, radius_km))
+        sizes = reach.groupBy("cell").agg(F.count_if(certain).alias("crowd"), F.count_if(~certain).alias("rim_size"))
+        overfull, side = sizes.where(F.col("rim_size") > most_on_rim).selectExpr("cell AS home", "rim_size"), side / 2
+        if side < _SMALLEST_SIDE_KM or overfull.isEmpty():
+            in_crowd = certain & (F.col("crowd") >= crowd_from)
+            return housed, reach.join(sizes, "cell").withColumn("in_crowd", in_crowd)
+        finer = F.when(F.col("rim_size").isNull(), F.col("home")).otherwise(F.xxhash64("home", cell_of(side)))
+        housed = materialize(housed.join(overfull, "home", "left").withColumn("home", finer).drop("rim_size"))
+
+
 def _packed(values: DataFrame) -> DataFrame:
     """One row per place and run of periods from `first_period` on, with a column for each period's value."""
     slot = f"pmod(period, {len(_SLOTS)})"

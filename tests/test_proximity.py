@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 
 from skytally.functions.geo import EARTH_RADIUS_KM
-from skytally.operators.medians import neighbour_medians
+from skytally.operators.medians import bounded_cells, neighbour_medians
 from skytally.operators.proximity import linked_areas, nearest_places
 from skytally.plans.spatial.grid import nodes_near
 from tests.building import frame, tuples_of
@@ -57,8 +57,19 @@ def test_nearest_places(places, positions):
     assert tuples_of(nearest_places(places, 5, 50), "place", "neighbour_no", "neighbour") == sorted(expected)
 
 
-@pytest.mark.parametrize("crowd_from", [1, 50, 1000])
-def test_neighbour_medians(spark, places, positions, crowd_from):
+def test_no_row_holds_the_whole_rim_of_a_dense_cluster(spark):
+    draw = random.Random(6)
+    dense = [(str(n), 16 + draw.uniform(-0.2, 0.2), 106 + draw.uniform(-0.2, 0.2)) for n in range(1500)]
+
+    def largest_row(most_on_rim: int) -> int:
+        _, reach = bounded_cells(frame(spark, dense, PLACES), 25, crowd_from=50, most_on_rim=most_on_rim)
+        return max(count for _, count in reach.where("NOT in_crowd").groupBy("cell").count().collect())
+
+    assert largest_row(most_on_rim=200) < 200 + 50 < 400 < largest_row(most_on_rim=1500)
+
+
+@pytest.mark.parametrize(("crowd_from", "most_on_rim"), [(1, 2000), (50, 2000), (1000, 2000), (5, 3)])
+def test_neighbour_medians(spark, places, positions, crowd_from, most_on_rim):
     draw = random.Random(4)
     keys = [(place, hour) for place in positions for hour in (-1, 23, 24, 25) if draw.random() < 0.8]
     values = {key: float(draw.randrange(40)) for key in keys}
@@ -67,7 +78,7 @@ def test_neighbour_medians(spark, places, positions, crowd_from):
         around = [values[other, hour] for other in within(positions, place, 25) if (other, hour) in values]
         expected.append((place, hour, len(around), statistics.median(around) if around else None))
     rows = frame(spark, [(*key, value) for key, value in values.items()], "place string, period long, value double")
-    medians = neighbour_medians(rows, places, 25, crowd_from)
+    medians = neighbour_medians(rows, places, 25, crowd_from, most_on_rim)
     assert tuples_of(medians, "place", "period", "neighbours", "median") == expected
 
 
