@@ -4,60 +4,64 @@ from __future__ import annotations
 
 import json
 import logging
-from collections import defaultdict
+import re
 from collections.abc import Iterator
-from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from skytally.functions.names import LAKE_FOLDER
-from skytally.functions.times import exported_to_utc, floor_div
-from skytally.schemas import INSTANT, OBSERVATION
-from skytally.session import materialize, overridden
+from skytally.functions.times import exported_to_utc
+from skytally.schemas import INSTANT, LONG, OBSERVATION, TEXT, schema_of
+from skytally.session import configure, materialize, ship_with_tasks
 from skytally.storage.files import Folder
 from skytally.storage.lake import Lake
 from skytally.storage.objects import locate
 
+ship_with_tasks(__name__)
+
 log = logging.getLogger(__name__)
 
-_READ_AS_WRITTEN = {
-    "spark.sql.legacy.parquet.nanosAsLong": "true",
-    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
-}
+# Each column arrives typed where Arrow can convert it, and otherwise as text for Spark to read.
+_AS_FOUND = StructType(
+    [
+        *OBSERVATION,
+        *schema_of(**{f"{name}_text": TEXT for name in OBSERVATION.names}),
+        *schema_of(path=TEXT, row_index=LONG, has_seq=BooleanType()),
+    ]
+)
+_ROWS_PER_BATCH = 8192
 
 
 def migrate(spark: SparkSession, drifted_root: str, lake_root: str) -> DataFrame:
     """Copy a drifted lake into a new one with the observation schema, and return the new lake's control totals.
 
-    Files are grouped by the schema in their footers, and each group is read as it was written. A
-    column that a file lacks becomes null. The job fails unless the new lake has as many rows as the
-    footers of the drifted one, which is left as it is.
+    Tasks list the files and read each as it was written, so neither their number nor that of their schemas
+    matters. A column that a file lacks becomes null. The job fails, naming file and column, on a value that
+    its new type cannot hold, and also unless the new lake has as many rows as the footers of the drifted
+    one. That is left as it is.
     """
-    drifted, lake = f"{drifted_root}/{LAKE_FOLDER}", Lake(spark, lake_root)
-    if Folder(spark, lake.path).exists():
-        raise FileExistsError(f"Migrate into a new lake; {lake.path} exists.")
-
-    # One short row per file, which is no more than Spark itself holds to plan a scan.
-    files_by_schema: dict[str, list[str]] = defaultdict(list)
-    rows_before = 0
-    for file in _read_footers(spark, drifted).toLocalIterator():
-        files_by_schema[file.types].append(file.path)
-        rows_before += file.row_count
-
-    if files_by_schema:
-        with overridden(spark, _READ_AS_WRITTEN):
-            groups = [_read_alike(spark, drifted, files, json.loads(types)) for types, files in files_by_schema.items()]
-            lake.append(reduce(DataFrame.unionByName, groups))
+    drifted, lake = Folder(configure(spark), f"{drifted_root}/{LAKE_FOLDER}").address(), Lake(spark, lake_root)
+    if Folder(spark, lake.path).find("[!_.]*"):
+        raise FileExistsError(f"Migrate into a new lake; {lake.path} holds data.")
+
+    files = materialize(_data_files(spark, drifted))
+    file_count, rows_before = files.agg(F.count("*"), F.zeroifnull(F.sum("row_count"))).first()
+    if file_count:
+        lake.append(_rows_as_found(files, drifted).select(*map(_conformed, OBSERVATION)))
 
     totals = materialize(control_totals(lake.read()))
     rows_after = totals.agg(F.sum("row_count")).first()[0] or 0
     if rows_after != rows_before:
         raise RuntimeError(f"{drifted} has {rows_before} rows, but {rows_after} reached {lake.path}.")
-    log.info("Migrated %d rows from %d schemas", rows_after, len(files_by_schema))
+    log.info("Migrated %d rows from %d files", rows_after, file_count)
     return totals
 
 
@@ -72,43 +76,80 @@ def control_totals(lake_rows: DataFrame) -> DataFrame:
     )
 
 
-def _read_footers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each data file's path, column types and row count. Tasks read the footers, and no rows."""
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            types, row_counts = [], []
-            for address in batch["path"].to_pylist():
-                files, path = locate(address)
-                footer = pq.read_metadata(path, filesystem=files)
-                types.append(json.dumps({c.path: [c.physical_type, str(c.logical_type)] for c in footer.schema}))
-                row_counts.append(footer.num_rows)
-            yield pa.record_batch({"path": batch["path"], "types": types, "row_count": row_counts})
-
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    paths = listing.select("path").coalesce(spark.sparkContext.defaultParallelism)
-    return paths.mapInArrow(describe, "path string, types string, row_count bigint")
-
-
-def _read_alike(spark: SparkSession, folder: str, files: list[str], types: dict[str, list[str]]) -> DataFrame:
-    rows = spark.read.option("basePath", folder).parquet(*files)
-    stored = {field.name: field.dataType for field in rows.schema}
-
-    def conformed(field: StructField) -> Column:
-        if field.name not in stored:
-            return _stand_in_seq() if field.name == "seq" else F.lit(None)
-        value, kind = F.col(field.name), stored[field.name]
-        if isinstance(kind, StructType | ArrayType | MapType):
-            return F.to_json(value)
-        if isinstance(kind, TimestampNTZType | StringType) and field.dataType == INSTANT:
-            return exported_to_utc(value.cast("string"))
-        if "nanoseconds" in types.get(field.name, [""])[-1]:
-            return F.timestamp_micros(floor_div(value, 1000))
-        return value
-
-    return rows.select(*[conformed(field).try_cast(field.dataType).alias(field.name) for field in OBSERVATION])
-
-
-def _stand_in_seq() -> Column:
-    """For files older than arrival numbers: a negative one, from the row's place in its file."""
-    return F.xxhash64("_metadata.file_path", "_metadata.row_index").bitwiseOR(F.lit(-(2**63)))
+def _data_files(spark: SparkSession, address: str) -> DataFrame:
+    """Each data file's `path` and `row_count`. One task lists the sources' dates, and many then share those out."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def list_dates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            yield pa.record_batch({"path": pa.array(_entries(*locate(address), levels=2), pa.string())})
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = locate(address)[0]
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            if paths := list(_entries(files, folder)):
+                row_counts = [pq.read_metadata(path, filesystem=files).num_rows for path in paths]
+                yield pa.record_batch({"path": paths, "row_count": row_counts})
+
+    dates = spark.range(1, numPartitions=1).mapInArrow(list_dates, "path string").repartition(tasks, "path")
+    return dates.mapInArrow(list_files, "path string, row_count long").repartition(tasks, "path")
+
+
+def _entries(files: fs.FileSystem, path: str, levels: float = float("inf")) -> Iterator[str]:
+    """The files that are not hidden, and the folders `levels` down, at or below a path."""
+    if files.get_file_info(path).is_file:
+        yield path
+        return
+    for entry in files.get_file_info(fs.FileSelector(path)):
+        if not entry.base_name.startswith(("_", ".")):
+            yield from [entry.path] if entry.is_file or levels == 1 else _entries(files, entry.path, levels - 1)
+
+
+def _rows_as_found(paths: DataFrame, address: str) -> DataFrame:
+    schema = to_arrow_schema(_AS_FOUND)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = locate(address)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            name, first_row = path.removeprefix(root), 0
+            from_folders = {column: unquote(value) for column, value in re.findall(r"/(source)=([^/]+)", name)}
+            with pq.ParquetFile(path, filesystem=files, coerce_int96_timestamp_unit="us") as file:
+                for rows in file.iter_batches(_ROWS_PER_BATCH, use_threads=False):
+                    constants = {**from_folders, "path": name, "has_seq": "seq" in rows.column_names}
+                    found = {field.name: pa.nulls(len(rows), field.type) for field in schema}
+                    found |= {column: pa.repeat(value, len(rows)) for column, value in constants.items()}
+                    found["row_index"] = pa.array(range(first_row, first_row := first_row + len(rows)), pa.int64())
+                    for column in set(OBSERVATION.names).intersection(rows.column_names).difference(from_folders):
+                        found |= _converted(rows[column], schema.field(column), name)
+                    yield pa.record_batch(found, schema)
+
+    return paths.mapInArrow(read, _AS_FOUND)
+
+
+def _converted(values: pa.Array, field: pa.Field, file: str) -> dict[str, pa.Array]:
+    if pa.types.is_dictionary(values.type):
+        values = values.dictionary_decode()
+    if pa.types.is_nested(values.type):
+        texts = [json.dumps(value, default=str, ensure_ascii=False) for value in values.to_pylist()]
+        values = pc.if_else(values.is_valid(), pa.array(texts, pa.string()), None)
+    if pa.types.is_string(values.type) or pa.types.is_large_string(values.type):
+        return {f"{field.name}_text": values.cast(pa.string())}
+    if pa.types.is_timestamp(values.type):
+        values = pc.floor_temporal(values.cast(pa.timestamp(values.type.unit)), unit="microsecond")
+    try:
+        if pa.types.is_timestamp(field.type) and pa.types.is_integer(values.type):
+            values = values.cast(pa.int64()).cast(pa.timestamp("s"))
+        return {field.name: values.cast(field.type)}
+    except pa.ArrowException as error:
+        raise ValueError(f"Cannot keep a value of {field.name} in {file}: {error}") from None
+
+
+def _conformed(field: StructField) -> Column:
+    text = F.col(f"{field.name}_text")
+    options = [F.col(field.name), exported_to_utc(text) if field.dataType == INSTANT else text.try_cast(field.dataType)]
+    complaint = F.format_string(f"Cannot keep a value of {field.name} in %s: %s", "path", text)
+    options.append(F.when(text.isNotNull(), F.raise_error(complaint)))
+    if field.name == "seq":
+        # Files older than arrival numbers get negative ones, from each row's place in its file.
+        options.append(F.when(~F.col("has_seq"), F.xxhash64("path", "row_index").bitwiseOR(F.lit(-(2**63)))))
+    return F.coalesce(*options).alias(field.name)
