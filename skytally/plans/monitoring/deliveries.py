@@ -5,26 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.session import materialize
+from skytally.streaming.records import decode_records
+
 
 def audit_partitions(records: DataFrame) -> DataFrame:
     """Per topic partition: its records, and how many were delivered twice, sent twice or are missing.
 
-    `redelivered` counts further copies of an offset, `resent` counts offsets whose payload the
-    partition holds under another offset already, and `missing_offsets` counts the holes in its range.
+    `redelivered` counts further copies of an offset, and `missing_offsets` the holes in the partition's range.
+    `resent` counts its offsets whose payload the topic had received before. That may have been in any
+    partition, since messages have no key. Only payloads that name a city and a time count, because
+    equal junk need not be the same message.
     """
     partition = ["topic", "partition_no"]
-    offsets = records.groupBy(*partition, "log_offset", F.unhex(F.sha2("payload", 256)).alias("digest")).count()
-    payloads = offsets.groupBy(*partition, "digest").agg(
-        F.count("*").alias("records"),
-        F.sum("count").alias("deliveries"),
+    digest = F.when(F.col("reason").isNull(), F.unhex(F.sha2("payload", 256))).alias("digest")
+    offsets = materialize(decode_records(records).groupBy(*partition, "log_offset", "appended_at", digest).count())
+    first_sends = (
+        offsets.where("digest IS NOT NULL")
+        .groupBy("topic", "digest")
+        .agg(F.min(F.struct("appended_at", "partition_no"))["partition_no"].alias("partition_no"))
+        .groupBy(*partition)
+        .agg(F.count("*").alias("first_sends"))
+    )
+    partitions = offsets.groupBy(*partition).agg(
         F.min("log_offset").alias("first_offset"),
         F.max("log_offset").alias("last_offset"),
+        F.count("*").alias("records"),
+        F.sum("count").alias("deliveries"),
+        F.count("digest").alias("sends"),
     )
-    return payloads.groupBy(*partition).agg(
-        F.min("first_offset").alias("first_offset"),
-        F.max("last_offset").alias("last_offset"),
-        F.sum("records").alias("records"),
-        F.expr("sum(deliveries - records) AS redelivered"),
-        F.expr("sum(IF(digest IS NULL, 0, records - 1)) AS resent"),
-        F.expr("max(last_offset) - min(first_offset) + 1 - sum(records) AS missing_offsets"),
+    return partitions.join(first_sends, partition, "left").selectExpr(
+        *partition,
+        "first_offset",
+        "last_offset",
+        "records",
+        "deliveries - records AS redelivered",
+        "sends - zeroifnull(first_sends) AS resent",
+        "last_offset - first_offset + 1 - records AS missing_offsets",
     )

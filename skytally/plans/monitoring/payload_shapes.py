@@ -3,67 +3,62 @@
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.plans.collection.payloads import succeeded
-from skytally.schemas import TEXT
+from skytally.functions import json_text
+from skytally.plans.collection.payloads import with_payload
 from skytally.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_TYPE_NAMES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+_TOKEN = re.compile(rf"{json_text.STRING}:?|[a-z]+|[^,]")
+# Each type by the first character of its values in a skeleton.
+_TYPES = {"{": "object", "[": "array", '"': "string", "0": "number", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def discover_paths(responses: DataFrame) -> DataFrame:
     """Per source, every path and type found in its payloads, in how many responses, and first and last when.
 
-    Paths look like `weather[].id`. Nearly all payloads share a few shapes, so responses are counted
-    per shape and only the distinct shapes are expanded into paths.
+    Paths look like `weather[].id`. Bodies lose their values before the shuffle. Nearly all then share a few
+    skeletons, so responses are counted per skeleton and only the distinct ones are expanded into paths.
     """
-    shapes = (
-        responses.where(succeeded())
-        .select("response_id", "source", "ingest_ts", "body")
+    skeletons = (
+        with_payload(responses)
+        .select("response_id", "source", "ingest_ts", F.expr(json_text.skeleton("body")).alias("skeleton"))
         .distinct()
-        .groupBy("source", _shapes("body").alias("shape"))
+        .groupBy("source", "skeleton")
         .agg(F.count("*").alias("responses"), F.min("ingest_ts").alias("first"), F.max("ingest_ts").alias("last"))
     )
+    entries = F.arrow_udf(_entries, "array<struct<json_path: string, json_type: string>>")
     return (
-        shapes.withColumn("entry", F.explode(F.from_json("shape", "array<array<string>>")))
-        .groupBy("source", F.col("entry")[0].alias("json_path"), F.col("entry")[1].alias("json_type"))
+        skeletons.select("*", F.inline(entries("skeleton")))
+        .groupBy("source", "json_path", "json_type")
         .agg(
             F.sum("responses").alias("responses"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen")
         )
     )
 
 
-@F.pandas_udf(TEXT)
-def _shapes(bodies: pd.Series) -> pd.Series:
-    """Python, because no Spark expression descends to unknown depth."""
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse)
-    return bodies.map(lambda body: _shape(decoder, body), na_action="ignore")
+def _entries(skeletons: pa.Array) -> pa.Array:
+    entry = pa.struct({"json_path": pa.string(), "json_type": pa.string()})
+    return pa.array([list(set(_walk(skeleton))) for skeleton in skeletons.to_pylist()], pa.list_(entry))
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _shape(decoder: json.JSONDecoder, body: str) -> str | None:
-    """The distinct `[path, type]` pairs inside a JSON object, as JSON; None for any other text."""
-    try:
-        document = decoder.decode(body)
-    except (ValueError, RecursionError):
-        return None
-    if not isinstance(document, dict):
-        return None
-    found, waiting = set(), list(document.items())
-    while waiting:
-        path, value = waiting.pop()
-        found.add((path, _TYPE_NAMES[type(value)]))
-        if isinstance(value, dict):
-            waiting += [(f"{path}.{key}", child) for key, child in value.items()]
-        elif isinstance(value, list):
-            waiting += [(f"{path}[]", child) for child in value]
-    return json.dumps(sorted(found))
+def _walk(skeleton: str) -> Iterator[tuple[str, str]]:
+    """The path and type of every value inside an object. Nothing recurses, so any depth will do."""
+    path, holders = "", [("", "")]
+    for token in _TOKEN.findall(skeleton, 1):
+        if token.endswith(":"):
+            path = holders[-1][1] + json.loads(token[:-1]).encode(errors="replace").decode()
+        elif token in "]}":
+            path = holders.pop()[0]
+        else:
+            yield path, _TYPES[token[0]]
+            if token in "[{":
+                holders.append((path, f"{path}."))
+                path += "[]"

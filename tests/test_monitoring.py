@@ -69,3 +69,18 @@ def test_redelivered_resent_and_missing_records_are_told_apart(spark):
     records = [message(10, at(1)), message(10, at(1)), message(11, at(1)), message(15, at(2))]
     audit = deliveries.audit_partitions(frame(spark, records, TOPIC_RECORD))
     assert tuples_of(audit, "records", "redelivered", "resent", "missing_offsets") == [(3, 1, 1, 3)]
+
+
+def test_a_resend_counts_where_it_landed_and_repeated_junk_is_none(spark):
+    records = [message(7, at(1)) | {"partition_no": 1}, message(1, at(1), appended=at(2))]
+    records += [message(offset, at(3)) | {"payload": "{}", "partition_no": 1} for offset in (8, 9)]
+    audit = deliveries.audit_partitions(frame(spark, records, TOPIC_RECORD))
+    assert tuples_of(audit, "partition_no", "records", "resent") == [(0, 1, 1), (1, 3, 0)]
+
+
+def test_paths_are_found_at_any_depth_and_under_any_key(spark):
+    body = '{"1h \\":[": "7\\": [", "\\u1ed3": -1e5, "a": ' + "[" * 1100 + "{}" + "]" * 1100 + ', "": {"": false}}'
+    paths = payload_shapes.discover_paths(frame(spark, [response(1, body)], RESPONSE))
+    found = tuples_of(paths, "json_path", "json_type")
+    nested = [("a" + "[]" * depth, "array" if depth < 1100 else "object") for depth in range(1101)]
+    assert found == [("", "object"), (".", "boolean"), ('1h ":[', "string"), *nested, ("ồ", "number")]
