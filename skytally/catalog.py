@@ -32,8 +32,10 @@ JOBS: dict[str, Callable] = {
     "snapshot": collection_jobs.update_snapshots,
     "ingest": ingestion_jobs.ingest_polls,
     "archive": ingestion_jobs.archive_polls,
+    "archive-hours": ingestion_jobs.archive_hours,
     "backfill": ingestion_jobs.backfill_exports,
     "merge": ingestion_jobs.merge_observations,
+    "compact-table": ingestion_jobs.compact_table,
     "quarantine": ingestion_jobs.quarantine_polls,
     "audit-cycles": ingestion_jobs.audit_cycles,
     "read-window": history.read_window,
@@ -61,6 +63,9 @@ JOBS: dict[str, Callable] = {
     "stream-disagreements": disagreement.start_disagreement_watch,
     "stream-unusual": record_tables.start_unusual_watch,
     "stream-forecasts": record_tables.start_forecasting,
+    "list-hourly": hourly.read_hourly_totals,
+    "list-windows": windows.read_windows,
+    "list-disagreements": disagreement.read_disagreements,
     "list-heat-alerts": heat_alerts.read_heat_alerts,
     "list-rain-episodes": rain_episodes.read_rain_episodes,
 }

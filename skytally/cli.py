@@ -46,8 +46,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         writes.create(result, options.output)
     elif isinstance(result, DataFrame):
         result.show()
-    elif dataclasses.is_dataclass(result):
-        print(json.dumps(dataclasses.asdict(result)))
+    else:
+        for report in filter(dataclasses.is_dataclass, result if isinstance(result, list) else [result]):
+            print(json.dumps(dataclasses.asdict(report)))
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -10,6 +10,9 @@ from skytally.functions.times import compact_text
 LAKE_FOLDER = "weather"
 SNAPSHOT_FOLDER = "weather_data"
 
+_LONGEST_NAME_BYTES = 240
+_UNSAFE_IN_NAMES = r"%/\\\x00-\x1f"
+
 
 def list_entries(text: Column) -> Column:
     """The names in a comma-separated list, stripped of white space. Blanks go; duplicates stay."""
@@ -27,6 +30,18 @@ def city_slug(city: Column | str) -> Column:
     return F.lower(F.replace(city, F.lit(" "), F.lit("_")))
 
 
+def path_segment(name: Column) -> Column:
+    """A name from the data as a single path segment: separators are escaped and an overlong name is hashed."""
+
+    def escaped(piece: Column) -> Column:
+        return F.when(piece.rlike(f"^[{_UNSAFE_IN_NAMES}]"), F.concat(F.lit("%"), F.hex(piece))).otherwise(piece)
+
+    pieces = F.regexp_extract_all(name, F.lit(f"[^{_UNSAFE_IN_NAMES}]+|[{_UNSAFE_IN_NAMES}]"), 0)
+    segment = F.array_join(F.transform(pieces, escaped), "")
+    hashed = F.concat(F.lit("%%"), F.sha2(name, 256))
+    return F.when(F.octet_length(segment) > _LONGEST_NAME_BYTES, hashed).otherwise(segment)
+
+
 def snapshot_key(slug: Column | str) -> Column:
     """The key of the object that holds a city's snapshot."""
     return F.concat(F.lit(f"{SNAPSHOT_FOLDER}/"), slug, F.lit(".json"))

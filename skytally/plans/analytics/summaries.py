@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,7 @@ from skytally.functions.measures import mentions_rain, plausible, tidy_condition
 from skytally.functions.times import hour_number, local_date, utc_date
 from skytally.plans.analytics.readings import city_readings, this_hour, with_temperature
 from skytally.plans.ingestion.zones import with_city_zone
-from skytally.schemas import OBSERVATION
-from skytally.sources.tables import read_table
+from skytally.storage.lake import read_observations
 from skytally.storage.tables import FolderTable, by_date
 
 
@@ -59,9 +60,15 @@ def hourly_weather(readings: DataFrame) -> DataFrame:
     return hours.select("city", this_hour(), *hours.drop("city", "hour_no").columns)
 
 
-def build_hourly_table(spark: SparkSession, observations_path: str, hourly_path: str) -> DataFrame:
-    """Write the hourly weather table, replacing the dates that the observations cover."""
-    hours = hourly_weather(city_readings(read_table(spark, observations_path, OBSERVATION)))
+def build_hourly_table(
+    spark: SparkSession,
+    observations_path: str,
+    hourly_path: str,
+    first_date: date | None = None,
+    last_date: date | None = None,
+) -> DataFrame:
+    """Write the hourly weather table for some UTC dates or for all, replacing those that have observations."""
+    hours = hourly_weather(city_readings(read_observations(spark, observations_path, first_date, last_date)))
     table = FolderTable(spark, hourly_path, hours.schema, by_date("hour_start"))
     table.replace(hours)
     return table.read()

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import logging
 import time
-from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.plans.collection.messages import raw_messages, route_responses
 from skytally.plans.collection.payloads import as_polls
 from skytally.plans.collection.requests import DEFAULT_CITY, build_requests
 from skytally.plans.collection.snapshots import SnapshotStore
-from skytally.schemas import COLLECTOR_RUN, PROVIDER, RESPONSE
+from skytally.schemas import COLLECTOR_RUN, POLL_CYCLE, PROVIDER, RESPONSE
 from skytally.sources.http import Fetcher
 from skytally.sources.tables import read_table, table_path
 from skytally.sources.topics import open_topics
@@ -37,12 +36,24 @@ def collect_responses(
     `api_responses` by the answers as they came, and `provider_polls` by the same answers as the flat
     records that ingestion reads. A named `batch` lands once: running it again calls nobody.
     """
-    batch = batch or writes.new_batch_name()
     runs, providers = read_table(spark, runs_path, COLLECTOR_RUN), read_table(spark, providers_path, PROVIDER)
-    cycle_id = F.xxhash64(F.lit(batch), "run_id").alias("cycle_id")
+    run_cycles(runs, runs, providers, landing_dir, fetcher, batch or writes.new_batch_name(), default_city)
 
-    cycles = runs.select(cycle_id, "run_id", F.lit(datetime.now(UTC)).alias("started_at"))
-    writes.append_once(cycles, table_path(landing_dir, "poll_cycles"), batch)
+
+def run_cycles(
+    due: DataFrame,
+    runs: DataFrame,
+    providers: DataFrame,
+    landing_dir: str,
+    fetcher: Fetcher,
+    batch: str,
+    default_city: str,
+) -> None:
+    """Start a cycle for the runs that are `due`, and make its calls. A stopped batch finishes its own cycles."""
+    spark, cycle_id = runs.sparkSession, F.xxhash64(F.lit(batch), "run_id").alias("cycle_id")
+    cycles = due.select(cycle_id, "run_id", F.lit(fetcher.clock()).alias("started_at"))
+    files = writes.append_once(cycles, table_path(landing_dir, "poll_cycles"), batch)
+    runs = runs.join(spark.read.schema(POLL_CYCLE).parquet(*files), "run_id", "left_semi")
 
     # Counting on from the clock keeps arrival numbers rising across batches without a look at earlier ones.
     answers = fetcher.fetch(build_requests(runs, providers, default_city), first_id=time.time_ns())

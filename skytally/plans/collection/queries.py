@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.plans.collection import jobs, messages, payloads, requests, snapshots
-from skytally.schemas import MESSAGE_TOPIC, RESPONSE
+from skytally.plans.collection import jobs, messages, payloads, requests, schedule, snapshots
+from skytally.schemas import MESSAGE_TOPIC, RAW_TOPIC, RESPONSE
 from skytally.session import workspace
 from skytally.sources.tables import load, table_path
 from skytally.sources.topics import FolderTopics
 
+SCHEDULE_CLOCK = datetime(2025, 4, 5, 16, tzinfo=UTC)
+SCHEDULE_END = datetime(2025, 4, 6, tzinfo=UTC)
+
 
 def request_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One request per collector run, listed city and provider."""
     return requests.build_requests(load(spark, data_dir, "collector_runs"), load(spark, data_dir, "providers"))
 
 
+def poll_schedule(
+    spark: SparkSession, data_dir: str, clock: datetime = SCHEDULE_CLOCK, end: datetime = SCHEDULE_END
+) -> DataFrame:
+    """When each collector run's cycles are due, from a clock time until before an end."""
+    tables = [load(spark, data_dir, name) for name in ("collector_runs", "poll_cycles", "provider_polls")]
+    return schedule.coming_cycles(schedule.with_next_cycle(*tables, clock), end)
+
+
 def filter_ok_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses whose status is exactly 200."""
     return load(spark, data_dir, "api_responses").where(payloads.succeeded())
@@ -62,10 +75,13 @@ def message_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_message_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the whole payloads, and list what was sent for which response, as the topic carries no ids."""
-    jobs.publish_raw_payloads(spark, table_path(data_dir, "api_responses"), workspace(spark, "topics"))
-    sent = messages.raw_messages(load(spark, data_dir, "api_responses"))
-    return sent.withColumn("top_level_keys", F.size(F.array_distinct(F.json_object_keys("value"))))
+    """Publish the whole payloads, and read the topic back. It carries no ids, so they are matched by content."""
+    topics, digest = workspace(spark, "topics"), F.sha2("value", 256).alias("digest")
+    jobs.publish_raw_payloads(spark, table_path(data_dir, "api_responses"), topics)
+    stored = FolderTopics(topics).read(spark, [RAW_TOPIC]).withColumnRenamed("payload", "value").distinct()
+    senders = messages.raw_messages(load(spark, data_dir, "api_responses")).select("response_id", digest)
+    keys = F.size(F.array_distinct(F.json_object_keys("value"))).alias("top_level_keys")
+    return stored.select("*", digest).join(senders, "digest").select("response_id", "topic", "value", keys)
 
 
 def latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +104,4 @@ def snapshot_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one snapshot per city, and read the snapshots back."""
     root = workspace(spark, "snapshots")
     jobs.update_snapshots(spark, table_path(data_dir, "api_responses"), root)
-    return snapshots.SnapshotStore(spark, root).index.read()
+    return snapshots.SnapshotStore(spark, root).read().drop("stored_key")

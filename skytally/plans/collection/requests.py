@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.names import list_entries, query_value
+from skytally.operators.joins import Lookup
 
 DEFAULT_CITY = "Tan Orvel City"
 DEFAULT_INTERVAL_SEC = 300
-MOST_PROVIDERS = 1000
+
+_PROVIDER_LOTS = 4
 
 
 def listed_cities(runs: DataFrame, default_city: str = DEFAULT_CITY) -> DataFrame:
@@ -23,14 +25,12 @@ def listed_cities(runs: DataFrame, default_city: str = DEFAULT_CITY) -> DataFram
 def for_each_provider(rows: DataFrame, providers: DataFrame) -> DataFrame:
     """Repeat each row once per provider, with that provider's columns.
 
-    Providers are configuration: a handful of rows however much data there is, so they travel as one
-    array. A table with more than `MOST_PROVIDERS` rows is the wrong table, and fails the job.
+    Providers are configuration: a handful of rows however much data there is. They are measured all the
+    same, and broadcast only if they prove small.
     """
-    listed = F.collect_list(F.struct(*providers.columns))
-    too_many = F.raise_error(f"Expected at most {MOST_PROVIDERS} providers.")
-    checked = F.when(F.count("*") > MOST_PROVIDERS, too_many).otherwise(listed)
-    configured = providers.limit(MOST_PROVIDERS + 1).agg(checked).scalar()
-    return rows.withColumn("providers", configured).select(*rows.columns, F.inline("providers"))
+    dealt = providers.withColumn("lot", F.pmod(F.hash(*providers.columns), F.lit(_PROVIDER_LOTS)))
+    asking = rows.withColumn("lot", F.explode(F.lit(list(range(_PROVIDER_LOTS)))))
+    return Lookup(dealt, ["lot"]).attach(asking, how="inner").drop("lot")
 
 
 def build_requests(runs: DataFrame, providers: DataFrame, default_city: str = DEFAULT_CITY) -> DataFrame:

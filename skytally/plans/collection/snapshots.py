@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.names import SNAPSHOT_FOLDER, city_slug, snapshot_key
+from skytally.functions.names import city_slug, path_segment, snapshot_key
 from skytally.operators.latest import keep_latest
 from skytally.plans.collection.payloads import decode_conditions
 from skytally.schemas import INSTANT, INT, LONG, TEXT, schema_of
-from skytally.session import cached
-from skytally.storage.objects import put_documents
+from skytally.session import cached, side_by_side
+from skytally.storage.objects import put_documents, stored_document
+from skytally.storage.records import RecordTable
 from skytally.storage.tables import KeyedTable, by_date, by_hash
 
-SNAPSHOT = schema_of(city_slug=TEXT, object_key=TEXT, city=TEXT, response_id=LONG, ingest_ts=INSTANT, document=TEXT)
+SNAPSHOT = schema_of(city_slug=TEXT, object_key=TEXT, city=TEXT, response_id=LONG, ingest_ts=INSTANT, stored_key=TEXT)
 FAILURE = schema_of(response_id=LONG, ingest_ts=INSTANT, city=TEXT, state=TEXT, status=INT, error=TEXT, document=TEXT)
 
 FETCH_ORDER = ("ingest_ts", "response_id")
@@ -55,37 +56,49 @@ class SnapshotStore:
     """Snapshots under `root`.
 
     `weather_data/<slug>.json` holds each city's payload for readers without Spark. The table
-    `snapshot_index` records which fetch that was, so that an older one can never replace it, and
-    `failed_fetches` lists each fetch that brought no payload, once.
+    `snapshot_index` records which fetch that was, so that an older one can never replace it. Its `stored_key`
+    is the object's real path, which differs from `object_key` where a slug is too long for a file name or has
+    a separator or `%`. The table `failed_fetches` lists each fetch that brought no payload, once.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.objects_path = f"{root}/{SNAPSHOT_FOLDER}"
-        self.failures = KeyedTable(
-            spark, f"{root}/failed_fetches", FAILURE, by_date("ingest_ts"), FETCH_ORDER, FETCH_ORDER
-        )
+        self.spark = spark
+        self.root = root
+        self.failures = RecordTable(spark, f"{root}/failed_fetches", FAILURE, by_date("ingest_ts"), ["response_id"])
         self.index = KeyedTable(
             spark, f"{root}/snapshot_index", SNAPSHOT, by_hash("city_slug"), ["city_slug"], FETCH_ORDER
         )
 
     def update(self, responses: DataFrame) -> int:
-        """Store newer payloads and return the number of failed fetches. Other cities' objects are not touched."""
+        """Store newer payloads and return the number of failed fetches. No other object is touched."""
         # Each failed fetch is a key of its own, so that one pass leaves the failures and each slug's newest payload.
         failed = F.col("city_slug").isNull()
         fetches = _as_fetches(responses).withColumn("failure", F.when(failed, F.col("response_id")))
         newest = keep_latest(fetches, ["city_slug", "failure"], FETCH_ORDER)
-        with cached(newest.select(*SNAPSHOT.names, "state", "status", "error")) as kept:
-            self._store(kept.where(~failed))
-            self.failures.upsert(kept.where(failed))
-            return kept.where(failed).count()
-
-    def _store(self, fetches: DataFrame) -> None:
-        folders = self.index.folders_of(fetches)
-        self.index.upsert(fetches, folders=folders)
-        current = self.index.read(folders).join(fetches, "city_slug", "left_semi")
-        put_documents(current.selectExpr("city_slug AS name", "document AS content"), self.objects_path)
+        newest = newest.withColumn("stored_key", snapshot_key(path_segment(F.col("city_slug"))))
+        with cached(newest.select(*SNAPSHOT.names, "state", "status", "error", "document")) as kept:
+            by_folder = dict(kept.groupBy(F.when(~failed, self.index.layout.value)).count().collect())
+            failures = by_folder.pop(None, 0)
+            side_by_side(
+                self.spark,
+                lambda: self._store(kept.where(~failed), sorted(by_folder)),
+                lambda: self.failures.add_new(kept.where(failed)),
+            )
+        return failures
+
+    def _store(self, fetches: DataFrame, folders: list[str]) -> None:
+        """The objects go first, so that after a stop the index still shows them as due."""
+        if folders:
+            with cached(self.index.changes(fetches, folders)) as changes:
+                put_documents(fetches.join(changes, "city_slug", "left_semi"), self.root)
+                self.index.apply(changes, folders)
+
+    def read(self) -> DataFrame:
+        """Every snapshot, with the `document` that its object holds."""
+        return self.index.read().withColumn("document", stored_document(self.spark, self.root))
 
     def find(self, slug: str) -> DataFrame:
-        """One slug's snapshot, read from its folder of the index alone."""
-        wanted = self.index.spark.range(1).select(F.lit(slug).alias("city_slug"))
-        return self.index.read(self.index.folders_of(wanted)).where(F.col("city_slug") == slug)
+        """One slug's snapshot, read from its folder of the index and its object alone."""
+        wanted = self.spark.range(1).select(F.lit(slug).alias("city_slug"))
+        entry = self.index.read(self.index.folders_of(wanted)).where(F.col("city_slug") == slug)
+        return entry.withColumn("document", stored_document(self.spark, self.root))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from skytally.functions.times import hour_number, hour_of_day
 from skytally.operators.joins import Lookup
 from skytally.plans.analytics.readings import city_readings, hourly_temperatures, hours_away
-from skytally.schemas import DOUBLE, INT, LONG, OBSERVATION, TEXT, schema_of
+from skytally.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from skytally.sources.tables import read_table
 from skytally.storage import writes
+from skytally.storage.lake import read_observations
 
 HORIZON = 3
 
@@ -27,7 +28,7 @@ def train_profile_model(spark: SparkSession, observations_path: str, model_root:
     `cities` holds each city's normal temperature and usual change. `network` holds the change over
     all cities, and the `reversion`: the extra change per degree by which a city is above its normal.
     """
-    hourly = hourly_temperatures(city_readings(read_table(spark, observations_path, OBSERVATION)))
+    hourly = hourly_temperatures(city_readings(read_observations(spark, observations_path)))
     profiles = (
         hourly.withColumn("change", hours_away("temp_c", HORIZON) - F.col("temp_c"))
         .dropna(subset=["change"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -14,9 +14,8 @@ from skytally.functions.measures import mentions_rain, plausible
 from skytally.functions.times import hour_number
 from skytally.plans.analytics.readings import city_hours, city_readings, hours_away, this_hour
 from skytally.plans.forecasting.training import daily_cycle, fit_pipeline, is_held_out, is_training, report_errors
-from skytally.schemas import OBSERVATION
 from skytally.session import materialize
-from skytally.sources.tables import read_table
+from skytally.storage.lake import read_observations
 
 _NOT_INPUTS = ("city", "hour_no", "wet_now", "wet_next")
 
@@ -63,8 +62,8 @@ def predict(model: PipelineModel, examples: DataFrame) -> DataFrame:
     return model.transform(examples).select("city", this_hour("origin_hour"), "wet_now", "wet_next", chance)
 
 
-def _read_examples(spark: SparkSession, observations_path: str) -> DataFrame:
-    return build_examples(city_readings(read_table(spark, observations_path, OBSERVATION)))
+def _read_examples(spark: SparkSession, observations_path: str, first_date: date | None = None) -> DataFrame:
+    return build_examples(city_readings(read_observations(spark, observations_path, first_date)))
 
 
 def train_rain_model(spark: SparkSession, observations_path: str, model_root: str, cutoff: datetime) -> DataFrame:
@@ -82,6 +81,10 @@ def train_rain_model(spark: SparkSession, observations_path: str, model_root: st
 
 
 def score_rain(spark: SparkSession, observations_path: str, model_root: str, since: datetime) -> DataFrame:
-    """Give the chance of rain after every city hour since a time, with a saved model."""
-    examples = _read_examples(spark, observations_path).where(is_held_out(since))
+    """Give the chance of rain after every city hour since a time, with a saved model.
+
+    Only the dates that the model's inputs look back on are read.
+    """
+    first_needed = since.astimezone(UTC).date() - timedelta(days=1)
+    examples = _read_examples(spark, observations_path, first_needed).where(is_held_out(since))
     return predict(PipelineModel.load(f"{model_root}/model"), examples)

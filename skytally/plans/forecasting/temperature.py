@@ -6,7 +6,7 @@ change that the city usually sees at this hour, so it also serves cities that it
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from skytally.functions.times import hour_of_day
 from skytally.plans.analytics.readings import city_hours, city_readings, hourly_temperatures, hours_away, this_hour
 from skytally.plans.forecasting.training import daily_cycle, fit_pipeline, is_held_out, is_training, report_errors
-from skytally.schemas import OBSERVATION
 from skytally.session import materialize
-from skytally.sources.tables import read_table
+from skytally.storage.lake import read_observations
 
 HORIZON = 3
 
@@ -65,8 +64,8 @@ def predict(model: PipelineModel, examples: DataFrame) -> DataFrame:
     return model.transform(examples).select("city", this_hour("origin_hour"), "temp_c", "actual_temp_c", forecast)
 
 
-def _read_examples(spark: SparkSession, observations_path: str) -> DataFrame:
-    return build_examples(hourly_temperatures(city_readings(read_table(spark, observations_path, OBSERVATION))))
+def _read_examples(spark: SparkSession, observations_path: str, first_date: date | None = None) -> DataFrame:
+    return build_examples(hourly_temperatures(city_readings(read_observations(spark, observations_path, first_date))))
 
 
 def train_temperature_model(
@@ -85,6 +84,10 @@ def train_temperature_model(
 
 
 def score_temperatures(spark: SparkSession, observations_path: str, model_root: str, since: datetime) -> DataFrame:
-    """Forecast three hours ahead from every city hour since a time, with a saved model."""
-    examples = _read_examples(spark, observations_path).where(is_held_out(since))
+    """Forecast three hours ahead from every city hour since a time, with a saved model.
+
+    Only the dates that the model's inputs look back on are read.
+    """
+    first_needed = since.astimezone(UTC).date() - timedelta(days=_HISTORY_DAYS + 1)
+    examples = _read_examples(spark, observations_path, first_needed).where(is_held_out(since))
     return predict(PipelineModel.load(f"{model_root}/model"), examples)

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import logging
 from dataclasses import asdict, dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.times import DEFAULT_ZONE
+from skytally.functions.times import DEFAULT_ZONE, compact_text, hour_number, hour_start
 from skytally.plans.ingestion import merge, normalize
-from skytally.schemas import EXPORTED_OBSERVATION, OBSERVATION, POLL, POLL_CYCLE
+from skytally.schemas import EXPORTED_OBSERVATION, POLL, POLL_CYCLE
 from skytally.session import cached, side_by_side
 from skytally.sources.tables import read_table
 from skytally.storage import writes
-from skytally.storage.lake import Lake
+from skytally.storage.lake import Lake, read_observations
 from skytally.storage.tables import KeyedTable, observation_table
 
 log = logging.getLogger(__name__)
@@ -31,6 +32,15 @@ class IngestReport:
     n_files: int = 0
 
 
+@dataclass(frozen=True)
+class ArchiveReport:
+    """The files that a named batch has in the lake."""
+
+    batch: str
+    n_files: int
+    files: list[str]
+
+
 class Ingestion:
     """Writes batches of polls to the keyed table and the lake, for the batch job and the stream alike.
 
@@ -48,7 +58,6 @@ class Ingestion:
 
     def apply(self, polls: DataFrame, batch: str) -> IngestReport:
         """Ingest a named batch. After a stop at any point, the same call finishes it without doubling anything."""
-        self.table.restore()
         with cached(normalize.screen_polls(polls, self.zone)) as screened:
             folder_if_accepted = F.when(F.col("reason").isNull(), self.table.layout.value)
             rows_by_folder = dict(screened.groupBy(folder_if_accepted).count().collect())
@@ -96,25 +105,60 @@ def ingest_polls(
     return ingestion.apply(read_table(spark, polls_path, POLL), batch or writes.new_batch_name())
 
 
-def archive_polls(spark: SparkSession, polls_path: str, lake_root: str, zone: str = DEFAULT_ZONE) -> None:
-    """Append the observations of landed polls to the lake alone, repeats included."""
-    Lake(spark, lake_root).append(normalize.to_observations(read_table(spark, polls_path, POLL), zone))
+def _archive(observations: DataFrame, lake_root: str, batch: str | None) -> ArchiveReport:
+    batch = batch or writes.new_batch_name()
+    files = Lake(observations.sparkSession, lake_root).append_once(observations, batch)
+    return ArchiveReport(batch, len(files), files)
+
+
+def archive_polls(
+    spark: SparkSession, polls_path: str, lake_root: str, batch: str | None = None, zone: str = DEFAULT_ZONE
+) -> ArchiveReport:
+    """Append the observations of landed polls to the lake alone, repeats included. A named `batch` lands once."""
+    return _archive(normalize.to_observations(read_table(spark, polls_path, POLL), zone), lake_root, batch)
+
+
+def archive_hours(
+    spark: SparkSession,
+    polls_path: str,
+    lake_root: str,
+    since: datetime | None = None,
+    zone: str = DEFAULT_ZONE,
+    one_file_each: bool = False,
+) -> list[ArchiveReport]:
+    """Archive landed polls as one batch per UTC hour of their arrival, named after that hour's start.
+
+    An hour lands once, so run this on complete hours only. Hours before that of `since` are not read.
+    With `one_file_each`, a batch never splits a large folder over several files and tasks.
+    """
+    polls, arrival_hour = read_table(spark, polls_path, POLL), hour_start(hour_number("ingest_ts"))
+    if since:
+        polls = polls.where(F.col("ingest_ts") >= hour_start(hour_number(F.lit(since))))
+    named = normalize.to_observations(polls, zone).withColumn(writes.BATCH_COLUMN, compact_text(arrival_hour))
+    with cached(named):
+        batches = Lake(spark, lake_root).append_batches(named, one_file_each)
+    return [ArchiveReport(batch, len(files), files) for batch, files in batches.items()]
 
 
-def backfill_exports(spark: SparkSession, exports_path: str, lake_root: str) -> None:
-    """Append exported observations to the lake, leaving out the rows whose time cannot be read."""
+def backfill_exports(spark: SparkSession, exports_path: str, lake_root: str, batch: str | None = None) -> ArchiveReport:
+    """Append the exported observations whose time can be read to the lake. A named `batch` lands once."""
     exports = normalize.readable_exports(read_table(spark, exports_path, EXPORTED_OBSERVATION))
-    Lake(spark, lake_root).append(exports.withColumn("seq", normalize.swap_numbering("import_id")))
+    return _archive(exports.withColumn("seq", normalize.swap_numbering("import_id")), lake_root, batch)
 
 
 def merge_observations(
     spark: SparkSession, observations_path: str, table_path: str, hourly_folders: bool = False
 ) -> None:
     """Merge observations, such as a lake's `weather` folder, into the keyed table, creating it if need be."""
-    observations = read_table(spark, observations_path, OBSERVATION)
+    observations = read_observations(spark, observations_path)
     observation_table(spark, table_path, hourly_folders).upsert(observations, stored_wins_ties=True)
 
 
+def compact_table(spark: SparkSession, table_path: str) -> None:
+    """Drop the keyed table's superseded rows, so that any Parquet reader sees one row per reading."""
+    observation_table(spark, table_path).compact()
+
+
 def quarantine_polls(spark: SparkSession, polls_path: str, quarantine_path: str) -> DataFrame:
     """Write the polls that cannot become observations to a new table, in one folder per reason."""
     screened = normalize.screen_polls(read_table(spark, polls_path, POLL))
@@ -124,5 +168,5 @@ def quarantine_polls(spark: SparkSession, polls_path: str, quarantine_path: str)
 def audit_cycles(spark: SparkSession, polls_path: str, cycles_path: str, table_path: str, audit_path: str) -> DataFrame:
     """Write a new audit table that says what each poll cycle would do to the keyed table as it stands."""
     observations = normalize.observation_keys(read_table(spark, polls_path, POLL))
-    stored, cycles = read_table(spark, table_path, OBSERVATION), read_table(spark, cycles_path, POLL_CYCLE)
+    stored, cycles = read_observations(spark, table_path), read_table(spark, cycles_path, POLL_CYCLE)
     return writes.create(merge.summarize_cycles(observations, stored, cycles), audit_path)

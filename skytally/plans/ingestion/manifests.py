@@ -1,4 +1,4 @@
-"""Which lake objects each poll cycle produces."""
+"""Which lake objects each poll cycle produces, and which ones a lake really holds."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.names import lake_folder, lake_object_prefix
-from skytally.storage.lake import FOLDERS, with_folders
+from skytally.storage.lake import FOLDERS, Lake, with_folders
 
 
 def _cycle_folders(observations: DataFrame) -> DataFrame:
@@ -25,6 +25,17 @@ def list_objects(observations: DataFrame, cycles: DataFrame) -> DataFrame:
     return with_object_prefix(_cycle_folders(observations), cycles)
 
 
+def stored_objects(lake: Lake) -> DataFrame:
+    """One row per data file, as read from it. `batch_tag` is null for a file that no named batch wrote."""
+    files = lake.read_files().groupBy(*FOLDERS, "file_name").agg(
+        F.count("*").alias("row_count"), F.min("seq").alias("min_seq"), F.max("seq").alias("max_seq")
+    )
+    tag = F.regexp_substr("file_name", F.lit(r"(?<=^batch_).+(?=_[0-9a-f]{8}\.parquet$)")).alias("batch_tag")
+    key = F.concat_ws("/", lake_folder(), "file_name").alias("object_key")
+    objects = files.select(tag, *FOLDERS, key, "row_count", "min_seq", "max_seq")
+    return objects.withColumn("batch_files", F.count("*").over(Window.partitionBy("batch_tag")))
+
+
 def preview_folders(observations: DataFrame, shown: int = 5) -> DataFrame:
     """Per cycle, its number of lake folders and one line that names the first `shown` of them."""
     in_order = Window.partitionBy("cycle_id").orderBy(*FOLDERS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,14 @@ def lake_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lake(spark, root).read()
 
 
+def archive_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of a new lake after the polls are archived hour by hour, and the last hour then once more."""
+    polls, root = table_path(data_dir, "provider_polls"), workspace(spark, "lake")
+    if reports := jobs.archive_hours(spark, polls, root, one_file_each=True):
+        jobs.archive_hours(spark, polls, root, datetime.fromisoformat(f"{reports[-1].batch}Z"), one_file_each=True)
+    return manifests.stored_objects(Lake(spark, root))
+
+
 def backfill_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new lake after the exported observations are loaded into it."""
     root = workspace(spark, "lake")

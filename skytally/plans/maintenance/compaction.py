@@ -50,7 +50,7 @@ def compact(
 
 def _census(lake: Lake, dates: tuple[date | None, date | None], *totals: Column) -> DataFrame:
     """Per folder: its `rows`, its `files`, which are counted by their first rows, and the given totals."""
-    folders = lake.read(*dates, with_row_index=True).groupBy(*FOLDERS)
+    folders = lake.read_files(*dates).groupBy(*FOLDERS)
     return folders.agg(F.count("*").alias("rows"), F.count_if(F.col("row_index") == 0).alias("files"), *totals)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, StructType
 from skytally.functions.measures import plausible
 from skytally.functions.times import utc_date
 from skytally.schemas import DOUBLE, INSTANT, LONG, OBSERVATION, READING_KEY, READING_VERSION, TEXT, schema_of
-from skytally.sources.tables import read_table
+from skytally.storage.lake import read_observations
 from skytally.storage.tables import FolderTable, KeyedTable, Layout, by_date
 
 _READING = StructType([OBSERVATION[name] for name in (*READING_KEY, *READING_VERSION, "temp_c")])
@@ -67,7 +67,7 @@ def refresh_summary(
     ingested_before: datetime | None = None,
 ) -> None:
     """Bring the daily summary up to date with the observations ingested in a span of time, or with all."""
-    observations = read_table(spark, observations_path, OBSERVATION)
+    observations = read_observations(spark, observations_path)
     if ingested_from:
         observations = observations.where(F.col("ingest_ts") >= ingested_from)
     if ingested_before:

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.times import utc_date
-from skytally.schemas import OBSERVATION, READING_KEY, READING_VERSION
+from skytally.schemas import READING_KEY, READING_VERSION
 from skytally.session import materialize
-from skytally.sources.tables import read_table
 from skytally.storage import writes
-from skytally.storage.lake import Lake, with_folders
+from skytally.storage.lake import Lake, read_observations, with_folders
 
 DRIFT_CLASSES = ("lake_only", "store_only", "in_step", "store_behind", "lake_behind")
 
@@ -47,9 +46,19 @@ def count_drift(drifted: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(spark: SparkSession, table_path: str, observations_path: str, drift_path: str) -> DataFrame:
-    """Write the keys on which the keyed table and the lake differ to a new table, and return the daily counts."""
-    stored, lake = read_table(spark, table_path, OBSERVATION), read_table(spark, observations_path, OBSERVATION)
+def reconcile(
+    spark: SparkSession,
+    table_path: str,
+    observations_path: str,
+    drift_path: str,
+    first_date: date | None = None,
+    last_date: date | None = None,
+) -> DataFrame:
+    """Write the keys on which the keyed table and the lake differ to a new table, and return the daily counts.
+
+    The given UTC dates are compared, or all.
+    """
+    stored, lake = (read_observations(spark, path, first_date, last_date) for path in (table_path, observations_path))
     drifted = writes.create(classify_keys(stored, lake).where(F.col("drift") != "in_step"), drift_path)
     return count_drift(drifted, stored)
 
@@ -70,7 +79,7 @@ def repair_lake(spark: SparkSession, table_path: str, lake_root: str, history_pa
     lake = Lake(spark, lake_root)
     archived = lake.read().select("seq")
     if history_path:
-        archived = archived.union(read_table(spark, history_path, OBSERVATION).select("seq"))
-    missing = materialize(missing_from_lake(read_table(spark, table_path, OBSERVATION), archived))
+        archived = archived.union(read_observations(spark, history_path).select("seq"))
+    missing = materialize(missing_from_lake(read_observations(spark, table_path), archived))
     lake.append(missing)
     return with_folders(missing.select("seq", *missing.drop("seq").columns))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,10 +11,9 @@ from skytally.functions.measures import LIMITS, difference, is_plausible, plausi
 from skytally.functions.times import DAY, HOUR, micros, micros_between, utc_date
 from skytally.operators.sequences import collapse_runs, overlapping_slices, time_slices
 from skytally.plans.analytics.readings import city_readings, with_temperature
-from skytally.schemas import OBSERVATION
 from skytally.session import materialize
-from skytally.sources.tables import read_table
 from skytally.storage import writes
+from skytally.storage.lake import read_observations
 
 
 def tally_measures(readings: DataFrame) -> DataFrame:
@@ -56,9 +55,16 @@ def impossible_readings(tallies: DataFrame) -> DataFrame:
     return tallies.where(F.col("invalid_count") > 0).select("source", "suspect.*", "measure")
 
 
-def check_quality(spark: SparkSession, observations_path: str, quarantine_path: str) -> DataFrame:
-    """Write the impossible readings to a new quarantine table, and return the profile of all measures."""
-    tallies = materialize(tally_measures(city_readings(read_table(spark, observations_path, OBSERVATION))))
+def check_quality(
+    spark: SparkSession,
+    observations_path: str,
+    quarantine_path: str,
+    first_date: date | None = None,
+    last_date: date | None = None,
+) -> DataFrame:
+    """Write the impossible readings of some UTC dates, or of all, to a new table, and profile all measures."""
+    observations = read_observations(spark, observations_path, first_date, last_date)
+    tallies = materialize(tally_measures(city_readings(observations)))
     writes.create(impossible_readings(tallies), quarantine_path, ["measure"])
     return profile_measures(tallies)
 

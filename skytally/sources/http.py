@@ -52,6 +52,10 @@ def http_get(url: str, timeout_sec: float) -> tuple[int, str]:
         return response.status, response.read().decode("utf-8", errors="replace")
 
 
+def _now() -> datetime:
+    return datetime.now(UTC)
+
+
 @dataclass(frozen=True)
 class Fetcher:
     """How providers are called.
@@ -66,6 +70,7 @@ class Fetcher:
     workers: int = 4
     timeout_sec: float = 10.0
     transport: Transport = http_get
+    clock: Callable[[], datetime] = _now
 
     def fetch(self, requests: DataFrame, first_id: int = 0) -> DataFrame:
         """One answer per request.
@@ -101,8 +106,8 @@ class Fetcher:
         try:
             status, body = self.transport(url, self.timeout_sec)
         except Exception as failure:
-            return datetime.now(UTC), None, None, _redacted(f"{type(failure).__name__}: {failure}", secrets)
-        return datetime.now(UTC), status, _redacted(body, secrets), None
+            return self.clock(), None, None, _redacted(f"{type(failure).__name__}: {failure}", secrets)
+        return self.clock(), status, _redacted(body, secrets), None
 
 
 def _redacted(text: str, secrets: Mapping[str, str]) -> str:

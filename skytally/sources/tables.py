@@ -12,44 +12,21 @@ from skytally.schemas import TABLES
 from skytally.session import configure
 from skytally.storage.files import Folder
 
-_JSON_COLUMNS = {"body", "payload"}
-
-# Spark gives a scan task at least the first amount of a file; the second is enough JSON to be worth a task.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_JSON_PER_TASK_BYTES = 64 * 1024
-
-# A backlog is worked through in batches of this size, so that state is freed and progress is saved on the way.
-_LARGEST_BATCH_BYTES = 256 * 1024**3
-
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file, or a folder of them."""
-    rows = configure(spark).read.schema(schema).parquet(path).selectExpr(*schema.names)
-    return _spread_for_parsing(rows, path)
+    return configure(spark).read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
 def stream_table(
     spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The files that land in a folder as a stream, oldest first. A single file is a stream of one batch."""
-    options = dict(options or {})
-    if "maxFilesPerTrigger" not in options:
-        options.setdefault("maxBytesPerTrigger", str(_LARGEST_BATCH_BYTES))
-    reader = configure(spark).readStream.schema(schema).options(**options)
-    if Folder(spark, path).file_size() is None:
-        return reader.parquet(path)
-    # The file source takes only folders and patterns.
-    parent, name = posixpath.split(path)
-    return _spread_for_parsing(reader.parquet(posixpath.join(parent, f"{{{name}}}")), path)
-
-
-def _spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
-    """Share out a lone file of JSON whose few splits would leave most cores idle. Larger input is never shuffled."""
-    size = Folder(rows.sparkSession, path).file_size() if _JSON_COLUMNS.intersection(rows.columns) else None
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if size is None or not 2 * _JSON_PER_TASK_BYTES <= size < cores * _SMALLEST_SPLIT_BYTES / 2:
-        return rows
-    return rows.repartition(min(cores, size // _JSON_PER_TASK_BYTES))
+    if Folder(spark, path).is_file():
+        # The file source takes only folders and patterns.
+        parent, name = posixpath.split(path)
+        path = posixpath.join(parent, f"{{{name}}}")
+    return configure(spark).readStream.schema(schema).options(**(options or {})).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from skytally.storage.files import Folder
 KAFKA_SCHEME = "kafka://"
 
 _LINES = schema_of(value=TEXT, topic=TEXT)
+_STREAMED, _PUBLISHED = "streamed", "published"
 
 
 @dataclass(frozen=True)
@@ -53,35 +55,42 @@ class KafkaTopics:
 
 @dataclass(frozen=True)
 class FolderTopics:
-    """One subfolder per topic, one line per message.
+    """One line per message, in `streamed/topic=T` and `published/topic=T`. Readers get both.
 
-    A streaming publisher keeps a commit log here, which makes its output exactly once. Readers see
-    only the files in that log, so such a folder cannot be shared with another publisher.
+    A streaming publisher keeps a commit log, which makes its output exactly once but hides all other files
+    beside it. So batches have a folder of their own, and a root takes one stream.
     """
 
     root: str
 
     def publish(self, messages: DataFrame) -> None:
         """Add a batch, and return once all of it is committed."""
-        messages.select("value", "topic").write.mode("append").partitionBy("topic").text(self.root)
+        messages.select("value", "topic").write.mode("append").partitionBy("topic").text(f"{self.root}/{_PUBLISHED}")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that adds a stream."""
         lines = messages.select("value", "topic")
-        return lines.writeStream.format("text").partitionBy("topic").option("path", self.root)
+        return lines.writeStream.format("text").partitionBy("topic").option("path", f"{self.root}/{_STREAMED}")
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str], options: Mapping[str, str]) -> DataFrame:
         """The topics from their beginning, as a stream."""
-        return self._deliver(spark.readStream.schema(_LINES).options(**options).text(self.root), topics)
+        # A stream learns its folders' columns when it starts, which may be before anything is published.
+        topic = F.regexp_extract("_metadata.file_path", "/topic=([^/]*)/[^/]*$", 1).alias("topic")
+        reader, streams = spark.readStream.options(recursiveFileLookup="true", **options), []
+        for side in (_STREAMED, _PUBLISHED):
+            Folder(spark, f"{self.root}/{side}").create()
+            streams.append(reader.text(f"{self.root}/{side}").select("value", topic))
+        return self._deliver(streams, topics)
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """Everything published to the topics so far."""
-        if not Folder(spark, self.root).find("topic=*"):
-            return self._deliver(empty_table(spark, _LINES), topics)
-        return self._deliver(spark.read.schema(_LINES).text(self.root), topics)
+        sides = [side for side in (_STREAMED, _PUBLISHED) if Folder(spark, self.root).find(f"{side}/topic=*")]
+        lines = [spark.read.schema(_LINES).text(f"{self.root}/{side}") for side in sides]
+        return self._deliver(lines or [empty_table(spark, _LINES)], topics)
 
     @staticmethod
-    def _deliver(lines: DataFrame, topics: Sequence[str]) -> DataFrame:
+    def _deliver(sides: Sequence[DataFrame], topics: Sequence[str]) -> DataFrame:
+        lines = reduce(DataFrame.union, sides)
         return lines.where(F.col("topic").isin(*topics)).select("topic", F.col("value").alias("payload"))
 
 

@@ -30,10 +30,13 @@ class Folder:
         """Whether anything has been written here."""
         return self._files.exists(self._hadoop_path(self.path))
 
-    def file_size(self) -> int | None:
-        """The size in bytes if the location turns out to be a single file, else None."""
-        location = self._hadoop_path(self.path)
-        return self._files.getFileStatus(location).getLen() if self._files.isFile(location) else None
+    def is_file(self) -> bool:
+        """Whether the location turns out to be a single file."""
+        return self._files.isFile(self._hadoop_path(self.path))
+
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._files.mkdirs(self._hadoop_path(self.path))
 
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""

@@ -6,14 +6,16 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from skytally.functions.names import LAKE_FOLDER
 from skytally.functions.times import date_text, hour_text
 from skytally.schemas import LONG, OBSERVATION, TEXT, schema_of
-from skytally.sources.tables import empty_table
+from skytally.session import configure
+from skytally.sources.tables import empty_table, read_table
 from skytally.storage import writes
 from skytally.storage.files import Folder
+from skytally.storage.tables import observation_table
 
 FOLDERS = ("source", "dt", "hour")
 
@@ -40,25 +42,19 @@ class Lake:
         """Add a named batch unless the lake already has it, and return the paths of the batch's files."""
         return writes.append_once(with_folders(observations.select(*OBSERVATION.names)), self.path, batch, FOLDERS)
 
-    def read(
-        self, first_date: date | None = None, last_date: date | None = None, *, with_row_index: bool = False
-    ) -> DataFrame:
-        """The rows, with `dt` and `hour` as text. Folders outside the given UTC dates are not even listed.
-
-        On request, `row_index` is added: each row's position in its file, from 0.
-        """
-        extras = {"row_index": LONG} if with_row_index else {}
-        root = Folder(self.spark, self.path)
-        if first_date is None and last_date is None:
-            paths = [self.path] if root.find("source=*") else []
-        else:
-            first, last = (first_date or date.min).isoformat(), (last_date or date.max).isoformat()
-            days = [day for day in root.find("source=*/dt=*") if first <= day.rpartition("=")[2] <= last]
-            paths = [f"{self.path}/{day}" for day in days]
-        if not paths:
-            return empty_table(self.spark, StructType([*self.schema, *schema_of(**extras)]))
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-        return rows.select(*self.schema.names, *[f"_metadata.{name}" for name in extras])
+    def append_batches(self, observations: DataFrame, one_file_each: bool = False) -> dict[str, list[str]]:
+        """`append_once` for every batch that the column `batch` names. The observations are read twice."""
+        placed = with_folders(observations.select(*OBSERVATION.names, writes.BATCH_COLUMN))
+        arrange = writes.one_file_each if one_file_each else writes.balanced
+        return writes.append_batches(placed, self.path, FOLDERS, arrange)
+
+    def read(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame:
+        """The rows, with `dt` and `hour` as text. Folders outside the given UTC dates are not even listed."""
+        return _read_folders(self.spark, self.path, first_date, last_date)
+
+    def read_files(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame:
+        """The rows of the folders' files, each with its `file_name` and its `row_index` there, from 0."""
+        return _scan(self.spark, self.path, first_date, last_date, file_name=TEXT, row_index=LONG)
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The rows observed from `start` up to but not including `end`, from those hours' folders alone."""
@@ -71,3 +67,50 @@ class Lake:
             .where(F.concat_ws(" ", "dt", "hour").between(first_hour, last_hour))
             .where(F.col("obs_time_utc").between(first, last))
         )
+
+
+def _date_span(first_date: date | None, last_date: date | None) -> tuple[str, str]:
+    return (first_date or date.min).isoformat(), (last_date or date.max).isoformat()
+
+
+def _scan(
+    spark: SparkSession, path: str, first_date: date | None, last_date: date | None, **extras: DataType
+) -> DataFrame:
+    root, (first, last) = Folder(spark, path), _date_span(first_date, last_date)
+    if first_date is None and last_date is None:
+        paths = [root.path] if root.find("source=*") else []
+    else:
+        paths = [f"{root.path}/{day}" for day in root.find("source=*/dt=*") if first <= day.rpartition("=")[2] <= last]
+    if not paths:
+        return empty_table(spark, StructType([*Lake.schema, *schema_of(**extras)]))
+    rows = configure(spark).read.schema(Lake.schema).option("basePath", root.path).parquet(*paths)
+    return rows.selectExpr(*Lake.schema.names, *[f"_metadata.{name}" for name in extras])
+
+
+def _read_folders(spark: SparkSession, path: str, first_date: date | None, last_date: date | None) -> DataFrame:
+    """The stored rows, and those of any folder that a stopped compaction has removed and not yet put back."""
+    rows, saved = _scan(spark, path, first_date, last_date), writes.saved_rows(spark, path, Lake.schema)
+    if saved is None:
+        return rows
+    saved = saved.where(F.col("dt").between(*_date_span(first_date, last_date)))
+    return rows.unionByName(saved.join(rows, [*FOLDERS, "seq"], "left_anti"))
+
+
+def read_observations(
+    spark: SparkSession, path: str, first_date: date | None = None, last_date: date | None = None
+) -> DataFrame:
+    """The observations of some UTC dates, or of all, in a lake's `weather` folder, a keyed table or plain Parquet.
+
+    Folders of other dates are not even listed. In plain Parquet, the dates skip row groups.
+    """
+    root, (first, last) = Folder(spark, path), _date_span(first_date, last_date)
+    layouts = {name.partition("=")[0] for name in root.find("{source=*,dt=*,dt_hour=*,_rewrites}")}
+    if "source" in layouts:
+        return _read_folders(spark, path, first_date, last_date).drop("dt", "hour")
+    if layouts:
+        table = observation_table(configure(spark), path)
+        return table.read([folder for folder in table.all_folders() if first <= folder[: len(last)] <= last])
+    rows = read_table(spark, path, OBSERVATION)
+    if first_date:
+        rows = rows.where(f"obs_time_utc >= TIMESTAMP '{first} 00:00:00Z'")
+    return rows.where(f"obs_time_utc <= TIMESTAMP '{last} 23:59:59.999999Z'") if last_date else rows

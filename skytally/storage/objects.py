@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import hashlib
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.session import ship_with_tasks
 from skytally.storage.files import Folder
 
 ship_with_tasks(__name__)
 
-_LONGEST_NAME_BYTES = 240
 _OBJECT_STORES = ("s3", "gcs")
 _JSON_CONTENT = {"Content-Type": "application/json"}
 
@@ -30,31 +30,43 @@ def locate(address: str) -> tuple[fs.FileSystem, str]:
     return files, base.rstrip("/") + path
 
 
-def object_name(name: str) -> str:
-    """A name from the data as a single path segment: separators are escaped and an overlong name is hashed."""
-    escaped = re.sub(r"[%/\\\x00-\x1f]", lambda found: f"%{ord(found.group()):02X}", name)
-    if len(escaped.encode()) > _LONGEST_NAME_BYTES:
-        return "%%" + hashlib.sha256(name.encode()).hexdigest()
-    return escaped
+def put_documents(documents: DataFrame, root: str) -> None:
+    """Store each row's JSON `document` under its `stored_key`, a path below `root`.
 
-
-def put_documents(documents: DataFrame, folder: str) -> int:
-    """Store each row's JSON `content` as `<name>.json`, and return how many were stored.
-
-    Spark's writers choose their own file names, so the tasks do this themselves. Names must be
+    Spark's writers choose their own file names, so the tasks do this themselves. Keys must be
     distinct; a task that is retried then only writes the same bytes again.
     """
-    address = Folder(documents.sparkSession, folder).address()
+    address = Folder(documents.sparkSession, root).address()
 
     def put_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = locate(address)
-        files.create_dir(path)
+        (files, path), made = locate(address), set()
         for batch in batches:
             for row in batch.to_pylist():
-                _put(files, path, object_name(row["name"]) + ".json", row["content"].encode())
-            yield batch.select(["name"])
+                folder, name = posixpath.split(f"{path}/{row['stored_key']}")
+                if folder not in made:
+                    files.create_dir(folder)
+                    made.add(folder)
+                _put(files, folder, name, row["document"].encode())
+            yield batch.select(["stored_key"])
+
+    stored = documents.select("stored_key", "document").mapInArrow(put_all, "stored_key string")
+    stored.write.format("noop").mode("append").save()
+
+
+def stored_document(spark: SparkSession, root: str) -> Column:
+    """The content of the object at each row's `stored_key`. Spark's readers would skip names such as `_a.json`."""
+    address = Folder(spark, root).address()
+
+    def get_all(keys: pa.Array) -> pa.Array:
+        files, path = locate(address)
+        return pa.array([_get(files, f"{path}/{key}") for key in keys.to_pylist()], pa.string())
+
+    return F.arrow_udf(get_all, "string")("stored_key")
+
 
-    return documents.mapInArrow(put_all, "name string").count()
+def _get(files: fs.FileSystem, path: str) -> bytes:
+    with files.open_input_stream(path, compression=None) as stream:
+        return stream.read()
 
 
 def _put(files: fs.FileSystem, folder: str, name: str, content: bytes) -> None:

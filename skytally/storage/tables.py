@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections import Counter
+from collections.abc import Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +13,15 @@ from pyspark.sql.types import StructType
 
 from skytally.functions.times import date_text, hour_text
 from skytally.operators.latest import keep_latest
-from skytally.schemas import OBSERVATION, READING_KEY, READING_VERSION
+from skytally.schemas import LONG, OBSERVATION, READING_KEY, READING_VERSION, schema_of
 from skytally.sources.tables import empty_table
 from skytally.storage import writes
 from skytally.storage.files import Folder
 
-# Up to this many folders, each task can write to all of them without making small files, which spares a shuffle.
-_FEW_FOLDERS = 4
+# A keyed table compacts itself when one folder has taken this many batches of changes.
+COMPACT_AFTER = 32
+
+_CHANGE_MARK = "_change_"
 
 
 class Layout(NamedTuple):
@@ -42,10 +46,6 @@ def by_hash(column: str, buckets: int = 16) -> Layout:
     return Layout("bucket", F.pmod(F.xxhash64(column), F.lit(buckets)).cast("string"))
 
 
-def _arrangement(folder_count: int) -> writes.Arrangement:
-    return writes.balanced if folder_count > _FEW_FOLDERS else writes.as_partitioned
-
-
 class FolderTable:
     """A Parquet table split into folders by a value that follows from each row."""
 
@@ -67,18 +67,20 @@ class FolderTable:
             raise ValueError(f"{self.path} holds data outside {prefix}... folders; load it into a new table.")
         return {name.removeprefix(prefix) for name in names}
 
-    def read(self, folders: Iterable[str] | None = None) -> DataFrame:
+    def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The stored rows, of the given folders or of all. Other folders are not even listed."""
-        stored = self.stored_folders()
-        wanted = sorted(stored if folders is None else stored.intersection(folders))
-        if not wanted:
-            return empty_table(self.spark, self.schema)
-        paths = [f"{self.path}/{self.layout.name}={folder}" for folder in wanted]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._scan(self._held(folders), self.schema)
+
+    def _held(self, folders: Collection[str] | None) -> set[str]:
+        return self.stored_folders() if folders is None else self.stored_folders().intersection(folders)
+
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        paths = [f"{self.path}/{self.layout.name}={folder}" for folder in sorted(folders)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
-    def append(self, rows: DataFrame, folder_count: int) -> None:
-        """Add rows to their folders, of which there are `folder_count`."""
-        writes.append(self._placed(rows), self.path, [self.layout.name], _arrangement(folder_count))
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to their folders."""
+        writes.append(self._placed(rows), self.path, [self.layout.name])
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the folders that `rows` belong in. The rows must not be read from this table."""
@@ -90,7 +92,12 @@ class FolderTable:
 
 
 class KeyedTable(FolderTable):
-    """One row per key, the greatest version winning. A key's folder must follow from the key alone."""
+    """One row per key, the greatest version winning. A key's folder must follow from the key alone.
+
+    An upsert appends just the rows that change something, and marks their folders. `read` resolves the marked
+    folders and `compact` rewrites them. Until then, a plain Parquet reader also sees superseded rows. Files
+    have two more columns: `revision` counts a key's changes, and `digest` hashes the row.
+    """
 
     def __init__(
         self,
@@ -104,44 +111,95 @@ class KeyedTable(FolderTable):
         super().__init__(spark, path, schema, layout)
         self.key = key
         self.version = version
+        self._file_schema = StructType([*schema, *schema_of(revision=LONG, digest=LONG)])
+        self._precedence = [*version, "revision"]
+
+    def read(self, folders: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of the given folders or of all. Only folders with changes are shuffled."""
+        return self._current(folders).drop("revision", "digest")
+
+    def all_folders(self) -> set[str]:
+        """The folders that exist, and any that a stopped compaction has removed and not yet put back."""
+        saved = self._saved(None)
+        return self.stored_folders().union([] if saved is None else self.folders_of(saved))
+
+    def _current(self, folders: Collection[str] | None) -> DataFrame:
+        if self._saved(folders) is not None:
+            return keep_latest(self._all_versions(folders), self.key, self._precedence)
+        held = self._held(folders)
+        changed = held.intersection(self._change_counts(folders))
+        settled = self._scan(held - changed, self._file_schema)
+        if not changed:
+            return settled
+        return settled.union(keep_latest(self._scan(changed, self._file_schema), self.key, self._precedence))
+
+    def _saved(self, folders: Collection[str] | None) -> DataFrame | None:
+        saved = writes.saved_rows(self.spark, self.path, self._file_schema)
+        return saved if saved is None or folders is None else saved.where(self.layout.value.isin(list(folders)))
+
+    def _all_versions(self, folders: Collection[str] | None) -> DataFrame:
+        stored, saved = self._scan(self._held(folders), self._file_schema), self._saved(folders)
+        return stored if saved is None else stored.union(saved)
+
+    def _change_counts(self, folders: Collection[str] | None = None) -> Counter[str]:
+        which = "*" if folders is None else "{" + ",".join(folders) + "}"
+        marks = Folder(self.spark, self.path).find(f"{self.layout.name}={which}/{_CHANGE_MARK}*")
+        return Counter(mark.partition("/")[0].partition("=")[2] for mark in marks)
 
     def upsert(self, batch: DataFrame, *, folders: Sequence[str] | None = None, stored_wins_ties: bool = False) -> None:
-        """Insert new keys and replace older rows whole. No key is deleted, and a repeat changes nothing.
+        """Insert new keys and replace older rows whole. No key is deleted, and a repeat writes no data.
 
         Pass `folders_of(batch)` as `folders` where it is already known, to save reading the batch twice.
         """
-        self.restore()
         folders = self.folders_of(batch) if folders is None else folders
-        # The union moves the plan to the table's session. That of a stateful stream has adaptive execution off.
-        rows = empty_table(self.spark, self.schema).union(batch.select(*self.schema.names))
-        self._merge(rows, folders, stored_wins_ties)
-
-    def restore(self) -> None:
-        """Finish any merge that was stopped while it swapped folders. Every upsert begins with this."""
-        with writes.interrupted_rewrites(self.spark, self.path, self.schema) as rescued:
+        if folders:
+            self.apply(self.changes(batch, folders, stored_wins_ties=stored_wins_ties), folders)
+
+    def changes(self, batch: DataFrame, folders: Sequence[str], *, stored_wins_ties: bool = False) -> DataFrame:
+        """The rows of a batch that would change the table. Only keys, versions and digests are read to tell."""
+        key, version = ", ".join(self.key), f"struct({', '.join(['0', *self.version])})"
+        # Windows and join share this key, and so one shuffle a side. Its hash comes first because that sorts fastest.
+        identity, on = [f"xxhash64({key}) AS key_hash", f"struct({key}) AS whole_key"], ["key_hash", "whole_key"]
+        digest = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in self.schema.names)}) AS digest"
+
+        offered = keep_latest(batch.selectExpr(*self.schema.names, digest, *identity), on, [*self.version, "digest"])
+        held = keep_latest(self._all_versions(folders).selectExpr("*", *identity), on, self._precedence)
+        held = held.selectExpr(*on, f"{version} AS held_version", "digest AS held_digest", "revision")
+        wins = "held_version IS NULL OR {0} > held_version"
+        if not stored_wins_ties:
+            wins += " OR {0} = held_version AND digest IS DISTINCT FROM held_digest"
+        winners = offered.join(held, on, "left").where(wins.format(version))
+        return winners.selectExpr(*self.schema.names, "coalesce(revision + 1, 0) AS revision", "digest")
+
+    def apply(self, changes: DataFrame, folders: Sequence[str]) -> None:
+        """Store the result of `changes`."""
+        self._add(changes, folders)
+        if max(self._change_counts(folders).values(), default=0) >= COMPACT_AFTER or self._saved(None) is not None:
+            self.compact()
+
+    def _add(self, rows: DataFrame, folders: Sequence[str]) -> None:
+        root = Folder(self.spark, self.path)
+        for folder in self._held(folders):
+            root.mark(f"{self.layout.name}={folder}/{_CHANGE_MARK}{uuid.uuid4().hex}")
+        self.append(rows)
+
+    def compact(self) -> None:
+        """Rewrite the folders that have changes, with their current rows alone. A stopped run loses nothing."""
+        with writes.interrupted_rewrites(self.spark, self.path, self._file_schema) as rescued:
             if rescued is not None:
-                self._merge(rescued, self.folders_of(rescued), stored_wins_ties=False)
-
-    def _merge(self, batch: DataFrame, folders: Sequence[str], stored_wins_ties: bool) -> None:
-        held = self.stored_folders().intersection(folders)
-        new_folders = len(folders) - len(held)
-        if new_folders and (not held or new_folders > _FEW_FOLDERS):
-            # New folders have nothing to lose, so a bulk of them is written once and not saved aside first.
-            is_held = self.layout.value.isin(held)
-            self.append(keep_latest(batch.where(~is_held), self.key, self.version), new_folders)
-            batch, folders = batch.where(is_held), sorted(held)
-        if held:
-            stored = self.read(held).withColumn("wins_ties", F.lit(stored_wins_ties))
-            contenders = stored.unionByName(batch.withColumn("wins_ties", F.lit(not stored_wins_ties)))
-            merged = keep_latest(contenders, self.key, [*self.version, "wins_ties"])
-            writes.rewrite_folders(self._placed(merged), self.path, [self.layout.name], _arrangement(len(folders)))
+                self._add(rescued, self.folders_of(rescued))
+        if changed := self._change_counts():
+            writes.rewrite_folders(self._placed(self._current(changed)), self.path, [self.layout.name], writes.balanced)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._file_schema.names, self.layout.value.alias(self.layout.name))
 
 
 def observation_table(spark: SparkSession, path: str, hourly_folders: bool = False) -> KeyedTable:
     """The keyed table of observations: one row per source, city and observation time.
 
-    A merge rewrites the folders that it touches. Create a table with `hourly_folders` if a whole day
-    is too much to rewrite per batch; from then on it is recognised by its folders.
+    A merge reads the keys of the folders that it touches. Create a table with `hourly_folders` if those of
+    a whole day are too many per batch; from then on it is recognised by its folders.
     """
     layout = by_hour if hourly_folders or Folder(spark, path).find("dt_hour=*") else by_date
     return KeyedTable(spark, path, OBSERVATION, layout("obs_time_utc"), READING_KEY, READING_VERSION)

@@ -6,6 +6,8 @@ import posixpath
 import re
 import secrets
 import uuid
+import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,6 +21,8 @@ from skytally.storage.files import Folder, ScratchFolder
 # Decides which task writes which rows, given the columns that name the folders.
 Arrangement = Callable[[DataFrame, Sequence[str]], DataFrame]
 
+BATCH_COLUMN = "batch"
+
 _BATCHES = "_batches"
 _REWRITES = "_rewrites"
 _PARALLEL_MOVES = 16
@@ -29,9 +33,9 @@ def balanced(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *folders) if folders else rows
 
 
-def as_partitioned(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """Spare the shuffle: each task writes a file to every folder that it has rows for."""
-    return rows
+def one_file_each(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Give each folder exactly one file. One task writes it, however large it is."""
+    return rows.repartition(*folders)
 
 
 def _write(rows: DataFrame, path: str, folders: Sequence[str], mode: str) -> None:
@@ -68,35 +72,74 @@ def append_once(rows: DataFrame, path: str, batch: str, folders: Sequence[str] =
     The files are written aside, a receipt lists them once they are complete, and only then are they
     moved into the table. A repeat finds the receipt and moves whichever files are still waiting.
     """
-    if not re.fullmatch(r"[\w-]+", batch):
-        raise ValueError(f"A batch name may hold only letters, digits, '_' and '-': {batch!r}")
-    table = Folder(rows.sparkSession, path)
-    data_files = "*/" * len(folders) + "part-*"
-
-    receipts = table.find(f"{_BATCHES}/{batch}/*.ready")
-    if receipts:
-        attempt = receipts[0].removesuffix(".ready")
-        files = table.read_lines(receipts[0])
-        _move_in(table, batch, attempt, Folder(table.spark, f"{table.path}/{attempt}").find(data_files))
-    else:
-        aside = ScratchFolder(table.spark, f"{table.path}/{_BATCHES}/{batch}")
-        attempt = f"{_BATCHES}/{batch}/{aside.name}"
-        append(rows, aside.path, folders)
-        files = aside.find(data_files)
-        table.write_lines(f"{attempt}.ready", files)
-        _move_in(table, batch, attempt, files)
-        aside.discard()
-    return [f"{table.path}/{_name_in_table(file, batch)}" for file in files]
-
-
-def _name_in_table(file: str, batch: str) -> str:
-    folder, name = posixpath.split(file)
-    return posixpath.join(folder, f"batch_{batch}_{name.removeprefix('part-')}")
-
-
-def _move_in(table: Folder, batch: str, attempt: str, files: Sequence[str]) -> None:
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(lambda file: table.move(f"{attempt}/{file}", _name_in_table(file, batch)), files))
+    batches = _Batches(Folder(rows.sparkSession, path), folders)
+    if (paths := batches.finish(batch)) is not None:
+        return paths
+    aside = batches.new_attempt()
+    append(rows, f"{aside.path}/{BATCH_COLUMN}={batch}", folders)
+    return batches.publish(aside, [batch])[batch]
+
+
+def append_batches(rows: DataFrame, path: str, folders: Sequence[str], arrange: Arrangement) -> dict[str, list[str]]:
+    """`append_once` for all the batches that the column `batch` names, in one write. `rows` is read twice."""
+    batches = _Batches(Folder(rows.sparkSession, path), folders)
+    paths = {batch: batches.finish(batch) for (batch,) in sorted(rows.select(BATCH_COLUMN).distinct().collect())}
+    if new := [batch for batch in paths if paths[batch] is None]:
+        aside = batches.new_attempt()
+        append(rows.where(rows[BATCH_COLUMN].isin(new)), aside.path, [BATCH_COLUMN, *folders], arrange)
+        paths |= batches.publish(aside, new)
+    return paths
+
+
+def has_batch(spark: SparkSession, path: str, batch: str) -> bool:
+    """Whether a table has the receipt of a named batch."""
+    return bool(_Batches(Folder(spark, path), ()).receipts(batch))
+
+
+class _Batches:
+    """A table's named batches. Their files wait in `_batches/<attempt>/batch=<name>` until there is a receipt."""
+
+    def __init__(self, table: Folder, folders: Sequence[str]):
+        self.table = table
+        self.data_files = "*/" * len(folders) + "part-*"
+
+    def receipts(self, batch: str) -> list[str]:
+        if not re.fullmatch(r"[\w-]+", batch):
+            raise ValueError(f"A batch name may hold only letters, digits, '_' and '-': {batch!r}")
+        return self.table.find(f"{_BATCHES}/{batch}/*.ready")
+
+    def new_attempt(self) -> ScratchFolder:
+        return ScratchFolder(self.table.spark, f"{self.table.path}/{_BATCHES}")
+
+    def publish(self, attempt: ScratchFolder, batches: Sequence[str]) -> dict[str, list[str]]:
+        """Move an attempt's files into the table. A batch without any leaves no trace."""
+        written, paths = defaultdict(list), {batch: [] for batch in batches}
+        for name in attempt.find(f"{BATCH_COLUMN}=*/{self.data_files}"):
+            batch, file = name.removeprefix(f"{BATCH_COLUMN}=").split("/", 1)
+            written[batch].append(file)
+        for batch, files in written.items():
+            self.table.write_lines(f"{_BATCHES}/{batch}/{attempt.name}.ready", files)
+            paths[batch] = self._move_in(batch, attempt.name, files, waiting=files)
+        attempt.discard()
+        return paths
+
+    def finish(self, batch: str) -> list[str] | None:
+        """The paths of a batch that has a receipt, once all of its files are in place; else None."""
+        if not (receipts := self.receipts(batch)):
+            return None
+        attempt = posixpath.basename(receipts[0]).removesuffix(".ready")
+        aside = Folder(self.table.spark, f"{self.table.path}/{_BATCHES}/{attempt}/{BATCH_COLUMN}={batch}")
+        return self._move_in(batch, attempt, self.table.read_lines(receipts[0]), aside.find(self.data_files))
+
+    def _move_in(self, batch: str, attempt: str, files: Sequence[str], waiting: Sequence[str]) -> list[str]:
+        names = {
+            file: posixpath.join(posixpath.dirname(file), f"batch_{batch}_{tag % 2**32:08x}.parquet")
+            for tag, file in enumerate(files, zlib.crc32(f"{attempt}{batch}".encode()))
+        }
+        aside = f"{_BATCHES}/{attempt}/{BATCH_COLUMN}={batch}"
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(lambda file: self.table.move(f"{aside}/{file}", names[file]), waiting))
+        return [f"{self.table.path}/{name}" for name in names.values()]
 
 
 def replace_folders(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
@@ -120,15 +163,25 @@ def rewrite_folders(rows: DataFrame, path: str, folders: Sequence[str], arrange:
     saved.discard()
 
 
-@contextmanager
-def interrupted_rewrites(spark: SparkSession, path: str, schema: StructType) -> Iterator[DataFrame | None]:
-    """The rows that stopped rewrites had saved, if any. They count as restored once the block completes."""
+def _unfinished_rewrites(spark: SparkSession, path: str) -> list[str]:
     rewrites = Folder(spark, f"{path}/{_REWRITES}")
 
     def marked(step: str) -> set[str]:
-        return {posixpath.dirname(mark) for mark in rewrites.find(f"*/{step}")}
+        return {f"{rewrites.path}/{posixpath.dirname(mark)}" for mark in rewrites.find(f"*/{step}")}
+
+    return sorted(marked("_saved") - marked("_applied"))
+
+
+def saved_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The rows of rewrites that have not finished, if any. Readers need them, as their folders may be missing."""
+    unfinished = _unfinished_rewrites(spark, path)
+    return spark.read.schema(schema).parquet(*unfinished) if unfinished else None
 
-    names = sorted(marked("_saved") - marked("_applied"))
-    yield spark.read.schema(schema).parquet(*[f"{rewrites.path}/{name}" for name in names]) if names else None
-    for name in names:
-        rewrites.mark(f"{name}/_applied")
+
+@contextmanager
+def interrupted_rewrites(spark: SparkSession, path: str, schema: StructType) -> Iterator[DataFrame | None]:
+    """The `saved_rows`, which count as restored once the block completes."""
+    unfinished = _unfinished_rewrites(spark, path)
+    yield saved_rows(spark, path, schema)
+    for folder in unfinished:
+        Folder(spark, folder).mark("_applied")

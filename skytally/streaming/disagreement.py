@@ -1,8 +1,9 @@
-"""A join of the two providers' live feeds, to catch them disagreeing about a city."""
+"""A join of the two providers' live feeds, to catch them disagreeing about a city.
 
-from __future__ import annotations
+Both feeds are kept in a table and not in Spark's state, so polls pair up in whatever order they are read.
+"""
 
-from datetime import timedelta
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,37 +11,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions import documents as doc
 from skytally.functions.measures import difference
-from skytally.functions.times import HOUR, MINUTE, hour_number, periods_in_reach
+from skytally.functions.times import HOUR, MINUTE, hour_number, hour_start, periods_in_reach
 from skytally.plans.ingestion.normalize import answered_records
-from skytally.schemas import DOUBLE, LONG, OPENWEATHERMAP, POLL, TEXT, WEATHERAPI, schema_of
-from skytally.session import overridden
+from skytally.schemas import DOUBLE, INSTANT, LONG, OPENWEATHERMAP, POLL, TEXT, WEATHERAPI, schema_of
+from skytally.session import cached
 from skytally.sources.tables import stream_table
-from skytally.streaming.records import READ_DISORDER, as_interval
-from skytally.streaming.runs import NO_EMPTY_BATCHES, StreamRun
+from skytally.storage.records import RecordTable
+from skytally.storage.tables import by_date, by_hour
+from skytally.streaming.runs import StreamRun
+
+PAIRED_WITHIN = 10 * MINUTE
+TOLERANCE_C = 2.0
 
-DISAGREEMENT = schema_of(
+_FEED = schema_of(seq=LONG, source=TEXT, cycle_id=LONG, city=TEXT, ingest_ts=INSTANT, temp_c=DOUBLE)
+_PAIR = schema_of(
     weatherapi_seq=LONG,
     openweathermap_seq=LONG,
     cycle_id=LONG,
     city=TEXT,
     weatherapi_temp_c=DOUBLE,
     openweathermap_temp_c=DOUBLE,
+    ingest_ts=INSTANT,
 )
 
 
-def _feed(polls: DataFrame, source: str) -> DataFrame:
-    """One source's polls that have a temperature, each once, so that copies cannot multiply in the join."""
-    return (
-        answered_records(polls.where(F.col("source") == source), {"temp_c": doc.NUMBER})
-        .select("seq", "cycle_id", "city", "ingest_ts", "record.temp_c")
-        .where(F.col("temp_c").isNotNull())
-        .withWatermark("ingest_ts", as_interval(READ_DISORDER))
-        .dropDuplicates(["seq", "ingest_ts"])
-    )
+def _feeds(polls: DataFrame) -> DataFrame:
+    """Both sources' polls that have a temperature."""
+    answered = answered_records(polls.where(F.col("source").isin(WEATHERAPI, OPENWEATHERMAP)), {"temp_c": doc.NUMBER})
+    return answered.withColumn("temp_c", F.col("record.temp_c")).where("temp_c IS NOT NULL").select(*_FEED.names)
 
 
-def find_disagreements(polls: DataFrame, tolerance_c: float = 2.0, within: timedelta = 10 * MINUTE) -> DataFrame:
-    """The pairs of polls, of one cycle and requested city and close in time, whose temperatures differ.
+def find_disagreements(feeds: DataFrame) -> DataFrame:
+    """The pairs of distinct polls, of one cycle and requested city and close in time, whose temperatures differ.
 
     The hour is part of the join key, so even a cycle that goes on for days only compares polls that are close.
     """
@@ -48,21 +50,47 @@ def find_disagreements(polls: DataFrame, tolerance_c: float = 2.0, within: timed
     def sides(column: str) -> tuple[Column, Column]:
         return F.col(f"{WEATHERAPI}.{column}"), F.col(f"{OPENWEATHERMAP}.{column}")
 
-    first = _feed(polls, WEATHERAPI).withColumn("hour_no", hour_number("ingest_ts"))
-    second = _feed(polls, OPENWEATHERMAP).withColumn("hour_no", F.explode(periods_in_reach("ingest_ts", HOUR, within)))
+    first, second = (feeds.where(F.col("source") == source) for source in (WEATHERAPI, OPENWEATHERMAP))
+    first = first.withColumn("hour_no", hour_number("ingest_ts"))
+    second = second.withColumn("hour_no", _hours_in_reach())
     first_time, second_time = sides("ingest_ts")
     pairing = [
         *[left == right for left, right in map(sides, ("cycle_id", "city", "hour_no"))],
-        second_time.between(first_time - F.lit(within), first_time + F.lit(within)),
-        F.abs(difference(*sides("temp_c"))) >= tolerance_c,
+        second_time.between(first_time - F.lit(PAIRED_WITHIN), first_time + F.lit(PAIRED_WITHIN)),
+        F.abs(difference(*sides("temp_c"))) >= TOLERANCE_C,
     ]
     pairs = first.alias(WEATHERAPI).join(second.alias(OPENWEATHERMAP), pairing)
-    columns = [*sides("seq"), f"{WEATHERAPI}.cycle_id", f"{WEATHERAPI}.city", *sides("temp_c")]
-    return pairs.select(*columns).toDF(*DISAGREEMENT.names)
+    columns = [*sides("seq"), f"{WEATHERAPI}.cycle_id", f"{WEATHERAPI}.city", *sides("temp_c"), first_time]
+    return pairs.select(*columns).toDF(*_PAIR.names)
+
+
+def _hours_in_reach() -> Column:
+    return F.explode(periods_in_reach("ingest_ts", HOUR, PAIRED_WITHIN))
+
 
+def _pair_table(spark: SparkSession, root: str) -> RecordTable:
+    return RecordTable(spark, f"{root}/pairs", _PAIR, by_date("ingest_ts"), ["weatherapi_seq", "openweathermap_seq"])
+
+
+def start_disagreement_watch(spark: SparkSession, polls_path: str, watch_root: str, run: StreamRun) -> StreamingQuery:
+    """Append the providers' disagreements to the table `pairs`, each as soon as both of its polls have been read."""
+    feeds = RecordTable(spark, f"{watch_root}/feeds", _FEED, by_hour("ingest_ts"), ["seq"])
+    pairs = _pair_table(spark, watch_root)
+
+    def compare(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            if not feeds.add_new(batch):
+                return
+            hours = batch.select(_hours_in_reach().alias("hour_no")).select(hour_start(F.col("hour_no")))
+            nearby = feeds.read(feeds.folders_of(hours.toDF("ingest_ts")))
+            touched = batch.select("cycle_id", "city").distinct()
+            with cached(find_disagreements(nearby.join(touched, touched.columns, "left_semi"))) as found:
+                pairs.add_new(found)
 
-def start_disagreement_watch(spark: SparkSession, polls_path: str, table_path: str, run: StreamRun) -> StreamingQuery:
-    """Append the providers' disagreements to a table. Polls must land in order of `ingest_ts`, give or take minutes."""
     polls = stream_table(spark, polls_path, POLL, run.source_options)
-    with overridden(spark, NO_EMPTY_BATCHES):
-        return run.start(find_disagreements(polls).writeStream.format("parquet").option("path", table_path))
+    return run.start(_feeds(polls).writeStream.foreachBatch(compare))
+
+
+def read_disagreements(spark: SparkSession, watch_root: str) -> DataFrame:
+    """List the pairs of polls in which the providers differ by two degrees or more."""
+    return _pair_table(spark, watch_root).read().drop("ingest_ts")

@@ -1,145 +1,97 @@
 """Heat alerts that open at 32 degrees and clear only below 30.
 
-Keyed state would send all of a busy city's messages through one task. Instead, each batch runs the
-sliced, skew-proof `find_alerts` on its messages plus the few carried over from the batch before.
+Keyed state would send all of a busy city's messages through one task, and a watermark would drop those
+of a partition that is read late. So the messages are kept in a table, and each batch works out again the
+alerts that its own messages can affect, with the sliced, skew-proof `find_alerts`.
 """
 
 from __future__ import annotations
 
-from collections import deque
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions.measures import is_plausible
-from skytally.functions.times import MINUTE, micros
+from skytally.functions.times import MINUTE
+from skytally.operators.joins import Lookup
 from skytally.operators.sequences import collapse_runs, time_slices
-from skytally.schemas import DOUBLE, INSTANT, TEXT, schema_of
-from skytally.session import cached, side_by_side
-from skytally.sources.tables import empty_table, read_table
-from skytally.storage import writes
-from skytally.storage.files import Folder, ScratchFolder
-from skytally.streaming.records import LATEST_ARRIVAL, READ_DISORDER, subscribe_to_messages, timely_messages
-from skytally.streaming.runs import StreamRun, batch_name, stream_id
+from skytally.schemas import DOUBLE, INSTANT, LONG, TEXT, schema_of
+from skytally.session import cached
+from skytally.storage.records import RecordTable
+from skytally.storage.tables import KeyedTable, by_date, by_hour
+from skytally.streaming.records import subscribe_to_messages, timely_messages
+from skytally.streaming.runs import StreamRun
 
 OPENS_AT_C = 32.0
 CLEARS_BELOW_C = 30.0
 
 _SLICE = 15 * MINUTE
-_MESSAGE = schema_of(city=TEXT, event_time=INSTANT, temperature=DOUBLE)
+_MESSAGE = schema_of(partition_no=LONG, log_offset=LONG, city=TEXT, event_time=INSTANT, temperature=DOUBLE)
 _ALERT = schema_of(city=TEXT, opened_at=INSTANT, cleared_at=INSTANT, peak_temperature=DOUBLE)
+_ALERT_KEY = ["opened_at", "city"]
 
 
 def decisive_messages(messages: DataFrame) -> DataFrame:
-    """The distinct messages that can open or clear an alert. Those in between change neither state nor peak."""
+    """The messages that can open or clear an alert. Those in between change neither state nor peak."""
     temperature = F.col("temperature")
     decisive = is_plausible("temp_c", "temperature") & ((temperature >= OPENS_AT_C) | (temperature < CLEARS_BELOW_C))
-    return messages.where(decisive).select(*_MESSAGE.names).distinct()
+    return messages.where(decisive).select(*_MESSAGE.names)
 
 
-def find_alerts(decisive: DataFrame, horizon: Column) -> DataFrame:
-    """One alert per run of hot messages, with `early_peak` as its peak among those before `horizon`."""
-    marked = time_slices(decisive, "event_time", _SLICE).withColumns(
-        {
-            "hot": F.col("temperature") >= OPENS_AT_C,
-            "peak_temperature": F.col("temperature"),
-            "early_peak": F.when(F.col("event_time") < horizon, F.col("temperature")),
-        }
+def find_alerts(decisive: DataFrame) -> DataFrame:
+    """One alert per run of hot messages."""
+    readings = decisive.select("city", "event_time", "temperature").distinct()
+    marked = time_slices(readings, "event_time", _SLICE).withColumns(
+        {"hot": F.col("temperature") >= OPENS_AT_C, "peak_temperature": F.col("temperature")}
     )
-    peaks = ["peak_temperature", "early_peak"]
-    runs = collapse_runs(marked, ["city"], ["event_time", "temperature"], ["hot"], maxima=peaks)
+    runs = collapse_runs(marked, ["city"], ["event_time", "temperature"], ["hot"], maxima=["peak_temperature"])
     times = ["first.event_time AS opened_at", "next.event_time AS cleared_at"]
-    return runs.where("hot").selectExpr("city", *times, *peaks)
-
-
-class _Pending(NamedTuple):
-    """What a completed batch left for the next."""
-
-    batch_id: int
-    stream: str
-    horizon_micros: int
-    path: str
+    return runs.where("hot").selectExpr("city", *times, "peak_temperature")
 
 
 class HeatAlerts:
-    """The alerts under `root`.
-
-    No timely message can be older than the horizon, which trails the broker's clock. Alerts cleared
-    before it are final and are appended to `settled`. The others, and the messages needed to work
-    them out again, are written anew to `pending` by every batch.
-    """
+    """The tables `alerts` and `messages` under `root`. An alert that a late message withdraws loses its peak."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
-        self._settled = Folder(spark, f"{root}/settled")
-        self._pending = Folder(spark, f"{root}/pending")
-        self._written: deque[ScratchFolder] = deque()
+        hourly = by_hour("event_time")
+        self._messages = RecordTable(spark, f"{root}/messages", _MESSAGE, hourly, ["log_offset"], ["partition_no"])
+        self._alerts = KeyedTable(spark, f"{root}/alerts", _ALERT, by_date("opened_at"), _ALERT_KEY, version=[])
 
     def read(self) -> DataFrame:
         """All alerts so far; `cleared_at` is null for those that are open."""
-        latest = self._latest()
-        if latest is None:
-            return empty_table(self._spark, _ALERT)
-        return self._spark.read.schema(_ALERT).parquet(self._settled.path, f"{latest.path}/alerts")
-
-    def update(self, messages: DataFrame, batch_id: int) -> None:
-        """Take in one batch of timely messages. A batch that was already completed is ignored."""
-        latest = self._latest()
-        if latest and latest.stream != stream_id(messages):
-            raise ValueError(f"{self._pending.path} belongs to a stream with another checkpoint.")
-        if latest and latest.batch_id >= batch_id:
-            return
-        with cached(messages):
-            broker_clock = messages.agg(F.max(F.unix_micros("appended_at"))).first()[0]
-            if broker_clock is None:
+        return self._alerts.read().where("peak_temperature IS NOT NULL")
+
+    def update(self, decisive: DataFrame) -> None:
+        """Take in a batch of decisive messages. A repeat, also of a stopped batch, gives the same alerts."""
+        with cached(decisive):
+            if not self._messages.add_new(decisive):
                 return
-            horizon_micros = broker_clock - micros(LATEST_ARRIVAL + READ_DISORDER)
-            in_play = messages.select(*_MESSAGE.names)
-            if latest:
-                # What lies behind the last horizon can only be a redelivery, and has been taken in already.
-                carried = read_table(self._spark, f"{latest.path}/messages", _MESSAGE)
-                in_play = carried.union(in_play.where(F.unix_micros("event_time") >= latest.horizon_micros))
-                horizon_micros = max(horizon_micros, latest.horizon_micros)
-            with cached(decisive_messages(in_play)) as decisive:
-                self._write(decisive, horizon_micros, batch_name(messages, batch_id))
-
-    def _write(self, decisive: DataFrame, horizon_micros: int, batch: str) -> None:
-        horizon = F.timestamp_micros(F.lit(horizon_micros))
-        pending = ScratchFolder(self._spark, self._pending.path)
-        with cached(find_alerts(decisive, horizon)) as alerts:
-            is_settled = (F.col("cleared_at") < horizon).eqNullSafe(True)
-            settled, unsettled = alerts.where(is_settled), alerts.where(~is_settled)
-            # One message can stand for all that an unsettled alert saw before the horizon.
-            beginnings = unsettled.where(F.col("opened_at") < horizon).select("city", "opened_at", "early_peak")
-            carried = decisive.where(F.col("event_time") >= horizon).union(beginnings)
-            side_by_side(
-                self._spark,
-                lambda: writes.append_once(settled.select(*_ALERT.names).hint("rebalance"), self._settled.path, batch),
-                lambda: writes.create(unsettled.select(*_ALERT.names), f"{pending.path}/alerts"),
-                lambda: writes.create(carried, f"{pending.path}/messages"),
-            )
-        pending.mark(f"_batch_{batch}_{horizon_micros}")
-
-        # The previous batch's folder stays for readers that are still using it.
-        self._written.append(pending)
-        while len(self._written) > 2:
-            self._written.popleft().discard()
-
-    def _latest(self) -> _Pending | None:
-        completed = []
-        for mark in self._pending.find("*/_batch_*"):
-            folder, batch = mark.split("/_batch_")
-            stream, batch_id, horizon_micros = batch.split("_")
-            completed.append(_Pending(int(batch_id), stream, int(horizon_micros), f"{self._pending.path}/{folder}"))
-        return max(completed, default=None)
+            stored = self.read()
+            with cached(_first_affected(decisive, stored)) as starts:
+                first_folder = starts.agg(F.min(by_hour("since").value)).first()[0]
+                recent = self._messages.read([hour for hour in self._messages.stored_folders() if hour >= first_folder])
+                by_city = Lookup(starts, ["city"])
+                found = find_alerts(by_city.attach(recent, "inner").where("event_time >= since"))
+                earlier = by_city.attach(stored, "inner").where("opened_at >= since").select(*_ALERT_KEY)
+                revised = found.unionByName(earlier, allowMissingColumns=True).groupBy(*_ALERT_KEY).agg(
+                    F.max("cleared_at").alias("cleared_at"), F.max("peak_temperature").alias("peak_temperature")
+                )
+                with cached(revised):
+                    self._alerts.upsert(revised)
+
+
+def _first_affected(messages: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per city, `since` when its alerts may change: its earliest message, or the start of the alert in force then."""
+    earliest = messages.groupBy("city").agg(F.min("event_time").alias("since"))
+    in_force = alerts.join(earliest, "city").where("opened_at < since AND coalesce(cleared_at >= since, true)")
+    return earliest.union(in_force.select("city", "opened_at")).groupBy("city").agg(F.min("since").alias("since"))
 
 
 def start_heat_alerts(spark: SparkSession, records: str, alerts_root: str, run: StreamRun) -> StreamingQuery:
     """Raise and clear each city's heat alerts as messages arrive, revising them for late ones."""
-    messages = timely_messages(subscribe_to_messages(spark, records, run)).select(*_MESSAGE.names, "appended_at")
-    return run.start(messages.writeStream.foreachBatch(HeatAlerts(spark, alerts_root).update))
+    alerts = HeatAlerts(spark, alerts_root)
+    messages = decisive_messages(timely_messages(subscribe_to_messages(spark, records, run)))
+    return run.start(messages.writeStream.foreachBatch(lambda batch, _: alerts.update(batch)))
 
 
 def read_heat_alerts(spark: SparkSession, alerts_root: str) -> DataFrame:

@@ -6,74 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.functions.measures import mentions_rain, plausible
-from skytally.functions.times import hour_number, hour_start
-from skytally.schemas import DOUBLE, INSTANT, LONG, MESSAGE_TOPIC, TEXT, schema_of
+from skytally.functions.measures import mentions_rain
+from skytally.functions.times import HOUR
+from skytally.schemas import LONG, MESSAGE_TOPIC
 from skytally.session import cached
 from skytally.sources.topics import open_topics
-from skytally.storage.tables import KeyedTable, by_hour
 from skytally.streaming.records import usable_messages
 from skytally.streaming.runs import StreamRun, batch_name
+from skytally.streaming.totals import RunningTotals, Total, mean_of, mean_parts
 
-_KEY = ("hour_start", "city")
-_TOTALS = {
-    "messages": LONG,
-    "rain_messages": LONG,
-    "temperature_sum": DOUBLE,
-    "temperature_count": LONG,
-    "humidity_sum": DOUBLE,
-    "humidity_count": LONG,
-}
 
-
-class HourlyTotals:
-    """Running totals per city and UTC hour.
-
-    No message is too late, so Spark could never free such state; it lives in the table instead,
-    where a batch opens only the hours that it adds to. Each row names the last batch that it
-    includes, which is how a replayed batch is recognised.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        schema = schema_of(city=TEXT, hour_start=INSTANT, **_TOTALS, last_batch=TEXT)
-        self._table = KeyedTable(spark, path, schema, by_hour("hour_start"), _KEY, version=["messages"])
-
-    def add(self, messages: DataFrame, batch: str) -> None:
-        """Add a named batch of messages, unless it is the one that was added last."""
-        temperature, humidity = plausible("temp_c", "temperature"), plausible("humidity")
-        additions = messages.groupBy("city", hour_start(hour_number("event_time")).alias("hour_start")).agg(
-            F.count("*").alias("messages"),
-            F.count_if(mentions_rain("weather")).alias("rain_messages"),
-            F.sum(temperature).alias("temperature_sum"),
-            F.count(temperature).alias("temperature_count"),
-            F.sum(humidity).alias("humidity_sum"),
-            F.count(humidity).alias("humidity_count"),
-        )
-        self._table.restore()
-        with cached(additions):
-            folders = self._table.folders_of(additions)
-            totals = (
-                self._table.read(folders)
-                .unionByName(additions, allowMissingColumns=True)
-                .groupBy(*_KEY)
-                .agg(*[F.sum(name).alias(name) for name in _TOTALS], F.max("last_batch").alias("last_batch"))
-                .where(~F.col("last_batch").eqNullSafe(batch))
-            )
-            self._table.upsert(totals.withColumn("last_batch", F.lit(batch)), folders=folders)
-
-    def read(self) -> DataFrame:
-        """Per city and hour: the messages, those about rain, and the mean temperature and humidity."""
-        averaged = ("temperature", "humidity")
-        means = [F.try_divide(f"{name}_sum", f"{name}_count").alias(f"mean_{name}") for name in averaged]
-        return self._table.read().select("city", "hour_start", "messages", "rain_messages", *means)
+def _hours(spark: SparkSession, table_path: str) -> RunningTotals:
+    rain = Total(F.count_if(mentions_rain("weather")), LONG)
+    return RunningTotals(spark, table_path, HOUR, {"rain_messages": rain, **mean_parts()})
 
 
 def start_hourly_totals(spark: SparkSession, topics: str, table_path: str, run: StreamRun) -> StreamingQuery:
     """Consume the five-field topic, and update the hourly weather table after each batch."""
-    totals = HourlyTotals(spark, table_path)
+    hours = _hours(spark, table_path)
 
     def add(messages: DataFrame, batch_id: int) -> None:
-        totals.add(messages, batch_name(messages, batch_id))
+        with cached(messages):
+            hours.add(messages, batch_name(messages, batch_id))
 
     deliveries = open_topics(topics).subscribe(spark, [MESSAGE_TOPIC], run.source_options)
     return run.start(usable_messages(deliveries).writeStream.foreachBatch(add))
+
+
+def read_hourly_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """List per city and hour the messages, those about rain, and the mean temperature and humidity."""
+    hours = _hours(spark, table_path).table.read().withColumnRenamed("slice_start", "hour_start")
+    return hours.select("city", "hour_start", "messages", "rain_messages", mean_of("temperature"), mean_of("humidity"))

@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.plans.collection.jobs import collect_responses
-from skytally.plans.collection.requests import DEFAULT_CITY, DEFAULT_INTERVAL_SEC
+from skytally.functions.times import DAY, SECOND, micros, micros_between
+from skytally.plans.collection.jobs import run_cycles
+from skytally.plans.collection.requests import DEFAULT_CITY
+from skytally.plans.collection.schedule import with_next_cycle
+from skytally.schemas import COLLECTOR_RUN, PROVIDER, TABLES
+from skytally.session import cached
 from skytally.sources.http import Fetcher
+from skytally.sources.tables import empty_table, load, read_table, table_path
+from skytally.storage import writes
+from skytally.storage.files import Folder
 from skytally.streaming.runs import StreamRun, batch_name
 
+_TICK_SEC = 1
+# While no run is due, the settings are still read this often.
+_LONGEST_WAIT_SEC = 30
+
 
 def start_polling(
     spark: SparkSession,
@@ -20,14 +34,37 @@ def start_polling(
     run: StreamRun,
     default_city: str = DEFAULT_CITY,
 ) -> StreamingQuery:
-    """Call the providers for every listed city, every 300 seconds by default, and land the answers.
+    """Call the providers for every listed city, each run at its own interval, and land the answers.
 
-    The city lists are read anew for each pass, so they can be changed while the job runs.
+    The schedule follows from the cycles that have landed, so it survives a restart, and settings can be changed
+    while the job runs. Runs that are due together share one pass, and the next pass waits for it.
     """
+    idle_until = fetcher.clock()
 
     def poll(tick: DataFrame, batch_id: int) -> None:
-        batch = batch_name(tick, batch_id)
-        collect_responses(spark, runs_path, providers_path, landing_dir, fetcher, batch, default_city)
+        nonlocal idle_until
+        if (now := fetcher.clock()) < idle_until:
+            return
+        batch, runs = batch_name(tick, batch_id), read_table(spark, runs_path, COLLECTOR_RUN)
+        with cached(_scheduled(runs, landing_dir, now)) as scheduled:
+            soonest = F.min(micros_between(F.lit(now), "due_at")) / micros(SECOND)
+            wait_sec = scheduled.agg(F.least(soonest, F.lit(_LONGEST_WAIT_SEC))).first()[0]
+            if not wait_sec or writes.has_batch(spark, table_path(landing_dir, "poll_cycles"), batch):
+                due, providers = scheduled.where(F.col("due_at") <= now), read_table(spark, providers_path, PROVIDER)
+                run_cycles(due, runs, providers, landing_dir, fetcher, batch, default_city)
+        idle_until = now + wait_sec * SECOND
 
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return run.start(ticks.writeStream.foreachBatch(poll), DEFAULT_INTERVAL_SEC)
+    return run.start(ticks.writeStream.foreachBatch(poll), _TICK_SEC)
+
+
+def _scheduled(runs: DataFrame, landing_dir: str, now: datetime) -> DataFrame:
+    """Only recent history is read, since a run whose last cycle is older than that is due in any case."""
+    spark, longest_sec = runs.sparkSession, runs.agg(F.greatest(F.max("interval_sec"), F.lit(0))).first()[0]
+
+    def recent(table: str, time: str) -> DataFrame:
+        if not Folder(spark, table_path(landing_dir, table)).exists():
+            return empty_table(spark, TABLES[table])
+        return load(spark, landing_dir, table).where(F.col(time) >= now - longest_sec * SECOND - DAY)
+
+    return with_next_cycle(runs, recent("poll_cycles", "started_at"), recent("provider_polls", "ingest_ts"), now)

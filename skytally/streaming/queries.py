@@ -14,7 +14,7 @@ from skytally.plans.forecasting.profiles import train_profile_model
 from skytally.plans.ingestion.jobs import merge_observations
 from skytally.schemas import MESSAGE_TOPIC, READING_VALUES, READING_VERSION
 from skytally.session import workspace
-from skytally.sources.tables import read_table, table_path
+from skytally.sources.tables import table_path
 from skytally.sources.topics import FolderTopics
 from skytally.storage.lake import Lake
 from skytally.storage.tables import observation_table
@@ -73,7 +73,7 @@ def stream_collect_to_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly weather table at the end of the chain from responses through the topic to its consumer."""
     table = workspace(spark, "hourly")
     hourly.start_hourly_totals(spark, _publish(spark, data_dir), table, _catch_up(spark)).awaitTermination()
-    return hourly.HourlyTotals(spark, table).read()
+    return hourly.read_hourly_totals(spark, table)
 
 
 def stream_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +86,9 @@ def stream_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_window_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hour weather statistics per city, sliding every 15 minutes."""
-    records, table = table_path(data_dir, "topic_records"), workspace(spark, "windows")
-    windows.start_windows(spark, records, table, _catch_up(spark)).awaitTermination()
-    return windows.window_table(spark, table).read()
+    records, root = table_path(data_dir, "topic_records"), workspace(spark, "windows")
+    windows.start_windows(spark, records, root, _catch_up(spark)).awaitTermination()
+    return windows.read_windows(spark, root)
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,16 +107,16 @@ def stream_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rain_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rain episode, unfinished ones included."""
-    records, table, run = table_path(data_dir, "topic_records"), workspace(spark, "rain-episodes"), _catch_up(spark)
-    rain_episodes.start_rain_episodes(spark, records, table, run).awaitTermination()
-    return rain_episodes.read_rain_episodes(spark, table, run.checkpoint)
+    records, root = table_path(data_dir, "topic_records"), workspace(spark, "rain-episodes")
+    rain_episodes.start_rain_episodes(spark, records, root, _catch_up(spark)).awaitTermination()
+    return rain_episodes.read_rain_episodes(spark, root)
 
 
 def stream_provider_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of polls in which the providers differ by two degrees or more."""
-    polls, table = table_path(data_dir, "provider_polls"), workspace(spark, "disagreements")
-    disagreement.start_disagreement_watch(spark, polls, table, _catch_up(spark)).awaitTermination()
-    return read_table(spark, table, disagreement.DISAGREEMENT)
+    polls, root = table_path(data_dir, "provider_polls"), workspace(spark, "disagreements")
+    disagreement.start_disagreement_watch(spark, polls, root, _catch_up(spark)).awaitTermination()
+    return disagreement.read_disagreements(spark, root)
 
 
 def stream_unusual_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,52 +1,49 @@
-"""Each city's rain messages grouped into episodes, as session windows."""
+"""Each city's rain messages grouped into episodes.
 
-from __future__ import annotations
+The rain of one half hour always belongs to one episode. So the stream keeps a row per city and half hour,
+which messages can reach in any order, and episodes are chains of those rows.
+"""
 
-from datetime import timedelta
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions.measures import mentions_rain
-from skytally.functions.times import MINUTE
-from skytally.schemas import INSTANT, LONG, TEXT, schema_of
-from skytally.session import overridden
-from skytally.sources.tables import read_table
-from skytally.streaming.records import as_interval, subscribe_to_messages, watermarked_messages
+from skytally.functions.times import MINUTE, micros, micros_between
+from skytally.schemas import INSTANT
+from skytally.streaming.records import MESSAGE_ID, subscribe_to_messages, timely_messages
 from skytally.streaming.runs import StreamRun
+from skytally.streaming.totals import RunningTotals, Total, start_totalling
 
-_EPISODE = schema_of(city=TEXT, first_time=INSTANT, last_time=INSTANT, messages=LONG)
+LONGEST_PAUSE = 30 * MINUTE
 
-# Sessions are merged before the shuffle too, so a busy city sends episodes to its task and not messages.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+def _showers(spark: SparkSession, root: str) -> RunningTotals:
+    span = {
+        "first_time": Total(F.min("event_time"), INSTANT, F.min),
+        "last_time": Total(F.max("event_time"), INSTANT, F.max),
+    }
+    return RunningTotals(spark, f"{root}/showers", LONGEST_PAUSE, span)
 
-def group_episodes(rain_messages: DataFrame, longest_pause: timedelta = 30 * MINUTE) -> DataFrame:
-    """The runs of a city's rain messages that are at most `longest_pause` apart. Dry messages end nothing."""
-    return (
-        rain_messages.groupBy("city", F.session_window("event_time", as_interval(longest_pause)))
-        .agg(
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-            F.count("*").alias("messages"),
-        )
-        .select(*_EPISODE.names)
-    )
 
+def start_rain_episodes(spark: SparkSession, records: str, episodes_root: str, run: StreamRun) -> StreamingQuery:
+    """Record when it rains in each city, as messages arrive. Dry messages end nothing."""
+    rain = timely_messages(subscribe_to_messages(spark, records, run)).where(mentions_rain("weather"))
+    rain = rain.select(*MESSAGE_ID, "city", "event_time")
+    return start_totalling(rain, _showers(spark, episodes_root), f"{episodes_root}/seen", run)
 
-def start_rain_episodes(spark: SparkSession, records: str, table_path: str, run: StreamRun) -> StreamingQuery:
-    """Append each rain episode to a table once no late message can extend it."""
-    subscription = subscribe_to_messages(spark, records, run)
-    episodes = group_episodes(watermarked_messages(subscription, wanted=mentions_rain("weather")))
-    with overridden(spark, _MERGE_BEFORE_SHUFFLE):
-        return run.start(episodes.writeStream.format("parquet").option("path", table_path))
 
-
-def read_rain_episodes(spark: SparkSession, table_path: str, checkpoint: str) -> DataFrame:
-    """List all rain episodes: the finished from the table, and the unfinished from the stream's saved state."""
-    operators = spark.read.format("state-metadata").load(checkpoint)
-    sessions = operators.where(F.col("operatorName").startswith("sessionWindow")).first()
-    state = spark.read.format("statestore").option("operatorId", sessions.operatorId).load(checkpoint)
-    unfinished = state.select("value.city", "value.min", "value.max", "value.count").toDF(*_EPISODE.names)
-    return read_table(spark, table_path, _EPISODE).unionByName(unfinished)
+def read_rain_episodes(spark: SparkSession, episodes_root: str) -> DataFrame:
+    """List the runs of each city's rain messages that are at most 30 minutes apart, unfinished ones included."""
+    showers, in_order = _showers(spark, episodes_root), Window.partitionBy("city").orderBy("first_time")
+    pause = micros_between(F.lag("last_time").over(in_order), "first_time")
+    return (
+        showers.table.read()
+        .withColumn("after_break", pause > micros(LONGEST_PAUSE))
+        .withColumn("episode", F.count_if("after_break").over(in_order))
+        .groupBy("city", "episode")
+        .agg(*showers.merged())
+        .select("city", "first_time", "last_time", "messages")
+    )

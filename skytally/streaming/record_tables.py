@@ -2,77 +2,54 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from skytally.functions.measures import is_plausible
 from skytally.functions.times import hour_number, hour_of_day
 from skytally.operators.joins import Lookup
 from skytally.plans.analytics.readings import city_readings, with_temperature
 from skytally.plans.forecasting.profiles import ProfileModel
-from skytally.schemas import DOUBLE, INSTANT, LONG, MESSAGE_TOPIC, OBSERVATION, RAW_TOPIC, TEXT, schema_of
+from skytally.schemas import DOUBLE, INSTANT, LONG, MESSAGE_TOPIC, RAW_TOPIC, TEXT, schema_of
 from skytally.session import cached, materialize, side_by_side
-from skytally.sources.tables import read_table
 from skytally.sources.topics import stream_records
-from skytally.storage.tables import FolderTable, Layout, by_date
-from skytally.streaming.records import MESSAGE_ID, decode_records, subscribe_to_messages, usable_messages
+from skytally.storage.lake import read_observations
+from skytally.storage.records import RecordTable
+from skytally.storage.tables import by_date
+from skytally.streaming.records import decode_records, subscribe_to_messages, usable_messages
 from skytally.streaming.runs import StreamRun
 
-_ROWS_PER_TASK = 250_000
-_RECORD_ID = ("topic", *MESSAGE_ID)
 _MESSAGE = {"partition_no": LONG, "log_offset": LONG, "city": TEXT, "event_time": INSTANT, "temperature": DOUBLE}
 
 
-class RecordTable(FolderTable):
-    """An append-only table that takes each record once, however often and however late it is delivered.
-
-    The table is its own memory of what it has seen. A batch is checked against the folders and the
-    range of offsets that it falls in, so no state grows and no watermark has to drop anything.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, layout: Layout, record_id: Sequence[str]):
-        super().__init__(spark, path, schema, layout)
-        self.record_id = list(record_id)
-
-    def add_new(self, rows: DataFrame) -> None:
-        """Append the records that are not stored yet. `rows` is read twice."""
-        spans = rows.groupBy(self.layout.value).agg(F.min("log_offset"), F.max("log_offset"), F.count("*")).collect()
-        if not spans:
-            return
-        folders, lowest, highest, counts = zip(*spans, strict=True)
-        stored = self.read(folders).where(F.col("log_offset").between(min(lowest), max(highest)))
-        new_rows = rows.select(*self.schema.names).distinct().join(stored, self.record_id, "left_anti")
-        self.append(new_rows.coalesce(math.ceil(sum(counts) / _ROWS_PER_TASK)), len(folders))
-
-
 def archive_table(spark: SparkSession, path: str) -> RecordTable:
     """The usable records of both topics, by event date."""
     schema = schema_of(topic=TEXT, **_MESSAGE, humidity=DOUBLE, weather=TEXT)
-    return RecordTable(spark, path, schema, by_date("event_time", "event_date"), _RECORD_ID)
+    layout = by_date("event_time", "event_date")
+    return RecordTable(spark, path, schema, layout, ["log_offset"], ["topic", "partition_no"])
 
 
 def dead_letter_table(spark: SparkSession, path: str) -> RecordTable:
     """The unusable records with the reason, by the date they were appended."""
     schema = schema_of(topic=TEXT, partition_no=LONG, log_offset=LONG, appended_at=INSTANT, payload=TEXT, reason=TEXT)
-    return RecordTable(spark, path, schema, by_date("appended_at", "append_date"), _RECORD_ID)
+    layout = by_date("appended_at", "append_date")
+    return RecordTable(spark, path, schema, layout, ["log_offset"], ["topic", "partition_no"])
 
 
 def unusual_table(spark: SparkSession, path: str) -> RecordTable:
     """The messages with a temperature outside their city's history."""
     schema = schema_of(**_MESSAGE, history_min=DOUBLE, history_max=DOUBLE, direction=TEXT)
-    return RecordTable(spark, path, schema, by_date("event_time", "event_date"), MESSAGE_ID)
+    return RecordTable(spark, path, schema, by_date("event_time", "event_date"), ["log_offset"], ["partition_no"])
 
 
 def forecast_table(spark: SparkSession, path: str) -> RecordTable:
     """The messages with their forecast for three hours later."""
     schema = schema_of(**_MESSAGE, forecast_temperature=DOUBLE)
-    return RecordTable(spark, path, schema, by_date("event_time", "event_date"), MESSAGE_ID)
+    return RecordTable(spark, path, schema, by_date("event_time", "event_date"), ["log_offset"], ["partition_no"])
 
 
 def start_archiving(
@@ -118,7 +95,7 @@ def start_unusual_watch(
     spark: SparkSession, records: str, observations_path: str, table_path: str, run: StreamRun
 ) -> StreamingQuery:
     """Report live temperatures that the lake, as it is at the start, has not seen in that city at that hour of day."""
-    readings = city_readings(read_table(spark, observations_path, OBSERVATION))
+    readings = city_readings(read_observations(spark, observations_path))
     history = Lookup(materialize(temperature_history(readings)), ["city", "hour_of_day"])
     return _start_per_message(records, partial(find_unusual, history=history), unusual_table(spark, table_path), run)
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions import documents as doc
 from skytally.functions.evaluation import evaluated_once
-from skytally.functions.times import HOUR, MINUTE, epoch_to_utc, iso_to_utc, micros, micros_between
+from skytally.functions.times import HOUR, epoch_to_utc, iso_to_utc, micros, micros_between
 from skytally.plans.collection.messages import MESSAGE_FIELDS, read_messages
 from skytally.plans.collection.payloads import CONDITION_KINDS, CONDITION_PATHS
 from skytally.schemas import MESSAGE_TOPIC, RAW_TOPIC
@@ -19,17 +17,9 @@ from skytally.streaming.runs import StreamRun
 # Jobs that work in event time leave out the messages appended longer than this after their event.
 LATEST_ARRIVAL = 2 * HOUR
 
-# How far a record may be read behind one that was appended after it, as happens across partitions.
-READ_DISORDER = 10 * MINUTE
-
 MESSAGE_ID = ("partition_no", "log_offset")
 
 
-def as_interval(length: timedelta) -> str:
-    """A duration as Spark's watermarks and windows take it."""
-    return f"{micros(length)} microseconds"
-
-
 def decode_records(records: DataFrame) -> DataFrame:
     """Records of both topics with the same typed columns, and a `reason` on those that are unusable."""
     paths = {
@@ -67,21 +57,3 @@ def usable_messages(records: DataFrame) -> DataFrame:
 def timely_messages(records: DataFrame) -> DataFrame:
     """The usable messages that were appended in time. Unlike a watermark, this does not depend on batching."""
     return usable_messages(records).where(micros_between("event_time", "appended_at") <= micros(LATEST_ARRIVAL))
-
-
-def watermarked_messages(records: DataFrame, wanted: Column | str = "true") -> DataFrame:
-    """Each timely message once, under an `event_time` watermark that frees state but never drops one of them.
-
-    A sender whose clock runs ahead would push an ordinary watermark past everybody else's messages.
-    So the broker's clock gets a watermark too, on a branch without rows, and Spark uses the earlier.
-    Messages that are not `wanted` are left out before they take up any state.
-    """
-    delay = as_interval(LATEST_ARRIVAL + READ_DISORDER)
-    broker_clock = records.select(F.col("appended_at").alias("event_time")).withWatermark("event_time", delay)
-    return (
-        timely_messages(records)
-        .where(wanted)
-        .withWatermark("event_time", delay)
-        .unionByName(broker_clock.where(F.col("event_time").isNull()), allowMissingColumns=True)
-        .dropDuplicates([*MESSAGE_ID, "event_time"])
-    )

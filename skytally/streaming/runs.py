@@ -8,9 +8,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# For streams whose output never waits for the watermark: old state can go with the next batch of data.
-NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 _POLL_SEC = 0.2
 
 
@@ -56,11 +53,7 @@ def _await_batch_end(query: StreamingQuery) -> None:
             return
 
 
-def stream_id(batch: DataFrame) -> str:
-    """Inside `foreachBatch`, the id that a stream keeps for as long as it keeps its checkpoint."""
-    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId").replace("-", "")
-
-
 def batch_name(batch: DataFrame, batch_id: int) -> str:
     """Inside `foreachBatch`, a name that only this batch and its replays have."""
-    return f"{stream_id(batch)}_{batch_id}"
+    stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId").replace("-", "")
+    return f"{stream_id}_{batch_id}"

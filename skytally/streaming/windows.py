@@ -2,61 +2,42 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions.measures import plausible
-from skytally.functions.times import HOUR, MINUTE
-from skytally.schemas import DOUBLE, INSTANT, LONG, TEXT, schema_of
-from skytally.session import cached, overridden
-from skytally.storage.tables import KeyedTable, by_hour
-from skytally.streaming.records import as_interval, subscribe_to_messages, watermarked_messages
-from skytally.streaming.runs import NO_EMPTY_BATCHES, StreamRun
-
-_WINDOW = schema_of(
-    city=TEXT,
-    window_start=INSTANT,
-    messages=LONG,
-    mean_temperature=DOUBLE,
-    min_temperature=DOUBLE,
-    max_temperature=DOUBLE,
-    mean_humidity=DOUBLE,
-)
-
-
-def window_table(spark: SparkSession, path: str) -> KeyedTable:
-    """One row per city and window. A window only gains messages, so their number orders its updates."""
-    return KeyedTable(spark, path, _WINDOW, by_hour("window_start"), ["window_start", "city"], version=["messages"])
-
-
-def window_statistics(messages: DataFrame, length: timedelta = HOUR, slide: timedelta = 15 * MINUTE) -> DataFrame:
-    """Per city and window: the number of messages and statistics of their plausible values."""
+from skytally.functions.times import HOUR, MINUTE, micros
+from skytally.schemas import DOUBLE
+from skytally.streaming.records import MESSAGE_ID, subscribe_to_messages, timely_messages
+from skytally.streaming.runs import StreamRun
+from skytally.streaming.totals import RunningTotals, Total, mean_of, mean_parts, start_totalling
+
+WINDOW_LENGTH = HOUR
+SLIDE = 15 * MINUTE
+
+
+def _quarters(spark: SparkSession, root: str) -> RunningTotals:
     temperature = plausible("temp_c", "temperature")
-    return (
-        messages.groupBy("city", F.window("event_time", as_interval(length), as_interval(slide)))
-        .agg(
-            F.count("*").alias("messages"),
-            F.avg(temperature).alias("mean_temperature"),
-            F.min(temperature).alias("min_temperature"),
-            F.max(temperature).alias("max_temperature"),
-            F.avg(plausible("humidity")).alias("mean_humidity"),
-        )
-        .withColumn("window_start", F.col("window.start"))
-        .select(*_WINDOW.names)
-    )
-
-
-def start_windows(spark: SparkSession, records: str, table_path: str, run: StreamRun) -> StreamingQuery:
-    """Keep one-hour statistics per city, sliding every 15 minutes. Open windows are stored as they grow."""
-    table = window_table(spark, table_path)
-
-    def update(windows: DataFrame, _: int) -> None:
-        with cached(windows):
-            table.upsert(windows)
-
-    statistics = window_statistics(watermarked_messages(subscribe_to_messages(spark, records, run)))
-    with overridden(spark, NO_EMPTY_BATCHES):
-        return run.start(statistics.writeStream.outputMode("update").foreachBatch(update))
+    extremes = {
+        "min_temperature": Total(F.min(temperature), DOUBLE, F.min),
+        "max_temperature": Total(F.max(temperature), DOUBLE, F.max),
+    }
+    return RunningTotals(spark, f"{root}/quarters", SLIDE, mean_parts() | extremes)
+
+
+def start_windows(spark: SparkSession, records: str, windows_root: str, run: StreamRun) -> StreamingQuery:
+    """Keep each city's totals per quarter of an hour, of which four make a window."""
+    messages = timely_messages(subscribe_to_messages(spark, records, run))
+    messages = messages.select(*MESSAGE_ID, "city", "event_time", "temperature", "humidity")
+    return start_totalling(messages, _quarters(spark, windows_root), f"{windows_root}/seen", run)
+
+
+def read_windows(spark: SparkSession, windows_root: str) -> DataFrame:
+    """List one-hour statistics per city, sliding every 15 minutes. Windows that are still open are included."""
+    quarters = _quarters(spark, windows_root)
+    start, step = F.unix_micros("slice_start"), micros(SLIDE)
+    starts = F.array(*[F.timestamp_micros(start - earlier * step) for earlier in range(WINDOW_LENGTH // SLIDE)])
+    windows = quarters.table.read().withColumn("window_start", F.explode(starts)).groupBy("city", "window_start")
+    measures = [mean_of("temperature"), "min_temperature", "max_temperature", mean_of("humidity")]
+    return windows.agg(*quarters.merged()).select("city", "window_start", "messages", *measures)

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import io
-import itertools
 import json
 import math
 import urllib.error
 import urllib.request
+from dataclasses import replace
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
-from skytally.plans.collection import jobs, payloads, requests
+from skytally.plans.collection import jobs, payloads, queries, requests, snapshots
 from skytally.plans.collection.messages import REJECT_TOPIC
 from skytally.plans.collection.snapshots import SnapshotStore
 from skytally.plans.ingestion.queries import union_providers
@@ -22,8 +22,10 @@ from skytally.session import ship_with_tasks
 from skytally.sources import http, topics
 from skytally.sources.tables import load, table_path
 from skytally.streaming.polling import start_polling
+from skytally.streaming.publishing import start_publishing
 from skytally.streaming.runs import StreamRun
 from tests.building import ABSENT, at, data_folder, frame, land, payload, response, tuples_of
+from tests.failing import stopped_at
 
 ship_with_tasks(__name__)
 
@@ -47,10 +49,11 @@ def fetcher(calls_per_second: float = math.inf, workers: int = 2) -> http.Fetche
     return http.Fetcher({OPENWEATHERMAP: {"appid": SECRET}}, calls_per_second, workers, transport=made_up_provider)
 
 
-def collector(tmp_path, city_list: str) -> tuple[str, str, str]:
+def collector(tmp_path, city_list: str, intervals: tuple[int | None, ...] = (None,)) -> tuple[str, str, str]:
     """The runs, the providers and the data folder that holds them."""
     folder = tmp_path / "data"
-    data_folder(folder, providers=PROVIDERS, collector_runs=[{"run_id": 1, "city_list": city_list}])
+    runs = [{"run_id": n, "city_list": city_list, "interval_sec": seconds} for n, seconds in enumerate(intervals, 1)]
+    data_folder(folder, providers=PROVIDERS, collector_runs=runs)
     for landed in ("api_responses", "provider_polls", "poll_cycles"):
         (folder / f"{landed}.parquet").unlink()
     return table_path(str(folder), "collector_runs"), table_path(str(folder), "providers"), str(folder)
@@ -82,14 +85,29 @@ def test_calls_are_paced(spark, tmp_path):
     assert (times[-1] - times[0]).total_seconds() >= 0.5
 
 
-def test_each_pass_of_the_poller_is_a_complete_cycle(spark, tmp_path):
-    runs, providers, folder = collector(tmp_path, "Alda, Lost")
-    for _ in range(2):
-        run = StreamRun(str(tmp_path / "checkpoint"), once=True)
-        start_polling(spark, runs, providers, folder, fetcher(), run).awaitTermination()
-    assert tuples_of(poll_completeness(spark, folder), "expected", "landed", "missing") == [(2, 2, 0)] * 2
-    cycles_in_order = [cycle for _, cycle in tuples_of(load(spark, folder, "provider_polls"), "seq", "cycle_id")]
-    assert len(list(itertools.groupby(cycles_in_order))) == 2
+def tick(spark, tmp_path, tables: tuple[str, str, str], minutes: float) -> None:
+    """Start the poller for one look at the schedule, under a clock that stands still."""
+    stopped_clock, run = replace(fetcher(), clock=lambda now=at(0, minutes): now), StreamRun(f"{tmp_path}/state", True)
+    start_polling(spark, *tables, stopped_clock, run).awaitTermination()
+
+
+def test_each_run_polls_at_its_own_interval(spark, tmp_path):
+    tables = collector(tmp_path, "Alda, Lost", intervals=(60, 900))
+    for minutes in (0, 0.99, 1, 2, 15):
+        tick(spark, tmp_path, tables, minutes)
+    starts = tuples_of(load(spark, tables[2], "poll_cycles"), "run_id", "started_at")
+    assert starts == [(1, at(0)), (1, at(0, 1)), (1, at(0, 2)), (1, at(0, 15)), (2, at(0)), (2, at(0, 15))]
+    assert tuples_of(poll_completeness(spark, tables[2]), "expected", "landed", "missing") == [(2, 2, 0)] * 6
+    arrivals = [time for _, time in tuples_of(load(spark, tables[2], "provider_polls"), "seq", "ingest_ts")]
+    assert arrivals == sorted(arrivals)
+
+
+def test_a_stopped_poller_finishes_the_cycles_that_it_began(spark, tmp_path):
+    tables = collector(tmp_path, "Alda, Lost")
+    with stopped_at(http.Fetcher, "fetch"):
+        tick(spark, tmp_path, tables, 0)
+    tick(spark, tmp_path, tables, 1)
+    assert tuples_of(poll_completeness(spark, tables[2]), "expected", "landed") == [(2, 2)]
 
 
 def test_an_empty_list_calls_nobody(spark, tmp_path):
@@ -114,9 +132,9 @@ def test_credentials_come_from_the_environment():
     assert http.credentials_from(environment) == {"weatherapi": {"key": "made-up", "plan": "free"}}
 
 
-def test_a_huge_table_of_providers_is_refused(spark):
-    with pytest.raises(Exception, match="at most 1000 providers"):
-        requests.for_each_provider(spark.range(1).toDF("row"), spark.range(5000)).collect()
+def test_any_number_of_providers_will_do(spark):
+    calls = requests.for_each_provider(spark.range(2).toDF("row"), spark.range(5000))
+    assert tuples_of(calls) == [(row, provider) for row in range(2) for provider in range(5000)]
 
 
 def test_payloads_are_flattened_by_the_given_paths(spark):
@@ -150,6 +168,32 @@ def test_raw_payloads_are_published_whole(spark, tmp_path):
     assert published(spark, tmp_path / "topics", RAW_TOPIC) == [document, document]
 
 
+def test_streams_and_batches_share_a_root_and_store_what_the_queries_list(spark, tiny_dir, tmp_path):
+    responses, root = table_path(tiny_dir, "api_responses"), str(tmp_path / "topics")
+    start_publishing(spark, responses, root, StreamRun(str(tmp_path / "checkpoint"), once=True)).awaitTermination()
+    jobs.publish_raw_payloads(spark, responses, root)
+    jobs.publish_messages(spark, responses, root)
+
+    def stored(topic: str) -> list[tuple]:
+        return tuples_of(topics.FolderTopics(root).read(spark, [topic]), "payload")
+
+    assert stored(RAW_TOPIC) == tuples_of(queries.raw_message_sink(spark, tiny_dir), "value") != []
+    assert stored(MESSAGE_TOPIC) == sorted(2 * tuples_of(queries.serialize_messages(spark, tiny_dir), "value"))
+
+
+def test_a_subscriber_may_start_before_any_publisher(spark, tmp_path):
+    root, responses = str(tmp_path / "topics"), land(tmp_path / "responses", [response(1, payload())], RESPONSE)
+    deliveries = topics.FolderTopics(root).subscribe(spark, [MESSAGE_TOPIC, RAW_TOPIC], {})
+    subscriber = deliveries.writeStream.format("memory").queryName("deliveries").start()
+    try:
+        start_publishing(spark, responses, root, StreamRun(str(tmp_path / "checkpoint"), once=True)).awaitTermination()
+        jobs.publish_raw_payloads(spark, responses, root)
+        subscriber.processAllAvailable()
+    finally:
+        subscriber.stop()
+    assert tuples_of(spark.table("deliveries"), "topic") == [(RAW_TOPIC,), (MESSAGE_TOPIC,)]
+
+
 def test_kafka_rows_become_topic_records(spark):
     columns = "value binary, topic string, partition int, offset long, timestamp timestamp"
     records = topics.as_topic_records(frame(spark, [("ồ".encode(), RAW_TOPIC, 2, 7, at(1))], columns))
@@ -178,3 +222,19 @@ def test_only_a_newer_good_fetch_replaces_a_snapshot(spark, tmp_path):
     store = SnapshotStore(spark, str(root))
     assert tuples_of(store.find("bel_mar"), "object_key", "response_id") == [("weather_data/bel_mar.json", 8)]
     assert tuples_of(store.failures.read(), "response_id", "state") == [(9, "empty"), (10, "failed")]
+
+
+def test_the_index_names_each_real_object_even_after_a_stop(spark, tmp_path):
+    cities = ["a/b", "100%", "é" * 150, " hidden", "Alda"]
+    responses = land(tmp_path / "in", [response(n, payload(n), city=city) for n, city in enumerate(cities)], RESPONSE)
+    with stopped_at(snapshots, "put_documents"):
+        jobs.update_snapshots(spark, responses, str(tmp_path))
+    jobs.update_snapshots(spark, responses, str(tmp_path))
+
+    rows = tuples_of(SnapshotStore(spark, str(tmp_path)).read(), "response_id", "object_key", "stored_key", "document")
+    assert [(tmp_path / row[2]).read_text() for row in rows] == [row[3] for row in rows] == [*map(payload, range(5))]
+    assert [logical == real for _, logical, real, _ in rows] == [False, False, False, True, True]
+
+    written = [file.stat().st_mtime_ns for file in sorted((tmp_path / "weather_data").iterdir())]
+    jobs.update_snapshots(spark, responses, str(tmp_path))
+    assert [file.stat().st_mtime_ns for file in sorted((tmp_path / "weather_data").iterdir())] == written

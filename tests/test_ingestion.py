@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 
 from skytally.plans.ingestion import jobs, manifests, normalize
 from skytally.plans.ingestion.jobs import IngestReport
 from skytally.schemas import EXPORTED_OBSERVATION, OPENWEATHERMAP, POLL, READING_KEY, WEATHERAPI
+from skytally.storage.files import Folder
 from skytally.storage.lake import Lake
 from skytally.storage.tables import KeyedTable, observation_table
-from tests.building import ABSENT, at, frame, land, observation, poll, record, records_of, tuples_of
+from tests.building import ABSENT, at, data_files, frame, land, observation, poll, record, records_of, tuples_of
 from tests.failing import stopped_at
 
 
@@ -88,7 +90,7 @@ def test_an_empty_batch_writes_nothing(spark, tmp_path):
     polls, out = land(tmp_path / "polls", [], POLL), tmp_path / "out"
     assert jobs.ingest_polls(spark, polls, str(out / "table"), str(out / "lake")) == IngestReport()
     assert not out.exists()
-    jobs.archive_polls(spark, polls, str(out))
+    assert jobs.archive_polls(spark, polls, str(out)).files == []
     assert not [file for file in out.rglob("*") if file.is_file()]
 
 
@@ -120,3 +122,34 @@ def test_a_stopped_batch_is_finished_by_running_it_again(spark, tmp_path, owner,
     assert tuples_of(spark.read.parquet(f"{lake}/rejects"), "seq") == [(3,)]
     audit = spark.read.parquet(f"{lake}/batch_audit")
     assert tuples_of(audit, "upserted", "modified", "ops", "rejected", "n_files") == [(1, 1, 2, 1, 1)]
+
+
+def test_named_archives_and_backfills_report_their_files_and_land_once(spark, tmp_path):
+    polls = land(tmp_path / "polls", [poll(1, record()), poll(2, record(observed=at(1)))], POLL)
+    exports = land(tmp_path / "exports", [observation(0, import_id=1, obs_time_utc="2025-04-05")], EXPORTED_OBSERVATION)
+    root = tmp_path / "lake"
+    first, again = (
+        [jobs.archive_polls(spark, polls, str(root), "night"), jobs.backfill_exports(spark, exports, str(root), "old")]
+        for _ in range(2)
+    )
+    assert first == again and [(report.batch, report.n_files) for report in first] == [("night", 2), ("old", 1)]
+    assert {*first[0].files, *first[1].files} == {str(root / file) for file in data_files(root)}
+    assert Lake(spark, str(root)).read().count() == 3
+
+
+@pytest.mark.parametrize("moves_before_the_stop", [0, 2, 4])
+def test_each_hour_of_arrival_is_one_batch_even_after_a_stop(spark, tmp_path, moves_before_the_stop):
+    rows = [*(poll(minute, record()) for minute in (1, 1, 59, 60)), poll(2, record(observed=at(1)))]
+    polls, root = land(tmp_path / "polls", [*rows, poll(200, "{}")], POLL), tmp_path / "lake"
+    with stopped_at(Folder, "move", call_no=moves_before_the_stop + 1):
+        jobs.archive_hours(spark, polls, str(root))
+    assert [report.n_files for report in jobs.archive_hours(spark, polls, str(root))] == [2, 1]
+
+    objects = manifests.stored_objects(Lake(spark, str(root)))
+    assert tuples_of(objects, "batch_tag", "hour", "row_count", "min_seq", "max_seq", "batch_files") == [
+        ("20250405T120000", "00", 3, 1, 59, 2),
+        ("20250405T120000", "01", 1, 2, 2, 2),
+        ("20250405T130000", "00", 1, 60, 60, 1),
+    ]
+    assert {key for (key,) in tuples_of(objects, "object_key")} == data_files(root)
+    assert all(re.search(r"/hour=0./batch_20250405T1.0000_[0-9a-f]{8}\.parquet$", file) for file in data_files(root))

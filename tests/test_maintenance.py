@@ -54,6 +54,7 @@ def test_a_stopped_compaction_loses_nothing(spark, tmp_path, moment):
         compaction.compact(spark, str(tmp_path))
     if moment == "in mid swap":
         shutil.rmtree(tmp_path / DAY_FOLDER / "hour=00")
+    assert set(tuples_of(lake.read(), "seq")) == {(1,), (2,)}
 
     compaction.compact(spark, str(tmp_path))
     assert tuples_of(lake.read(), "seq") == [(1,), (2,)]
@@ -82,6 +83,15 @@ def test_migration_mends_what_type_inference_leaves(spark, tmp_path):
         migration.migrate(spark, drifted, root)
 
 
+@pytest.mark.parametrize(("column", "value"), [("humidity", "n/a"), ("lat", 2**53 + 1), ("ingest_ts", "noon")])
+def test_migration_reports_a_value_that_it_cannot_keep(spark, tmp_path, column, value):
+    columns = {"seq": [1], "obs_time_utc": ["2025-04-05T07:00"], "temp_c": ["20.5"], column: [value]}
+    land(tmp_path / "drifted" / DAY_FOLDER / "hour=07", pa.table(columns))
+    with pytest.raises(Exception, match=f"Cannot keep a value of {column} in .*hour=07/landed-000.parquet"):
+        migration.migrate(spark, str(tmp_path / "drifted"), str(tmp_path / "lake"))
+    assert not data_files(tmp_path / "lake")
+
+
 def test_a_range_is_read_from_its_own_folders_alone(spark, tmp_path):
     times = [at(0, 59), at(1, 29), at(1, 30), at(1, 30), at(2, 59), at(3), at(25, 45)]
     lake_of(spark, tmp_path, [observation(seq, time) for seq, time in enumerate(times)])

@@ -12,14 +12,19 @@ from pyspark.sql import DataFrame
 from skytally.catalog import QUERIES
 from skytally.operators.joins import Lookup
 from skytally.operators.sequences import overlapping_slices
+from skytally.plans.analytics.summaries import build_hourly_table
 from skytally.plans.collection.messages import route_responses
 from skytally.plans.ingestion import normalize
+from skytally.plans.maintenance.reconciliation import reconcile
+from skytally.plans.monitoring.quality import check_quality
 from skytally.schemas import OBSERVATION, POLL, RESPONSE
 from skytally.session import overridden
 from skytally.sources.tables import read_table
-from skytally.storage.lake import Lake
+from skytally.storage.lake import Lake, read_observations
+from skytally.storage.tables import observation_table
+from skytally.streaming.record_tables import archive_table
 from skytally.streaming.runs import StreamRun
-from tests.building import at, frame, land, observation
+from tests.building import at, data_files, frame, land, observation, tuples_of
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -56,6 +61,45 @@ def test_a_range_lists_only_its_dates_and_prunes_hours(spark, tmp_path):
     assert re.search(r"PartitionFilters: \[[^]]*hour", plan_of(rows))
 
 
+@pytest.mark.parametrize("job", ["hourly", "quality", "reconcile"])
+def test_jobs_open_only_the_dates_that_they_are_given(spark, tmp_path, job):
+    rows, lake = frame(spark, [observation(n, at(n)) for n in (-1, 0, 23, 24)], OBSERVATION), Lake(spark, str(tmp_path))
+    lake.append(rows)
+    observation_table(spark, f"{tmp_path}/table").upsert(rows)
+    for file in data_files(tmp_path):
+        if "dt=2025-04-05" not in file:
+            # Corrupted on purpose, so that opening it would fail.
+            (tmp_path / file).write_text("not Parquet")
+
+    arguments = (lake.path, f"{tmp_path}/out", at(0).date(), at(0).date())
+    if job == "hourly":
+        assert tuples_of(build_hourly_table(spark, *arguments), "hour_start") == [(at(0),), (at(23),)]
+    elif job == "quality":
+        assert set(tuples_of(check_quality(spark, *arguments), "valid_count")) == {(2,)}
+    else:
+        assert tuples_of(reconcile(spark, f"{tmp_path}/table", *arguments), "in_step") == [(2,)]
+
+
+def test_dates_reach_the_scan_of_a_plain_file(spark, tmp_path):
+    folder = land(tmp_path, [observation(hour, at(hour)) for hour in (-1, 0, 23, 24)], OBSERVATION)
+    rows = read_observations(spark, folder, at(0).date(), at(0).date())
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(obs_time_utc.*LessThanOrEqual\(obs_time_utc", plan_of(rows))
+    assert tuples_of(rows, "seq") == [(0,), (23,)]
+
+
+def test_new_records_meet_only_their_own_partitions_range_and_not_in_one_task(spark, tmp_path):
+    def records(*positions: tuple[int, int]) -> DataFrame:
+        rows = [{"topic": "t", "partition_no": n, "log_offset": offset, "event_time": at(1)} for n, offset in positions]
+        return frame(spark, rows, table.schema)
+
+    table = archive_table(spark, str(tmp_path))
+    table.add_new(records(*[(n, n * 10**9 + offset) for n in range(3) for offset in range(1000)]))
+    comparison = table.compare(records((0, 998), (0, 1000), (2, 2 * 10**9 + 1000)))
+    assert tuples_of(comparison.nearby, "partition_no", "log_offset") == [(0, 998), (0, 999)]
+    assert tuples_of(comparison.unseen, "log_offset") == [(1000,), (2 * 10**9 + 1000,)]
+    assert "Coalesce" not in plan_of(comparison.unseen)
+
+
 def test_a_lookup_too_large_to_broadcast_splits_a_busy_key_even_in_a_stream(spark, tmp_path):
     lookup = Lookup(spark.range(30_000).selectExpr("id AS key", "-id AS entry"), ["key"], broadcast_limit=0)
     skewed = spark.range(90_000).selectExpr("IF(id % 3 > 0, 0, id div 3) AS key", "hash(id) AS n")

@@ -32,7 +32,7 @@ def test_a_setting_of_the_session_is_kept(spark):
     name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     with session.overridden(spark, {name: "2m"}):
         assert session.configure(spark).conf.get(name) == "2m"
-    assert spark.conf.get(name) == session.RUNTIME_SETTINGS[name]
+    assert spark.conf.get(name) == session.LOCAL_SETTINGS[name]
 
 
 def test_a_failing_step_leaves_no_other_running(spark):

@@ -11,15 +11,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from skytally.functions.names import path_segment
 from skytally.schemas import OBSERVATION, WEATHERAPI
 from skytally.session import overridden
-from skytally.storage import writes
+from skytally.storage import tables, writes
 from skytally.storage.files import Folder
-from skytally.storage.lake import Lake
-from skytally.storage.objects import object_name
+from skytally.storage.lake import Lake, read_observations
 from skytally.storage.tables import observation_table
-from tests.building import at, data_files, frame, land, observation, tuples_of
+from tests.building import at, data_files, evaluate, frame, land, observation, tuples_of
 from tests.failing import stopped_at
 
 
@@ -127,15 +128,46 @@ def test_the_table_does_not_depend_on_how_rows_are_split_into_batches(spark, tmp
     assert tuples_of(table.read(), "seq") == sorted((seq,) for _, seq in winners.values())
 
 
-def test_a_folder_lost_in_mid_swap_comes_back(spark, batch, tmp_path):
+def test_an_upsert_writes_only_what_changes_whatever_the_size_of_the_table(spark, batch, tmp_path):
+    for size in (10, 20_000):
+        folder = tmp_path / str(size)
+        table = observation_table(spark, str(folder))
+        stored = [observation(seq, city=str(seq)) for seq in range(size)]
+        table.upsert(batch(*stored))
+        before = data_files(folder)
+        for _ in range(2):
+            table.upsert(batch(*stored[:5], observation(size, city="7")))
+            assert [pq.read_metadata(folder / file).num_rows for file in data_files(folder) - before] == [1]
+        assert before < data_files(folder)
+        assert table.read().count() == read_observations(spark, str(folder)).count() == size
+
+
+def test_a_table_compacts_itself_after_many_changes(spark, batch, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
+    table = observation_table(spark, str(tmp_path))
+    table.upsert(batch(observation(1), observation(2, at(24))))
+    unchanged = {file for file in data_files(tmp_path) if "2025-04-06" in file}
+    for seq, in_files in ((3, [(1,), (2,), (3,)]), (4, [(2,), (4,)])):
+        table.upsert(batch(observation(seq)))
+        assert tuples_of(spark.read.parquet(str(tmp_path)), "seq") == in_files
+        assert tuples_of(table.read(), "seq") == [(2,), (seq,)]
+    assert unchanged < data_files(tmp_path)
+
+
+@pytest.mark.parametrize("moment", ["before the swap", "in mid swap", "after the swap"])
+def test_a_stopped_compaction_hides_nothing_and_is_finished_later(spark, batch, tmp_path, moment):
     table = observation_table(spark, str(tmp_path))
-    table.upsert(batch(observation(1)))
-    with stopped_at(writes, "replace_folders"):
-        table.upsert(batch(observation(2, at(1))))
-    shutil.rmtree(tmp_path / "dt=2025-04-05")
+    table.upsert(batch(observation(0)))
+    table.upsert(batch(observation(1), observation(2, at(1))))
+    with stopped_at(writes, "replace_folders", after=moment == "after the swap"):
+        table.compact()
+    if moment == "in mid swap":
+        shutil.rmtree(tmp_path / "dt=2025-04-05")
+    for rows in (table.read(), table.read(["2025-04-05"]), read_observations(spark, str(tmp_path))):
+        assert tuples_of(rows, "seq") == [(1,), (2,)]
 
-    table.upsert(batch(observation(3, at(24))))
-    assert tuples_of(table.read(), "seq") == [(1,), (2,), (3,)]
+    table.upsert(batch(observation(0), observation(3, at(24))))
+    assert tuples_of(table.read(), "seq") == tuples_of(spark.read.parquet(str(tmp_path)), "seq") == [(1,), (2,), (3,)]
 
 
 def test_a_table_with_another_layout_is_refused(spark, batch, tmp_path):
@@ -144,9 +176,9 @@ def test_a_table_with_another_layout_is_refused(spark, batch, tmp_path):
         table.upsert(batch(observation(2)))
 
 
-def test_names_from_the_data_stay_single_distinct_segments():
-    names = ["../up", "a/b", "a%2Fb", "a\\b", "a\nb", "x" * 300, "x" * 301]
-    segments = [object_name(name) for name in names]
-    assert len(set(segments)) == len(names)
-    assert all(len(segment) < 250 and not set("/\\\n").intersection(segment) for segment in segments)
-    assert object_name("đồ_nẵm") == "đồ_nẵm"
+def test_names_from_the_data_stay_single_distinct_segments(spark):
+    names = ["../up", "a/b", "a%2Fb", "a\\b", "a\nb", "x" * 300, "x" * 301, "đồ_nẵm"]
+    segments = evaluate(spark, path_segment(F.col("value")), names)
+    assert len(set(segments.values())) == len(names)
+    assert all(len(segment) < 250 and not set("/\\\n").intersection(segment) for segment in segments.values())
+    assert (segments["đồ_nẵm"], segments["a\nb"]) == ("đồ_nẵm", "a%0Ab")

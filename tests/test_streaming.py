@@ -13,19 +13,21 @@ from pyspark.sql.streaming import StreamingQuery
 from skytally.plans.forecasting.profiles import ProfileModel, train_profile_model
 from skytally.plans.ingestion.jobs import merge_observations
 from skytally.schemas import MESSAGE_TOPIC, POLL, TOPIC_RECORD, WEATHERAPI
-from skytally.session import CLUSTER_SETTINGS, overridden
-from skytally.sources.tables import load, read_table, table_path
+from skytally.sources.tables import load, table_path
 from skytally.sources.topics import FolderTopics
 from skytally.sqlspec import sql_for
-from skytally.storage import writes
 from skytally.storage.lake import Lake
+from skytally.storage.records import RecordTable
 from skytally.storage.tables import KeyedTable, observation_table
-from skytally.streaming import board, disagreement, heat_alerts, hourly, rain_episodes, record_tables, windows
+from skytally.streaming import board, heat_alerts, hourly, rain_episodes, record_tables, windows
+from skytally.streaming.disagreement import read_disagreements, start_disagreement_watch
+from skytally.streaming.heat_alerts import read_heat_alerts
 from skytally.streaming.ingestion import late_keys, start_ingestion
 from skytally.streaming.publishing import start_publishing
+from skytally.streaming.rain_episodes import read_rain_episodes
 from skytally.streaming.records import MESSAGE_ID, usable_messages
 from skytally.streaming.runs import StreamRun
-from tests.building import at, data_files, land, message, poll, record, tuples_of
+from tests.building import at, land, message, poll, record, tuples_of
 from tests.comparing import assert_same_rows, run_sql
 from tests.failing import stopped_at
 
@@ -66,6 +68,16 @@ class Replay:
         forget_last_commit(self.checkpoint)
         start(land(self.landing, parts[2]), catch_up(self.checkpoint)).awaitTermination()
 
+    def feed_backlog(self, table: str, split_by: str, start: Start) -> None:
+        """Four files that each span the whole time, so that every batch starts far behind the end of the last."""
+        rows = pq.read_table(table_path(self.data_dir, table)).sort_by(ARRIVAL_ORDER[table])
+        for number in range(4):
+            folder = land(self.landing, rows.filter(rows[split_by].to_numpy() % 4 == number))
+            if number == 1:
+                start(folder, catch_up(self.checkpoint)).awaitTermination()
+                forget_last_commit(self.checkpoint)
+        start(folder, catch_up(self.checkpoint)).awaitTermination()
+
     def expected(self, query: str) -> pa.Table:
         return run_sql(sql_for(query), self.data_dir)
 
@@ -108,7 +120,7 @@ def test_publisher_and_hourly_consumer(spark, replay, tmp_path):
     replay.feed("api_responses", publish_and_consume)
     published = FolderTopics(topics).read(spark, [MESSAGE_TOPIC]).withColumnRenamed("payload", "value")
     assert_same_rows(published, replay.expected("message_sink"))
-    assert_same_rows(hourly.HourlyTotals(spark, table).read(), replay.expected("stream_collect_to_hourly"))
+    assert_same_rows(hourly.read_hourly_totals(spark, table), replay.expected("stream_collect_to_hourly"))
 
 
 def test_archive_and_dead_letters(spark, replay):
@@ -120,10 +132,39 @@ def test_archive_and_dead_letters(spark, replay):
     assert archive.read().count() + dead.read().where("reason IS NOT NULL").count() == distinct_records
 
 
-def test_sliding_windows(spark, replay):
-    replay.feed("topic_records", lambda at, run: windows.start_windows(spark, at, replay.out, run), redeliver=True)
-    assert_same_rows(windows.window_table(spark, replay.out).read(), replay.expected("stream_window_weather"))
-    assert len(data_files(Path(replay.out))) == len(windows.window_table(spark, replay.out).stored_folders())
+# Each stream that works in event time: its table, the column that splits a backlog, its job and its reader.
+EVENT_TIME_STREAMS = {
+    "stream_window_weather": ("topic_records", "partition_no", windows.start_windows, windows.read_windows),
+    "stream_heat_alerts": ("topic_records", "partition_no", heat_alerts.start_heat_alerts, read_heat_alerts),
+    "stream_rain_sessions": ("topic_records", "partition_no", rain_episodes.start_rain_episodes, read_rain_episodes),
+    "stream_provider_disagreement": ("provider_polls", "seq", start_disagreement_watch, read_disagreements),
+}
+
+
+@pytest.mark.parametrize("arrival", ["in order with redeliveries", "as a split backlog"])
+@pytest.mark.parametrize("query", EVENT_TIME_STREAMS)
+def test_no_timely_row_is_lost_or_doubled(spark, replay, query, arrival):
+    table, split_by, job, read = EVENT_TIME_STREAMS[query]
+    assert read(spark, replay.out).isEmpty()
+    if arrival == "as a split backlog":
+        replay.feed_backlog(table, split_by, lambda folder, run: job(spark, folder, replay.out, run))
+    else:
+        replay.feed(table, lambda folder, run: job(spark, folder, replay.out, run), redeliver=True)
+    assert_same_rows(read(spark, replay.out), replay.expected(query))
+
+
+@pytest.mark.parametrize("owner", [KeyedTable, RecordTable], ids=["before the totals", "before the offsets"])
+def test_a_stopped_batch_is_counted_once(spark, tmp_path, owner):
+    def deliver(*messages) -> None:
+        records = land(tmp_path / "records", messages, TOPIC_RECORD)
+        windows.start_windows(spark, records, f"{tmp_path}/out", catch_up(tmp_path / "checkpoint")).awaitTermination()
+
+    deliver(message(1, at(1)))
+    with stopped_at(owner, "append"):
+        deliver(message(1, at(1)), message(2, at(1, 14), temperature=30))
+    deliver(message(2, at(1, 14), temperature=30))
+    found = tuples_of(windows.read_windows(spark, f"{tmp_path}/out"), "window_start", "messages", "mean_temperature")
+    assert found == [(at(0, minutes), 2, 25.0) for minutes in (15, 30, 45, 60)]
 
 
 def test_board_in_reverse_order(spark, replay):
@@ -132,23 +173,15 @@ def test_board_in_reverse_order(spark, replay):
     assert_same_rows(stored, replay.expected("stream_latest_conditions"))
 
 
-def test_heat_alerts(spark, replay):
-    def start(records: str, run: StreamRun) -> StreamingQuery:
-        return heat_alerts.start_heat_alerts(spark, records, replay.out, run)
-
-    replay.feed("topic_records", start, redeliver=True)
-    assert_same_rows(heat_alerts.read_heat_alerts(spark, replay.out), replay.expected("stream_heat_alerts"))
-
-
 def test_a_late_message_splits_an_open_alert(spark, tmp_path):
     def deliver(*messages) -> list[tuple]:
         records, root = land(tmp_path / "records", messages, TOPIC_RECORD), str(tmp_path / "alerts")
         heat_alerts.start_heat_alerts(spark, records, root, catch_up(tmp_path / "checkpoint")).awaitTermination()
-        return tuples_of(heat_alerts.read_heat_alerts(spark, root).drop("city"))
+        return tuples_of(read_heat_alerts(spark, root).drop("city"))
 
     hot = [message(1, at(1), temperature=35), message(2, at(2), temperature=30), message(3, at(3), temperature=32)]
     assert deliver(*hot) == [(at(1), None, 35.0)]
-    with stopped_at(writes, "create"):
+    with stopped_at(KeyedTable, "append"):
         deliver(message(4, at(2, 30), appended=at(4), temperature=29.9), message(5, at(20), temperature=31))
     assert deliver(message(6, at(30), temperature=10)) == [(at(1), at(2, 30), 35.0), (at(3), at(30), 32.0)]
 
@@ -159,18 +192,7 @@ def test_records_redelivered_long_after_do_not_reopen_an_alert(spark, tmp_path):
         records = land(tmp_path / "records", batch, TOPIC_RECORD)
     root = str(tmp_path / "alerts")
     heat_alerts.start_heat_alerts(spark, records, root, catch_up(tmp_path / "checkpoint")).awaitTermination()
-    assert tuples_of(heat_alerts.read_heat_alerts(spark, root)) == [("Alda", at(1), at(2), 35.0)]
-
-
-@pytest.mark.parametrize("state_settings", [{}, CLUSTER_SETTINGS], ids=["local state", "cluster state"])
-def test_rain_episodes(spark, replay, state_settings):
-    def start(records: str, run: StreamRun) -> StreamingQuery:
-        return rain_episodes.start_rain_episodes(spark, records, replay.out, run)
-
-    with overridden(spark, state_settings):
-        replay.feed("topic_records", start, redeliver=True)
-        episodes = rain_episodes.read_rain_episodes(spark, replay.out, str(replay.checkpoint))
-        assert_same_rows(episodes, replay.expected("stream_rain_sessions"))
+    assert tuples_of(read_heat_alerts(spark, root)) == [("Alda", at(1), at(2), 35.0)]
 
 
 def test_a_late_message_joins_episodes_despite_a_sender_from_the_future(spark, tmp_path):
@@ -181,34 +203,19 @@ def test_a_late_message_joins_episodes_despite_a_sender_from_the_future(spark, t
     records = land(tmp_path / "records", late, TOPIC_RECORD)
 
     rain_episodes.start_rain_episodes(spark, records, table, catch_up(checkpoint)).awaitTermination()
-    episodes = rain_episodes.read_rain_episodes(spark, table, str(checkpoint))
+    episodes = read_rain_episodes(spark, table)
     assert tuples_of(episodes) == [("Alda", at(1), at(2), 3), ("Bel", at(500), at(500), 1)]
 
 
-def test_provider_disagreement(spark, replay):
-    def start(polls: str, run: StreamRun) -> StreamingQuery:
-        return disagreement.start_disagreement_watch(spark, polls, replay.out, run)
-
-    replay.feed("provider_polls", start, redeliver=True)
-    pairs = read_table(spark, replay.out, disagreement.DISAGREEMENT)
-    assert_same_rows(pairs, replay.expected("stream_provider_disagreement"))
-
-
-def test_polls_pair_across_hours_and_batches_and_are_then_forgotten(spark, tmp_path):
+def test_polls_pair_across_hours_however_late_one_is_read(spark, tmp_path):
     def warm(seq: int, hours: int, minutes: float) -> dict:
         return poll(seq, record(WEATHERAPI, temp_c=22.0), source=WEATHERAPI, ingest_ts=at(hours, minutes))
 
     cool = [poll(2, record(), ingest_ts=at(1, 5)), poll(3, record(), ingest_ts=at(1, 5.01))]
-    for batch in ([warm(1, 0, 55)], cool):
-        land(tmp_path / "polls", batch, POLL)
-    for hour in (10, 20):
-        polls = land(tmp_path / "polls", [warm(hour, hour, 0), poll(hour + 1, record(), ingest_ts=at(hour, 30))], POLL)
-
-    query = disagreement.start_disagreement_watch(spark, polls, f"{tmp_path}/pairs", catch_up(tmp_path / "checkpoint"))
-    query.awaitTermination()
-    assert tuples_of(spark.read.parquet(f"{tmp_path}/pairs"), "weatherapi_seq", "openweathermap_seq") == [(1, 2)]
-    [join] = [state for state in query.lastProgress.stateOperators if "Join" in state.operatorName]
-    assert join.numRowsRemoved >= 3
+    for batch in ([warm(1, 0, 55)], [warm(20, 20, 0), poll(21, record(), ingest_ts=at(20, 30))], cool):
+        polls = land(tmp_path / "polls", batch, POLL)
+    start_disagreement_watch(spark, polls, f"{tmp_path}/out", catch_up(tmp_path / "checkpoint")).awaitTermination()
+    assert tuples_of(read_disagreements(spark, f"{tmp_path}/out"), "weatherapi_seq", "openweathermap_seq") == [(1, 2)]
 
 
 def test_unusual_temperatures(spark, replay):
