@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.batches import cut_lists, list_offsets, offsets_of, scrambled, unite
+from skytally.llm.frames import with_group_totals
 from skytally.llm.text import let
 from skytally.operators.components import connected_components
 from skytally.operators.joins import Lookup
@@ -77,8 +78,7 @@ def embedding_groups(vectors: DataFrame, *, min_cosine: float = 0.93, forest: Fo
     )
 
     members = materialize(rows.select("vec_id", "digest").join(outcomes, "digest", "left"))
-    names = members.groupBy("component").agg(F.min("vec_id").alias("smallest"))
-    return members.join(names, "component", "left").selectExpr(
+    return with_group_totals(members, "component", F.min("vec_id").alias("smallest")).selectExpr(
         "vec_id",
         "zeroifnull(n_links) AS n_links",
         "coalesce(smallest, vec_id) AS component_id",
@@ -173,8 +173,8 @@ def _compared(routed: DataFrame, forest: Forest, min_cosine: float) -> DataFrame
 
     crowded = Lookup(crowds, ["leaf"])
     balls = materialize(_balls(crowded.attach(placements, "left_semi"), min_cosine))
-    totals = balls.groupBy("ball").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
-    inside_balls = balls.join(totals, "ball").selectExpr("node", "total - copies AS links", "root")
+    totalled = with_group_totals(balls, "ball", F.sum("copies").alias("total"), F.min("node").alias("root"))
+    inside_balls = totalled.selectExpr("node", "total - copies AS links", "root")
 
     routed = routed.join(balls.drop("copies"), "node", "left").withColumn("ball", F.coalesce("ball", "node"))
     placements = materialize(routed).withColumn("leaf", F.explode("leaves"))

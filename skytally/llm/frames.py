@@ -54,6 +54,15 @@ def with_entry(
     return joined.drop(key_name, entry_name)
 
 
+def with_group_totals(rows: DataFrame, key: str, *totals: Column, having: str | None = None) -> DataFrame:
+    """Add aggregates over all rows with the same non-null key. With `having`, keep only the groups that meet it.
+
+    The totals are saved first, because Spark cannot split a busy key's share of a join that an aggregate feeds.
+    """
+    groups = rows.groupBy(key).agg(*totals)
+    return rows.join(materialize(groups.where(having or "true")), key, "inner" if having else "left")
+
+
 def with_prefix_sum(rows: DataFrame, group: str, order: Column, amount: str) -> DataFrame:
     """Add `before`: the sum of `amount` over the earlier rows of the same, non-null, `group`.
 

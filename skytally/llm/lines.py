@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.frames import with_entry
+from skytally.llm.frames import with_entry, with_group_totals
 from skytally.llm.text import WORD, document_key, let, text_or_empty
 from skytally.session import materialize
 
@@ -114,9 +114,9 @@ def _variant_key(context: Column, text: Column, length: Column, cut: Column) ->
     return F.xxhash64(context, cut, _outside(text, length, cut))
 
 
-def _shared(variants: DataFrame) -> DataFrame:
-    """The rows whose `variant` occurs more than once."""
-    return variants.join(variants.groupBy("variant").count().where("count > 1"), "variant", "left_semi")
+def _shared(variants: DataFrame, *totals: Column) -> DataFrame:
+    """The rows whose `variant` occurs more than once, with any totals over the rows that share it."""
+    return with_group_totals(variants, "variant", F.count("*").alias("n"), *totals, having="n > 1").drop("n")
 
 
 def _sharing_a_half(firsts: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def _with_lines(places: DataFrame, texts: DataFrame) -> DataFrame:
         F.split("text", "\n"),
         lambda lines: F.transform("numbers", lambda n: F.struct(n.alias("number"), F.get(lines, n).alias("line"))),
     )
-    found = texts.join(wanted, "doc").select("doc", F.inline(picked))
+    found = texts.join(materialize(wanted), "doc").select("doc", F.inline(picked))
     return found.select(F.struct("doc", "number").alias("place"), "line").distinct()
 
 
@@ -166,8 +166,8 @@ def _candidate_pairs(stretches: DataFrame) -> DataFrame:
     stretch, length = F.col("stretch"), F.col("length")
     keys = F.transform(_single_cuts(length), lambda cut: _variant_key(F.col("variant"), stretch, length, cut))
     variants = stretches.select("place", "cut", F.explode(keys).alias("variant"))
-    earliest = variants.groupBy("variant").agg(F.min("place").alias("earliest"), F.count("*").alias("n")).where("n > 1")
-    return variants.join(earliest, "variant").where("earliest < place").select("place", "earliest", "cut").distinct()
+    paired = _shared(variants, F.min("place").alias("earliest"))
+    return paired.where("earliest < place").select("place", "earliest", "cut").distinct()
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame) -> DataFrame:

@@ -122,7 +122,7 @@ def judge_quality(
     measured = materialize(with_fields(measured, F.array_max(F.array(*loads))))
 
     agreed = labels.groupBy("doc_id").agg(F.every(F.col("quality") > 0).alias("is_good"), F.max("quality").alias("top"))
-    agreed = agreed.where("is_good = (top > 0)")
+    agreed = materialize(agreed.where("is_good = (top > 0)"))
     examples = measured.where(~F.col("base_failed")).select("doc_id", "document", "stratum", "severity")
     cutoffs = calibrate(examples.join(agreed, "doc_id").distinct(), max_false_rejection, error_level)
 
