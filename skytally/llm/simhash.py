@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.batches import list_offsets, unite
+from skytally.llm.frames import with_group_totals
 from skytally.llm.text import document_key, text_or_empty
 from skytally.operators.components import connected_components
 from skytally.session import materialize, ship_with_tasks
@@ -64,8 +65,8 @@ def simhash_groups(docs: DataFrame, *, shingle_words: int = 3, max_distance: int
     group, so a group of only null ids has a null `component_id`. Other columns are ignored.
     """
     members = _members(docs, shingle_words, max_distance)
-    names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return members.join(names, "component").select("doc_id", "fingerprint", "component_id")
+    named = with_group_totals(members, "component", F.min("doc_id").alias("component_id"))
+    return named.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -106,7 +107,10 @@ def hamming_links(prints: DataFrame, max_distance: int, *, bucket_size: int = 10
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63.")
     segments = max_distance // 2 + 1
-    entries = prints.select("fingerprint").distinct().selectExpr("fingerprint", "0L AS bucket", "-1L AS free")
+    # Each entry becomes 64 rows, so tasks must not be sized by the few bytes of the entries.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = materialize(prints.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint")))
+    entries = entries.selectExpr("fingerprint", "0L AS bucket", "-1L AS free")
     free_masks, links = {_ALL_BITS}, []
     while True:
         plans = {free: _variants_of(free, segments) for free in free_masks}
