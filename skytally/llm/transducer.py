@@ -12,7 +12,7 @@ van der Merwe, 2024).
 
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,7 @@ _SEPARATOR = 0x110000
 # The first code points that take 1, 2, 3 and 4 bytes of UTF-8.
 _UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
 _REMEMBERED_PAIRS = 1_048_573
+_WINDOW_CHARS = 1 << 17
 
 
 class _UnigramGrammar:
@@ -76,7 +77,7 @@ class _MergeGrammar:
             self.memory = np.full(_REMEMBERED_PAIRS, -1)
         pairs = before * self.size + pieces
         known = self.memory[pairs % _REMEMBERED_PAIRS]
-        if len(missed := np.flatnonzero(known >> 1 != pairs)):
+        if len(missed := (known >> 1 != pairs).nonzero()[0]):
             new, which = np.unique(pairs[missed], return_inverse=True)
             self.memory[new % _REMEMBERED_PAIRS] = answers = new << 1 | self._stay_apart(*np.divmod(new, self.size))
             known[missed] = answers[which]
@@ -121,7 +122,7 @@ class PieceTransducer:
         """The list of ids on each string's shortest path."""
         points, offsets = code_points(inputs)
         labels = np.insert(points, offsets[1:], _SEPARATOR)
-        ends, pieces = self._shortest_paths(len(labels), *self._composed(labels))
+        ends, pieces = self._shortest_path(labels)
 
         falls_back = pieces == self.fallback
         unknown = labels[ends[falls_back]]
@@ -132,14 +133,13 @@ class PieceTransducer:
         ids[ids == self.fallback] = self.byte_ids[np.frombuffer(spelled, np.uint8)]
         return cut_lists(ids, offsets_of(widths)[np.searchsorted(ends, offsets + np.arange(len(offsets)))])
 
-    def _composed(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lattice of the input: each arc's first character and piece, shorter pieces first."""
-        starts, states, length = np.arange(len(labels)), np.zeros(len(labels), np.int64), 0
-        found = []
+    def _composed(self, labels: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lattice's arcs from some characters of the input: each one's first character and piece."""
+        states, length, found = np.zeros(len(starts), np.int64), 0, []
         while len(starts):
             arcs = self.arcs.get_indexer(states << _LABEL_BITS | labels[starts + length])
             if length == 0:
-                found.append((unknown := np.flatnonzero(arcs < 0), np.full(len(unknown), self.fallback, np.int32)))
+                found.append((unknown := starts[arcs < 0], np.full(len(unknown), self.fallback, np.int32)))
             going = np.flatnonzero(arcs >= 0)
             starts, states, length = starts[going], self.targets[arcs[going]], length + 1
             pieces = self.outputs[states]
@@ -148,32 +148,36 @@ class PieceTransducer:
         starts, pieces = map(np.concatenate, zip(*found))
         return starts, pieces
 
-    def _shortest_paths(self, size: int, starts: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _shortest_path(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The last character and the piece of each arc on the shortest path.
 
-        The lattice falls into independent sections wherever no arc crosses. They are relaxed side by side,
-        a character per step. State `i` lies after character `i`, and state `size` starts every section.
+        The lattice is built a window at a time, and falls into independent sections wherever no arc crosses.
+        They are relaxed side by side, a character per step. State `i` lies after character `i`, and one more
+        state starts every section.
         """
-        ends = starts + self.lengths[pieces] - 1
-        reach = np.zeros(size, np.int64)
-        np.maximum.at(reach, starts, ends)
-        closes = np.maximum.accumulate(reach) == np.arange(size)
-        opens = np.roll(closes, 1)
-        origins = np.where(opens, size, np.arange(size) - 1)
-        depths = np.arange(size) - np.maximum.accumulate(np.where(opens, np.arange(size), 0))
-        depths = depths.astype(np.min_scalar_type(depths.max()))[ends]
-
+        size, reached = len(labels), -1
         distances, arrivals = np.append(np.full(size, np.inf), 0.0), np.full(size + 1, self.fallback)
-        by_depth = np.argsort(depths, kind="stable")
-        for first, last in pairwise(offsets_of(np.bincount(depths)).tolist()):
-            arcs = by_depth[first:last]
-            origin, target, piece = origins[starts[arcs]], ends[arcs], pieces[arcs]
-            offered = distances[origin] + self.grammar.weights(arrivals[origin], piece)
-            np.minimum.at(distances, target, offered)
-            best = (offered == distances[target]).nonzero()
-            arrivals[target[best]] = piece[best]
-
-        on_path, states = np.zeros(size, bool), np.flatnonzero(closes)
+        origins = np.empty(size, np.int64)
+        for first in range(0, size, _WINDOW_CHARS):
+            window = np.arange(first, min(first + _WINDOW_CHARS, size))
+            starts, pieces = self._composed(labels, window)
+            ends, reach = starts + self.lengths[pieces] - 1, np.full(len(window) + 1, reached)
+            np.maximum.at(reach, starts - first + 1, ends)
+            reach = np.maximum.accumulate(reach)
+            opens, reached = reach[:-1] < window, reach[-1]
+            origins[window] = np.where(opens, size, window - 1)
+
+            depths = window - np.maximum.accumulate(np.where(opens, window, first))
+            depths = depths.astype(np.min_scalar_type(depths.max()))[starts - first]
+            by_depth = np.argsort(depths, kind="stable")
+            sources, ends, pieces = origins[starts[by_depth]], ends[by_depth], pieces[by_depth]
+            for arcs in starmap(slice, pairwise(offsets_of(np.bincount(depths)).tolist())):
+                origin, target, piece = sources[arcs], ends[arcs], pieces[arcs]
+                offered = distances[origin] + self.grammar.weights(arrivals[origin], piece)
+                better = (offered < distances[target]).nonzero()
+                distances[target[better]], arrivals[target[better]] = offered[better], piece[better]
+
+        on_path, states = np.zeros(size, bool), np.flatnonzero(np.roll(origins == size, -1))
         while len(states):
             on_path[states] = True
             states = origins[states + 1 - self.lengths[arrivals[states]]]

@@ -37,6 +37,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, model, library):
     texts = ["".join(rng.choices(pieces, k=30)) for _ in range(1500)]
     texts += ["".join(rng.choices(scraps, k=30)) for _ in range(500)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, " ", "a▁ b▁▁c", " " * 1000, "a" * 20_001, "=" * 5000, prose(rng, 200_000)]
+    texts += [prose(rng, 60_000).replace(" ", ""), " " * 140_000]
     docs = with_clashes(documents(spark, enumerate(texts)), "token_ids")
     encoded = encode(docs, model)
     rows = decode(encoded.drop("text"), model).orderBy("doc_id").collect()
