@@ -7,7 +7,6 @@ that is close to a hyperplane spills to both sides. Vectors that share a leaf ar
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
