@@ -40,11 +40,8 @@ _MIXER_RATE, _SCALE_RATE, _LARGEST_STEP = 0.002, 0.002, 0.05
 _CONFIDENCE_LEVELS = 17
 _OWN_RATE, _OWN_SLOTS = 0.05, 4093
 
-# The gate by the previous byte: 0 after white space or at the start, 1 after a-z, 2 after other ASCII, 3 otherwise.
-_GATES = np.full(256, 3)
-_GATES[:128] = 2
-_GATES[ord("a") : ord("z") + 1] = 1
-_GATES[list(b" \t\n\v\f\r" + _BEFORE_START)] = 0
+_GATES = 4
+_PADDING_PAIR = 2**16
 
 
 class ContextCounts(NamedTuple):
@@ -155,63 +152,63 @@ def _counts_by_prefix(counts: ContextCounts, keys: np.ndarray) -> np.ndarray:
     return seen
 
 
-class _Inputs(NamedTuple):
-    """What the model knows about each of some bytes. Log-odds are signed towards the bits that came.
+def _pair_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By a byte and the one before it: the one-hot gate, and for each bit its slot and its value as +1 or -1.
 
-    Mixing and rescaling are odd functions of them, so that gives the same probabilities as predicting a 1 and
-    then looking. `gates` is one-hot, `slots` address the text's own predictor, and `signs` are the bits as +1 and -1.
+    The gate is 0 after white space or at the start, 1 after a-z, 2 after other ASCII, and 3 otherwise. Slots
+    address a text's own predictor. The last row is padding, whose bits have no value.
     """
-
-    evidence: np.ndarray
-    gates: np.ndarray
-    slots: np.ndarray
-    signs: np.ndarray
-
-
-def _inputs(counts: ContextCounts, grams: np.ndarray) -> _Inputs:
-    """One row per gram, and a last one of padding that says nothing."""
-    pairs = np.append((grams & 0xFFFF).astype(np.uint16), np.uint16(0))[:, None]
-    unread = np.arange(8, 0, -1, dtype=np.uint16)
+    gates = np.full(256, 3)
+    gates[:128] = 2
+    gates[ord("a") : ord("z") + 1] = 1
+    gates[list(b" \t\n\v\f\r" + _BEFORE_START)] = 0
+    pairs, unread = np.arange(_PADDING_PAIR + 1).astype(np.uint16)[:, None], np.arange(8, 0, -1, dtype=np.uint16)
     slots = (pairs & 0xFF00 | (pairs & 255 | 256) >> unread) % _OWN_SLOTS
     signs = (pairs >> unread - 1 & 1) * np.float32(2) - 1
-    signs[-1] = 0
-    gates = np.eye(_GATES.max() + 1, dtype=np.float32).take(_GATES[pairs[:, 0] >> 8], axis=0)
-    return _Inputs(_evidence(counts, grams), gates, slots, signs)
+    signs[_PADDING_PAIR] = 0
+    return np.eye(_GATES, dtype=np.float32).take(gates[pairs[:, 0] >> 8], axis=0), slots.astype(np.intp), signs
 
 
 class _Mixers:
-    """The adaptive state of many texts, which are read side by side, a block at a time."""
+    """The adaptive state of many texts, which are read side by side, a block at a time.
+
+    Log-odds are signed towards the bits that came. Mixing and rescaling are odd functions of them, so that
+    gives the same probabilities as predicting a 1 and then looking.
+    """
 
     def __init__(self, texts: int, predictors: int):
         trust = 4.0 ** np.arange(predictors, dtype=np.float32)
-        self.weights = np.tile(np.repeat(trust / trust.sum(), 8), (texts, _GATES.max() + 1, 1))
-        self.own_log_odds = np.zeros(texts * _OWN_SLOTS, np.float32)
+        self.weights = np.tile(np.repeat(trust / trust.sum(), 8), (texts, _GATES, 1))
+        self.own_log_odds = np.zeros((texts, _OWN_SLOTS), np.float32)
         self.scales = np.ones((texts, _CONFIDENCE_LEVELS), np.float32)
         self.sum_by_bit = np.tile(np.eye(8, dtype=np.float32), (predictors, 1))
+        self.by_pair = _pair_tables()
 
-    def read(self, texts: np.ndarray, block: _Inputs) -> np.ndarray:
+    def read(self, texts: slice, evidence: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """The nats that each text's block costs under what was learned before it. Then learn from the block."""
-        weights, scales = self.weights[texts], self.scales[texts]
-        slots = block.slots.reshape(len(texts), -1) + _OWN_SLOTS * texts[:, None]
-        signs = block.signs.reshape(slots.shape)
-        weighted = block.gates @ weights
-        weighted *= block.evidence
-        mixed = (weighted.reshape(-1, len(self.sum_by_bit)) @ self.sum_by_bit).reshape(slots.shape)
-        mixed += self.own_log_odds.take(slots) * signs
+        weights, own_log_odds, scales = self.weights[texts], self.own_log_odds[texts].ravel(), self.scales[texts]
+        gates, slots, signs = (table.take(pairs, axis=0) for table in self.by_pair)
+        lanes = np.arange(len(pairs))[:, None, None]
+        slots += _OWN_SLOTS * lanes
+        weighted = gates @ weights
+        weighted *= evidence
+        mixed = (weighted.reshape(pairs.size, -1) @ self.sum_by_bit).reshape(slots.shape)
+        mixed += own_log_odds.take(slots) * signs
         mixed.clip(1 - _CONFIDENCE_LEVELS, _CONFIDENCE_LEVELS - 1, out=mixed)
         levels = np.abs(mixed).astype(np.intp)
-        levels += _CONFIDENCE_LEVELS * np.arange(len(texts))[:, None]
+        levels += _CONFIDENCE_LEVELS * lanes
         odds_against = np.exp((-scales).take(levels) * mixed)
         surprise = 1 + odds_against
         errors = odds_against / surprise
 
-        slopes = (errors.reshape(-1, 8) @ self.sum_by_bit.T).reshape(block.evidence.shape)
-        slopes *= block.evidence
-        self.weights[texts] = weights + _step(_MIXER_RATE, block.gates.transpose(0, 2, 1) @ slopes)
-        np.add.at(self.own_log_odds, slots.ravel(), (_OWN_RATE * errors * signs).ravel())
+        slopes = errors.repeat(len(self.sum_by_bit) // 8, axis=1).reshape(evidence.shape)
+        slopes *= evidence
+        weights += _step(_MIXER_RATE, gates.transpose(0, 2, 1) @ slopes)
+        np.add.at(own_log_odds, slots.ravel(), (_OWN_RATE * errors * signs).ravel())
         by_level = np.bincount(levels.ravel(), (errors * mixed).ravel(), scales.size).reshape(scales.shape)
-        self.scales[texts] = (scales + _step(_SCALE_RATE, by_level)).clip(0.25, 2)
-        return np.log(surprise).sum(axis=1, dtype=np.float64)
+        scales[:] = (scales + _step(_SCALE_RATE, by_level)).clip(0.25, 2)
+        halves = surprise.reshape(len(pairs), 2, -1)
+        return np.log(halves[:, 0] * halves[:, 1]).sum(axis=1, dtype=np.float64)
 
 
 def _step(rate: float, gradient: np.ndarray) -> np.ndarray:
@@ -220,26 +217,30 @@ def _step(rate: float, gradient: np.ndarray) -> np.ndarray:
 
 def code_lengths(counts: ContextCounts, texts: pa.Array) -> np.ndarray:
     """The bits that the model needs for each of some non-null texts, its end included."""
-    return np.concatenate([_code_lengths(counts, some) for some in chunks(texts, _CHUNK_BYTES, row_bytes=1024)])
+    longest_first = np.argsort(-pc.binary_length(texts).to_numpy())
+    bits = np.empty(len(texts))
+    alike = chunks(texts.take(longest_first), _CHUNK_BYTES, row_bytes=1024)
+    bits[longest_first] = np.concatenate([_code_lengths(counts, some) for some in alike])
+    return bits
 
 
 def _code_lengths(counts: ContextCounts, texts: pa.Array) -> np.ndarray:
+    """The texts come longest first. A few at a time are read to their end, so that their state stays in the cache."""
     mixers, nats = _Mixers(len(texts), len(counts.orders)), np.zeros(len(texts))
     for grams, lengths in _gram_segments(texts, max(counts.orders[-1], 1)):
         encoded = pa.array(grams).dictionary_encode()
         distinct = encoded.dictionary.to_numpy()
-        inputs = _inputs(counts, distinct)
+        evidence, pairs = _evidence(counts, distinct), np.append((distinct & 0xFFFF).astype(np.intp), _PADDING_PAIR)
 
         padding = -lengths % _BYTES_PER_UPDATE
         blocks = np.insert(encoded.indices.to_numpy(), np.repeat(np.cumsum(lengths), padding), len(distinct))
         blocks, block_counts = blocks.reshape(-1, _BYTES_PER_UPDATE), (lengths + padding) // _BYTES_PER_UPDATE
         first_blocks = offsets_of(block_counts)
-        for nth in range(block_counts.max()):
-            unfinished = np.flatnonzero(block_counts > nth)
-            for start in range(0, len(unfinished), _TEXTS_PER_STEP):
-                some = unfinished[start : start + _TEXTS_PER_STEP]
-                rows = blocks[first_blocks[some] + nth]
-                nats[some] += mixers.read(some, _Inputs(*(table.take(rows, axis=0) for table in inputs)))
+        for start in range(0, len(texts), _TEXTS_PER_STEP):
+            for nth in range(block_counts[start]):
+                some = slice(start, start + np.count_nonzero(block_counts[start : start + _TEXTS_PER_STEP] > nth))
+                rows = blocks[first_blocks[some] + nth].astype(np.intp)
+                nats[some] += mixers.read(some, evidence.take(rows, axis=0), pairs.take(rows))
         # Padding has no evidence, so it teaches nothing and costs exactly one bit per bit.
-        nats -= 8 * padding * float(np.log(np.float32(2)))
+        nats -= 4 * padding * float(np.log(np.float32(4)))
     return nats / np.log(2)
