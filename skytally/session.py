@@ -30,8 +30,11 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Readings compress so well that a megabyte of shuffle is seconds of work, which one machine's cores should share.
-LOCAL_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+# Readings compress so well that a megabyte is seconds of work, which one machine's cores should share.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
