@@ -22,8 +22,8 @@ ship_with_tasks(__name__)
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_TEXT_CHUNK_BYTES = 16 << 20
-_LATTICE_CHUNK_BYTES = 128 << 10
+_TEXT_CHUNK_BYTES = 2 << 20
+_LATTICE_CHUNK_BYTES = 64 << 10
 
 
 def load_model(path: str | None = None) -> PieceModel:
