@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -26,6 +26,14 @@ def chunks(values: pa.Array, chunk_bytes: int, row_bytes: int = 256) -> Iterator
     return (values[rows] for rows in chunk_bounds(values, chunk_bytes, row_bytes))
 
 
+def tally(name: str, arrays: Iterable[np.ndarray | pa.Array]) -> list[pa.RecordBatch]:
+    """Each distinct value of the arrays as `name`, with its count `n`. Only one array is held at a time."""
+    if not (counts := [pc.value_counts(values) for values in arrays]):
+        return []
+    by_value = pa.Table.from_struct_array(pa.chunked_array(counts)).group_by("values", use_threads=False)
+    return by_value.aggregate([("counts", "sum")]).rename_columns([name, "n"]).to_batches()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

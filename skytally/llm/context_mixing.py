@@ -2,10 +2,16 @@
 
 A text is its UTF-8 bytes with A-Z lower-cased, then an end byte, and each byte is eight binary
 decisions. One predictor per context length estimates each bit from what followed that hashed context
-in the corpus, and a mixer adds their log-odds under weights chosen by a gate. A further predictor,
-on the previous byte, adds what the text itself has shown so far. A last stage rescales the sum by
-how reliable such a sum has proved. All but the corpus counts start afresh for each text and learn by
-gradient descent as it is read, so no text's score depends on the texts scored with it.
+in the corpus. Two layers of gated weights then add up log-odds:
+
+1. The first mixes those predictors, gated by the previous byte's class and the bit's place. It learns
+   online from the corpus.
+2. The second refines the result. It rescales it, gated by its confidence, and adds a predictor of what
+   the text itself has shown so far. It starts afresh for each text and learns as the text is read, so
+   no score depends on the texts scored with it.
+
+Log-odds are signed towards the bits that came. Both layers are odd functions of them, so that gives the
+same probabilities as predicting a 1 and then looking.
 """
 
 from __future__ import annotations
@@ -14,12 +20,13 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import chunks, offsets_of, ranges, raw_bytes, scrambled
+from skytally.llm.batches import chunks, offsets_of, ranges, raw_bytes, scrambled, tally
 from skytally.llm.text import text_or_empty
 from skytally.session import materialize, ship_with_tasks
 
@@ -29,23 +36,29 @@ ship_with_tasks(__name__)
 _BEFORE_START, _END = b"\xfe", b"\xff"
 _LONGEST_CONTEXT = 7
 _HASH_WIDTHS = (48, 28, 24, 22, 20, 18, 16, 14, 12, 10, 8, 4, 0)
-_CHUNK_BYTES = 3 << 20
-_TEXTS_PER_STEP = 32
+
+_CHUNK_BYTES = 2 << 20
+_TEXTS_PER_STEP = 48
+_REMEMBERED_GRAMS = 600_000
+_GRAMS_MIXED_AT_ONCE = 2**15
 
 # How many observations the next shorter context's estimate is worth.
 _BACK_OFF_WEIGHT = 2.0
-_MOST_LOG_ODDS = 12.0
-_BYTES_PER_UPDATE = 128
-_MIXER_RATE, _SCALE_RATE, _LARGEST_STEP = 0.002, 0.002, 0.05
-_CONFIDENCE_LEVELS = 17
-_OWN_RATE, _OWN_SLOTS = 0.05, 4093
+_MOST_LOG_ODDS = 16
+_GRAMS_PER_STREAM, _GRAMS_PER_UPDATE = 2**17, 2**8
+_PRIOR_CURVATURE, _LARGEST_NEWTON_STEP = 10.0, 0.25
+_BYTES_PER_UPDATE, _SCALE_RATE, _OWN_RATE, _LARGEST_STEP = 128, 0.002, 0.05, 0.05
+_OWN_SLOTS = 4093
 
-_GATES = 4
-_PADDING_PAIR = 2**16
+# A byte's class: 0 for white space and the start, 1 for a-z, 2 for other ASCII, and 3 for the rest.
+_CLASSES = np.full(256, 3)
+_CLASSES[:128] = 2
+_CLASSES[ord("a") : ord("z") + 1] = 1
+_CLASSES[list(b" \t\n\v\f\r" + _BEFORE_START)] = 0
 
 
-class ContextCounts(NamedTuple):
-    """How often each byte followed each hashed context.
+class MixingModel(NamedTuple):
+    """How often each byte followed each hashed context, and the `weights` by byte class, bit and predictor.
 
     `keys` are sorted and pack a context's length, its hash and the byte. `totals` are the running sums of
     their counts, so the count of all bytes that begin with certain bits is one subtraction.
@@ -55,45 +68,83 @@ class ContextCounts(NamedTuple):
     hash_bits: int
     keys: np.ndarray
     totals: np.ndarray
+    weights: np.ndarray
 
 
-def count_contexts(
-    docs: DataFrame, *, orders: tuple[int, ...] = (1, 2, 3, 4), max_entries: int = 2**22
-) -> ContextCounts:
-    """Count every byte of every `text` under its contexts of `orders` bytes. A null text is empty.
+def learn_model(docs: DataFrame, *, orders: tuple[int, ...] = (1, 2, 3, 4), max_entries: int = 2**22) -> MixingModel:
+    """Learn from every byte of every `text`, under its contexts of `orders` bytes. A null text is empty.
 
-    The table grows with the corpus, by 16 bytes an entry. Where it would pass `max_entries`, contexts are
-    hashed to fewer bits and share entries. No count is dropped, and what tasks must hold stays bounded.
+    The table of counts grows with the corpus, by 16 bytes an entry. Where it would pass `max_entries`, contexts
+    are hashed to fewer bits and share entries. No count is dropped, and what tasks must hold stays bounded.
     """
     orders = tuple(sorted(set(orders)))
-    if not orders or orders[0] < 0 or orders[-1] > _LONGEST_CONTEXT or max_entries < 256 * len(orders):
-        raise ValueError(f"orders must be from 0 to {_LONGEST_CONTEXT}, and each needs 256 entries.")
+    if not orders or orders[0] < 1 or orders[-1] > _LONGEST_CONTEXT or max_entries < 256 * len(orders):
+        raise ValueError(f"orders must be from 1 to {_LONGEST_CONTEXT}, and each needs 256 entries.")
+
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            segments = (own for texts in chunks(batch[0], _CHUNK_BYTES) for own in _gram_segments(texts, orders[-1]))
+            yield from tally("key", (grams.view(np.int64) for grams, _ in segments))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tallies = [
-                pc.value_counts(grams)
-                for texts in chunks(batch[0], _CHUNK_BYTES)
-                for grams, _ in _gram_segments(texts, orders[-1])
-            ]
-            merged = pa.Table.from_struct_array(pa.chunked_array(tallies))
-            grams, counts = (column.to_numpy() for column in _summed(merged).columns)
             for order in orders:
-                yield from _summed(pa.table({"key": _keys(grams, order, _HASH_WIDTHS[0]), "n": counts})).to_batches()
+                keys = _keys(batch["key"].to_numpy().view(np.uint64), order, _HASH_WIDTHS[0])
+                yield pa.record_batch({"key": keys, "n": batch["n"]})
 
-    table = docs.select(text_or_empty()).mapInArrow(count, "key long, n long")
+    tallies = docs.select(text_or_empty()).mapInArrow(count_grams, "key long, n long")
+    grams = materialize(tallies.groupBy("key").agg(F.sum("n").alias("n")))
+    table = grams.mapInArrow(count_contexts, "key long, n long")
     for hash_bits in _HASH_WIDTHS:
         narrowed = F.col("key").bitwiseAND(_key_mask(hash_bits)).alias("key")
         table = materialize(table.groupBy(narrowed).agg(F.sum("n").alias("n")))
         if table.count() <= max_entries:
             break
-    entries = table.toArrow().sort_by("key")
-    return ContextCounts(orders, hash_bits, entries["key"].to_numpy(), offsets_of(entries["n"].to_numpy()))
-
-
-def _summed(table: pa.Table) -> pa.Table:
-    key, count = table.column_names
-    return table.group_by(key, use_threads=False).aggregate([(count, "sum")]).rename_columns(["key", "n"])
+    keys, counts = (column.to_numpy() for column in table.toArrow().sort_by("key").columns)
+    untrained = MixingModel(orders, hash_bits, keys, offsets_of(counts), starting_weights(len(orders)))
+    return untrained._replace(weights=_learned_weights(grams, untrained))
+
+
+def starting_weights(predictors: int) -> np.ndarray:
+    """Weights that sum to 1, and trust each context four times as much as the next shorter one."""
+    trust = 4.0 ** np.arange(predictors)
+    return np.tile(trust / trust.sum(), (_CLASSES.max() + 1, 8, 1))
+
+
+def _learned_weights(grams: DataFrame, model: MixingModel) -> np.ndarray:
+    """Deal all counted grams into streams of bounded length, learn from each online, and average the results."""
+    shared = grams.sparkSession.sparkContext.broadcast(tuple(model))
+
+    def learn(stream: pa.Table) -> pa.Table:
+        own = stream["key"].to_numpy().view(np.uint64)
+        shuffled = np.argsort(scrambled(own))
+        weights = _learn_online(MixingModel(*shared.value), own[shuffled], stream["n"].to_numpy()[shuffled])
+        return pa.table({"cell": np.arange(weights.size), "weight": weights.ravel()})
+
+    dealt = grams.withColumn("stream", F.pmod(F.xxhash64("key"), F.lit(grams.count() // _GRAMS_PER_STREAM + 1)))
+    learned = dealt.groupBy("stream").applyInArrow(learn, "cell long, weight double")
+    cells, means = learned.groupBy("cell").avg("weight").toArrow().columns
+    shared.destroy()
+    weights = model.weights.copy()
+    weights.flat[cells.to_numpy()] = means.to_numpy()
+    return weights
+
+
+def _learn_online(model: MixingModel, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Online Newton steps on the logistic loss. Each byte is predicted as if it had not been counted itself."""
+    weights = model.weights.copy()
+    curvature = np.tile(_PRIOR_CURVATURE * np.eye(len(model.orders)), (*weights.shape[:2], 1, 1))
+    evidence, gates = _evidence(model, grams, left_out=1), _CLASSES[grams >> 8 & 255]
+    for start in range(0, len(grams), _GRAMS_PER_UPDATE):
+        for gate in range(len(weights)):
+            rows = start + np.flatnonzero(gates[start : start + _GRAMS_PER_UPDATE] == gate)
+            inputs = evidence[rows].transpose(1, 2, 0).astype(np.float64)
+            errors = 1 / (1 + np.exp(weights[gate, :, None] @ inputs))
+            slopes = inputs * errors * counts[rows]
+            curvature[gate] += (slopes * (1 - errors)) @ inputs.transpose(0, 2, 1)
+            step = np.linalg.solve(curvature[gate], slopes.sum(axis=2, keepdims=True))[..., 0]
+            weights[gate] += step / np.maximum(np.abs(step).max(axis=1, keepdims=True) / _LARGEST_NEWTON_STEP, 1)
+    return weights
 
 
 def _key_mask(hash_bits: int) -> int:
@@ -119,128 +170,134 @@ def _gram_segments(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np
         yield (windows & np.uint64((1 << 8 * order + 8) - 1))[is_own[margin:]], np.diff(offsets) - margins
 
 
-def _evidence(counts: ContextCounts, grams: np.ndarray) -> np.ndarray:
-    """Each predictor's log-odds for the bits that the grams' last bytes really have. A last row of zeros is padding."""
-    evidence = np.zeros((len(grams) + 1, len(counts.orders), 8), np.float32)
-    shorter, rows = np.full((1, 8), 0.5, np.float32), np.zeros(len(grams), np.intp)
-    for predictor, order in enumerate(counts.orders):
-        encoded = pa.array(grams & np.uint64((1 << 8 * order + 8) - 1)).dictionary_encode()
-        parents = np.empty(len(encoded.dictionary), np.intp)
-        parents[encoded.indices.to_numpy()] = rows
-        seen = _counts_by_prefix(counts, _keys(encoded.dictionary.to_numpy(), order, counts.hash_bits))
+def _evidence(model: MixingModel, grams: np.ndarray, left_out: int = 0) -> np.ndarray:
+    """The log-odds of the bits of each gram's last byte, by gram, bit and predictor."""
+    evidence = np.empty((len(grams), 8, len(model.orders)), np.float32)
+    shorter, rows = np.full((1, 8), 0.5), np.zeros(len(grams), np.intp)
+    least = 1 / (1 + np.exp(_MOST_LOG_ODDS))
+    for predictor, order in enumerate(model.orders):
+        which, distinct = pd.factorize(grams & np.uint64((1 << 8 * order + 8) - 1))
+        parents = np.empty(len(distinct), np.intp)
+        parents[which] = rows
+        seen = _counts_by_prefix(model, _keys(distinct, order, model.hash_bits)) - left_out
         chance = (seen[:, 1:] + _BACK_OFF_WEIGHT * shorter.take(parents, axis=0)) / (seen[:, :-1] + _BACK_OFF_WEIGHT)
-        shorter, rows = chance, encoded.indices.to_numpy()
-        least = 1 / (1 + np.exp(np.float32(_MOST_LOG_ODDS)))
+        shorter, rows = chance, which
         chance = chance.clip(least, 1 - least)
-        evidence[:-1, predictor] = np.log(chance / (1 - chance)).take(rows, axis=0)
-    return evidence.reshape(len(evidence), -1)
+        evidence[:, :, predictor] = np.log(chance / (1 - chance), dtype=np.float32).take(rows, axis=0)
+    return evidence
 
 
-def _counts_by_prefix(counts: ContextCounts, keys: np.ndarray) -> np.ndarray:
+def _counts_by_prefix(model: MixingModel, keys: np.ndarray) -> np.ndarray:
     """How often each key's context was followed by the first 0, 1, ... 8 bits of its byte."""
     order = np.argsort(keys)
     keys = keys[order]
-    low, high = np.searchsorted(counts.keys, keys & ~255), np.searchsorted(counts.keys, (keys | 255) + 1)
-    by_bits = [counts.totals[high] - counts.totals[low]]
+    low, high = np.searchsorted(model.keys, keys & ~255), np.searchsorted(model.keys, (keys | 255) + 1)
+    by_bits = [model.totals[high] - model.totals[low]]
     for bit in reversed(range(8)):
-        middle = np.searchsorted(counts.keys, (keys >> bit | 1) << bit)
+        middle = np.searchsorted(model.keys, (keys >> bit | 1) << bit)
         is_set = keys >> bit & 1 == 1
         low, high = np.where(is_set, middle, low), np.where(is_set, high, middle)
-        by_bits.append(counts.totals[high] - counts.totals[low])
-    seen = np.empty((len(keys), len(by_bits)), np.float32)
-    seen[order] = np.array(by_bits, np.float32).T
+        by_bits.append(model.totals[high] - model.totals[low])
+    seen = np.empty((len(keys), len(by_bits)))
+    seen[order] = np.transpose(by_bits)
     return seen
 
 
-def _pair_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By a byte and the one before it: the one-hot gate, and for each bit its slot and its value as +1 or -1.
+class _FirstLayer:
+    """What the corpus says about the grams met so far, a row each. Row 0 is padding, and says nothing.
 
-    The gate is 0 after white space or at the start, 1 after a-z, 2 after other ASCII, and 3 otherwise. Slots
-    address a text's own predictor. The last row is padding, whose bits have no value.
-    """
-    gates = np.full(256, 3)
-    gates[:128] = 2
-    gates[ord("a") : ord("z") + 1] = 1
-    gates[list(b" \t\n\v\f\r" + _BEFORE_START)] = 0
-    pairs, unread = np.arange(_PADDING_PAIR + 1).astype(np.uint16)[:, None], np.arange(8, 0, -1, dtype=np.uint16)
-    slots = (pairs & 0xFF00 | (pairs & 255 | 256) >> unread) % _OWN_SLOTS
-    signs = (pairs >> unread - 1 & 1) * np.float32(2) - 1
-    signs[_PADDING_PAIR] = 0
-    return np.eye(_GATES, dtype=np.float32).take(gates[pairs[:, 0] >> 8], axis=0), slots.astype(np.intp), signs
-
-
-class _Mixers:
-    """The adaptive state of many texts, which are read side by side, a block at a time.
-
-    Log-odds are signed towards the bits that came. Mixing and rescaling are odd functions of them, so that
-    gives the same probabilities as predicting a 1 and then looking.
+    Per bit, a row has the mixed `log_odds`, its value as +1 or -1, and its slot in a text's own predictor.
     """
 
-    def __init__(self, texts: int, predictors: int):
-        trust = 4.0 ** np.arange(predictors, dtype=np.float32)
-        self.weights = np.tile(np.repeat(trust / trust.sum(), 8), (texts, _GATES, 1))
-        self.own_log_odds = np.zeros((texts, _OWN_SLOTS), np.float32)
-        self.scales = np.ones((texts, _CONFIDENCE_LEVELS), np.float32)
-        self.sum_by_bit = np.tile(np.eye(8, dtype=np.float32), (predictors, 1))
-        self.by_pair = _pair_tables()
-
-    def read(self, texts: slice, evidence: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """The nats that each text's block costs under what was learned before it. Then learn from the block."""
-        weights, own_log_odds, scales = self.weights[texts], self.own_log_odds[texts].ravel(), self.scales[texts]
-        gates, slots, signs = (table.take(pairs, axis=0) for table in self.by_pair)
-        lanes = np.arange(len(pairs))[:, None, None]
-        slots += _OWN_SLOTS * lanes
-        weighted = gates @ weights
-        weighted *= evidence
-        mixed = (weighted.reshape(pairs.size, -1) @ self.sum_by_bit).reshape(slots.shape)
-        mixed += own_log_odds.take(slots) * signs
-        mixed.clip(1 - _CONFIDENCE_LEVELS, _CONFIDENCE_LEVELS - 1, out=mixed)
-        levels = np.abs(mixed).astype(np.intp)
-        levels += _CONFIDENCE_LEVELS * lanes
-        odds_against = np.exp((-scales).take(levels) * mixed)
+    def __init__(self, model: MixingModel):
+        self.model = model
+        self.known = pd.Index([], np.uint64)
+        self._make_room(_REMEMBERED_GRAMS)
+
+    def _make_room(self, rows: int) -> None:
+        self.log_odds, self.signs, self.slots = (np.zeros((rows + 1, 8), kind) for kind in ("f4", "i1", "u2"))
+
+    def rows_of(self, grams: np.ndarray) -> np.ndarray:
+        """Each gram's row, which holds until the next call. When there is no more room, all rows are forgotten."""
+        rows = self.known.get_indexer(grams).astype(np.int32)
+        missed = rows < 0
+        which, new = pd.factorize(grams[missed], size_hint=_GRAMS_MIXED_AT_ONCE)
+        if len(self.known) + len(new) >= len(self.slots):
+            if len(self.known):
+                self.known = self.known[:0]
+                return self.rows_of(grams)
+            self._make_room(len(new))
+        rows[missed] = which + len(self.known)
+        for start in range(0, len(new), _GRAMS_MIXED_AT_ONCE):
+            self._mix(new[start : start + _GRAMS_MIXED_AT_ONCE], first_row=1 + len(self.known) + start)
+        self.known = pd.Index(np.concatenate([self.known, new]))
+        return rows + 1
+
+    def _mix(self, grams: np.ndarray, first_row: int) -> None:
+        rows, pairs = slice(first_row, first_row + len(grams)), grams.astype(np.uint16)[:, None]
+        weights = self.model.weights.astype(np.float32).take(_CLASSES[pairs[:, 0] >> 8], axis=0)
+        mixed = np.einsum("gbp,gbp->gb", _evidence(self.model, grams), weights)
+        unread = np.arange(8, 0, -1, dtype=np.uint16)
+        self.log_odds[rows] = mixed.clip(-_MOST_LOG_ODDS, _MOST_LOG_ODDS)
+        self.signs[rows] = (pairs >> unread - 1 & 1).astype(np.int8) * 2 - 1
+        self.slots[rows] = (pairs & 0xFF00 | (pairs & 255 | 256) >> unread) % _OWN_SLOTS
+
+
+class _SecondLayer:
+    """The adaptive state of a few texts, which are read side by side, a block at a time."""
+
+    def __init__(self, texts: int):
+        self.scales = np.ones((texts, _MOST_LOG_ODDS + 1), np.float32)
+        self.own_log_odds = np.zeros(texts * _OWN_SLOTS, np.float32)
+        lanes = np.arange(texts, dtype=np.int32).repeat(8 * _BYTES_PER_UPDATE)
+        self.first_levels, self.first_slots = lanes * self.scales.shape[1], lanes * _OWN_SLOTS
+
+    def read(self, corpus: _FirstLayer, blocks: np.ndarray) -> np.ndarray:
+        """The nats that the first texts' blocks cost under what was learned before them. Then learn from them."""
+        tables = corpus.log_odds, corpus.signs, corpus.slots
+        log_odds, signs, slots = (table.take(blocks, axis=0, mode="clip").ravel() for table in tables)
+        levels = (np.abs(log_odds).astype(np.int32) + self.first_levels[: len(slots)]).astype(np.intp)
+        slots, signs = (slots + self.first_slots[: len(slots)]).astype(np.intp), signs.astype(np.float32)
+        refined = self.scales.take(levels, mode="clip") * log_odds + self.own_log_odds.take(slots, mode="clip") * signs
+        odds_against = np.exp(-refined.clip(-_MOST_LOG_ODDS, _MOST_LOG_ODDS))
         surprise = 1 + odds_against
         errors = odds_against / surprise
 
-        slopes = errors.repeat(len(self.sum_by_bit) // 8, axis=1).reshape(evidence.shape)
-        slopes *= evidence
-        weights += _step(_MIXER_RATE, gates.transpose(0, 2, 1) @ slopes)
-        np.add.at(own_log_odds, slots.ravel(), (_OWN_RATE * errors * signs).ravel())
-        by_level = np.bincount(levels.ravel(), (errors * mixed).ravel(), scales.size).reshape(scales.shape)
-        scales[:] = (scales + _step(_SCALE_RATE, by_level)).clip(0.25, 2)
-        halves = surprise.reshape(len(pairs), 2, -1)
-        return np.log(halves[:, 0] * halves[:, 1]).sum(axis=1, dtype=np.float64)
-
-
-def _step(rate: float, gradient: np.ndarray) -> np.ndarray:
-    return (rate * gradient).clip(-_LARGEST_STEP, _LARGEST_STEP)
-
-
-def code_lengths(counts: ContextCounts, texts: pa.Array) -> np.ndarray:
-    """The bits that the model needs for each of some non-null texts, its end included."""
-    longest_first = np.argsort(-pc.binary_length(texts).to_numpy())
-    bits = np.empty(len(texts))
-    alike = chunks(texts.take(longest_first), _CHUNK_BYTES, row_bytes=1024)
-    bits[longest_first] = np.concatenate([_code_lengths(counts, some) for some in alike])
-    return bits
-
-
-def _code_lengths(counts: ContextCounts, texts: pa.Array) -> np.ndarray:
-    """The texts come longest first. A few at a time are read to their end, so that their state stays in the cache."""
-    mixers, nats = _Mixers(len(texts), len(counts.orders)), np.zeros(len(texts))
-    for grams, lengths in _gram_segments(texts, max(counts.orders[-1], 1)):
-        encoded = pa.array(grams).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy()
-        evidence, pairs = _evidence(counts, distinct), np.append((distinct & 0xFFFF).astype(np.intp), _PADDING_PAIR)
-
-        padding = -lengths % _BYTES_PER_UPDATE
-        blocks = np.insert(encoded.indices.to_numpy(), np.repeat(np.cumsum(lengths), padding), len(distinct))
-        blocks, block_counts = blocks.reshape(-1, _BYTES_PER_UPDATE), (lengths + padding) // _BYTES_PER_UPDATE
-        first_blocks = offsets_of(block_counts)
-        for start in range(0, len(texts), _TEXTS_PER_STEP):
-            for nth in range(block_counts[start]):
-                some = slice(start, start + np.count_nonzero(block_counts[start : start + _TEXTS_PER_STEP] > nth))
-                rows = blocks[first_blocks[some] + nth].astype(np.intp)
-                nats[some] += mixers.read(some, evidence.take(rows, axis=0), pairs.take(rows))
-        # Padding has no evidence, so it teaches nothing and costs exactly one bit per bit.
-        nats -= 4 * padding * float(np.log(np.float32(4)))
-    return nats / np.log(2)
+        np.add.at(self.own_log_odds, slots, _OWN_RATE * errors * signs)
+        slopes = np.bincount(levels, errors * log_odds, self.scales.size).reshape(self.scales.shape)
+        self.scales[:] = (self.scales + (_SCALE_RATE * slopes).clip(-_LARGEST_STEP, _LARGEST_STEP)).clip(0.25, 2)
+        # One logarithm serves for as many factors as a double can hold.
+        return np.log(surprise.reshape(len(blocks), 16, -1).prod(axis=1, dtype=np.float64)).sum(axis=1)
+
+
+class Coder:
+    """Scores texts under a model. It remembers only what saves work, never what would change a score."""
+
+    def __init__(self, model: MixingModel):
+        self.order = model.orders[-1]
+        self.corpus = _FirstLayer(model)
+
+    def code_lengths(self, texts: pa.Array) -> np.ndarray:
+        """The bits that the model needs for each of some non-null texts, its end included."""
+        longest_first = np.argsort(-pc.binary_length(texts).to_numpy())
+        bits = np.empty(len(texts))
+        alike = chunks(texts.take(longest_first), _CHUNK_BYTES, row_bytes=1024)
+        bits[longest_first] = np.concatenate([self._bits(some) for some in alike])
+        return bits
+
+    def _bits(self, texts: pa.Array) -> np.ndarray:
+        """The texts come longest first, so those of a group that are not finished are always its first ones."""
+        groups = {start: _SecondLayer(_TEXTS_PER_STEP) for start in range(0, len(texts), _TEXTS_PER_STEP)}
+        bits = np.zeros(len(texts))
+        for grams, lengths in _gram_segments(texts, self.order):
+            padding = -lengths % _BYTES_PER_UPDATE
+            blocks = np.insert(self.corpus.rows_of(grams), np.repeat(np.cumsum(lengths), padding), 0)
+            blocks, block_counts = blocks.reshape(-1, _BYTES_PER_UPDATE), (lengths + padding) // _BYTES_PER_UPDATE
+            first_blocks = offsets_of(block_counts)
+            for start, layer in groups.items():
+                for nth in range(block_counts[start]):
+                    some = slice(start, start + np.count_nonzero(block_counts[start : start + _TEXTS_PER_STEP] > nth))
+                    bits[some] += layer.read(self.corpus, blocks[first_blocks[some] + nth].astype(np.intp)) / np.log(2)
+            # Padding teaches nothing, and costs exactly one bit per bit.
+            bits -= 8 * padding
+        return bits

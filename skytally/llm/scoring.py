@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import chunks, cut_lists, list_offsets, offsets_of
-from skytally.llm.context_mixing import ContextCounts, code_lengths, count_contexts
+from skytally.llm.batches import chunk_bounds, chunks, cut_lists, list_offsets, offsets_of, tally
+from skytally.llm.context_mixing import Coder, MixingModel, learn_model
 from skytally.llm.text import text_or_empty
 from skytally.session import materialize, ship_with_tasks
 
@@ -23,7 +23,7 @@ SMOOTHING = 0.1
 
 # No word is empty, so the empty word can stand for the end of a text.
 _END_TOKEN = b""
-_CHUNK_BYTES = 16 << 20
+_CHUNK_BYTES = 4 << 20
 _READ = "bits double, n_bytes long, n_tokens long, n_common long, common_logs double, rare array<binary>"
 
 
@@ -55,7 +55,7 @@ def score_documents(
     docs = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), text_or_empty().alias("text"))
     training = docs.where(~F.col("held_out"))
     vocabulary = count_tokens(training, common_bytes)
-    reading = _reading(docs, count_contexts(training, orders=orders), vocabulary.common).alias("reading")
+    reading = _reading(docs, learn_model(training, orders=orders), vocabulary.common).alias("reading")
     read = docs.select("doc_id", "held_out", reading).select("doc_id", "held_out", "reading.*")
     read = materialize(read.withColumn("row", F.monotonically_increasing_id()))
 
@@ -80,8 +80,8 @@ def count_tokens(docs: DataFrame, common_bytes: int) -> Vocabulary:
     """Count all tokens of all texts exactly. The common ones are as many as fit in `common_bytes`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (chunk for batch in batches for chunk in chunks(batch[0], _CHUNK_BYTES)):
-            yield pa.record_batch(pc.value_counts(_tokens(texts)[0]).flatten(), names=["token", "n"])
+        for batch in batches:
+            yield from tally("token", (_tokens(texts)[0] for texts in chunks(batch[0], _CHUNK_BYTES)))
 
     tallies = docs.select(text_or_empty()).mapInArrow(count, "token binary, n long")
     counts = materialize(tallies.groupBy("token").agg(F.sum("n").alias("n")))
@@ -107,26 +107,30 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return tokens.filter(is_token), offsets_of(is_token)[offsets]
 
 
-def _reading(docs: DataFrame, contexts: ContextCounts, common: pa.Table) -> Column:
+def _reading(docs: DataFrame, model: MixingModel, common: pa.Table) -> Column:
     """All that one pass over a text tells. Common tokens are settled here, so no busy key reaches the join."""
-    shared = docs.sparkSession.sparkContext.broadcast((tuple(contexts), common))
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(model), common))
 
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counts, known = ContextCounts(*shared.value[0]), shared.value[1]
-        logs = np.append(np.log10(known["n"].to_numpy() + SMOOTHING), 0)
-        for texts in (chunk for batch in batches for chunk in chunks(batch, _CHUNK_BYTES)):
-            tokens, offsets = _tokens(texts)
-            rows = pc.index_in(tokens, known["token"].combine_chunks()).fill_null(len(known)).to_numpy()
-            is_rare = rows == len(known)
-            rare_offsets = offsets_of(is_rare)[offsets]
-            found = {
-                "bits": code_lengths(counts, texts),
-                "n_bytes": pc.binary_length(texts).to_numpy().astype(np.int64) + 1,
-                "n_tokens": np.diff(offsets),
-                "n_common": np.diff(offsets - rare_offsets),
-                "common_logs": np.add.reduceat(logs[rows], offsets[:-1]),
-                "rare": cut_lists(tokens.filter(is_rare), rare_offsets),
-            }
-            yield pa.record_batch(found).to_struct_array()
+        coder, known = Coder(MixingModel(*shared.value[0])), shared.value[1]
+        words, logs = known["token"].combine_chunks(), np.append(np.log10(known["n"].to_numpy() + SMOOTHING), 0)
+        for batch in filter(len, batches):
+            bits = coder.code_lengths(batch)
+            for rows in chunk_bounds(batch, _CHUNK_BYTES):
+                yield pa.record_batch({"bits": bits[rows], **_word_totals(batch[rows], words, logs)}).to_struct_array()
 
     return F.arrow_udf(read, _READ)("text")
+
+
+def _word_totals(texts: pa.Array, common: pa.Array, logs: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    tokens, offsets = _tokens(texts)
+    rows = pc.index_in(tokens, common).fill_null(len(common)).to_numpy()
+    is_rare = rows == len(common)
+    rare_offsets = offsets_of(is_rare)[offsets]
+    return {
+        "n_bytes": pc.binary_length(texts).to_numpy().astype(np.int64) + 1,
+        "n_tokens": np.diff(offsets),
+        "n_common": np.diff(offsets - rare_offsets),
+        "common_logs": np.add.reduceat(logs[rows], offsets[:-1]),
+        "rare": cut_lists(tokens.filter(is_rare), rare_offsets),
+    }

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.llm import context_mixing
-from skytally.llm.context_mixing import code_lengths, count_contexts
+from skytally.llm.context_mixing import Coder, learn_model, starting_weights
 from skytally.llm.queries import lm_scores
 from skytally.llm.scoring import score_documents
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, prose, with_clashes, words_of
@@ -24,34 +24,29 @@ def decisions(text):
         yield from ((data[at - 4 : at], bits[:nth], int(bits[nth])) for nth in range(8))
 
 
-def plain_code_length(training, text):
+def plain_code_length(training, weights, text):
     """The model as a coder would run it: predict the chance of a 1, and only then look at the bit."""
     learned = (decision for own in training for decision in decisions(own))
     seen = Counter((past[-n:], begun, bit) for past, begun, bit in learned for n in range(1, 5))
-    weights, scales = defaultdict(lambda: np.array([1, 4, 16, 64]) / 85), defaultdict(lambda: 1.0)
-    own_log_odds, steps, total = np.zeros(4093), list(decisions(text)), 0.0
+    scales, own_log_odds, steps, total = np.ones(17), np.zeros(4093), list(decisions(text)), 0.0
     for start in range(0, len(steps), 1024):
-        weight_slopes, scale_slopes, own_slopes = defaultdict(float), defaultdict(float), np.zeros(4093)
+        scale_slopes, own_slopes = np.zeros(17), np.zeros(4093)
         for past, begun, bit in steps[start : start + 1024]:
             chance, inputs = 0.5, []
             for n in range(1, 5):
                 zeros, ones = seen[past[-n:], begun, 0], seen[past[-n:], begun, 1]
                 chance = (ones + 2 * chance) / (zeros + ones + 2)
-                inputs.append(np.clip(math.log(chance / (1 - chance)), -12, 12))
+                inputs.append(np.clip(math.log(chance / (1 - chance)), -16, 16))
             last = past[-1:]
-            gate = (last.isspace() or last == b"\xfe" or (last.islower(), last.isascii()), len(begun))
-            slot = (256 * past[-1] + int(f"1{begun}", 2)) % 4093
-            mixed = np.clip(weights[gate] @ inputs + own_log_odds[slot], -16, 16)
-            one = 1 / (1 + math.exp(-scales[int(abs(mixed))] * mixed))
+            gate = [last.isspace() or last == b"\xfe", last.islower(), last.isascii(), True].index(True)
+            mixed = np.clip(weights[gate, len(begun)] @ inputs, -16, 16)
+            level, slot = int(abs(mixed)), (256 * past[-1] + int(f"1{begun}", 2)) % 4093
+            one = 1 / (1 + math.exp(-np.clip(scales[level] * mixed + own_log_odds[slot], -16, 16)))
             total -= math.log2(one if bit else 1 - one)
-            weight_slopes[gate] += (bit - one) * np.array(inputs)
-            scale_slopes[int(abs(mixed))] += (bit - one) * mixed
+            scale_slopes[level] += (bit - one) * mixed
             own_slopes[slot] += bit - one
         own_log_odds += 0.05 * own_slopes
-        for gate, slope in weight_slopes.items():
-            weights[gate] += np.clip(0.002 * slope, -0.05, 0.05)
-        for level, slope in scale_slopes.items():
-            scales[level] = np.clip(scales[level] + np.clip(0.002 * slope, -0.05, 0.05), 0.25, 2)
+        scales = np.clip(scales + np.clip(0.002 * scale_slopes, -0.05, 0.05), 0.25, 2)
     return total
 
 
@@ -62,29 +57,36 @@ def training():
 
 
 @pytest.fixture(scope="module")
-def counts(spark, training):
-    return count_contexts(documents(spark, enumerate(training)))
+def model(spark, training):
+    return learn_model(documents(spark, enumerate(training)))
 
 
-def test_code_lengths_equal_bit_by_bit_coding(counts, training, monkeypatch):
+def test_code_lengths_equal_bit_by_bit_coding(model, training, monkeypatch):
     rng = random.Random(7)
     texts = [*ODD_TEXTS[1:], prose(rng, 150).title(), prose(rng, 100, "zy é xq, w9"), "ta " * 200]
-    expected = [plain_code_length(training, text) for text in texts]
-    assert code_lengths(counts, pa.array(texts)) == pytest.approx(expected, rel=1e-3)
-    monkeypatch.setattr(context_mixing, "_CHUNK_BYTES", 256)
-    assert code_lengths(counts, pa.array(texts)) == pytest.approx(expected, rel=1e-3)
+    expected = [plain_code_length(training, model.weights, text) for text in texts]
+    assert Coder(model).code_lengths(pa.array(texts)) == pytest.approx(expected, rel=1e-4)
+    for name, value in {"_TEXTS_PER_STEP": 3, "_CHUNK_BYTES": 256, "_REMEMBERED_GRAMS": 50}.items():
+        monkeypatch.setattr(context_mixing, name, value)
+        assert Coder(model).code_lengths(pa.array(texts)) == pytest.approx(expected, rel=1e-4)
 
 
-def test_the_model_adapts_to_text_unlike_its_corpus(counts):
+def test_learned_weights_beat_the_starting_ones_on_new_text(model):
+    new_text = pa.array([prose(random.Random(23), 3000)])
+    untrained = model._replace(weights=starting_weights(len(model.orders)))
+    assert Coder(model).code_lengths(new_text) < 0.99 * Coder(untrained).code_lengths(new_text)
+
+
+def test_the_model_adapts_to_text_unlike_its_corpus(model):
     strange = prose(random.Random(8), 300, "zy é xq, w9")
-    once, twice = code_lengths(counts, pa.array([strange, strange * 2]))
+    once, twice = Coder(model).code_lengths(pa.array([strange, strange * 2]))
     assert twice - once < 0.95 * once
 
 
-def test_a_small_table_still_holds_every_count(spark, counts, training):
-    small = count_contexts(documents(spark, enumerate(training)), max_entries=1024)
-    assert len(small.keys) <= 1024 < len(counts.keys)
-    assert small.totals[-1] == counts.totals[-1] == 4 * sum(len(text) + 1 for text in training)
+def test_a_small_table_still_holds_every_count(spark, model, training):
+    small = learn_model(documents(spark, enumerate(training)), max_entries=1024)
+    assert len(small.keys) <= 1024 < len(model.keys)
+    assert small.totals[-1] == model.totals[-1] == 4 * sum(len(text) + 1 for text in training)
 
 
 @pytest.mark.parametrize("common_bytes", [0, 300, 1 << 20])
