@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from skytally.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_Batch = TypeVar("_Batch")
+
 
 def chunk_bounds(values: pa.Array, chunk_bytes: int, row_bytes: int = 256) -> Iterator[slice]:
     """Cut strings into runs of about `chunk_bytes`, counting `row_bytes` extra for each. No string is split."""
@@ -26,6 +29,18 @@ def chunks(values: pa.Array, chunk_bytes: int, row_bytes: int = 256) -> Iterator
     return (values[rows] for rows in chunk_bounds(values, chunk_bytes, row_bytes))
 
 
+def releasing(batches: Iterable[_Batch]) -> Iterator[_Batch]:
+    """Pass batches on, and hand the memory that was freed back to the system after each.
+
+    A worker outlives its task. Its allocators would otherwise hold their peak through all later stages.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def tally(name: str, arrays: Iterable[np.ndarray | pa.Array]) -> list[pa.RecordBatch]:
     """Each distinct value of the arrays as `name`, with its count `n`. Only one array is held at a time."""
     if not (counts := [pc.value_counts(values) for values in arrays]):

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import chunk_bounds, chunks, code_points, scrambled
+from skytally.llm.batches import chunk_bounds, chunks, code_points, releasing, scrambled
 from skytally.llm.frames import with_fields
 from skytally.llm.text import text_or_empty
 from skytally.session import ship_with_tasks
@@ -57,7 +57,7 @@ def learn_profiles(docs: DataFrame, *, dimensions: int = 2048, max_languages: in
         raise ValueError(f"lang has more than {max_languages} values.")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing(batches):
             numbers = pc.index_in(batch["lang"], pa.array(languages, batch["lang"].type)).to_numpy()
             for rows in chunk_bounds(batch["text"], _CHUNK_BYTES):
                 present, owners = np.unique(numbers[rows], return_inverse=True)
@@ -96,7 +96,7 @@ def identify_languages(
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         prototypes = shared.value
-        for texts in (chunk for batch in batches for chunk in chunks(batch, _CHUNK_BYTES)):
+        for texts in (chunk for batch in releasing(batches) for chunk in chunks(batch, _CHUNK_BYTES)):
             owners, trigrams, counts = _count_trigrams(texts, np.arange(len(texts)))
             evidence = np.bincount(owners, minlength=len(texts))
             best, scores, rejected = np.full(len(texts), len(prototypes)), np.zeros(len(texts)), evidence == 0

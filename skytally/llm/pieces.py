@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import chunks, cut_bytes, cut_lists, list_offsets, offsets_of, raw_bytes
+from skytally.llm.batches import chunks, cut_bytes, cut_lists, list_offsets, offsets_of, raw_bytes, releasing
 from skytally.llm.frames import with_fields
 from skytally.llm.piece_models import SPACE_MARK, PieceModel, parse_model
 from skytally.llm.transducer import PieceTransducer
@@ -42,7 +42,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     encoder, decoder = _Encoder(model), _Decoder(model)
 
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in (chunk for batch in batches for chunk in chunks(batch, _TEXT_CHUNK_BYTES)):
+        for texts in (chunk for batch in releasing(batches) for chunk in chunks(batch, _TEXT_CHUNK_BYTES)):
             ids = encoder.encode(texts)
             found = {
                 "token_ids": ids,

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import list_offsets, unite
+from skytally.llm.batches import list_offsets, releasing, unite
 from skytally.llm.frames import with_group_totals
 from skytally.llm.text import document_key, text_or_empty
 from skytally.operators.components import connected_components
@@ -39,8 +39,9 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     included, so a tie gives 0 and so does a text without words.
     """
 
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
+    def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in releasing(batches):
+            yield pa.array([_fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
     return F.arrow_udf(fingerprints, "long")(text.cast("binary"))
 
