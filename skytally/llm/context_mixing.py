@@ -16,17 +16,17 @@ same probabilities as predicting a 1 and then looking.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import chunks, offsets_of, ranges, raw_bytes, scrambled, tally
+from skytally.llm.batches import chunk_bounds, chunks, cut_bytes, offsets_of, ranges, raw_bytes, scrambled, tally
 from skytally.llm.text import text_or_empty
 from skytally.session import materialize, ship_with_tasks
 
@@ -35,9 +35,10 @@ ship_with_tasks(__name__)
 # Valid UTF-8 holds neither byte.
 _BEFORE_START, _END = b"\xfe", b"\xff"
 _LONGEST_CONTEXT = 7
-_HASH_WIDTHS = (48, 28, 24, 22, 20, 18, 16, 14, 12, 10, 8, 4, 0)
+_HASH_BITS = 48
 
 _CHUNK_BYTES = 2 << 20
+_BYTES_PER_GROUP, _KEYS_PER_BUCKET = 2**19, 2**17
 _TEXTS_PER_STEP = 48
 _REMEMBERED_GRAMS = 600_000
 _GRAMS_MIXED_AT_ONCE = 2**15
@@ -62,24 +63,32 @@ class MixingModel(NamedTuple):
 
     `keys` are sorted and pack a context's length, its hash and the byte. `totals` are the running sums of
     their counts, so the count of all bytes that begin with certain bits is one subtraction.
+
+    They hold the most frequent contexts, each with all its bytes. Any others are in the table `rare`, from which
+    a task is sent what it needs as `fetched`: sorted keys, and their `_counts_by_prefix`.
     """
 
     orders: tuple[int, ...]
-    hash_bits: int
     keys: np.ndarray
     totals: np.ndarray
     weights: np.ndarray
+    rare: DataFrame | None = None
+    fetched: tuple[np.ndarray, np.ndarray] | None = None
+
+    def common_part(self) -> tuple:
+        """The fields that are broadcast."""
+        return self.orders, self.keys, self.totals, self.weights
 
 
 def learn_model(docs: DataFrame, *, orders: tuple[int, ...] = (1, 2, 3, 4), max_entries: int = 2**22) -> MixingModel:
     """Learn from every byte of every `text`, under its contexts of `orders` bytes. A null text is empty.
 
-    The table of counts grows with the corpus, by 16 bytes an entry. Where it would pass `max_entries`, contexts
-    are hashed to fewer bits and share entries. No count is dropped, and what tasks must hold stays bounded.
+    The table of counts grows with the corpus. At most `max_entries` of it, of 16 bytes each, are broadcast.
+    The rest is joined, so neither the weights nor any score depends on that bound.
     """
     orders = tuple(sorted(set(orders)))
-    if not orders or orders[0] < 1 or orders[-1] > _LONGEST_CONTEXT or max_entries < 256 * len(orders):
-        raise ValueError(f"orders must be from 1 to {_LONGEST_CONTEXT}, and each needs 256 entries.")
+    if not orders or orders[0] < 1 or orders[-1] > _LONGEST_CONTEXT or max_entries < 0:
+        raise ValueError(f"orders must be from 1 to {_LONGEST_CONTEXT}, and max_entries must not be negative.")
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,22 +98,34 @@ def learn_model(docs: DataFrame, *, orders: tuple[int, ...] = (1, 2, 3, 4), max_
     def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for order in orders:
-                keys = _keys(batch["key"].to_numpy().view(np.uint64), order, _HASH_WIDTHS[0])
+                keys = _keys(batch["key"].to_numpy().view(np.uint64), order)
                 yield pa.record_batch({"key": keys, "n": batch["n"]})
 
     tallies = docs.select(text_or_empty()).mapInArrow(count_grams, "key long, n long")
     grams = materialize(tallies.groupBy("key").agg(F.sum("n").alias("n")))
-    table = grams.mapInArrow(count_contexts, "key long, n long")
-    for hash_bits in _HASH_WIDTHS:
-        narrowed = F.col("key").bitwiseAND(_key_mask(hash_bits)).alias("key")
-        table = materialize(table.groupBy(narrowed).agg(F.sum("n").alias("n")))
-        if table.count() <= max_entries:
-            break
-    keys, counts = (column.to_numpy() for column in table.toArrow().sort_by("key").columns)
-    untrained = MixingModel(orders, hash_bits, keys, offsets_of(counts), starting_weights(len(orders)))
+    table = grams.mapInArrow(count_contexts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    common, rare = _common_and_rare(materialize(table), max_entries)
+    untrained = MixingModel(orders, *_running_totals(common.toArrow()), starting_weights(len(orders)), rare)
     return untrained._replace(weights=_learned_weights(grams, untrained))
 
 
+def _common_and_rare(table: DataFrame, max_entries: int) -> tuple[DataFrame, DataFrame | None]:
+    """The entries of the most frequent contexts that fit, and any others, with their context's `total`."""
+    if table.count() <= max_entries:
+        return table, None
+    table = materialize(table.withColumn("total", F.sum("n").over(Window.partitionBy(F.shiftright("key", 8)))))
+    # Totals are longs, so there are at most 64 magnitudes.
+    magnitude = F.length(F.bin("total"))
+    levels, sizes = np.transpose(sorted(table.groupBy(magnitude).count().collect(), reverse=True))
+    is_common = magnitude.isin(levels[sizes.cumsum() <= max_entries].tolist())
+    return table.where(is_common).drop("total"), table.where(~is_common)
+
+
+def _running_totals(entries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    entries = entries.sort_by("key")
+    return entries["key"].to_numpy(), offsets_of(entries["n"].to_numpy())
+
+
 def starting_weights(predictors: int) -> np.ndarray:
     """Weights that sum to 1, and trust each context four times as much as the next shorter one."""
     trust = 4.0 ** np.arange(predictors)
@@ -113,23 +134,105 @@ def starting_weights(predictors: int) -> np.ndarray:
 
 def _learned_weights(grams: DataFrame, model: MixingModel) -> np.ndarray:
     """Deal all counted grams into streams of bounded length, learn from each online, and average the results."""
-    shared = grams.sparkSession.sparkContext.broadcast(tuple(model))
 
-    def learn(stream: pa.Table) -> pa.Table:
-        own = stream["key"].to_numpy().view(np.uint64)
+    def grams_of(stream: pa.Table) -> Iterator[np.ndarray]:
+        yield stream["key"].to_numpy().view(np.uint64)
+
+    def learn(own_model: MixingModel, stream: pa.Table) -> pa.Table:
+        [own] = grams_of(stream)
         shuffled = np.argsort(scrambled(own))
-        weights = _learn_online(MixingModel(*shared.value), own[shuffled], stream["n"].to_numpy()[shuffled])
+        weights = _learn_online(own_model, own[shuffled], stream["n"].to_numpy()[shuffled])
         return pa.table({"cell": np.arange(weights.size), "weight": weights.ravel()})
 
-    dealt = grams.withColumn("stream", F.pmod(F.xxhash64("key"), F.lit(grams.count() // _GRAMS_PER_STREAM + 1)))
-    learned = dealt.groupBy("stream").applyInArrow(learn, "cell long, weight double")
+    dealt = grams.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(grams.count() // _GRAMS_PER_STREAM + 1)))
+    learned = _per_group(dealt, model, grams_of, learn, "cell long, weight double")
     cells, means = learned.groupBy("cell").avg("weight").toArrow().columns
-    shared.destroy()
     weights = model.weights.copy()
     weights.flat[cells.to_numpy()] = means.to_numpy()
     return weights
 
 
+def joined_code_lengths(texts: DataFrame, model: MixingModel) -> DataFrame:
+    """The `(row, bits)` of non-null texts `(row, text)` under all of a model's counts, the rare ones included."""
+    order = model.orders[-1]
+
+    def grams_of(group: pa.Table) -> Iterator[np.ndarray]:
+        for some in chunks(group["text"].combine_chunks(), _CHUNK_BYTES):
+            yield from (pd.unique(grams) for grams, _ in _gram_segments(some, order))
+
+    def score(own_model: MixingModel, group: pa.Table) -> pa.Table:
+        return pa.table({"row": group["row"], "bits": Coder(own_model).code_lengths(group["text"].combine_chunks())})
+
+    size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + 16))).first()[0]
+    dealt = texts.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(size // _BYTES_PER_GROUP + 1)))
+    return _per_group(dealt, model, grams_of, score, "row long, bits double")
+
+
+def _per_group(
+    rows: DataFrame,
+    model: MixingModel,
+    grams_of: Callable[[pa.Table], Iterator[np.ndarray]],
+    work: Callable[[MixingModel, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Do `work` on each `group` of rows, under a model that has every count that the group's grams need."""
+    shared = rows.sparkSession.sparkContext.broadcast(model.common_part())
+    groups = rows.groupBy("group")
+    if model.rare is None:
+        return groups.applyInArrow(lambda group: work(MixingModel(*shared.value), group), schema)
+
+    def ask(group: pa.Table) -> pa.Table:
+        common = MixingModel(*shared.value)
+        needed = (pd.unique(_keys(grams, order)) for grams in grams_of(group) for order in common.orders)
+        keys = pd.unique(np.concatenate([keys[_is_rare(common, keys)] for keys in needed]))
+        return pa.table({"group": pa.repeat(group["group"][0], len(keys)), "key": keys})
+
+    def work_with(group: pa.Table, answers: pa.Table) -> pa.Table:
+        answers, fetched = answers.select(["key", "seen"]).sort_by("key"), None
+        if len(answers):
+            seen, offsets = raw_bytes(answers["seen"].combine_chunks())
+            fetched = answers["key"].to_numpy(), seen.view(f"<u{offsets[1] // 9}").reshape(-1, 9)
+        return work(MixingModel(*shared.value, fetched=fetched), group)
+
+    answers = _rare_counts(materialize(groups.applyInArrow(ask, "group long, key long")), model.rare)
+    return groups.cogroup(answers.groupBy("group")).applyInArrow(work_with, schema)
+
+
+def _rare_counts(asked: DataFrame, rare: DataFrame) -> DataFrame:
+    """Add to each `(group, key)` whose context occurred its nine `_counts_by_prefix`, packed as `seen`.
+
+    Keys go to their context's entries, so an answer is one row however many bytes followed that context.
+    """
+    entries, largest = rare.agg(F.count("*"), F.max("total")).first()
+    width = np.min_scalar_type(largest).itemsize
+
+    def answer(own: pa.Table, counts: pa.Table) -> pa.Table:
+        seen = _counts_by_prefix(*_running_totals(counts), own["key"].to_numpy())
+        packed = cut_bytes(seen.astype(f"<u{width}").ravel(), np.arange(len(seen) + 1) * 9 * width)
+        return own.select(["group", "key"]).append_column("seen", packed.cast(pa.binary())).filter(seen[:, 0] > 0)
+
+    bucket = F.shiftright("key", 8) % ((entries + asked.count()) // _KEYS_PER_BUCKET + 1)
+    questions, counts = (side.withColumn("bucket", bucket).groupBy("bucket") for side in (asked, rare.drop("total")))
+    return materialize(questions.cogroup(counts).applyInArrow(answer, "group long, key long, seen binary"))
+
+
+def _is_rare(model: MixingModel, keys: np.ndarray) -> np.ndarray:
+    """Whether each key's context is missing from the common ones."""
+    contexts, which = np.unique(keys & ~255, return_inverse=True)
+    return (np.searchsorted(model.keys, contexts) == np.searchsorted(model.keys, contexts + 256))[which]
+
+
+def meets_rare_contexts(model: MixingModel, texts: pa.Array) -> np.ndarray:
+    """Whether each of some non-null texts has a context that is not among the model's common ones."""
+    meets = np.zeros(len(texts), bool)
+    for rows in chunk_bounds(texts, _CHUNK_BYTES):
+        for grams, lengths in _gram_segments(texts[rows], model.orders[-1]):
+            which, pasts = pd.factorize(grams >> 8, size_hint=_GRAMS_MIXED_AT_ONCE)
+            is_rare = np.any([_is_rare(model, _keys(pasts << 8, order)) for order in model.orders], axis=0)
+            meets[rows.start + np.searchsorted(np.cumsum(lengths), np.flatnonzero(is_rare[which]), "right")] = True
+    return meets
+
+
 def _learn_online(model: MixingModel, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Online Newton steps on the logistic loss. Each byte is predicted as if it had not been counted itself."""
     weights = model.weights.copy()
@@ -147,13 +250,9 @@ def _learn_online(model: MixingModel, grams: np.ndarray, counts: np.ndarray) ->
     return weights
 
 
-def _key_mask(hash_bits: int) -> int:
-    return _LONGEST_CONTEXT << 56 | (1 << hash_bits + 8) - 1
-
-
-def _keys(grams: np.ndarray, order: int, hash_bits: int) -> np.ndarray:
+def _keys(grams: np.ndarray, order: int) -> np.ndarray:
     context = scrambled(grams >> 8 & (1 << 8 * order) - 1)
-    return (order << 56 | context >> 16 << 8 | grams & 255).view(np.int64) & _key_mask(hash_bits)
+    return (order << 56 | context >> 64 - _HASH_BITS << 8 | grams & 255).view(np.int64)
 
 
 def _gram_segments(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -179,7 +278,7 @@ def _evidence(model: MixingModel, grams: np.ndarray, left_out: int = 0) -> np.nd
         which, distinct = pd.factorize(grams & np.uint64((1 << 8 * order + 8) - 1))
         parents = np.empty(len(distinct), np.intp)
         parents[which] = rows
-        seen = _counts_by_prefix(model, _keys(distinct, order, model.hash_bits)) - left_out
+        seen = _seen(model, _keys(distinct, order)) - left_out
         chance = (seen[:, 1:] + _BACK_OFF_WEIGHT * shorter.take(parents, axis=0)) / (seen[:, :-1] + _BACK_OFF_WEIGHT)
         shorter, rows = chance, which
         chance = chance.clip(least, 1 - least)
@@ -187,17 +286,27 @@ def _evidence(model: MixingModel, grams: np.ndarray, left_out: int = 0) -> np.nd
     return evidence
 
 
-def _counts_by_prefix(model: MixingModel, keys: np.ndarray) -> np.ndarray:
+def _seen(model: MixingModel, keys: np.ndarray) -> np.ndarray:
+    seen = _counts_by_prefix(model.keys, model.totals, keys)
+    if model.fetched is not None:
+        known, counts = model.fetched
+        rows = np.searchsorted(known, keys).clip(max=len(known) - 1)
+        found = known[rows] == keys
+        seen[found] = counts[rows[found]]
+    return seen
+
+
+def _counts_by_prefix(known: np.ndarray, totals: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """How often each key's context was followed by the first 0, 1, ... 8 bits of its byte."""
     order = np.argsort(keys)
     keys = keys[order]
-    low, high = np.searchsorted(model.keys, keys & ~255), np.searchsorted(model.keys, (keys | 255) + 1)
-    by_bits = [model.totals[high] - model.totals[low]]
+    low, high = np.searchsorted(known, keys & ~255), np.searchsorted(known, (keys | 255) + 1)
+    by_bits = [totals[high] - totals[low]]
     for bit in reversed(range(8)):
-        middle = np.searchsorted(model.keys, (keys >> bit | 1) << bit)
+        middle = np.searchsorted(known, (keys >> bit | 1) << bit)
         is_set = keys >> bit & 1 == 1
         low, high = np.where(is_set, middle, low), np.where(is_set, high, middle)
-        by_bits.append(model.totals[high] - model.totals[low])
+        by_bits.append(totals[high] - totals[low])
     seen = np.empty((len(keys), len(by_bits)))
     seen[order] = np.transpose(by_bits)
     return seen
@@ -274,6 +383,8 @@ class Coder:
     """Scores texts under a model. It remembers only what saves work, never what would change a score."""
 
     def __init__(self, model: MixingModel):
+        if model.rare is not None:
+            raise ValueError("Some of this model's counts are in a table; use joined_code_lengths.")
         self.order = model.orders[-1]
         self.corpus = _FirstLayer(model)
 

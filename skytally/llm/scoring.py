@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.batches import chunk_bounds, chunks, cut_lists, list_offsets, offsets_of, tally
-from skytally.llm.context_mixing import Coder, MixingModel, learn_model
+from skytally.llm.context_mixing import Coder, MixingModel, joined_code_lengths, learn_model, meets_rare_contexts
 from skytally.llm.text import text_or_empty
 from skytally.session import materialize, ship_with_tasks
 
@@ -24,7 +24,9 @@ SMOOTHING = 0.1
 # No word is empty, so the empty word can stand for the end of a text.
 _END_TOKEN = b""
 _CHUNK_BYTES = 4 << 20
-_READ = "bits double, n_bytes long, n_tokens long, n_common long, common_logs double, rare array<binary>"
+_READ = (
+    "bits double, waiting string, n_bytes long, n_tokens long, n_common long, common_logs double, rare array<binary>"
+)
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,12 @@ class Vocabulary:
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, *, orders: tuple[int, ...] = (1, 2, 3, 4), common_bytes: int = 16 << 20
+    docs: DataFrame,
+    held_out: Column,
+    *,
+    orders: tuple[int, ...] = (1, 2, 3, 4),
+    common_bytes: int = 16 << 20,
+    common_entries: int = 2**22,
 ) -> DataFrame:
     """Learn from all documents `(doc_id, text)` that are not `held_out`, and score every whole text.
 
@@ -50,21 +57,28 @@ def score_documents(
     Returns one row per input row, with `doc_id`, `held_out` and those columns. A null text is empty, and a
     null `held_out` is false. Null and repeated ids are passed on, and a repeated row is learned from twice.
     With nothing to learn from, every byte costs eight bits. Other columns are ignored. `common_bytes`
-    bounds the part of the vocabulary that is broadcast; the rest is joined, so results do not depend on it.
+    bounds the part of the vocabulary that is broadcast, and `common_entries` that of the context counts.
+    The rest of each is joined, so results depend on neither.
     """
     docs = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), text_or_empty().alias("text"))
     training = docs.where(~F.col("held_out"))
     vocabulary = count_tokens(training, common_bytes)
-    reading = _reading(docs, learn_model(training, orders=orders), vocabulary.common).alias("reading")
+    model = learn_model(training, orders=orders, max_entries=common_entries)
+    reading = _reading(docs, model, vocabulary.common).alias("reading")
     read = docs.select("doc_id", "held_out", reading).select("doc_id", "held_out", "reading.*")
     read = materialize(read.withColumn("row", F.monotonically_increasing_id()))
+    scored = read
+    if model.rare is not None:
+        waiting = read.select("row", F.col("waiting").alias("text")).dropna()
+        late = materialize(joined_code_lengths(waiting, model)).withColumnRenamed("bits", "late_bits")
+        scored = read.join(late, "row", "left").withColumn("bits", F.coalesce("bits", "late_bits"))
 
     rare = read.select("row", F.explode("rare").alias("token")).join(vocabulary.counts, "token")
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + SMOOTHING)).alias("logs"))
     per_token = math.log10(vocabulary.tokens + SMOOTHING * (vocabulary.distinct + 1))
     known = F.col("n_common") + F.zeroifnull("n_rare")
     logs = F.col("common_logs") + F.zeroifnull("logs") + (F.col("n_tokens") - known) * math.log10(SMOOTHING)
-    return read.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
@@ -108,16 +122,27 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _reading(docs: DataFrame, model: MixingModel, common: pa.Table) -> Column:
-    """All that one pass over a text tells. Common tokens are settled here, so no busy key reaches the join."""
-    shared = docs.sparkSession.sparkContext.broadcast((tuple(model), common))
+    """All that one pass over a text tells. Common tokens are settled here, so no busy key reaches the join.
+
+    A text that needs the counts of rare contexts gets no `bits` yet, and is passed on as `waiting`.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((model.common_part(), common))
+    has_rare = model.rare is not None
 
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder, known = Coder(MixingModel(*shared.value[0])), shared.value[1]
+        own_model, known = MixingModel(*shared.value[0]), shared.value[1]
+        coder = Coder(own_model)
         words, logs = known["token"].combine_chunks(), np.append(np.log10(known["n"].to_numpy() + SMOOTHING), 0)
         for batch in filter(len, batches):
-            bits = coder.code_lengths(batch)
+            waits = meets_rare_contexts(own_model, batch) if has_rare else np.zeros(len(batch), bool)
+            bits = np.zeros(len(batch))
+            if not waits.all():
+                bits[~waits] = coder.code_lengths(batch.filter(~waits))
             for rows in chunk_bounds(batch, _CHUNK_BYTES):
-                yield pa.record_batch({"bits": bits[rows], **_word_totals(batch[rows], words, logs)}).to_struct_array()
+                texts = batch[rows]
+                waiting = texts.take(pa.array(np.arange(len(texts)), mask=~waits[rows]))
+                coded = {"bits": pa.array(bits[rows], mask=waits[rows]), "waiting": waiting}
+                yield pa.record_batch(coded | _word_totals(texts, words, logs)).to_struct_array()
 
     return F.arrow_udf(read, _READ)("text")
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skytally.llm import context_mixing
+from skytally.llm import context_mixing, scoring
 from skytally.llm.context_mixing import Coder, learn_model, starting_weights
 from skytally.llm.queries import lm_scores
 from skytally.llm.scoring import score_documents
@@ -86,7 +86,29 @@ def test_the_model_adapts_to_text_unlike_its_corpus(model):
 def test_a_small_table_still_holds_every_count(spark, model, training):
     small = learn_model(documents(spark, enumerate(training)), max_entries=1024)
     assert len(small.keys) <= 1024 < len(model.keys)
-    assert small.totals[-1] == model.totals[-1] == 4 * sum(len(text) + 1 for text in training)
+    entries = [*zip(small.keys, np.diff(small.totals), strict=True), *small.rare.select("key", "n").collect()]
+    assert sum(n for _, n in entries) == model.totals[-1] == 4 * sum(len(text) + 1 for text in training)
+    assert sorted(entries) == list(zip(model.keys, np.diff(model.totals), strict=True))
+    assert small.weights == pytest.approx(model.weights, rel=1e-12)
+    with pytest.raises(ValueError, match="joined_code_lengths"):
+        Coder(small)
+
+
+def test_scores_do_not_depend_on_how_many_counts_are_broadcast(spark, training, monkeypatch):
+    for name in ("_CHUNK_BYTES", "_BYTES_PER_GROUP", "_KEYS_PER_BUCKET", "_GRAMS_PER_STREAM"):
+        monkeypatch.setattr(context_mixing, name, 1024)
+    monkeypatch.setattr(scoring, "_CHUNK_BYTES", 1024)
+    rng = random.Random(10)
+    texts = [*training, *ODD_TEXTS, *(prose(rng, 400, "zy é xq, w9") for _ in range(4)), "ta " * 400]
+    docs = documents(spark, [*enumerate(texts), (1, texts[1]), (400, "Unseen: JQXZ?"), (None, "no id")])
+
+    def scores(**bound):
+        rows = score_documents(docs, F.col("doc_id") % 4 == 0, **bound).collect()
+        return [row.score for row in sorted(rows, key=lambda row: str(row.doc_id))]
+
+    expected = scores()
+    for entries in (0, 1024):
+        assert scores(common_entries=entries) == pytest.approx(expected, rel=1e-9)
 
 
 @pytest.mark.parametrize("common_bytes", [0, 300, 1 << 20])
