@@ -7,29 +7,80 @@ edit apart. So each line needs comparing only with the earliest line of each of
 A corpus has two variants per character, and nearly all of them occur once. These are ruled out in
 bulk, and without loss, by deleting whole stretches first: if no other line agrees with a line outside
 a stretch, then none shares a variant whose place lies inside it.
+
+All of this holds for words as it does for characters, and the join runs once for each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.frames import with_entry, with_group_totals
-from skytally.llm.text import WORD, document_key, let, text_or_empty
+from skytally.llm.text import WORD, document_key, let, text_or_empty, words
 from skytally.session import materialize
 
 _STRETCHES_PER_STEP = 16
 _SHORT_STRETCH = 32
 
 
-def dedup_lines(docs: DataFrame, *, max_edits: int = 1, min_near_chars: int = 16) -> DataFrame:
+class _Unit(NamedTuple):
+    """What an edit counts in. `spelled` gives a line the form that the other functions measure, cut and compare."""
+
+    name: str
+    spelled: Callable[[Column], Column]
+    length: Callable[[Column], Column]
+    first: Callable[[Column, Column], Column]
+    last: Callable[[Column, Column], Column]
+    within_one_edit: Callable[[Column, Column], Column]
+
+
+def _single_spaced(line: Column) -> Column:
+    is_uneven = reduce(or_, map(line.contains, ("  ", *"\t\v\f\r")))
+    return F.when(is_uneven, F.array_join(words(line), " ")).otherwise(F.trim(line))
+
+
+def _first_words(text: Column, count: Column) -> Column:
+    """A negative count gives the last ones."""
+    return F.call_function("substring_index", text, F.lit(" "), count)
+
+
+def _within_one_word(text: Column, other_text: Column) -> Column:
+    def after(own: Column, other: Column, head: Column) -> Column:
+        return F.slice(own, head + 1 + (F.size(own) >= F.size(other)).cast("int"), F.size(own))
+
+    def compared(a: Column, b: Column) -> Column:
+        return F.exists(
+            F.sequence(F.lit(0), F.least(F.size(a), F.size(b))),
+            lambda head: (F.slice(a, 1, head) == F.slice(b, 1, head)) & (after(a, b, head) == after(b, a, head)),
+        )
+
+    return let(words(text), lambda a: let(words(other_text), lambda b: compared(a, b)))
+
+
+_CHARACTERS = _Unit("chars", lambda line: line, F.length, F.left, F.right, lambda a, b: F.levenshtein(a, b, 1) >= 0)
+_WORDS = _Unit(
+    "words",
+    _single_spaced,
+    lambda text: F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))) + 1,
+    _first_words,
+    lambda text, count: _first_words(text, -count),
+    _within_one_word,
+)
+
+
+def dedup_lines(docs: DataFrame, *, max_edits: int = 1, min_near_chars: int = 16, min_near_words: int = 8) -> DataFrame:
     """Remove from each `text` every line that is at most `max_edits` (0 or 1) away from an earlier line.
 
     Lines end at line feeds and are ordered by `doc_id`, then by position. An edit inserts, deletes or
-    replaces one code point. The earlier line counts even if it is itself removed. Lines of fewer than
-    `min_near_chars` characters only match their exact copies, as one edit changes what they say.
+    replaces one code point, if both lines have `min_near_chars` of them, or one word, if both have
+    `min_near_words`; in shorter lines one edit changes what they say. Words are compared whatever ASCII
+    white space parts them. The earlier line counts even if it is itself removed.
     Blank lines always stay. Lines of any length are compared whole.
 
     Replaces `text` and adds `n_lines` (not blank, before removal), `removed_lines` (positions from 0) and
@@ -40,12 +91,16 @@ def dedup_lines(docs: DataFrame, *, max_edits: int = 1, min_near_chars: int = 16
     if max_edits not in (0, 1):
         raise ValueError("max_edits must be 0 or 1.")
     texts = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
-    firsts = materialize(_first_occurrences(texts, min_near_chars))
+    least_lengths = {_CHARACTERS: min_near_chars, _WORDS: min_near_words}
+    firsts = materialize(_first_occurrences(texts, least_lengths))
     verdicts = firsts.select("place.*", F.lit(False).alias("is_near"))
     if max_edits:
         suspects = materialize(_with_lines(_sharing_a_half(firsts), texts))
-        near = _verified(_candidate_pairs(_shared_stretches(suspects)), suspects)
-        verdicts = verdicts.unionByName(near.select("place.*", F.lit(True).alias("is_near")))
+        for unit, least in least_lengths.items():
+            own = suspects.withColumn("line", unit.spelled(F.col("line")))
+            stretches = _shared_stretches(own.where(unit.length(F.col("line")) >= least), unit)
+            near = _verified(_candidate_pairs(stretches, unit), own, unit)
+            verdicts = verdicts.unionByName(materialize(near.select("place.*", F.lit(True).alias("is_near"))))
     by_document = verdicts.groupBy(F.col("doc").alias("key")).agg(
         F.collect_list(F.when(~F.col("is_near"), F.col("number"))).alias("first"),
         F.collect_set(F.when(F.col("is_near"), F.col("number"))).alias("near"),
@@ -53,22 +108,28 @@ def dedup_lines(docs: DataFrame, *, max_edits: int = 1, min_near_chars: int = 16
     return with_entry(docs, document_key(), materialize(by_document), _rewritten)
 
 
-def _first_occurrences(texts: DataFrame, min_near_chars: int) -> DataFrame:
+def _first_occurrences(texts: DataFrame, least_lengths: Mapping[_Unit, int]) -> DataFrame:
     """Each distinct line's first `place` and the keys of its `halves`. Lines travel as 128 bits of hash."""
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.where(F.col("line").rlike(WORD)).withColumn("length", F.length("line"))
-    line, length = F.col("line"), F.col("length")
-    halves = F.transform(_even_cuts(length, 2), lambda cut: _variant_key(F.lit(0), line, length, cut))
-    hashed = lines.select(
+    line = F.col("line")
+    hashed = lines.where(line.rlike(WORD)).select(
         F.xxhash64(line).alias("high"),
-        F.xxhash64(length, line).alias("low"),
+        F.xxhash64(F.octet_length(line), line).alias("low"),
         F.struct("doc", "number").alias("place"),
-        F.when(length >= min_near_chars, halves).alias("halves"),
+        F.concat(*(_halves(line, unit, least) for unit, least in least_lengths.items())).alias("halves"),
     )
     firsts = hashed.groupBy("high", "low").agg(F.min("place").alias("place"), F.first("halves").alias("halves"))
     return firsts.select("place", "halves")
 
 
+def _halves(line: Column, unit: _Unit, least_length: int) -> Column:
+    def keys(text: Column, length: Column) -> Column:
+        halves = F.transform(_even_cuts(length, 2), lambda cut: _variant_key(F.lit(unit.name), text, cut, unit))
+        return F.when(length >= least_length, halves).otherwise(F.array())
+
+    return let(unit.spelled(line), lambda text: let(unit.length(text), lambda length: keys(text, length)))
+
+
 def _cut(head: Column, tail: Column) -> Column:
     """A deletion, given by how many characters stay before and after it."""
     return F.struct(head.cast("int").alias("head"), tail.cast("int").alias("tail"))
@@ -102,16 +163,16 @@ def _single_cuts(length: Column) -> Column:
     )
 
 
-def _outside(text: Column, length: Column, cut: Column) -> Column:
-    return F.array(F.substring(text, 1, cut["head"]), F.substring(text, length - cut["tail"] + 1, cut["tail"]))
+def _outside(text: Column, cut: Column, unit: _Unit) -> Column:
+    return F.array(unit.first(text, cut["head"]), unit.last(text, cut["tail"]))
 
 
-def _inside(text: Column, length: Column, cut: Column) -> Column:
-    return F.substring(text, cut["head"] + 1, length - cut["head"] - cut["tail"])
+def _inside(text: Column, length: Column, cut: Column, unit: _Unit) -> Column:
+    return unit.last(unit.first(text, length - cut["tail"]), length - cut["head"] - cut["tail"])
 
 
-def _variant_key(context: Column, text: Column, length: Column, cut: Column) -> Column:
-    return F.xxhash64(context, cut, _outside(text, length, cut))
+def _variant_key(context: Column, text: Column, cut: Column, unit: _Unit) -> Column:
+    return F.xxhash64(context, cut, _outside(text, cut, unit))
 
 
 def _shared(variants: DataFrame, *totals: Column) -> DataFrame:
@@ -134,7 +195,7 @@ def _with_lines(places: DataFrame, texts: DataFrame) -> DataFrame:
     return found.select(F.struct("doc", "number").alias("place"), "line").distinct()
 
 
-def _shared_stretches(suspects: DataFrame) -> DataFrame:
+def _shared_stretches(suspects: DataFrame, unit: _Unit) -> DataFrame:
     """The short stretches outside which a line agrees with another one.
 
     `variant` hashes the rest of the line, and `cut` says where the `stretch` lies. Each step cuts the long
@@ -146,35 +207,36 @@ def _shared_stretches(suspects: DataFrame) -> DataFrame:
         F.lit(0).cast("long").alias("variant"),
         _cut(F.lit(0), F.lit(0)).alias("cut"),
         F.col("line").alias("stretch"),
-        F.length("line").alias("length"),
+        unit.length(F.col("line")).alias("length"),
     )
     steps = [stretches]
     while not (long_ones := steps[-1].where(length >= _SHORT_STRETCH)).isEmpty():
         shorter = long_ones.withColumn("inner", F.explode(_even_cuts(length, _STRETCHES_PER_STEP))).select(
             "place",
-            _variant_key(F.col("variant"), stretch, length, inner).alias("variant"),
+            _variant_key(F.col("variant"), stretch, inner, unit).alias("variant"),
             _cut(cut["head"] + inner["head"], cut["tail"] + inner["tail"]).alias("cut"),
-            _inside(stretch, length, inner).alias("stretch"),
+            _inside(stretch, length, inner, unit).alias("stretch"),
             (length - inner["head"] - inner["tail"]).alias("length"),
         )
         steps.append(materialize(_shared(shorter)))
     return reduce(DataFrame.unionByName, steps).where(length <= _SHORT_STRETCH)
 
 
-def _candidate_pairs(stretches: DataFrame) -> DataFrame:
+def _candidate_pairs(stretches: DataFrame, unit: _Unit) -> DataFrame:
     """Emit every variant within the stretches, and pair each line with the `earliest` that has an equal one."""
     stretch, length = F.col("stretch"), F.col("length")
-    keys = F.transform(_single_cuts(length), lambda cut: _variant_key(F.col("variant"), stretch, length, cut))
+    keys = F.transform(_single_cuts(length), lambda cut: _variant_key(F.col("variant"), stretch, cut, unit))
     variants = stretches.select("place", "cut", F.explode(keys).alias("variant"))
     paired = _shared(variants, F.min("place").alias("earliest"))
     return paired.where("earliest < place").select("place", "earliest", "cut").distinct()
 
 
-def _verified(pairs: DataFrame, suspects: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, suspects: DataFrame, unit: _Unit) -> DataFrame:
     """The pairs whose lines really are one edit apart. Equal ends do not change an edit distance."""
     both = pairs.join(suspects, "place").join(suspects.toDF("earliest", "other"), "earliest")
-    own, other = ((F.col(name), F.length(name), F.col("cut")) for name in ("line", "other"))
-    return both.where((_outside(*own) == _outside(*other)) & (F.levenshtein(_inside(*own), _inside(*other), 1) >= 0))
+    own, other, cut = F.col("line"), F.col("other"), F.col("cut")
+    insides = (_inside(text, unit.length(text), cut, unit) for text in (own, other))
+    return both.where((_outside(own, cut, unit) == _outside(other, cut, unit)) & unit.within_one_edit(*insides))
 
 
 def _rewritten(verdict: Column) -> Column:

@@ -42,7 +42,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that repeat an earlier one, give or take one character."""
+    """Each document's text without the lines that repeat an earlier one, give or take one character or word."""
     cleaned = lines.dedup_lines(load(spark, data_dir, "documents"))
     n_removed = F.size("removed_lines").cast("long").alias("n_removed")
     return cleaned.select("doc_id", "text", "n_lines", n_removed, "n_near", "removed_lines")

@@ -18,15 +18,18 @@ def within_one_edit(a, b):
 
 
 def brute_force(texts, min_near_chars):
-    seen, results = [], []
+    seen, seen_words, results = [], [], []
     for text in texts:
         kept = []
         for line in (text or "").split("\n"):
             near = (min(len(line), len(other)) >= min_near_chars and within_one_edit(line, other) for other in seen)
-            if not words_of(line) or not (line in seen or any(near)):
+            words = words_of(line)
+            reworded = (min(len(words), len(other)) >= 8 and within_one_edit(words, other) for other in seen_words)
+            if not words or not (line in seen or any(near) or any(reworded)):
                 kept.append(line)
-            if words_of(line):
+            if words:
                 seen.append(line)
+                seen_words.append(words)
         results.append(None if text is None else "\n".join(kept))
     return results
 
@@ -54,6 +57,22 @@ def test_equals_brute_force(spark, min_near_chars):
     assert sum(row.n_near for row in rows) > 200
 
 
+def test_lines_one_word_apart_are_removed(spark):
+    rng, lines = random.Random(24), []
+    for length in [*range(6, 70), 79, 127, 128, 129, 600]:
+        words = words_of(prose(rng, length))
+        lines.append(" ".join(words))
+        # Made-up rewordings: a word added, dropped or replaced, and two words replaced.
+        for added, dropped in [(["added"], 0), ([], 1), (["é😀é😀"], 1), (["two", "others"], 2)]:
+            at = rng.choice([0, len(words) - dropped, rng.randrange(len(words) - 1)])
+            lines.append(rng.choice([" ", " ", "\t", "  "]).join(words[:at] + added + words[at + dropped :]))
+    rng.shuffle(lines)
+    texts = ["\n".join(lines[start : start + 7]) for start in range(0, len(lines), 7)]
+    rows = dedup_lines(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == brute_force(texts, 16)
+    assert sum(row.n_near for row in rows) > 100
+
+
 def test_a_very_long_line_and_a_crowd_of_variants(spark):
     long_line = prose(random.Random(5), 150_000)
     crowd = [(n, f"Posted in the forum by member {chr(0x4E00 + n)} today") for n in range(3, 3000)]
