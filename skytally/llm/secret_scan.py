@@ -19,12 +19,13 @@ from skytally.llm.text import let, text_or_empty
 from skytally.session import materialize
 
 # The kinds of span in the order that breaks ties: the pattern, its group that holds the secret, and that group's
-# least length. Shorter assignments still use up their text. A `random` match is only a candidate.
+# least length. Shorter assignments still use up their text. A `random` match is only a candidate, and its least
+# length follows from the bits that it must carry.
 KINDS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     "access": ("AKIA[A-Z0-9]{14,}", 0, 18),
     "hex": ("[0-9a-f]{16,}", 0, 16),
-    "random": ("(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}", 0, 20),
+    "random": ("(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{%d,}", 0, None),
 }
 
 # The alphabets of the encodings, smallest first, each in the order of its symbols' values.
@@ -53,7 +54,8 @@ def scan_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.01, min_bit
     A span is `(start, end, kind)`, in code points from 0 with the end exclusive. Spans are sorted by start and
     then in the order of `KINDS`. Each kind's matches are leftmost and do not overlap, but kinds may overlap.
     Matches of the three patterns always stay. A candidate becomes a `random` span if its length could
-    carry `min_bits` in its encoding and it survives `screen_tokens`.
+    carry `min_bits` in its encoding and it survives `screen_tokens`. For 80 bits that takes 14 characters or more.
+    The tests have little power on so few, so short names in mixed case can pass for random.
 
     A null or empty text has no spans. Null and repeated ids are passed on, each row with the spans of its
     own text. Other columns are ignored. Texts are read once and never shuffled, and no secret is stored.
@@ -77,6 +79,9 @@ def scan_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.01, min_bit
 
 def _matches(text: Column, kind: str, min_bits: float) -> Column:
     pattern, group, least_length = KINDS[kind]
+    if kind == "random":
+        least_length = max(1, math.ceil(min_bits / math.log2(max(map(len, ENCODINGS.values())))))
+        pattern %= least_length
 
     def described(match: Column, nth: Column, gaps: Column, test: Column) -> Column:
         secret = F.regexp_extract(match, pattern, group) if group else match
@@ -106,8 +111,9 @@ def randomness_test(token: Column) -> Column:
 
     Hyphens and underscores only group symbols, and are skipped. The encoding is the smallest that has all the
     symbols, but a token without digits is held to base62 at least: were letters alone an encoding, every
-    long word would be nearly uniform in it. The p-value is Bonferroni's over four tests: chi-squared on the
-    symbols and on their classes, runs above and below the alphabet's middle, and serial correlation.
+    long word would be nearly uniform in it. The p-value is Bonferroni's over five tests: chi-squared on the
+    symbols and on their classes, runs above and below the alphabet's middle, serial correlation, and the exact
+    chance of being cased like a word, which tells short words from keys where chi-squared is too weak.
     """
 
     def encoding(name: str, alphabet: str) -> Column:
@@ -128,11 +134,13 @@ def randomness_test(token: Column) -> Column:
         unevenness = F.greatest(_uniformity_score(symbols, alphabet), _class_score(symbols, chosen["class_sizes"]))
         one_sided = let(unevenness, _upper_tail)
         two_sided = 2 * let(let(values, lambda centred: _order_score(centred, base)), _upper_tail)
+        wordlike = F.when(symbols.rlike("^([A-Z]?[a-z]++|[A-Z]++)$"), 3 * F.pow(26 / base, n))
+        p_value = F.least(F.lit(1.0), 5 * F.least(one_sided, two_sided, wordlike))
         return F.struct(
             chosen["name"].alias("encoding"),
             n.alias("symbols"),
             (n * F.log2(base)).alias("bits"),
-            F.when(n > 1, F.least(F.lit(1.0), 4 * one_sided, 4 * two_sided)).otherwise(1.0).alias("p_value"),
+            F.when(n > 1, p_value).otherwise(1.0).alias("p_value"),
         )
 
     ungrouped = F.regexp_replace(token, "[_-]", "")

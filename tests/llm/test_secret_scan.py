@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from skytally.llm.queries import secret_spans
 from skytally.llm.secret_scan import ENCODINGS, randomness_test, scan_secrets, screen_tokens
 from tests.llm.corpora import ODD_TEXTS, documents, prose, runs_python, with_clashes
@@ -51,6 +53,20 @@ def test_random_keys_are_found_and_words_are_not(spark):
     assert [token for token, found in zip(others, flagged[len(keys) :]) if found] == []
 
 
+@pytest.mark.parametrize(("min_bits", "base62", "base32"), [(80, 14, 16), (64, 11, 13)])
+def test_the_shortest_keys_that_carry_the_bits_are_found(spark, min_bits, base62, base32):
+    rng = random.Random(25)
+    least = {"base62": base62, "base64": base62, "base32": base32, "base36": base32}
+    sizes = [(ENCODINGS[name], length) for name in least for length in range(least[name], 20)]
+    keys = ["".join(rng.choices(alphabet, k=length)) for alphabet, length in sizes * 10]
+    others = [key[: base62 - 1] for key in keys] + ["responsibilities", "characteristically", "Administrations"]
+    texts = [f"é {token}." for token in keys + others]
+    rows = scan_secrets(documents(spark, enumerate(texts)), min_bits=min_bits).orderBy("doc_id").collect()
+    flagged = [(2, len(text) - 1, "random") in row.spans for text, row in zip(texts, rows, strict=True)]
+    assert sum(flagged[: len(keys)]) >= 0.98 * len(keys)
+    assert not any(flagged[len(keys) :])
+
+
 def test_p_values_of_random_tokens_are_not_too_small(spark):
     rng = random.Random(19)
     rows = [(name, "".join(rng.choices(alphabet, k=200))) for name, alphabet in ENCODINGS.items() for _ in range(250)]
