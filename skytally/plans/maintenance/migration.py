@@ -6,6 +6,7 @@ import json
 import logging
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -44,18 +45,18 @@ def migrate(spark: SparkSession, drifted_root: str, lake_root: str) -> DataFrame
     """Copy a drifted lake into a new one with the observation schema, and return the new lake's control totals.
 
     Tasks list the files and read each as it was written, so neither their number nor that of their schemas
-    matters. A column that a file lacks becomes null. The job fails, naming file and column, on a value that
-    its new type cannot hold, and also unless the new lake has as many rows as the footers of the drifted
-    one. That is left as it is.
+    matters, and they share the row groups of a large file. A column that a file lacks becomes null. The job
+    fails, naming file and column, on a value that its new type cannot hold, and also unless the new lake has
+    as many rows as the footers of the drifted one. That is left as it is.
     """
     drifted, lake = Folder(configure(spark), f"{drifted_root}/{LAKE_FOLDER}").address(), Lake(spark, lake_root)
     if Folder(spark, lake.path).find("[!_.]*"):
         raise FileExistsError(f"Migrate into a new lake; {lake.path} holds data.")
 
-    files = materialize(_data_files(spark, drifted))
-    file_count, rows_before = files.agg(F.count("*"), F.zeroifnull(F.sum("row_count"))).first()
+    groups = materialize(_row_groups(spark, drifted))
+    file_count, rows_before = groups.agg(F.count_if(F.col("row_group") == 0), F.zeroifnull(F.sum("row_count"))).first()
     if file_count:
-        lake.append(_rows_as_found(files, drifted).select(*map(_conformed, OBSERVATION)))
+        lake.append(_rows_as_found(groups, drifted).select(*map(_conformed, OBSERVATION)))
 
     totals = materialize(control_totals(lake.read()))
     rows_after = totals.agg(F.sum("row_count")).first()[0] or 0
@@ -76,23 +77,35 @@ def control_totals(lake_rows: DataFrame) -> DataFrame:
     )
 
 
-def _data_files(spark: SparkSession, address: str) -> DataFrame:
-    """Each data file's `path` and `row_count`. One task lists the sources' dates, and many then share those out."""
+def _row_groups(spark: SparkSession, address: str) -> DataFrame:
+    """The row groups of all data files. Sources, dates, footers and row groups are each shared out among tasks."""
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def list_dates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def below(folders: DataFrame, levels: float) -> DataFrame:
+        def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files = locate(address)[0]
+            for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+                yield pa.record_batch({"path": pa.array(_entries(files, folder, levels), pa.string())})
+
+        return folders.mapInArrow(list_entries, "path string").repartition(tasks, "path")
+
+    def list_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _ in batches:
-            yield pa.record_batch({"path": pa.array(_entries(*locate(address), levels=2), pa.string())})
+            yield pa.record_batch({"path": pa.array(_entries(*locate(address), levels=1), pa.string())})
 
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = locate(address)[0]
-        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-            if paths := list(_entries(files, folder)):
-                row_counts = [pq.read_metadata(path, filesystem=files).num_rows for path in paths]
-                yield pa.record_batch({"path": paths, "row_count": row_counts})
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            footer = pq.read_metadata(path, filesystem=files)
+            if numbers := list(range(footer.num_row_groups)):
+                counts = [footer.row_group(number).num_rows for number in numbers]
+                places = {"row_group": numbers, "first_row": [0, *accumulate(counts[:-1])], "row_count": counts}
+                yield pa.record_batch({"path": [path] * len(numbers), **places})
 
-    dates = spark.range(1, numPartitions=1).mapInArrow(list_dates, "path string").repartition(tasks, "path")
-    return dates.mapInArrow(list_files, "path string, row_count long").repartition(tasks, "path")
+    sources = spark.range(1, numPartitions=1).mapInArrow(list_sources, "path string").repartition(tasks, "path")
+    paths = below(below(sources, 1), float("inf"))
+    groups = paths.mapInArrow(read_footers, "path string, row_group long, first_row long, row_count long")
+    return groups.repartition(tasks, "path", "row_group")
 
 
 def _entries(files: fs.FileSystem, path: str, levels: float = float("inf")) -> Iterator[str]:
@@ -105,16 +118,16 @@ def _entries(files: fs.FileSystem, path: str, levels: float = float("inf")) -> I
             yield from [entry.path] if entry.is_file or levels == 1 else _entries(files, entry.path, levels - 1)
 
 
-def _rows_as_found(paths: DataFrame, address: str) -> DataFrame:
+def _rows_as_found(groups: DataFrame, address: str) -> DataFrame:
     schema = to_arrow_schema(_AS_FOUND)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = locate(address)
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            name, first_row = path.removeprefix(root), 0
+        for path, number, first_row, _ in (group.values() for batch in batches for group in batch.to_pylist()):
+            name = path.removeprefix(root)
             from_folders = {column: unquote(value) for column, value in re.findall(r"/(source)=([^/]+)", name)}
             with pq.ParquetFile(path, filesystem=files, coerce_int96_timestamp_unit="us") as file:
-                for rows in file.iter_batches(_ROWS_PER_BATCH, use_threads=False):
+                for rows in file.iter_batches(_ROWS_PER_BATCH, row_groups=[number], use_threads=False):
                     constants = {**from_folders, "path": name, "has_seq": "seq" in rows.column_names}
                     found = {field.name: pa.nulls(len(rows), field.type) for field in schema}
                     found |= {column: pa.repeat(value, len(rows)) for column, value in constants.items()}
@@ -123,7 +136,7 @@ def _rows_as_found(paths: DataFrame, address: str) -> DataFrame:
                         found |= _converted(rows[column], schema.field(column), name)
                     yield pa.record_batch(found, schema)
 
-    return paths.mapInArrow(read, _AS_FOUND)
+    return groups.mapInArrow(read, _AS_FOUND)
 
 
 def _converted(values: pa.Array, field: pa.Field, file: str) -> dict[str, pa.Array]:

@@ -7,7 +7,9 @@ import shutil
 from datetime import date
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from skytally.plans.maintenance import compaction, history, migration, reconciliation
 from skytally.plans.maintenance.daily_summary import DailySummary
@@ -83,6 +85,25 @@ def test_migration_mends_what_type_inference_leaves(spark, tmp_path):
         migration.migrate(spark, drifted, root)
 
 
+def test_migration_shares_a_large_file_among_tasks(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "drifted" / DAY_FOLDER / "hour=07"
+    folder.mkdir(parents=True)
+    rows = pa.table({"obs_time_utc": [at(7)] * 200, "humidity": list(range(200))})
+    pq.write_table(rows, folder / "large.parquet", row_group_size=10)
+    readers, append = set(), Lake.append
+
+    def watched(lake, rows):
+        readers.update(rows.select(F.spark_partition_id()).collect())
+        append(lake, rows)
+
+    monkeypatch.setattr(Lake, "append", watched)
+    migration.migrate(spark, str(tmp_path / "drifted"), str(tmp_path / "lake"))
+    migrated = tuples_of(Lake(spark, str(tmp_path / "lake")).read(), "humidity", "seq")
+    assert len(readers) > 1
+    assert [humidity for humidity, _ in migrated] == list(range(200))
+    assert len({seq for _, seq in migrated}) == 200
+
+
 @pytest.mark.parametrize(("column", "value"), [("humidity", "n/a"), ("lat", 2**53 + 1), ("ingest_ts", "noon")])
 def test_migration_reports_a_value_that_it_cannot_keep(spark, tmp_path, column, value):
     columns = {"seq": [1], "obs_time_utc": ["2025-04-05T07:00"], "temp_c": ["20.5"], column: [value]}
