@@ -10,7 +10,7 @@ A window over a key puts all of the key's rows in one task. These operators wind
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -113,28 +113,36 @@ def _running_count(flag: str, window: WindowSpec) -> Column:
 def _pieces_of_runs(
     sliced: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str], maxima: Sequence[str]
 ) -> DataFrame:
-    """The runs within each slice. Aggregating column by column, not as structs, keeps this a hash aggregate."""
+    """The runs within each slice, each read off its last row as the sorted rows stream by.
+
+    Most runs are a single row, so grouping by run would hold about as many entries in memory as a task has rows.
+    """
     in_slice = Window.partitionBy("slice_no", *key).orderBy(*order)
-    following = {f"next_{column}": F.lead(column).over(in_slice) for column in order}
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
 
-    def of_row(pick: Callable[[str, str], Column], prefix: str = "") -> Column:
-        return F.struct(*[pick(prefix + column, "row_no").alias(column) for column in order])
+    def at_start(column: str) -> Column:
+        return F.last(F.when(F.col("changed"), F.col(column)), ignorenulls=True).over(so_far)
 
-    ends_in_slice = F.count(f"next_{order[0]}") == F.count("*")
-    return (
-        sliced.withColumns(
-            {"changed": _differs_from_previous(values, in_slice), "row_no": F.row_number().over(in_slice), **following}
-        )
-        .withColumn("piece_no", _running_count("changed", in_slice))
-        .groupBy("slice_no", *key, "piece_no", *values)
-        .agg(
-            of_row(F.min_by).alias("first"),
-            of_row(F.max_by).alias("last"),
-            F.when(ends_in_slice, of_row(F.max_by, "next_")).alias("next"),
-            F.count("*").alias("length"),
-            *[F.max(column).alias(column) for column in maxima],
-        )
+    def greatest(column: str) -> Column:
+        """Pieces are numbered in order, so the greatest pair so far lies in the current one."""
+        return F.max(F.struct("piece_no", column)).over(so_far)[column]
+
+    marked = sliced.withColumns(
+        {"changed": _differs_from_previous(values, in_slice), "row_no": F.row_number().over(in_slice)}
+    )
+    pieces_so_far = marked.withColumn("piece_no", _running_count("changed", in_slice)).select(
+        "slice_no",
+        *key,
+        "piece_no",
+        *values,
+        F.struct(*[at_start(column).alias(column) for column in order]).alias("first"),
+        F.struct(*order).alias("last"),
+        F.lead(F.struct(*order)).over(in_slice).alias("next"),
+        (F.col("row_no") - at_start("row_no") + 1).cast("long").alias("length"),
+        *[greatest(column).alias(column) for column in maxima],
+        F.lead("changed", default=True).over(in_slice).alias("ends_piece"),
     )
+    return pieces_so_far.where("ends_piece").drop("ends_piece")
 
 
 def _mend_seams(pieces: DataFrame, key: Sequence[str], values: Sequence[str], maxima: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from skytally.catalog import QUERIES
 from skytally.operators.joins import Lookup
-from skytally.operators.sequences import overlapping_slices
+from skytally.operators.sequences import collapse_runs, overlapping_slices, time_slices
 from skytally.plans.analytics.summaries import build_hourly_table
 from skytally.plans.collection.messages import route_responses
 from skytally.plans.ingestion import normalize
@@ -135,6 +135,15 @@ def test_a_large_cluster_cuts_a_busy_key_into_more_slices(spark, monkeypatch):
     assert slices() == 250
 
 
+def test_short_runs_are_dropped_before_any_run_is_held_in_an_aggregate(spark):
+    rows = spark.range(1000).selectExpr("id % 2 AS key", "timestamp_seconds(id) AS time", "least(id, 990) AS state")
+    runs = collapse_runs(time_slices(rows, "time", timedelta(days=1)), ["key"], ["time"], ["state"], fewest_rows=4)
+    assert tuples_of(runs, "key", "state", "length") == [(0, 990, 5), (1, 990, 5)]
+    before_the_drop = re.split(r"Filter .*>= 4", plan_of(runs))[-1]
+    assert "Window" in before_the_drop
+    assert "Aggregate" not in before_the_drop
+
+
 @pytest.mark.parametrize(
     "name",
     [
