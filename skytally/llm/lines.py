@@ -9,6 +9,9 @@ bulk, and without loss, by deleting whole stretches first: if no other line agre
 a stretch, then none shares a variant whose place lies inside it.
 
 All of this holds for words as it does for characters, and the join runs once for each.
+
+Keys are made from exploded rows by short expressions. Spark interprets a lambda over an array, and the
+JVM interprets a generated method of over 8,000 bytes, either of which about doubles their cost.
 """
 
 from __future__ import annotations
@@ -21,12 +24,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.evaluation import evaluated_once
 from skytally.llm.frames import with_entry, with_group_totals
-from skytally.llm.text import WORD, document_key, let, text_or_empty, words
+from skytally.llm.text import document_key, let, text_or_empty, words
 from skytally.session import materialize
 
 _STRETCHES_PER_STEP = 16
 _SHORT_STRETCH = 32
+_OTHER_SPACES = "\t\v\f\r"
 
 
 class _Unit(NamedTuple):
@@ -40,8 +45,12 @@ class _Unit(NamedTuple):
     within_one_edit: Callable[[Column, Column], Column]
 
 
+def _is_filled(line: Column) -> Column:
+    return F.ltrim(line, F.lit(f" {_OTHER_SPACES}")) != ""
+
+
 def _single_spaced(line: Column) -> Column:
-    is_uneven = reduce(or_, map(line.contains, ("  ", *"\t\v\f\r")))
+    is_uneven = reduce(or_, map(line.contains, ("  ", *_OTHER_SPACES)))
     return F.when(is_uneven, F.array_join(words(line), " ")).otherwise(F.trim(line))
 
 
@@ -97,11 +106,13 @@ def dedup_lines(docs: DataFrame, *, max_edits: int = 1, min_near_chars: int = 16
     if max_edits:
         suspects = materialize(_with_lines(_sharing_a_half(firsts), texts))
         for unit, least in least_lengths.items():
-            own = suspects.withColumn("line", unit.spelled(F.col("line")))
-            stretches = _shared_stretches(own.where(unit.length(F.col("line")) >= least), unit)
+            own = suspects.withColumn("line", evaluated_once(unit.spelled(F.col("line"))))
+            stretches = _shared_stretches(own, unit, least)
             near = _verified(_candidate_pairs(stretches, unit), own, unit)
             verdicts = verdicts.unionByName(materialize(near.select("place.*", F.lit(True).alias("is_near"))))
-    by_document = verdicts.groupBy(F.col("doc").alias("key")).agg(
+    # A document's verdicts are scattered, so lists begun before the shuffle would hold one number each.
+    gathered = verdicts.repartition("doc")
+    by_document = gathered.groupBy(F.col("doc").alias("key")).agg(
         F.collect_list(F.when(~F.col("is_near"), F.col("number"))).alias("first"),
         F.collect_set(F.when(F.col("is_near"), F.col("number"))).alias("near"),
     )
@@ -112,22 +123,27 @@ def _first_occurrences(texts: DataFrame, least_lengths: Mapping[_Unit, int]) ->
     """Each distinct line's first `place` and the keys of its `halves`. Lines travel as 128 bits of hash."""
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     line = F.col("line")
-    hashed = lines.where(line.rlike(WORD)).select(
+    lines, halves = lines.where(_is_filled(line)), []
+    for unit, least in least_lengths.items():
+        text, length, own, shorter = (f"{unit.name}_{part}" for part in ("text", "length", "own", "shorter"))
+        lines = lines.withColumn(text, unit.spelled(line)).withColumn(length, unit.length(F.col(text)))
+        lines = lines.withColumns(dict(zip((own, shorter), _sizes(F.col(length), 2, least), strict=True)))
+        halves += [key for size in (own, shorter) for key in _halves(F.col(text), F.col(size), unit)]
+    hashed = lines.select(
         F.xxhash64(line).alias("high"),
         F.xxhash64(F.octet_length(line), line).alias("low"),
         F.struct("doc", "number").alias("place"),
-        F.concat(*(_halves(line, unit, least) for unit, least in least_lengths.items())).alias("halves"),
+        F.array(*halves).alias("halves"),
     )
     firsts = hashed.groupBy("high", "low").agg(F.min("place").alias("place"), F.first("halves").alias("halves"))
-    return firsts.select("place", "halves")
-
+    return firsts.select("place", F.array_compact("halves").alias("halves"))
 
-def _halves(line: Column, unit: _Unit, least_length: int) -> Column:
-    def keys(text: Column, length: Column) -> Column:
-        halves = F.transform(_even_cuts(length, 2), lambda cut: _variant_key(F.lit(unit.name), text, cut, unit))
-        return F.when(length >= least_length, halves).otherwise(F.array())
 
-    return let(unit.spelled(line), lambda text: let(unit.length(text), lambda length: keys(text, length)))
+def _halves(text: Column, size: Column, unit: _Unit) -> list[Column]:
+    """The keys of the first and of the last half of `size` units. A null size has null keys."""
+    half = F.shiftright(size, 1)
+    ends = {"first": unit.first(text, half), "last": unit.last(text, half)}
+    return [F.when(size.isNotNull(), F.xxhash64(F.lit(end + unit.name), size, part)) for end, part in ends.items()]
 
 
 def _cut(head: Column, tail: Column) -> Column:
@@ -135,32 +151,30 @@ def _cut(head: Column, tail: Column) -> Column:
     return F.struct(head.cast("int").alias("head"), tail.cast("int").alias("tail"))
 
 
-def _even_cuts(length: Column, stretches: int) -> Column:
-    """Deletions of even stretches, such that two strings one edit apart agree outside one of them.
+def _sizes(length: Column, stretches: int, least_length: int) -> tuple[Column, Column]:
+    """The sizes that a string's cuts follow. The first is its length, rounded down to a few significant bits.
 
-    Cuts follow the length rounded down to a few significant bits. A string also takes the cuts of the
-    next shorter length, so that neighbours on either side of a rounding step have some in common.
+    The second is that of the next shorter length, so that neighbours on either side of a rounding step
+    have one in common. It is null if it adds nothing, as is the size of any length under `least_length`.
     """
 
     def rounded(size: Column) -> Column:
-        step = F.pow(2, F.greatest(F.floor(F.log2(size + 0.5)) - stretches.bit_length(), F.lit(0))).cast("long")
-        return size - size % step
+        spare_bits = F.greatest(F.length(F.bin(size)) - (stretches.bit_length() + 1), F.lit(0))
+        return size.bitwiseAND(F.call_function("shiftleft", F.lit(-1), spare_bits))
 
-    def cuts(size: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(stretches - 1)),
-            lambda nth: _cut(F.floor(size * nth / stretches), size - F.floor(size * (nth + 1) / stretches)),
-        )
+    own = rounded(length)
+    return F.when(length >= least_length, own), F.when((length > least_length) & (own == length), rounded(length - 1))
 
-    sizes = F.array_distinct(F.array(rounded(length), rounded(length - 1)))
-    return F.array_distinct(F.flatten(F.transform(sizes, cuts)))
 
+def _even_cut(size: Column, nth: Column, stretches: int) -> Column:
+    """The deletion of the `nth` even stretch. Two strings one edit apart agree outside one of a common size."""
+    width = size / stretches
+    return _cut(F.floor(width * nth), size - F.floor(width * (nth + 1)))
 
-def _single_cuts(length: Column) -> Column:
-    """The deletion of nothing at each place between characters, and of each character."""
-    return F.transform(
-        F.sequence(F.lit(0), 2 * length), lambda nth: _cut(F.shiftright(nth, 1), length - F.shiftright(nth + 1, 1))
-    )
+
+def _single_cut(length: Column, nth: Column) -> Column:
+    """In turn, the deletion of nothing at a place between characters, and of the character after it."""
+    return _cut(F.shiftright(nth, 1), length - F.shiftright(nth + 1, 1))
 
 
 def _outside(text: Column, cut: Column, unit: _Unit) -> Column:
@@ -172,7 +186,8 @@ def _inside(text: Column, length: Column, cut: Column, unit: _Unit) -> Column:
 
 
 def _variant_key(context: Column, text: Column, cut: Column, unit: _Unit) -> Column:
-    return F.xxhash64(context, cut, _outside(text, cut, unit))
+    head, tail = cut["head"], cut["tail"]
+    return F.xxhash64(context, head, tail, unit.first(text, head), unit.last(text, tail))
 
 
 def _shared(variants: DataFrame, *totals: Column) -> DataFrame:
@@ -195,25 +210,28 @@ def _with_lines(places: DataFrame, texts: DataFrame) -> DataFrame:
     return found.select(F.struct("doc", "number").alias("place"), "line").distinct()
 
 
-def _shared_stretches(suspects: DataFrame, unit: _Unit) -> DataFrame:
+def _shared_stretches(suspects: DataFrame, unit: _Unit, least_length: int) -> DataFrame:
     """The short stretches outside which a line agrees with another one.
 
     `variant` hashes the rest of the line, and `cut` says where the `stretch` lies. Each step cuts the long
     stretches into much shorter ones, so the work on a line stays linear in its length.
     """
-    stretch, length, cut, inner = F.col("stretch"), F.col("length"), F.col("cut"), F.col("inner")
+    stretch, length, cut, size, inner = map(F.col, ("stretch", "length", "cut", "size", "inner"))
     stretches = suspects.select(
         "place",
         F.lit(0).cast("long").alias("variant"),
         _cut(F.lit(0), F.lit(0)).alias("cut"),
         F.col("line").alias("stretch"),
-        unit.length(F.col("line")).alias("length"),
+        evaluated_once(unit.length(F.col("line"))).alias("length"),
     )
-    steps = [stretches]
+    steps = [stretches.where(length >= least_length)]
     while not (long_ones := steps[-1].where(length >= _SHORT_STRETCH)).isEmpty():
-        shorter = long_ones.withColumn("inner", F.explode(_even_cuts(length, _STRETCHES_PER_STEP))).select(
+        sizes = F.array(*_sizes(length, _STRETCHES_PER_STEP, _SHORT_STRETCH))
+        sized = long_ones.withColumn("size", F.explode(sizes)).where(size.isNotNull())
+        numbered = sized.withColumn("nth", F.explode(F.sequence(F.lit(0), F.lit(_STRETCHES_PER_STEP - 1))))
+        shorter = numbered.withColumn("inner", _even_cut(size, F.col("nth"), _STRETCHES_PER_STEP)).select(
             "place",
-            _variant_key(F.col("variant"), stretch, inner, unit).alias("variant"),
+            _variant_key(F.xxhash64("variant", size), stretch, inner, unit).alias("variant"),
             _cut(cut["head"] + inner["head"], cut["tail"] + inner["tail"]).alias("cut"),
             _inside(stretch, length, inner, unit).alias("stretch"),
             (length - inner["head"] - inner["tail"]).alias("length"),
@@ -225,8 +243,9 @@ def _shared_stretches(suspects: DataFrame, unit: _Unit) -> DataFrame:
 def _candidate_pairs(stretches: DataFrame, unit: _Unit) -> DataFrame:
     """Emit every variant within the stretches, and pair each line with the `earliest` that has an equal one."""
     stretch, length = F.col("stretch"), F.col("length")
-    keys = F.transform(_single_cuts(length), lambda cut: _variant_key(F.col("variant"), stretch, cut, unit))
-    variants = stretches.select("place", "cut", F.explode(keys).alias("variant"))
+    key = _variant_key(F.col("variant"), stretch, _single_cut(length, F.col("nth")), unit)
+    numbered = stretches.withColumn("nth", F.explode(F.sequence(F.lit(0), 2 * length)))
+    variants = numbered.select("place", "cut", key.alias("variant"))
     paired = _shared(variants, F.min("place").alias("earliest"))
     return paired.where("earliest < place").select("place", "earliest", "cut").distinct()
 
@@ -255,7 +274,7 @@ def _rewritten(verdict: Column) -> Column:
 
     def from_lines(lines: Column) -> Column:
         numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-        filled = F.filter(numbers, lambda n: F.get(lines, n).rlike(WORD))
+        filled = F.filter(numbers, lambda n: _is_filled(F.get(lines, n)))
         return let(filled, lambda found: result(lines, numbers, found))
 
     return let(F.split(text_or_empty(), "\n"), from_lines)

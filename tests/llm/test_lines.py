@@ -1,12 +1,14 @@
 """Line deduplication against a comparison of every line with every earlier one."""
 
 import random
+import re
 from os.path import commonprefix
 
 import pytest
 
 from skytally.llm.lines import dedup_lines
 from skytally.llm.queries import line_dedup
+from skytally.session import materialize, overridden
 from tests.llm.corpora import ODD_TEXTS, documents, kept_its_clashes, prose, with_clashes, words_of
 
 
@@ -96,6 +98,22 @@ def test_odd_ids_and_exact_copies_only(spark):
     assert sorted(row.removed_lines for row in found[4:]) == [[], [0]]
 
 
+def test_keys_are_made_by_code_that_gets_compiled(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        rows.explain("codegen")
+        return materialize(rows)
+
+    monkeypatch.setattr("skytally.llm.lines.materialize", explained)
+    line = prose(random.Random(6), 40)
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = dedup_lines(documents(spark, enumerate([line, f"{line}!", f"added {line}"]))).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [line, "", ""]
+    plans = capsys.readouterr().out
+    assert plans.count("lambdafunction(xxhash64") == 0
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plans))) < 8000
+
+
 def test_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 
